@@ -60,7 +60,7 @@ def hourly_profiles(trips: DataFrame, fewest_trips: int = 20) -> DataFrame:
             "pickup_location_id",
             "trip_count",
             (F.array_position(counts, F.array_max(counts)) - 1).cast("int").alias("peak_hour"),
-            F.transform(counts, lambda count: count / trip_count).alias("profile"),
+            F.transform(counts, lambda count: F.coalesce(count / trip_count, F.lit(0.0))).alias("profile"),
         )
     )
 
