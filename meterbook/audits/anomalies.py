@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from meterbook.functions.numbers import cents
 from meterbook.operators.clean import ROUTE, TRIP_KEY, on_known_routes
+from meterbook.operators.joins import join_summary
 from meterbook.operators.percentiles import exact_percentiles
 from meterbook.operators.report import REPORT_KEY
 from meterbook.schemas import FLEETS
+from meterbook.session import checkpoint, materialize
 
 SCHEDULE_START = date(2024, 1, 1)
 
@@ -22,8 +24,8 @@ def missing_days(days: DataFrame, start: date = SCHEDULE_START) -> DataFrame:
     ``days`` may be clean trips or report rows. Each run is a window to backfill.
     """
     day = F.col("trip_date")
-    present = days.where(day >= start).select(*REPORT_KEY).distinct()
-    # A made-up day on either side of the expected span turns leading and trailing runs into gaps too.
+    present = checkpoint(days.where(day >= start).select(*REPORT_KEY).distinct())
+    # An extra day on either side of the expected span turns leading and trailing runs into gaps too.
     margins = (
         present.agg(F.max(day).alias("latest"))
         .select(F.explode(F.array(F.date_sub(F.lit(start), 1), F.date_add("latest", 1))).alias("trip_date"))
@@ -63,14 +65,14 @@ def fare_outliers(trips: DataFrame, spreads: int = 3) -> DataFrame:
     Quartiles come from a histogram and are joined back, so a busy route is never one task's work.
     """
     route = ["taxi_type", *ROUTE]
-    fares = on_known_routes(trips).select(*TRIP_KEY, cents("fare_amount").alias("fare_cents"))
+    fares = materialize(on_known_routes(trips).select(*TRIP_KEY, cents("fare_amount").alias("fare_cents")), "fares")
     limits = exact_percentiles(fares, route, "fare_cents", (25, 75)).select(
         *route,
         (F.col("p75") + spreads * (F.col("p75") - F.col("p25"))).alias("limit_cents"),
         F.col("n").alias("route_trips"),
     )
     return (
-        fares.join(limits, route)
+        join_summary(fares, limits, route)
         .where(F.col("fare_cents") > F.col("limit_cents"))
         .select(*TRIP_KEY, "fare_cents", "limit_cents", "route_trips")
     )

@@ -14,7 +14,9 @@ from meterbook.functions.numbers import exact_sum, round2
 from meterbook.functions.times import month_start, month_text
 from meterbook.operators import clean
 from meterbook.operators.clean import DEFAULT_LIMITS, RANKING, TRIP_KEY, Limits
+from meterbook.operators.joins import join_summary
 from meterbook.schemas import FLEETS
+from meterbook.session import materialize
 
 SWEEP_SETTINGS = {
     "strict": Limits(passengers=4, miles=40, minutes=90, mph=50),
@@ -52,7 +54,13 @@ def funnel(history: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
 
 
 def duplicate_groups(history: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """The trips with more than one plausible row, and whether those rows disagree."""
+    """The trips with more than one plausible row, and whether those rows disagree.
+
+    Exact distinct counts multiply the rows to shuffle, so a count per key hash first narrows the
+    rows down to those that may have a copy.
+    """
+    rows = clean.plausible_rows(history, limits).withColumn("key_hash", F.xxhash64(*TRIP_KEY))
+    repeated = rows.groupBy("key_hash").count().where(F.col("count") > 1).drop("count")
     disagree = reduce(or_, (F.min(name) != F.max(name) for name in RANKING if name != "trip_id"))
     summary = {
         "row_count": F.count("*"),
@@ -62,7 +70,7 @@ def duplicate_groups(history: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Dat
         "conflicting": disagree,
     }
     return (
-        clean.by_trip(clean.plausible_rows(history, limits))
+        clean.by_trip(join_summary(rows, repeated, "key_hash", "semi"))
         .agg(*(value.alias(name) for name, value in summary.items()))
         .where(F.col("row_count") > 1)
         .select(*TRIP_KEY, *summary)
@@ -93,8 +101,9 @@ def id_collisions(trips: DataFrame) -> DataFrame:
 
     Counting and joining back, unlike a window, never gathers the trips of one id in one task.
     """
+    trips = materialize(trips.select(*TRIP_KEY, "trip_id"), "trips")
     shared = trips.groupBy("trip_id").agg(F.count("*").alias("trips_with_id")).where("trips_with_id > 1")
-    return trips.join(shared, "trip_id").select(*TRIP_KEY, "trip_id", "trips_with_id")
+    return join_summary(trips, shared, "trip_id").select(*TRIP_KEY, "trip_id", "trips_with_id")
 
 
 def unmapped_codes(trips: DataFrame, lookup: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def rejected_rows(raw: DataFrame, fleet: str, window: DateWindow) -> DataFrame:
         **ingest.time_tests(window),
         **ingest.validity_tests(),
     }
-    judged = ingest.harmonize(raw, fleet, source_row=F.struct("*"))
+    judged = ingest.harmonize(raw, fleet, source_row=F.struct(*raw.columns))
     return judged.select("source_row.*", ingest.first_failure(tests).alias("reason")).dropna(subset="reason")
 
 
@@ -114,8 +114,8 @@ def match_reversals(deliveries: DataFrame) -> DataFrame:
     total = F.col("total_amount")
     cancelled = F.col("total_cents") * F.least("reversal_count", "charge_count")
     return (
-        deliveries.dropna(subset=list(ingest.TIMES))
-        .withColumns({"total_cents": cents(total), **{name: whole_number(F.col(name)) for name in ROUTE}})
+        deliveries.where(ingest.has_both_times())
+        .withColumns({"total_cents": cents(F.abs(total)), **{name: whole_number(F.col(name)) for name in ROUTE}})
         .where(F.col("total_cents") > 0)
         .groupBy(*TRIP_KEY)
         .agg(F.count_if(total < 0).alias("reversal_count"), F.count_if(total > 0).alias("charge_count"))

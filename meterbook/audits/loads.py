@@ -8,22 +8,17 @@ from pyspark.sql import functions as F
 from meterbook.functions.times import clock_seconds, date_of, format_seconds, from_clock_seconds, parse_seconds
 from meterbook.operators import clean
 from meterbook.operators.clean import DEFAULT_LIMITS, RANKING, TRIP_KEY, Limits
+from meterbook.operators.joins import join_summary
 from meterbook.operators.report import REPORT_KEY
-from meterbook.session import materialize
 
 LOAD = ["loaded_at", "source_url"]
 
 
 def batch_audit(history: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Per load, its rows, their span of pickup dates, its trips, and how many of them were new."""
-    loads = (
-        clean.type_history(history)
-        .groupBy(*LOAD)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min("pickup_datetime").cast("date").alias("first_date"),
-            F.max("pickup_datetime").cast("date").alias("last_date"),
-        )
+    day = date_of("pickup_datetime")
+    loads = history.groupBy(*LOAD).agg(
+        F.count("*").alias("row_count"), F.min(day).alias("first_date"), F.max(day).alias("last_date")
     )
     # After the distinct, the window sees a trip at most once per load, however often it was copied.
     sightings = clean.plausible_rows(history, limits).select(*TRIP_KEY, *LOAD).distinct()
@@ -44,19 +39,18 @@ def reload_changes(history: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataF
     day = ["taxi_type", "source_month", "trip_date"]
     reload = [*day, "first_loaded_at", "last_loaded_at"]
     rows = clean.plausible_rows(history, limits).withColumn("trip_date", date_of("pickup_datetime"))
-    reloaded = materialize(
+    reloaded = (
         rows.select(*day, "loaded_at")
         .distinct()
         .groupBy(*day)
-        .agg(F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at"), F.count("*").alias("loads"))
-        .where(F.col("loads") > 1),
-        "reloads",
+        .agg(F.count("*").alias("loads"), F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at"))
+        .where(F.col("loads") > 1)
     )
     in_first = F.col("loaded_at") == F.col("first_loaded_at")
     in_last = F.col("loaded_at") == F.col("last_loaded_at")
     first, last = F.col("first"), F.col("last")
     return (
-        clean.by_trip(rows.join(reloaded, day).where(in_first | in_last), *reload[1:])
+        clean.by_trip(join_summary(rows, reloaded, day).where(in_first | in_last), *reload[1:])
         .agg(clean.best_copy(in_first).alias("first"), clean.best_copy(in_last).alias("last"))
         .groupBy(*reload)
         .agg(

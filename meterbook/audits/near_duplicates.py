@@ -1,10 +1,14 @@
 """Rides that were sent again with slightly shifted clocks, which exact deduplication keeps.
 
-Two clean trips are linked if they agree in fleet, route and total, and their pickups and their
-dropoffs each lie within a few seconds. Comparing all pairs of a busy route would be quadratic, so
-the plane of (pickup, dropoff) seconds is cut into square cells just small enough that the trips in
-a cell are all linked. Clean trips have distinct keys, so a cell holds a bounded number of them, and
-only touching cells need comparing. The clusters are the connected components of the cells.
+Two clean trips are linked if they are alike in fleet, route and total, and their pickups (x) and
+their dropoffs (y) each lie within a few seconds. Comparing all pairs of a busy route would be
+quadratic, so clusters are found in three steps that each do bounded work per trip:
+
+1. Like trips are ordered by time, an hour at a time, and consecutive linked ones form a **streak**.
+   That settles nearly all clusters, and shortens a long chain to one node per hour.
+2. The (x, y) plane is cut into cells so small that the trips of a cell are all linked. Clean trips
+   have distinct keys, so a cell holds few, and comparing touching cells finds every other link.
+3. The clusters are the connected components of the streaks.
 """
 
 from __future__ import annotations
@@ -12,67 +16,67 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterbook.functions.times import SECONDS_PER_HOUR, clock_seconds
+from meterbook.functions.times import SECONDS_PER_HOUR, clock_seconds, from_clock_seconds
 from meterbook.graphs.components import connected_components
 from meterbook.operators.clean import ROUTE, TRIP_KEY
-from meterbook.operators.ingest import TIMES
+from meterbook.operators.joins import join_summary
 from meterbook.session import materialize
 
 _ALIKE = ("total_cents", *ROUTE, "taxi_type")
 
-# Half of a cell's eight neighbours; the other half find the cell themselves.
-_NEIGHBOURS = ((0, 1), (1, -1), (1, 0), (1, 1))
+# A cell itself and half of its eight neighbours; the other half find the cell in their turn.
+_TOUCHING = ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))
 
 
-def _candidates(trips: DataFrame, seconds: int) -> DataFrame:
-    """Leave out the great majority of trips, which have no like trip starting near them.
+def _linked(one: Column, other: Column, seconds: int) -> Column:
+    return F.greatest(F.abs(one["x"] - other["x"]), F.abs(one["y"] - other["y"])) <= seconds
 
-    Like trips are ordered one hour at a time, which splits a busy route. A trip close to the full
+
+def _streaks(trips: DataFrame, seconds: int) -> DataFrame:
+    """The trips that may have a link, each with its ``streak``, which is named after its first trip.
+
+    Most trips have no like trip starting near them and are left out. One that is close to the full
     hour may have its partner on the other side, so it always stays.
     """
-    x = F.col("x")
-    hour = Window.partitionBy(F.floor(x / SECONDS_PER_HOUR), *_ALIKE).orderBy(x)
+    x, point = F.col("x"), F.struct("x", "y")
+    hour = Window.partitionBy("hour", *_ALIKE).orderBy("x", "y")
     has_neighbour = (x - F.lag(x).over(hour) <= seconds) | (F.lead(x).over(hour) - x <= seconds)
     near_full_hour = F.pmod(x + seconds, SECONDS_PER_HOUR) < 2 * seconds
-    points = trips.select(
-        *TRIP_KEY, clock_seconds("pickup_datetime").alias("x"), clock_seconds("dropoff_datetime").alias("y")
+    start = F.when(F.col("continues"), None).otherwise(F.struct("x", "y", *_ALIKE))
+    return (
+        trips.select(*TRIP_KEY)
+        .withColumns({"x": clock_seconds("pickup_datetime"), "y": clock_seconds("dropoff_datetime")})
+        .withColumn("hour", F.floor(x / SECONDS_PER_HOUR))
+        .withColumns({"keep": near_full_hour | has_neighbour, "continues": _linked(point, F.lag(point).over(hour), seconds)})
+        .where("keep")
+        .select(*TRIP_KEY, "x", "y", F.max(start).over(hour).alias("streak"))
     )
-    return points.withColumn("keep", near_full_hour | has_neighbour).where("keep").drop("keep")
-
 
-def _shifted(cell: Column, columns: int, rows: int) -> Column:
-    return cell.withField("column", cell["column"] + columns).withField("row", cell["row"] + rows)
 
-
-def _linked_cells(points: DataFrame, seconds: int) -> DataFrame:
-    def close(one: Column, other: Column) -> Column:
-        return (F.abs(one.x - other.x) <= seconds) & (F.abs(one.y - other.y) <= seconds)
-
-    cells = points.groupBy("cell").agg(F.collect_set(F.struct("x", "y")).alias("points"))
-    neighbours = F.explode(F.array(*(_shifted(F.col("cell"), *step) for step in _NEIGHBOURS)))
+def _links_between_streaks(points: DataFrame, seconds: int) -> DataFrame:
+    """Pairs of streaks to join. As a cell's trips are all linked, its least streak stands for them."""
+    place = {"column": F.floor(F.col("x") / (seconds + 1)), "row": F.floor(F.col("y") / (seconds + 1))}
+    cell = [*place, *_ALIKE]
+    cells = points.withColumns(place).groupBy(*cell).agg(F.collect_set(F.struct("streak", "x", "y")).alias("trips"))
+    steps = [F.struct((F.col("column") + i).alias("column"), (F.col("row") + j).alias("row")) for i, j in _TOUCHING]
+    visits = cells.select(F.inline(F.array(*steps)), *_ALIKE, F.col("trips").alias("visitors"))
+    touch = F.exists("trips", lambda one: F.exists("visitors", lambda other: _linked(one, other, seconds)))
     return (
-        cells.withColumn("neighbour", neighbours)
-        .join(cells.toDF("neighbour", "neighbour_points"), "neighbour")
-        .where(F.exists("points", lambda one: F.exists("neighbour_points", lambda other: close(one, other))))
-        .select("cell", "neighbour")
+        visits.join(cells, cell)
+        .where(touch)
+        .select(F.array_min("visitors.streak").alias("one"), F.explode(F.array_distinct("trips.streak")).alias("other"))
     )
 
 
 def clusters(trips: DataFrame, seconds: int = 5) -> DataFrame:
     """The clean trips that chains of links join to others, with their cluster's size and first trip."""
-    side = seconds + 1
-    cell = F.struct(F.floor(F.col("x") / side).alias("column"), F.floor(F.col("y") / side).alias("row"), *_ALIKE)
-    points = materialize(_candidates(trips, seconds).withColumn("cell", cell), "candidates")
-    roots = connected_components(_linked_cells(points, seconds)).withColumnRenamed("node", "cell")
-    members = points.join(roots, "cell", "left").select(*TRIP_KEY, F.coalesce("root", "cell").alias("cluster"))
-    summaries = (
-        members.groupBy("cluster")
-        .agg(F.min(F.struct(*TIMES)).alias("earliest"), F.count("*").alias("cluster_size"))
-        .where(F.col("cluster_size") > 1)
-    )
-    return members.join(summaries, "cluster").select(
+    points = materialize(_streaks(trips, seconds), "streaks")
+    roots = connected_components(_links_between_streaks(points, seconds)).withColumnRenamed("node", "streak")
+    members = points.join(roots, "streak", "left").select(*TRIP_KEY, F.coalesce("root", "streak").alias("cluster"))
+    sizes = members.groupBy("cluster").agg(F.count("*").alias("cluster_size")).where(F.col("cluster_size") > 1)
+    return join_summary(members, sizes, "cluster").select(
         *TRIP_KEY,
-        F.col("earliest.pickup_datetime").alias("cluster_pickup"),
-        F.col("earliest.dropoff_datetime").alias("cluster_dropoff"),
+        from_clock_seconds(F.col("cluster.x")).alias("cluster_pickup"),
+        from_clock_seconds(F.col("cluster.y")).alias("cluster_dropoff"),
         "cluster_size",
     )

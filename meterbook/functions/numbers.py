@@ -41,22 +41,23 @@ def whole_number(value: Column) -> Column:
 
 
 def cents(amount: Column | str) -> Column:
-    """The size of an amount in whole cents: the double times 100, halves up, without its sign.
+    """An amount that is not negative in whole cents: the double times 100, halves up.
 
     Spark's ``round`` goes through the decimal spelling of a double. That is slow, and it takes
     1.005 up to 1.01 although the double lies below the half.
     """
-    return F.floor(F.abs(amount) * 100 + _JUST_BELOW_HALF)
+    amount = F.col(amount) if isinstance(amount, str) else amount
+    return F.floor(amount * 100 + _JUST_BELOW_HALF)
 
 
 def signed_cents(amount: Column | str) -> Column:
-    """An amount in whole cents, halves away from zero, as a double."""
-    return F.signum(amount) * cents(amount) + 0.0
+    """An amount of either sign in whole cents, halves away from zero, as a double."""
+    return F.signum(amount) * cents(F.abs(amount))
 
 
 def round2(value: Column | str) -> Column:
-    """A double rounded to two decimals, halves away from zero."""
-    return signed_cents(value) / 100
+    """A double that is not negative rounded to two decimals, halves up."""
+    return cents(value) / 100
 
 
 def sum_hundredths(value: Column) -> Column:

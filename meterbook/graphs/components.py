@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterbook.operators.joins import join_summary
 from meterbook.session import materialize
 
 
@@ -19,7 +20,7 @@ def _smallest_parents(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link from its parent on to that parent's own smallest parent."""
     above = _smallest_parents(links).withColumnRenamed("node", "parent")
-    return links.join(above, "parent", "left").select("node", F.coalesce("smallest", "parent").alias("parent"))
+    return join_summary(links, above, "parent", "left").select("node", F.coalesce("smallest", "parent").alias("parent"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A root has no row of its own. Nodes may be of any type that can be ordered.
     """
     pairs = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("parent"))
-    links = materialize(pairs.where(F.col("node") != F.col("parent")), "links")
+    links = materialize(pairs.where(F.col("node") != F.col("parent")).distinct(), "links")
     while not _are_stars(links):
         links = materialize(_small_star(_large_star(links)), "links")
     return links.withColumnRenamed("parent", "root")

@@ -15,20 +15,22 @@ from meterbook.models import anomaly, demand
 from meterbook.models.duration import DurationModel
 from meterbook.models.payments import CardModel, TipModel
 from meterbook.models.tariff import fit_tariffs
-from meterbook.operators.clean import TRIP_KEY, label_payments, sound_trips
+from meterbook.operators.clean import TRIP_KEY, sound_trips
 from meterbook.operators.report import daily_figures
+from meterbook.session import materialize
 from meterbook.schemas import CARD, CASH
 
 FORECAST_HORIZON = DateWindow.of("2024-12-01", "2024-12-31")
 
 
 def _picked_up_before(cutoff: str) -> Column:
-    # Copies of a trip share their pickup, so this may filter history before cleaning, in the scan.
     return F.col("pickup_datetime") < cutoff
 
 
-def _training_trips(data: DataFolder, cutoff: str) -> DataFrame:
-    return sound_trips(data.history().where(_picked_up_before(cutoff)))
+def _payments(data: DataFolder) -> DataFrame:
+    """The clean trips' payment details, cleaned once for both learning and predicting."""
+    details = ("payment_type_name", "fare_amount", "tip_amount", "tip_rate_pct")
+    return materialize(data.labelled_trips().select(*TRIP_KEY, *details), "payments")
 
 
 def fit_fare_tariff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,25 +40,26 @@ def fit_fare_tariff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_trip_duration(spark: SparkSession, data_dir: str, cutoff: str = HISTORY_CUTOFF) -> DataFrame:
     """Predict the duration of the trips from ``cutoff`` on, beside their true duration."""
-    data = DataFolder(spark, data_dir)
-    model = DurationModel.fit(_training_trips(data, cutoff))
-    later = sound_trips(data.history().where(~_picked_up_before(cutoff)))
+    history = DataFolder(spark, data_dir).history()
+    # Copies of a trip share their pickup, so the history can be split before cleaning, in the scan.
+    model = DurationModel.fit(sound_trips(history.where(_picked_up_before(cutoff))))
+    later = sound_trips(history.where(~_picked_up_before(cutoff)))
     return model.predict(later).select(*TRIP_KEY, "trip_duration_minutes", "predicted_minutes")
 
 
 def predict_card_tip(spark: SparkSession, data_dir: str, cutoff: str = HISTORY_CUTOFF) -> DataFrame:
     """Estimate the unrecorded tips of all cash trips, and the tips of card trips from ``cutoff`` on."""
-    data, label = DataFolder(spark, data_dir), F.col("payment_type_name")
-    model = TipModel.fit(label_payments(_training_trips(data, cutoff), data.lookup()))
-    wanted = data.labelled_trips().where((label == CASH) | ((label == CARD) & ~_picked_up_before(cutoff)))
+    trips, label = _payments(DataFolder(spark, data_dir)), F.col("payment_type_name")
+    model = TipModel.fit(trips.where(_picked_up_before(cutoff)))
+    wanted = trips.where((label == CASH) | ((label == CARD) & ~_picked_up_before(cutoff)))
     return model.predict(wanted).select(*TRIP_KEY, label, "tip_amount", "predicted_tip")
 
 
 def impute_payment_label(spark: SparkSession, data_dir: str, cutoff: str = HISTORY_CUTOFF) -> DataFrame:
     """The chance of card payment for all unlabelled trips, and for cash and card trips from ``cutoff`` on."""
-    data, label = DataFolder(spark, data_dir), F.col("payment_type_name")
-    model = CardModel.fit(label_payments(_training_trips(data, cutoff), data.lookup()))
-    wanted = data.labelled_trips().where(label.isNull() | (label.isin(CASH, CARD) & ~_picked_up_before(cutoff)))
+    trips, label = _payments(DataFolder(spark, data_dir)), F.col("payment_type_name")
+    model = CardModel.fit(trips.where(_picked_up_before(cutoff)))
+    wanted = trips.where(label.isNull() | (label.isin(CASH, CARD) & ~_picked_up_before(cutoff)))
     return model.predict(wanted).select(*TRIP_KEY, label, "card_probability")
 
 

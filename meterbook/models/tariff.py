@@ -3,50 +3,54 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions.numbers import cents
 from meterbook.functions.times import month_start, month_text
 
+# The variables are distance (d) in hundredths of a mile, minutes (m) and fare (f) in cents.
+_PRODUCTS = ("dd", "dm", "mm", "df", "mf", "ff")
+
+_COLUMNS = (
+    "taxi_type string, trip_month string, trip_count bigint, "
+    "base_fare double, per_mile double, per_minute double, rmse double"
+)
+
 
 def fit_tariffs(trips: DataFrame) -> DataFrame:
     """The base fare, price per mile and price per minute that best explain each fleet's month.
 
-    Spark sums the moments of distance (d), minutes (m) and fare (f) as whole numbers, and each
-    group's equations are then solved in exact fractions. So a group whose trips all lie on one line,
-    which has no unique tariff and gets no row, is recognized without a numerical threshold.
+    Spark reduces each group to one row of exact sums, whose equations are then solved in fractions.
+    So a group whose trips all lie on one line, which has no unique tariff and gets no row, is
+    recognized without a numerical threshold.
     """
 
-    @F.udf("base_fare double, per_mile double, per_minute double, rmse double")
-    def solve(moments: Row) -> tuple[float, float, float, float] | None:
-        total = {name: int(value) for name, value in moments.asDict().items()}
-        n = total["n"]
-        dd, dm, mm, df, mf, ff = (
-            total[a + b] - Fraction(total[a] * total[b], n) for a, b in ("dd", "dm", "mm", "df", "mf", "ff")
-        )
-        if not (determinant := dd * mm - dm * dm):
-            return None
-        per_d, per_m = (df * mm - mf * dm) / determinant, (mf * dd - df * dm) / determinant
-        base = (total["f"] - per_d * total["d"] - per_m * total["m"]) / n
-        squared_error = ff - per_d * df - per_m * mf
-        return float(base / 100), float(per_d), float(per_m / 100), math.sqrt(squared_error / n) / 100
+    def solve(groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in (row for batch in groups for row in batch.to_pylist()):
+            n, total = group["trip_count"], {name: int(value) for name, value in group.pop("sums").items()}
+            dd, dm, mm, df, mf, ff = (total[a + b] - Fraction(total[a] * total[b], n) for a, b in _PRODUCTS)
+            if determinant := dd * mm - dm * dm:
+                per_d, per_m = (df * mm - mf * dm) / determinant, (mf * dd - df * dm) / determinant
+                tariff = {
+                    "base_fare": float((total["f"] - per_d * total["d"] - per_m * total["m"]) / n / 100),
+                    "per_mile": float(per_d),
+                    "per_minute": float(per_m / 100),
+                    "rmse": math.sqrt((ff - per_d * df - per_m * mf) / n) / 100,
+                }
+                yield pa.RecordBatch.from_pylist([group | tariff])
 
     values = {"d": cents("trip_distance_miles"), "m": F.col("trip_duration_minutes"), "f": cents("fare_amount")}
     exact = {name: value.cast("decimal(19, 0)") for name, value in values.items()}
-    products = {a + b: F.col(a) * F.col(b) for a, b in ("dd", "dm", "mm", "df", "mf", "ff")}
-    moments = F.struct(F.count("*").alias("n"), *(F.sum(name).alias(name) for name in [*exact, *products]))
+    exact |= {a + b: exact[a] * exact[b] for a, b in _PRODUCTS}
+    sums = F.struct(*(F.sum(value).alias(name) for name, value in exact.items()))
     return (
-        trips.withColumns(exact)
-        .withColumns(products)
-        .groupBy("taxi_type", month_start("trip_date").alias("month"))
-        .agg(moments.alias("moments"))
-        .select(
-            "taxi_type",
-            month_text("month").alias("trip_month"),
-            F.col("moments.n").alias("trip_count"),
-            F.inline(F.array_compact(F.array(solve("moments")))),
-        )
+        trips.groupBy("taxi_type", month_start("trip_date").alias("trip_month"))
+        .agg(F.count("*").alias("trip_count"), sums.alias("sums"))
+        .withColumn("trip_month", month_text("trip_month"))
+        .mapInArrow(solve, _COLUMNS)
     )

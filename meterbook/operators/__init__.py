@@ -1 +1 @@
-"""DataFrame transformations that read and write nothing: ingesting, cleaning and reporting."""
+"""The DataFrame transformations that everything else builds on: ingesting, cleaning and reporting."""

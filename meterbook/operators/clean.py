@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from meterbook.functions.numbers import cents, round2
 from meterbook.functions.times import date_of, parse_seconds
 from meterbook.functions.trips import duration_minutes, normalize_label, tip_rate, trip_speed
 from meterbook.operators.ingest import TIMES
+from meterbook.operators.projection import with_columns_once
 from meterbook.schemas import CLEAN_STORED, CLEAN_TRIPS, FLEETS
 
 ROUTE = ("pickup_location_id", "dropoff_location_id")
@@ -61,15 +63,14 @@ class Limits:
 DEFAULT_LIMITS = Limits()
 
 
+@cache
+def _typed_columns() -> dict[str, Column]:
+    return {"taxi_type": normalize_label(F.col("taxi_type")), **{name: parse_seconds(F.col(name)) for name in TIMES}}
+
+
 def type_history(history: DataFrame) -> DataFrame:
     """Ingested rows with real times, normalized fleet names and a complete trip key."""
-    return history.withColumns(
-        {
-            **{name: parse_seconds(F.col(name)) for name in TIMES},
-            "taxi_type": normalize_label(F.col("taxi_type")),
-            "total_cents": cents("total_amount"),
-        }
-    )
+    return with_columns_once(history, _typed_columns()).withColumn("total_cents", cents("total_amount"))
 
 
 def _finite_from(name: str, lowest: Column | float) -> Column:
@@ -82,13 +83,10 @@ def is_within_capacity(limits: Limits = DEFAULT_LIMITS) -> Column:
     return F.col("passenger_count").between(1, limits.passengers) & (miles > 0) & (miles <= limits.miles)
 
 
-def is_plausible(limits: Limits = DEFAULT_LIMITS) -> Column:
-    """Whether a typed row could be a real trip. Null and non-finite values fail."""
-    # The times come first, so that malformed text is noticed even in a row that fails another test.
+@cache
+def _has_plausible_values(limits: Limits) -> Column:
     return (
-        (F.col("dropoff_datetime") > F.col("pickup_datetime"))
-        & F.col("taxi_type").isin(*FLEETS)
-        & is_within_capacity(limits)
+        is_within_capacity(limits)
         & _finite_from("fare_amount", 0)
         & _finite_from("tip_amount", 0)
         & _finite_from("tolls_amount", 0)
@@ -96,9 +94,20 @@ def is_plausible(limits: Limits = DEFAULT_LIMITS) -> Column:
     )
 
 
+@cache
+def is_plausible(limits: Limits = DEFAULT_LIMITS) -> Column:
+    """Whether a typed row could be a real trip. Null and non-finite values fail."""
+    in_order = F.col("dropoff_datetime") > F.col("pickup_datetime")
+    return in_order & F.col("taxi_type").isin(*FLEETS) & _has_plausible_values(limits)
+
+
 def plausible_rows(history: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """The plausible ingested rows, typed, with every copy and its lineage."""
-    return type_history(history).where(is_plausible(limits))
+    """The plausible ingested rows, typed, with every copy and its lineage. Malformed times fail the job."""
+    # The value tests are pushed into the scan, ahead of parsing. Rows that they drop have their times
+    # parsed on the way out, so that a damaged table cannot go unnoticed.
+    pickup, dropoff = (_typed_columns()[name] for name in TIMES)
+    inspected = history.where(F.when(_has_plausible_values(limits), True).otherwise(pickup < dropoff))
+    return type_history(inspected).where(is_plausible(limits))
 
 
 def copies_of_a_trip() -> WindowSpec:
@@ -128,6 +137,7 @@ def best_copy(among: Column | None = None) -> Column:
     return F.max(rank if among is None else F.when(among, rank))
 
 
+@cache
 def has_sound_duration(limits: Limits = DEFAULT_LIMITS) -> Column:
     """Whether a row lasts at least a minute and no longer than the limit."""
     return duration_minutes(*TIMES).between(1, limits.minutes)
@@ -139,26 +149,28 @@ def is_sound(miles: Column, limits: Limits = DEFAULT_LIMITS) -> Column:
     return has_sound_duration(limits) & (speed <= limits.mph)
 
 
+@cache
+def _measures(limits: Limits) -> dict[str, Column]:
+    miles, fare, tip = map(round2, _UNROUNDED)
+    minutes = duration_minutes(*TIMES)
+    return {
+        **{kept: F.col(name) for name, kept in _UNROUNDED.items()},
+        "trip_distance_miles": miles,
+        "fare_amount": fare,
+        "tip_amount": tip,
+        "total_amount": F.col("total_cents") / 100,
+        "passenger_count": F.col("passenger_count").cast("int"),
+        "trip_date": date_of("pickup_datetime"),
+        "trip_duration_minutes": minutes,
+        "avg_speed_mph": round2(trip_speed(miles, minutes)),
+        "tip_rate_pct": tip_rate(tip, fare),
+        "is_outlier": ~is_sound(F.col("trip_distance_miles"), limits),
+    }
+
+
 def measure_trips(winners: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Round the winners' values, derive date, duration, speed and tip rate, and mark outliers."""
-    miles, minutes = F.col("trip_distance_miles"), F.col("trip_duration_minutes")
-    rounded = winners.withColumns(
-        {
-            **{kept: F.col(name) for name, kept in _UNROUNDED.items()},
-            **{name: round2(name) for name in _UNROUNDED},
-            "total_amount": F.col("total_cents") / 100,
-            "passenger_count": F.col("passenger_count").cast("int"),
-            "trip_date": date_of("pickup_datetime"),
-            "trip_duration_minutes": duration_minutes(*TIMES),
-            "is_outlier": ~is_sound(miles, limits),
-        }
-    )
-    return rounded.withColumns(
-        {
-            "avg_speed_mph": round2(trip_speed(miles, minutes)),
-            "tip_rate_pct": tip_rate(F.col("tip_amount"), F.col("fare_amount")),
-        }
-    )
+    return winners.withColumns(_measures(limits))
 
 
 def drop_outliers(measured: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ Every step is a projection or a filter, so loading never shuffles a trip.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from functools import cache, lru_cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,7 @@ from meterbook.arguments import DateWindow
 from meterbook.functions.numbers import coerce_numeric, whole_number
 from meterbook.functions.times import coerce_timestamp, format_seconds
 from meterbook.functions.trips import trip_id
+from meterbook.operators.projection import with_columns_once
 from meterbook.schemas import INGESTED, TIME_COLUMNS
 
 # The names that each numeric column has had in published files, in order of preference.
@@ -37,6 +38,7 @@ TIMES = ("pickup_datetime", "dropoff_datetime")
 AMOUNTS = ("fare_amount", "tip_amount", "tolls_amount", "total_amount")
 FRACTIONAL = ("trip_distance_miles", *AMOUNTS)
 INTEGRAL = tuple(name for name in NUMERIC_SOURCES if name not in FRACTIONAL)
+LINEAGE = ("loaded_at", "source_month", "source_url")
 
 
 class MissingColumnError(ValueError):
@@ -51,7 +53,8 @@ def resolve_column(layout: StructType, names: Sequence[str]) -> StructField | No
     return next((layout[name] for name in names if name in layout.names), None)
 
 
-def common_columns(layout: StructType, fleet: str) -> dict[str, Column]:
+@lru_cache
+def _common_columns(layout: StructType, fleet: str) -> dict[str, Column]:
     """How to get the columns that all fleets share from a file with the given layout.
 
     Values that cannot be read become null. An absent numeric column is 0 in every row.
@@ -63,19 +66,21 @@ def common_columns(layout: StructType, fleet: str) -> dict[str, Column]:
     for target, name in zip(TIMES, TIME_COLUMNS[fleet]):
         columns[target] = coerce_timestamp(F.col(name), layout[name].dataType)
     for target, names in NUMERIC_SOURCES.items():
-        field = resolve_column(layout, names)
-        columns[target] = coerce_numeric(F.col(field.name), field.dataType) if field else F.lit(0)
+        if field := resolve_column(layout, names):
+            columns[target] = coerce_numeric(F.col(field.name), field.dataType)
+        else:
+            columns[target] = F.lit(0).cast(INGESTED[target].dataType)
     return columns
 
 
 def harmonize(raw: DataFrame, fleet: str, **extra: Column) -> DataFrame:
     """One fleet's source rows under the common column names, followed by the ``extra`` columns."""
-    layout = raw.schema
-    columns = [value.alias(name) for name, value in {**common_columns(layout, fleet), **extra}.items()]
-    if isinstance(layout[TIME_COLUMNS[fleet][0]].dataType, StringType):
-        # Catalyst would copy the parsing of text into every later filter; a generator stops that.
-        return raw.select(F.inline(F.array(F.struct(*columns))))
-    return raw.select(*columns)
+    columns = _common_columns(raw.schema, fleet) | extra
+    rows = raw.select(*columns.values()).toDF(*columns)
+    # Text is costly to parse. Typed times are left to the optimizer, so that a window reaches the scan.
+    if isinstance(raw.schema[TIME_COLUMNS[fleet][0]].dataType, StringType):
+        return with_columns_once(rows, {name: F.col(name) for name in (*TIMES, *NUMERIC_SOURCES)}).select(*columns)
+    return rows
 
 
 def union_sources(frames: Iterable[DataFrame]) -> DataFrame:
@@ -83,15 +88,17 @@ def union_sources(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def has_both_times() -> Column:
+    """Whether a harmonized row has a pickup and a dropoff."""
+    return F.isnotnull("pickup_datetime") & F.isnotnull("dropoff_datetime")
+
+
 def time_tests(window: DateWindow) -> dict[str, Column]:
     """What a harmonized row's times must pass to belong to a window, by the name of the failure."""
-    pickup, dropoff = map(F.col, TIMES)
-    return {
-        "missing_time": pickup.isNotNull() & dropoff.isNotNull(),
-        "pickup_outside_window": window.holds(pickup),
-    }
+    return {"missing_time": has_both_times(), "pickup_outside_window": window.holds(F.col("pickup_datetime"))}
 
 
+@cache
 def validity_tests() -> dict[str, Column]:
     """What a harmonized row must pass in any window, by the name of the failure. Null fails."""
     return {
@@ -118,11 +125,15 @@ def usable_rows(rows: DataFrame, window: DateWindow) -> DataFrame:
     return rows.where(passes({**time_tests(window), **validity_tests()}))
 
 
+@cache
+def _defaults() -> dict[str, Column]:
+    integral = {name: whole_number(F.col(name)) for name in INTEGRAL}
+    return integral | {name: F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in FRACTIONAL}
+
+
 def fill_defaults(rows: DataFrame) -> DataFrame:
     """Replace missing numbers by 0 and cut the fractions off ids and counts."""
-    integral = {name: whole_number(F.col(name)) for name in INTEGRAL}
-    fractional = {name: F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in FRACTIONAL}
-    return rows.withColumns({**integral, **fractional})
+    return rows.withColumns(_defaults())
 
 
 def to_ingested(usable: DataFrame, source_url: Column, loaded_at: Column) -> DataFrame:

@@ -7,6 +7,7 @@ groups without loss, and a ratio is always a ratio of sums, never a mean of rati
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,32 +20,34 @@ REPORT_KEY = ("trip_date", "taxi_type")
 FIGURES = tuple(name for name in DAILY_REPORT.names if name not in REPORT_KEY)
 
 
-def totals(trips: DataFrame, *keys: Column | str) -> DataFrame:
-    """Additive totals per group. Labelled trips also get the totals of the payment mix."""
-    sums = {
-        "trip_count": F.count("*"),
-        "passengers": F.sum("passenger_count"),
-        "minutes": F.sum("trip_duration_minutes"),
-        "centimiles": sum_hundredths(F.col("trip_distance_miles")),
-        "fare_cents": sum_hundredths(F.col("fare_amount")),
-        "tip_cents": sum_hundredths(F.col("tip_amount")),
-        "revenue_cents": sum_hundredths(F.col("total_amount")),
-    }
-    if "payment_type_name" in trips.columns:
-        by_card = F.col("payment_type_name") == CARD
-        sums |= {
-            "cash_trips": F.count_if(F.col("payment_type_name") == CASH),
-            "card_trips": F.count_if(by_card),
-            "card_fare_cents": sum_hundredths(F.when(by_card, F.col("fare_amount")).otherwise(0)),
-            "card_tip_cents": sum_hundredths(F.when(by_card, F.col("tip_amount")).otherwise(0)),
-        }
-    return trips.groupBy(*keys).agg(*(value.alias(name) for name, value in sums.items()))
+@cache
+def _volume_totals() -> tuple[Column, ...]:
+    return (
+        F.count("*").alias("trip_count"),
+        F.sum("passenger_count").alias("passengers"),
+        F.sum("trip_duration_minutes").alias("minutes"),
+        sum_hundredths(F.col("trip_distance_miles")).alias("centimiles"),
+        sum_hundredths(F.col("fare_amount")).alias("fare_cents"),
+        sum_hundredths(F.col("tip_amount")).alias("tip_cents"),
+        sum_hundredths(F.col("total_amount")).alias("revenue_cents"),
+    )
 
 
-def figures(names: Sequence[str] = FIGURES) -> list[Column]:
-    """The named report figures, as expressions over the columns of :func:`totals`."""
+@cache
+def _payment_totals() -> tuple[Column, ...]:
+    by_card = F.col("payment_type_name") == CARD
+    return (
+        F.count_if(F.col("payment_type_name") == CASH).alias("cash_trips"),
+        F.count_if(by_card).alias("card_trips"),
+        sum_hundredths(F.when(by_card, F.col("fare_amount")).otherwise(0)).alias("card_fare_cents"),
+        sum_hundredths(F.when(by_card, F.col("tip_amount")).otherwise(0)).alias("card_tip_cents"),
+    )
+
+
+@cache
+def _formulas() -> dict[str, Column]:
     trips, minutes, miles = F.col("trip_count"), F.col("minutes"), F.col("centimiles") / 100
-    formulas = {
+    return {
         "trip_count": trips,
         "total_passengers": F.col("passengers"),
         "total_distance_miles": miles,
@@ -58,7 +61,17 @@ def figures(names: Sequence[str] = FIGURES) -> list[Column]:
         "card_trip_count": F.col("card_trips"),
         "card_trip_share_pct": round2(100 * F.col("card_trips") / trips),
     }
-    return [formulas[name].alias(name) for name in names]
+
+
+def totals(trips: DataFrame, *keys: Column | str) -> DataFrame:
+    """Additive totals per group. Labelled trips also get the totals of the payment mix."""
+    payment_mix = _payment_totals() if "payment_type_name" in trips.columns else ()
+    return trips.groupBy(*keys).agg(*_volume_totals(), *payment_mix)
+
+
+def figures(names: Sequence[str] = FIGURES) -> list[Column]:
+    """The named report figures, as expressions over the columns of :func:`totals`."""
+    return [_formulas()[name].alias(name) for name in names]
 
 
 def daily_figures(trips: DataFrame, names: Sequence[str] = FIGURES) -> DataFrame:

@@ -167,12 +167,14 @@ FROM ({LABELLED_TRIPS})
 """
 
 
-def _number(text: str) -> str:
+def parsed_number(text: str) -> str:
+    """Text as a finite number, or null."""
     spelled_as_number = rf"regexp_full_match(trim({text}, ' '), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')"
     return finite(f"if({spelled_as_number}, TRY_CAST({text} AS DOUBLE), NULL)")
 
 
-def _time(text: str) -> str:
+def parsed_time(text: str) -> str:
+    """Text as a clock time, moved to UTC if it has an offset, or null."""
     pattern = r"'^ *(\d{4}-\d\d-\d\d[ T](?:[01]\d|2[0-3]):\d\d:\d\d(?:\.\d+)?)(?:Z|([+-])(\d\d):(\d\d))? *$'"
     local, sign, hours, minutes = (f"regexp_extract({text}, {pattern}, {group})" for group in range(1, 5))
     offset = f"coalesce(TRY_CAST({sign} || {hours} AS INT) * 60 + TRY_CAST({sign} || {minutes} AS INT), 0)"
@@ -180,12 +182,12 @@ def _time(text: str) -> str:
 
 
 PARSED_TEXT = f"""
-SELECT 'yellow' AS taxi_type, {_time("tpep_pickup_datetime")} AS pickup_datetime,
-    {_time("tpep_dropoff_datetime")} AS dropoff_datetime, {_number("vendorid")} AS vendor_id,
-    {_number("pu_location_id")} AS pickup_location_id, {_number("do_location_id")} AS dropoff_location_id,
-    {_number("passenger_count")} AS passenger_count, {_number("trip_distance")} AS trip_distance_miles,
-    {_number("payment_type")} AS payment_type_id, {_number("fare_amount")} AS fare_amount,
-    {_number("tip_amount")} AS tip_amount, 0::DOUBLE AS tolls_amount, {_number("total_amount")} AS total_amount,
+SELECT 'yellow' AS taxi_type, {parsed_time("tpep_pickup_datetime")} AS pickup_datetime,
+    {parsed_time("tpep_dropoff_datetime")} AS dropoff_datetime, {parsed_number("vendorid")} AS vendor_id,
+    {parsed_number("pu_location_id")} AS pickup_location_id, {parsed_number("do_location_id")} AS dropoff_location_id,
+    {parsed_number("passenger_count")} AS passenger_count, {parsed_number("trip_distance")} AS trip_distance_miles,
+    {parsed_number("payment_type")} AS payment_type_id, {parsed_number("fare_amount")} AS fare_amount,
+    {parsed_number("tip_amount")} AS tip_amount, 0::DOUBLE AS tolls_amount, {parsed_number("total_amount")} AS total_amount,
     file_month AS source_month
 FROM text_trips
 """

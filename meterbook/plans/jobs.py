@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbook.datasets import HISTORY_CUTOFF, DataFolder
-from meterbook.operators.clean import trip_changes
+from meterbook.operators.clean import plausible_rows, to_stored, trip_changes
 from meterbook.operators.report import daily_figures, report_changes
 from meterbook.plans import maintenance, refresh, requests
 from meterbook.quality import suites
@@ -23,7 +23,7 @@ def clean_trips(spark: SparkSession, data_dir: str, store_dir: str | None = None
     store = DataFolder(spark, data_dir).new_store(store_dir)
     refresh.rebuild_clean(store)
     trips = store.clean_trips()
-    suites.record_results(store, suites.CLEAN.evaluate(trips))
+    suites.CLEAN.record(store, trips)
     return trips
 
 
@@ -31,7 +31,7 @@ def daily_report(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     """Rebuild the daily report straight from all history, record its checks and return it."""
     store = Store.open(spark, store_dir)
     refresh.replace_report(store, daily_figures(DataFolder(spark, data_dir).labelled_trips()))
-    suites.record_results(store, suites.REPORT.evaluate(store.report.read()))
+    suites.REPORT.record(store, store.report.read())
     return store.daily_report()
 
 
@@ -39,7 +39,7 @@ def _split_at(data: DataFolder, cutoff: str, store_dir: str | None) -> tuple[Sto
     """A store with the clean table of the loads before ``cutoff``, and the rows of the later loads."""
     store = data.new_store(store_dir, with_history=False)
     is_earlier = F.col("loaded_at") < cutoff
-    refresh.merge_into_clean(store, data.history().where(is_earlier))
+    store.clean.replace(to_stored(plausible_rows(data.history().where(is_earlier)), data.lookup()))
     return store, data.history().where(~is_earlier)
 
 
@@ -67,7 +67,7 @@ def upsert_daily_report(
 
 def compact_history(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Collapse the history's replayed rows into a smaller ingested table that cleans the same."""
-    return maintenance.compact(DataFolder(spark, data_dir).new_store(store_dir))
+    return maintenance.compact(DataFolder(spark, data_dir).new_store(store_dir), keep_counts=True)
 
 
 def relabel_payment_codes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

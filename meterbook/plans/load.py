@@ -13,7 +13,7 @@ from meterbook.arguments import DateWindow, choose_fleets
 from meterbook.functions.times import utc_now_text
 from meterbook.operators.ingest import to_ingested, usable_rows
 from meterbook.quality import suites
-from meterbook.session import literal_rows, session_settings
+from meterbook.session import session_settings
 from meterbook.sources import monthly
 from meterbook.sources.lookup import default_lookup, read_lookup_csv
 from meterbook.sources.monthly import SourceFile
@@ -55,7 +55,7 @@ def load_lookup(store: Store, csv_path: str | None = None) -> DataFrame:
     """Replace the stored code list, record its checks and return it."""
     replace_lookup(store, csv_path)
     lookup = store.lookup.read()
-    suites.record_results(store, suites.LOOKUP.evaluate(lookup))
+    suites.LOOKUP.record(store, lookup)
     return lookup
 
 
@@ -90,7 +90,7 @@ def load_files(
 
     for file in outcomes:
         log.info("%s: %s, %d rows loaded", file.source_url, file.status, file.rows_loaded)
-    store.file_outcomes.append(literal_rows(spark, map(asdict, outcomes), store.file_outcomes.schema))
+    store.file_outcomes.append(map(asdict, outcomes))
     if not any(file.rows_loaded for file in outcomes):
         raise NothingLoadedError(outcomes)
     base = table.version()
@@ -104,7 +104,7 @@ def load_trips(
     """Append the window's files, record the checks of the ingested table and return that table."""
     load_files(store, source, window, fleets)
     ingested = store.ingested.read()
-    suites.record_results(store, suites.INGESTED.evaluate(ingested))
+    suites.INGESTED.record(store, ingested)
     return ingested
 
 

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from meterbook.functions.numbers import exact_sum
 from meterbook.functions.times import month_text
 from meterbook.operators.clean import DEFAULT_LIMITS, Limits, drop_outliers, label_payments
+from meterbook.operators.ingest import LINEAGE
 from meterbook.operators.report import REPORT_KEY, daily_figures
 from meterbook.plans.refresh import rebuild_clean, rebuild_report
 from meterbook.schemas import INGESTED
+from meterbook.session import materialize
 from meterbook.sources.store import Store
 
-# In the order that decides which of a row's copies is kept.
-LINEAGE = ("loaded_at", "source_month", "source_url")
-
 _CARD_FIGURES = {
     "card_trips": "card_trip_count",
     "card_share": "card_trip_share_pct",
@@ -24,7 +23,10 @@ _CARD_FIGURES = {
 
 
 def collapse_replays(history: DataFrame) -> DataFrame:
-    """Of rows that differ only in lineage, keep the one loaded first, with their ``copy_count``."""
+    """Of rows that differ only in lineage, keep the one loaded first, with their ``copy_count``.
+
+    Ties go to the smallest source month, then address.
+    """
     content = [name for name in INGESTED.names if name not in LINEAGE]
     return (
         history.groupBy(*content)
@@ -34,18 +36,21 @@ def collapse_replays(history: DataFrame) -> DataFrame:
     )
 
 
-def compact(store: Store) -> DataFrame:
-    """Replace the ingested table by its collapsed rows, and return them with their copy counts.
+def compact(store: Store, keep_counts: bool = False) -> DataFrame:
+    """Replace the ingested table by its collapsed rows, and return them.
 
-    The old rows remain the table until the new ones are complete, so a stop loses nothing.
+    The old rows remain the table until the new ones are complete, so a stop loses nothing. With
+    ``keep_counts`` the rows come back with their ``copy_count``, at the price of a scratch copy.
     """
     before, cleaned = store.ingested.version(), store.clean.version()
     collapsed = collapse_replays(store.ingested.scan(before.folders))
+    if keep_counts:
+        collapsed = materialize(collapsed, "collapsed")
     store.ingested.commit(before, store.ingested.stage(collapsed))
     if cleaned.built_from.get("history") == before.number:
         # Copies never affect cleaning, so the next run need not rebuild a table that was current.
         store.clean.commit(cleaned, cleaned.folders, changed_days=[], history=before.number + 1)
-    return collapsed
+    return collapsed if keep_counts else store.ingested.read()
 
 
 def swap_labels(lookup: DataFrame, one: str, other: str) -> DataFrame:

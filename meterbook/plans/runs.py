@@ -200,7 +200,7 @@ class _Attempt:
             self._record()
 
     def _check(self, stage: str, suite: suites.Suite, table: DataFrame) -> None:
-        results = suites.record_results(self.store, suite.evaluate(table), self.run.run_id).collect()
+        results = suite.record(self.store, table, self.run.run_id)
         failures = [
             f"{result.check_name}({result.column_name}) observed {result.observed}"
             for result in results

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -100,6 +101,17 @@ def not_empty(name: str) -> Check:
     return Check(name, lambda layout: (F.count("*") > 0).cast("bigint"), expected=1)
 
 
+@lru_cache(maxsize=1024)
+def _result(check: Check, layout: T.StructType) -> Column:
+    """The aggregate that gives a check's result. Streams and backfills ask for the same ones often."""
+    return F.struct(
+        F.lit(check.column).alias("column_name"),
+        F.lit(check.name).alias("check_name"),
+        F.coalesce(check.observe(layout), F.lit(0)).alias("observed"),
+        F.lit(check.expected).alias("expected"),
+    )
+
+
 def evaluate(table: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) -> DataFrame:
     """One result per check, for the whole table even if it is empty, or for each group of ``by``."""
     layout = table.schema
@@ -109,28 +121,19 @@ def evaluate(table: DataFrame, checks: Sequence[Check], by: Sequence[str] = ())
     if not checks:
         raise ValueError("No checks were declared.")
 
-    slots = {f"check_{position}": check for position, check in enumerate(checks)}
-
-    def aggregates(key: tuple[str, ...]) -> list[Column]:
-        return [check.observe(layout).alias(slot) for slot, check in slots.items() if check.key == key]
-
-    counts = table.groupBy(*by).agg(F.count("*").alias("rows_checked"), *aggregates(()))
-    if keys := sorted({check.key for check in checks if check.key}):
-        for key in keys:
-            grouping = map(_quoted, dict.fromkeys([*by, *key]))
-            copies = table.groupBy(*grouping).agg(F.count("*").alias("copies"))
-            counts = counts.unionByName(copies.groupBy(*by).agg(*aggregates(key)), allowMissingColumns=True)
-        counts = counts.groupBy(*by).agg(*(F.max(name).alias(name) for name in ["rows_checked", *slots]))
-
-    cells = [
-        cell
-        for slot, check in slots.items()
-        for cell in (F.lit(check.column), F.lit(check.name), slot, F.lit(check.expected))
-    ]
-    one_per_check = F.stack(F.lit(len(slots)), *cells).alias("column_name", "check_name", "observed", "expected")
-    return (
-        counts.select(*by, "rows_checked", one_per_check)
-        .withColumns({"observed": F.coalesce("observed", F.lit(0)), "expected": F.col("expected").cast("bigint")})
-        .withColumn("passed", F.col("observed") == F.col("expected"))
-        .select(*by, "column_name", "check_name", "rows_checked", "observed", "expected", "passed")
+    def results(key: tuple[str, ...]) -> Column:
+        return F.array(*(_result(check, layout) for check in checks if check.key == key)).alias("results")
+
+    found = table.groupBy(*by).agg(results(()), F.count("*").alias("rows_checked"))
+    for key in sorted({check.key for check in checks if check.key}):
+        copies = table.groupBy(*map(_quoted, dict.fromkeys([*by, *key]))).agg(F.count("*").alias("copies"))
+        found = found.union(copies.groupBy(*by).agg(results(key), F.coalesce(F.sum("copies"), F.lit(0))))
+    return found.select(*by, "rows_checked", F.inline("results")).select(
+        *by,
+        "column_name",
+        "check_name",
+        "rows_checked",
+        "observed",
+        F.col("expected").cast("bigint"),
+        (F.col("observed") == F.col("expected")).alias("passed"),
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +12,8 @@ from meterbook.operators.report import daily_figures
 from meterbook.quality import suites
 from meterbook.quality.checks import Check, column_checks, evaluate
 from meterbook.quality.custom import QueryCheck, evaluate_queries
-from meterbook.session import checkpoint
+from meterbook.schemas import CHECK_RESULTS
+from meterbook.session import checkpoint, concurrently, literal_rows
 from meterbook.sources.store import Store
 
 DELIVERY_CHECKS = column_checks(
@@ -57,23 +59,26 @@ HISTORY_QUERY_CHECKS = (
 )
 
 
+def _recorded(store: Store, *work: tuple[suites.Suite, DataFrame]) -> DataFrame:
+    results = concurrently(store.spark, lambda pair: pair[0].record(store, pair[1]), work)
+    return literal_rows(store.spark, (result._asdict() for result in chain(*results)), CHECK_RESULTS)
+
+
 def check_ingestion_tables(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Evaluate and store the 20 checks of the code list and the ingested table."""
     data = DataFolder(spark, data_dir)
-    results = suites.LOOKUP.evaluate(data.lookup()).union(suites.INGESTED.evaluate(data.history()))
-    return suites.record_results(Store.open(spark, store_dir), results)
+    return _recorded(Store.open(spark, store_dir), (suites.LOOKUP, data.lookup()), (suites.INGESTED, data.history()))
 
 
 def check_clean_trips(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Evaluate and store the 18 checks of the history's clean trips."""
-    results = suites.CLEAN.evaluate(DataFolder(spark, data_dir).labelled_trips())
-    return suites.record_results(Store.open(spark, store_dir), results)
+    return _recorded(Store.open(spark, store_dir), (suites.CLEAN, DataFolder(spark, data_dir).labelled_trips()))
 
 
 def check_daily_report(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Evaluate and store the 19 checks of the history's daily report."""
     report = checkpoint(daily_figures(DataFolder(spark, data_dir).labelled_trips()))
-    return suites.record_results(Store.open(spark, store_dir), suites.REPORT.evaluate(report))
+    return _recorded(Store.open(spark, store_dir), (suites.REPORT, report))
 
 
 def check_raw_deliveries(

@@ -4,18 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from meterbook.functions.times import utc_now_text
 from meterbook.operators.clean import DEFAULT_LIMITS, Limits
 from meterbook.operators.report import FIGURES, REPORT_KEY
 from meterbook.quality.checks import Check, column_checks, evaluate, no_rows_where, not_empty, unique_key
-from meterbook.schemas import CHECK_RESULTS, FLEETS
+from meterbook.schemas import FLEETS
 from meterbook.sources.store import Store
 
 
+class CheckResult(NamedTuple):
+    """What one check observed on one table."""
+
+    table_name: str
+    column_name: str
+    check_name: str
+    rows_checked: int
+    observed: int
+    expected: int
+    passed: bool
+
+
 @dataclass(frozen=True)
 class Suite:
     """The checks of one table."""
@@ -23,9 +36,12 @@ class Suite:
     table_name: str
     checks: Sequence[Check]
 
-    def evaluate(self, table: DataFrame) -> DataFrame:
-        """One result per check."""
-        return evaluate(table, self.checks).select(F.lit(self.table_name).alias("table_name"), "*")
+    def record(self, store: Store, table: DataFrame, run_id: str | None = None) -> list[CheckResult]:
+        """Evaluate the checks on a table, add the results to the store and return them."""
+        results = [CheckResult(self.table_name, *row) for row in evaluate(table, self.checks).collect()]
+        stamp = {"run_id": run_id, "checked_at": utc_now_text()}
+        store.check_results.append(result._asdict() | stamp for result in results)
+        return results
 
 
 LOOKUP = Suite(
@@ -59,7 +75,8 @@ INGESTED = Suite(
 )
 
 
-def clean_suite(limits: Limits = DEFAULT_LIMITS) -> Suite:
+@cache
+def clean_suite(limits: Limits) -> Suite:
     """The checks of a clean table that was built under the given limits."""
     columns = {
         "trip_id": ["not_null", "unique"],
@@ -88,7 +105,7 @@ def clean_suite(limits: Limits = DEFAULT_LIMITS) -> Suite:
     return Suite("clean_trips", column_checks(columns) + table)
 
 
-CLEAN = clean_suite()
+CLEAN = clean_suite(DEFAULT_LIMITS)
 
 REPORT = Suite(
     "daily_report",
@@ -102,13 +119,3 @@ REPORT = Suite(
         no_rows_where("revenue_not_below_fare", "total_revenue_amount < gross_fare_amount"),
     ],
 )
-
-
-def record_results(store: Store, results: DataFrame, run_id: str | None = None) -> DataFrame:
-    """Add check results to the store, and return them as stored."""
-    table = store.check_results
-    stamp = {"run_id": F.lit(run_id).cast("string"), "checked_at": F.lit(utc_now_text())}
-    folders = table.stage(results.withColumns(stamp))
-    base = table.version()
-    table.commit(base, base.folders + folders)
-    return table.scan(folders).select(*CHECK_RESULTS.names)

@@ -13,11 +13,15 @@ from meterbook.operators.report import order_report
 from meterbook.schemas import STRING, schema
 from meterbook.session import scratch_folder
 from meterbook.sources.files import Files
-from meterbook.sources.tables import DatedTable, Journal, Table
+from meterbook.sources.records import Journal, Log
+from meterbook.sources.tables import DatedTable, Table
 
 # From this much stored data on, a day of a year's trips fills a Parquet file of a healthy size.
 DAILY_FOLDERS_FROM_BYTES = 16 * 2**30
 
+_CHECK_LOG = schema(schemas.CHECK_RESULTS, run_id=STRING, checked_at=STRING)
+_FILE_LOG = schema(schemas.FILE_OUTCOMES, source_url=STRING, loaded_at=STRING)
+
 
 class Store:
     """The tables under one root folder, on any file system that Spark can write to.
@@ -37,12 +41,8 @@ class Store:
         self.ingested = self.table("trip_history", schemas.INGESTED)
         self.clean = self.dated_table("clean_trips", schemas.CLEAN_STORED, "trip_date")
         self.report = self.table("daily_report", schemas.DAILY_REPORT)
-        self.check_results = self.table(
-            "check_results", schema(schemas.CHECK_RESULTS, run_id=STRING, checked_at=STRING)
-        )
-        self.file_outcomes = self.table(
-            "file_outcomes", schema(schemas.FILE_OUTCOMES, source_url=STRING, loaded_at=STRING)
-        )
+        self.check_results = Log(spark, self._files, f"{self.root}/check_results", _CHECK_LOG)
+        self.file_outcomes = Log(spark, self._files, f"{self.root}/file_outcomes", _FILE_LOG)
 
     @classmethod
     def open(cls, spark: SparkSession, root: str | None = None) -> Store:

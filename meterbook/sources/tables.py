@@ -9,7 +9,6 @@ readers see the table as it was. A table has one writer at a time, and nothing i
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
@@ -22,6 +21,7 @@ from pyspark.sql.types import StructType
 from meterbook.functions.times import date_of, month_start, month_text
 from meterbook.session import literal_rows
 from meterbook.sources.files import Files
+from meterbook.sources.records import Journal
 
 _PERIOD = "period"
 
@@ -33,30 +33,6 @@ class Batch(NamedTuple):
     number: int = 0
 
 
-class Journal:
-    """JSON documents in a folder, numbered from 1. Each appears complete, through a rename."""
-
-    def __init__(self, files: Files, folder: str) -> None:
-        self._files = files
-        self.folder = folder
-
-    def __len__(self) -> int:
-        return self._files.count(self.folder)
-
-    def read(self, number: int) -> dict[str, Any]:
-        """The document with this number."""
-        return json.loads(self._files.read_text(self._path(number)))
-
-    def write(self, number: int, document: dict[str, Any]) -> None:
-        """Add a document; fails if someone else has taken the number."""
-        draft = f"{self.folder}-drafts/{uuid.uuid4().hex}.json"
-        self._files.write_text(draft, json.dumps(document))
-        self._files.rename(draft, self._path(number))
-
-    def _path(self, number: int) -> str:
-        return f"{self.folder}/{number:08d}.json"
-
-
 @dataclass(frozen=True)
 class Version:
     """A table after one change. Number 0 is a table that has never been written."""
