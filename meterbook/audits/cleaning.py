@@ -15,7 +15,7 @@ from meterbook.functions.times import month_start, month_text
 from meterbook.operators import clean
 from meterbook.operators.clean import DEFAULT_LIMITS, RANKING, TRIP_KEY, Limits
 from meterbook.operators.joins import join_summary
-from meterbook.schemas import FLEETS
+from meterbook.schemas import CARD, CASH, FLEETS
 from meterbook.session import materialize
 
 SWEEP_SETTINGS = {
@@ -119,6 +119,21 @@ def unmapped_codes(trips: DataFrame, lookup: DataFrame) -> DataFrame:
     return shares.join(lookup, "payment_type_id", "anti").select(*shares.columns)
 
 
+def label_evidence(trips: DataFrame) -> DataFrame:
+    """How often each payment code's trips are tipped, and whether that contradicts its label.
+
+    Meters record card tips and hardly ever cash tips. A cash code that is mostly tipped, or a card
+    code that mostly is not, suggests a code list with the two exchanged, which no check notices.
+    """
+    label, share = F.col("payment_type_name"), F.col("tipped_share")
+    return (
+        trips.where(F.col("fare_amount") > 0)
+        .groupBy("payment_type_id", label)
+        .agg(F.count("*").alias("trip_count"), F.avg((F.col("tip_amount") > 0).cast("int")).alias("tipped_share"))
+        .withColumn("suspect", F.when(label == CASH, share > 0.5).when(label == CARD, share < 0.5).otherwise(False))
+    )
+
+
 def threshold_sweep(history: DataFrame, settings: Mapping[str, Limits] = SWEEP_SETTINGS) -> DataFrame:
     """Monthly trips, distance and revenue under several named settings of the cleaning limits.
 

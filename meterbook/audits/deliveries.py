@@ -14,23 +14,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterbook.arguments import DateWindow
-from meterbook.functions.numbers import cents, is_finite, signed_cents, whole_number
+from meterbook.functions.numbers import cents, exact_sum, is_finite, round2, signed_cents, whole_number
 from meterbook.functions.times import (
     SECONDS_PER_HOUR,
     clock_seconds,
+    format_seconds,
     from_clock_seconds,
     month_from_text,
     month_index,
     month_start,
     month_text,
+    parse_seconds,
 )
 from meterbook.operators import ingest
-from meterbook.operators.clean import ROUTE, TRIP_KEY
+from meterbook.operators.clean import ROUTE, TRIP_KEY, on_known_routes
+from meterbook.operators.joins import join_summary
+from meterbook.operators.percentiles import exact_percentiles
+from meterbook.operators.report import REPORT_KEY
 from meterbook.session import concurrently
 
 MEASURES = ("passenger_count", "trip_distance", *ingest.AMOUNTS)
 CHARGES = ("fare_amount", "tip_amount", "tolls_amount", "surcharge_amount")
 DISTANCE_CUTS_MILES = (1, 2, 3, 5, 10, 20)
+KILOMETRES_PER_MILE = 1.609344
 
 
 def rejected_rows(raw: DataFrame, fleet: str, window: DateWindow) -> DataFrame:
@@ -106,6 +112,12 @@ def profile_columns(raw: DataFrame, by: Sequence[str], columns: Sequence[str] =
     )
 
 
+def _keyed_by_size(deliveries: DataFrame) -> DataFrame:
+    """Rows that charge or refund something, with a trip key that a reversal shares with its charge."""
+    key = {"total_cents": cents(F.abs("total_amount")), **{name: whole_number(F.col(name)) for name in ROUTE}}
+    return deliveries.where(ingest.has_both_times()).withColumns(key).where(F.col("total_cents") > 0)
+
+
 def match_reversals(deliveries: DataFrame) -> DataFrame:
     """Negative rows beside the charges they cancel. Loading keeps only the charges, overstating revenue.
 
@@ -114,9 +126,7 @@ def match_reversals(deliveries: DataFrame) -> DataFrame:
     total = F.col("total_amount")
     cancelled = F.col("total_cents") * F.least("reversal_count", "charge_count")
     return (
-        deliveries.where(ingest.has_both_times())
-        .withColumns({"total_cents": cents(F.abs(total)), **{name: whole_number(F.col(name)) for name in ROUTE}})
-        .where(F.col("total_cents") > 0)
+        _keyed_by_size(deliveries)
         .groupBy(*TRIP_KEY)
         .agg(F.count_if(total < 0).alias("reversal_count"), F.count_if(total > 0).alias("charge_count"))
         .where(F.col("reversal_count") > 0)
@@ -124,6 +134,26 @@ def match_reversals(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def net_revenue(trips: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Daily revenue of clean trips before and after taking out those that a delivered reversal cancels.
+
+    A reversal is matched on the trip key, so to the whole second, and cancels its trip only once.
+    """
+    whole_seconds = {name: parse_seconds(format_seconds(F.col(name))) for name in ingest.TIMES}
+    reversals = _keyed_by_size(deliveries).where(F.col("total_amount") < 0).withColumns(whole_seconds)
+    cancelled = reversals.select(*TRIP_KEY).distinct().withColumn("cancelled", F.lit(True))
+    return (
+        trips.join(cancelled, list(TRIP_KEY), "left")
+        .groupBy(*REPORT_KEY)
+        .agg(
+            F.count("*").alias("trip_count"),
+            F.count("cancelled").alias("cancelled_trips"),
+            exact_sum(F.col("total_amount")).alias("total_revenue_amount"),
+            exact_sum(F.when(F.col("cancelled"), 0).otherwise(F.col("total_amount"))).alias("net_revenue_amount"),
+        )
+    )
+
+
 def vendor_scorecard(deliveries: DataFrame, tolerance_cents: int = 2) -> DataFrame:
     """Per file and vendor, the rows that are invalid, misfiled or whose charges miss the total.
 
@@ -156,7 +186,7 @@ def feed_gaps(usable: DataFrame, longer_than_seconds: int = 6 * SECONDS_PER_HOUR
     """
     second = F.col("second")
     slots = (
-        usable.select(whole_number(F.col("vendor_id")).alias("vendor_id"), clock_seconds("pickup_datetime").alias("second"))
+        usable.withColumns({"vendor_id": whole_number(F.col("vendor_id")), "second": clock_seconds("pickup_datetime")})
         .groupBy("vendor_id", F.floor(second / longer_than_seconds))
         .agg(F.min(second).alias("first"), F.max(second).alias("last"))
     )
@@ -197,3 +227,20 @@ def distance_drift(usable: DataFrame, cuts: Sequence[float] = DISTANCE_CUTS_MILE
             F.least(F.aggregate(moved, F.lit(0.0), lambda a, b: a + b) / 2, F.lit(1.0)).alias("drift"),
         )
     )
+
+
+def distance_scale(usable: DataFrame) -> DataFrame:
+    """Per file and vendor, the median ratio of a trip's distance to the median distance of its route.
+
+    Where :func:`distance_drift` shows that something moved, this tells by what factor, and unlike
+    it is not misled by a vendor whose mix of routes changed. A factor near 1.6 means kilometres.
+    """
+    whole = {name: whole_number(F.col(name)) for name in ("vendor_id", *ROUTE)}
+    rows = on_known_routes(usable.withColumns(whole | {"miles": round2("trip_distance_miles")})).where("miles > 0")
+    usual = exact_percentiles(rows, ROUTE, "miles", [50]).select(*ROUTE, F.col("p50").alias("usual_miles"))
+    ratios = join_summary(rows, usual, list(ROUTE)).withColumn("ratio", round2(F.col("miles") / F.col("usual_miles")))
+    return (
+        exact_percentiles(ratios, ("taxi_type", "source_month", "vendor_id"), "ratio", [50])
+        .withColumnsRenamed({"n": "row_count", "p50": "distance_factor"})
+        .withColumn("looks_metric", F.abs(F.col("distance_factor") / KILOMETRES_PER_MILE - 1) < 0.15)
+    )

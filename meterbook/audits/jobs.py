@@ -9,6 +9,7 @@ from meterbook.arguments import DateWindow
 from meterbook.audits import anomalies, cleaning, deliveries, loads, near_duplicates, speed_limits
 from meterbook.datasets import DELIVERY_WINDOW, DataFolder
 from meterbook.functions.numbers import coerce_numeric
+from meterbook.operators.clean import sound_trips
 from meterbook.operators.report import daily_figures
 from meterbook.schemas import DOUBLE, FLEETS
 from meterbook.session import scratch_folder
@@ -38,6 +39,12 @@ def match_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.match_reversals(DataFolder(spark, data_dir).deliveries())
 
 
+def net_revenue_report(spark: SparkSession, data_dir: str, window: DateWindow = DELIVERY_WINDOW) -> DataFrame:
+    """Daily revenue of the delivered trips with and without the trips that were reversed."""
+    data = DataFolder(spark, data_dir)
+    return deliveries.net_revenue(sound_trips(data.ingested_deliveries(window)), data.deliveries())
+
+
 def vendor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate each meter vendor's rows in each delivered file."""
     surcharge = coerce_numeric(F.col("surcharge_amount"), DOUBLE)
@@ -54,6 +61,11 @@ def distance_drift(spark: SparkSession, data_dir: str, window: DateWindow = DELI
     return deliveries.distance_drift(DataFolder(spark, data_dir).usable_deliveries(window))
 
 
+def vendor_distance_scale(spark: SparkSession, data_dir: str, window: DateWindow = DELIVERY_WINDOW) -> DataFrame:
+    """Estimate by what factor each vendor's distances are off in each file, to spot kilometres."""
+    return deliveries.distance_scale(DataFolder(spark, data_dir).usable_deliveries(window))
+
+
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the ingested rows that each cleaning rule removes."""
     return cleaning.funnel(DataFolder(spark, data_dir).history())
@@ -80,6 +92,11 @@ def unmapped_payment_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.unmapped_codes(data.trips(), data.lookup())
 
 
+def audit_payment_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test the code list's cash and card labels against how often each code's trips are tipped."""
+    return cleaning.label_evidence(DataFolder(spark, data_dir).labelled_trips())
+
+
 def cleaning_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare monthly totals under strict, default and loose cleaning limits."""
     return cleaning.threshold_sweep(DataFolder(spark, data_dir).history())

@@ -43,7 +43,11 @@ def reload_changes(history: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataF
         rows.select(*day, "loaded_at")
         .distinct()
         .groupBy(*day)
-        .agg(F.count("*").alias("loads"), F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at"))
+        .agg(
+            F.count("*").alias("loads"),
+            F.min("loaded_at").alias("first_loaded_at"),
+            F.max("loaded_at").alias("last_loaded_at"),
+        )
         .where(F.col("loads") > 1)
     )
     in_first = F.col("loaded_at") == F.col("first_loaded_at")

@@ -47,7 +47,8 @@ def _streaks(trips: DataFrame, seconds: int) -> DataFrame:
         trips.select(*TRIP_KEY)
         .withColumns({"x": clock_seconds("pickup_datetime"), "y": clock_seconds("dropoff_datetime")})
         .withColumn("hour", F.floor(x / SECONDS_PER_HOUR))
-        .withColumns({"keep": near_full_hour | has_neighbour, "continues": _linked(point, F.lag(point).over(hour), seconds)})
+        .withColumn("keep", near_full_hour | has_neighbour)
+        .withColumn("continues", _linked(point, F.lag(point).over(hour), seconds))
         .where("keep")
         .select(*TRIP_KEY, "x", "y", F.max(start).over(hour).alias("streak"))
     )

@@ -8,6 +8,7 @@ from meterbook.operators.sql import (
     DELIVERIES,
     INGESTED_DELIVERIES,
     KNOWN_ROUTE,
+    LABELLED_TRIPS,
     REVENUE,
     TRIP_KEY,
     TRIP_MONTH,
@@ -16,6 +17,7 @@ from meterbook.operators.sql import (
     cents,
     exact_sum,
     finite,
+    rounded,
     tally,
     trips,
     typed,
@@ -68,6 +70,17 @@ FROM (
 GROUP BY {TRIP_KEY} HAVING reversal_count > 0
 """
 
+NET_REVENUE_REPORT = f"""
+SELECT trip_date, taxi_type, count(*) AS trip_count, {tally("cancelled")} AS cancelled_trips, {REVENUE},
+    {exact_sum("total_amount", "cancelled IS NULL")} AS net_revenue_amount
+FROM ({trips(INGESTED_DELIVERIES)})
+LEFT JOIN (
+    SELECT DISTINCT taxi_type, date_trunc('second', COLUMNS('_datetime$')), COLUMNS('_location_id$'), total_cents,
+        true AS cancelled
+    FROM ({MATCH_REVERSALS})) USING ({TRIP_KEY})
+GROUP BY ALL
+"""
+
 VENDOR_SCORECARD = f"""
 SELECT taxi_type, source_month AS file_month, coalesce(vendor_id, 0) AS vendor_id, count(*) AS row_count,
     {tally("NOT valid")} AS invalid_count, {tally("trip_month <> source_month")} AS misfiled_count,
@@ -101,6 +114,17 @@ FROM months AS this JOIN months AS prior USING (taxi_type, vendor_id)
 WHERE strptime(this.source_month, '%Y-%m') = strptime(prior.source_month, '%Y-%m') + INTERVAL 1 MONTH
 """
 
+VENDOR_DISTANCE_SCALE = f"""
+SELECT taxi_type, source_month, vendor_id, count(*) AS row_count,
+    quantile_disc({rounded("miles / usual")}, 0.5) AS distance_factor,
+    abs(distance_factor / 1.609344 - 1) < 0.15 AS looks_metric
+FROM (
+    SELECT *, {rounded("trip_distance_miles")} AS miles,
+        quantile_disc(miles, 0.5) OVER (PARTITION BY pickup_location_id, dropoff_location_id) AS usual
+    FROM ({INGESTED_DELIVERIES}) WHERE {KNOWN_ROUTE} AND miles > 0)
+GROUP BY 1, 2, 3
+"""
+
 CLEANING_FUNNEL = f"""
 SELECT if(taxi_type IN ('yellow', 'green'), taxi_type, 'other') AS taxi_type, {TRIP_MONTH},
     count(*) AS input_rows, {tally("NOT plausible")} AS implausible_rows, {tally("place > 1")} AS duplicate_rows,
@@ -137,6 +161,14 @@ FROM (SELECT *, count(*) OVER (PARTITION BY taxi_type) AS fleet_trips FROM ({TRI
 WHERE payment_type_id NOT IN (SELECT payment_type_id FROM payment_lookup) GROUP BY ALL
 """
 
+AUDIT_PAYMENT_LABELS = f"""
+SELECT payment_type_id, payment_type_name, count(*) AS trip_count,
+    {tally("tip_amount > 0")} / trip_count AS tipped_share,
+    coalesce(payment_type_name = 'Cash' AND tipped_share > 0.5
+        OR payment_type_name = 'Credit card' AND tipped_share < 0.5, false) AS suspect
+FROM ({LABELLED_TRIPS}) WHERE fare_amount > 0 GROUP BY 1, 2
+"""
+
 CLEANING_THRESHOLD_SWEEP = " UNION ALL ".join(
     f"""
     SELECT '{setting}' AS setting, taxi_type, {TRIP_MONTH}, count(*) AS trip_count,

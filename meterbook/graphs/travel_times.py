@@ -77,7 +77,7 @@ def _search_by_joins(legs: DataFrame) -> DataFrame:
         longer = (
             latest.join(onward, "to_location_id")
             .where(F.col("next_location_id") != F.col("from_location_id"))
-            .select("from_location_id", "next_location_id", F.col("best_minutes") + F.col("next_minutes"), F.lit(length))
+            .select("from_location_id", "next_location_id", F.expr("best_minutes + next_minutes"), F.lit(length))
         )
         shortest = best.union(longer).groupBy(*_PAIR).agg(F.min(chain).alias("chain"))
         best = materialize(shortest.select(*_PAIR, "chain.*"), "chains")

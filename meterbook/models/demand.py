@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.clustering import KMeans
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterbook.arguments import DateWindow
@@ -65,22 +65,36 @@ def hourly_profiles(trips: DataFrame, fewest_trips: int = 20) -> DataFrame:
     )
 
 
+def _centres(profiles: DataFrame, groups: int, starts: int) -> list[list[float]]:
+    """Run k-means until it settles, from several starts, and keep the tightest result with no empty group."""
+    distinct = profiles.select("profile").distinct().limit(groups + 1).collect()
+    if len(distinct) <= groups:
+        return sorted(row.profile for row in distinct)
+
+    def attempt(seed: int) -> tuple[int, float, list[list[float]]]:
+        kmeans = KMeans(featuresCol="profile", k=groups, seed=seed, maxIter=500, tol=1e-9, solver="row")
+        model = kmeans.fit(profiles)
+        empty_groups = model.summary.clusterSizes.count(0)
+        return empty_groups, model.summary.trainingCost, sorted(centre.tolist() for centre in model.clusterCenters())
+
+    *_, centres = min(concurrently(profiles.sparkSession, attempt, range(starts)))
+    return centres
+
+
 def cluster_profiles(profiles: DataFrame, groups: int = 4, starts: int = 4) -> DataFrame:
-    """Group hourly profiles by k-means, run until it settles from several starts, keeping the tightest."""
+    """Each location's group of like hourly profiles, and its distance to that group's centre."""
     profiles = checkpoint(profiles.sortWithinPartitions("pickup_location_id"))
-    described = ("pickup_location_id", "trip_count", "peak_hour")
-    if profiles.isEmpty():
-        return profiles.select(*described, F.lit(0).alias("cluster_id"), F.lit(0.0).alias("centre_distance"))
-
-    def fit(seed: int) -> KMeansModel:
-        settings = {"featuresCol": "profile", "predictionCol": "cluster_id", "maxIter": 500, "tol": 1e-9}
-        return KMeans(k=groups, seed=seed, **settings).fit(profiles)
-
-    def shortfall(model: KMeansModel) -> tuple[int, float]:
-        return model.summary.clusterSizes.count(0), model.summary.trainingCost
-
-    best = min(concurrently(profiles.sparkSession, fit, range(starts)), key=shortfall)
-    centre = F.get(F.lit([centre.tolist() for centre in best.clusterCenters()]), "cluster_id")
-    squares = F.zip_with("profile", centre, lambda share, mean: (share - mean) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b))
-    return best.transform(profiles).select(*described, "cluster_id", distance.alias("centre_distance"))
+    centres = F.lit(_centres(profiles, groups, starts)).cast("array<array<double>>")
+
+    def distance_to(centre: Column) -> Column:
+        squares = F.zip_with("profile", centre, lambda share, mean: (share - mean) ** 2)
+        return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b))
+
+    nearest = F.array_min("distances")
+    return profiles.withColumn("distances", F.transform(centres, distance_to)).select(
+        "pickup_location_id",
+        "trip_count",
+        "peak_hour",
+        (F.array_position("distances", nearest) - 1).cast("int").alias("cluster_id"),
+        nearest.alias("centre_distance"),
+    )

@@ -68,15 +68,16 @@ def _typed_columns() -> dict[str, Column]:
     return {"taxi_type": normalize_label(F.col("taxi_type")), **{name: parse_seconds(F.col(name)) for name in TIMES}}
 
 
-def type_history(history: DataFrame) -> DataFrame:
-    """Ingested rows with real times, normalized fleet names and a complete trip key."""
-    return with_columns_once(history, _typed_columns()).withColumn("total_cents", cents("total_amount"))
-
-
 def _finite_from(name: str, lowest: Column | float) -> Column:
     return (F.col(name) >= lowest) & (F.col(name) < math.inf)
 
 
+def type_history(history: DataFrame) -> DataFrame:
+    """Ingested rows with real times, normalized fleet names and, where the total is usable, ``total_cents``."""
+    total_cents = F.when(_finite_from("total_amount", 0), cents("total_amount"))
+    return with_columns_once(history, _typed_columns()).withColumn("total_cents", total_cents)
+
+
 def is_within_capacity(limits: Limits = DEFAULT_LIMITS) -> Column:
     """The part of plausibility that depends on the limits: passengers and distance."""
     miles = F.col("trip_distance_miles")

@@ -95,7 +95,7 @@ def typed(history: str = "FROM trip_history", passengers: int = 6, miles: int =
         SELECT lower(trim(taxi_type, ' ')) AS taxi_type, COLUMNS('_datetime$')::TIMESTAMP,
             COLUMNS('_id$|^passenger_count$|^source_|^loaded_at$'), {finite("trip_distance_miles")} AS miles,
             {finite("fare_amount")} AS fare, {finite("tip_amount")} AS tip, {finite("tolls_amount")} AS tolls,
-            {finite("total_amount")} AS total, {cents("total")} AS total_cents
+            {finite("total_amount")} AS total, if(total >= 0, {cents("total")}, NULL) AS total_cents
         FROM ({history}))
     """
 
@@ -187,7 +187,8 @@ SELECT 'yellow' AS taxi_type, {parsed_time("tpep_pickup_datetime")} AS pickup_da
     {parsed_number("pu_location_id")} AS pickup_location_id, {parsed_number("do_location_id")} AS dropoff_location_id,
     {parsed_number("passenger_count")} AS passenger_count, {parsed_number("trip_distance")} AS trip_distance_miles,
     {parsed_number("payment_type")} AS payment_type_id, {parsed_number("fare_amount")} AS fare_amount,
-    {parsed_number("tip_amount")} AS tip_amount, 0::DOUBLE AS tolls_amount, {parsed_number("total_amount")} AS total_amount,
+    {parsed_number("tip_amount")} AS tip_amount, 0::DOUBLE AS tolls_amount,
+    {parsed_number("total_amount")} AS total_amount,
     file_month AS source_month
 FROM text_trips
 """

@@ -103,9 +103,8 @@ def load_trips(
 ) -> DataFrame:
     """Append the window's files, record the checks of the ingested table and return that table."""
     load_files(store, source, window, fleets)
-    ingested = store.ingested.read()
-    suites.INGESTED.record(store, ingested)
-    return ingested
+    suites.record_ingested(store)
+    return store.ingested.read()
 
 
 def _stage_files(

@@ -167,17 +167,17 @@ class _Attempt:
 
         if current.lookup_csv or not store.lookup.version().number:
             replace_lookup(store, current.lookup_csv)
-        self._check("lookup", suites.LOOKUP, store.lookup.read())
+        self._conclude("lookup", suites.LOOKUP.record(store, store.lookup.read(), current.run_id))
 
         if "ingest" not in current.stages:
             self._ingest()
-            self._check("ingest", suites.INGESTED, store.ingested.read())
+            self._conclude("ingest", suites.record_ingested(store, current.run_id))
 
         update_clean(store, current.limits)
-        self._check("clean", suites.clean_suite(current.limits), store.clean_trips())
+        self._conclude("clean", suites.clean_suite(current.limits).record(store, store.clean_trips(), current.run_id))
 
         update_report(store)
-        self._check("report", suites.REPORT, store.report.read())
+        self._conclude("report", suites.REPORT.record(store, store.report.read(), current.run_id))
         return current
 
     def _ingest(self) -> None:
@@ -199,13 +199,8 @@ class _Attempt:
             current.months_done.append(month)
             self._record()
 
-    def _check(self, stage: str, suite: suites.Suite, table: DataFrame) -> None:
-        results = suite.record(self.store, table, self.run.run_id)
-        failures = [
-            f"{result.check_name}({result.column_name}) observed {result.observed}"
-            for result in results
-            if not result.passed
-        ]
+    def _conclude(self, stage: str, results: list[suites.CheckResult]) -> None:
+        failures = [f"{result.label} observed {result.observed}" for result in results if not result.passed]
         status = FAILED if failures else PASSED
         self.run.stages[stage] = StageOutcome(status, results[0].rows_checked, len(failures))
         self._record()

@@ -28,6 +28,11 @@ class CheckResult(NamedTuple):
     expected: int
     passed: bool
 
+    @property
+    def label(self) -> str:
+        """The check and its column, such as ``not_null(trip_id)``."""
+        return f"{self.check_name}({self.column_name})"
+
 
 @dataclass(frozen=True)
 class Suite:
@@ -36,12 +41,19 @@ class Suite:
     table_name: str
     checks: Sequence[Check]
 
+    def evaluate(self, table: DataFrame) -> list[CheckResult]:
+        """The results of the checks on a table."""
+        return [CheckResult(self.table_name, *row) for row in evaluate(table, self.checks).collect()]
+
     def record(self, store: Store, table: DataFrame, run_id: str | None = None) -> list[CheckResult]:
         """Evaluate the checks on a table, add the results to the store and return them."""
-        results = [CheckResult(self.table_name, *row) for row in evaluate(table, self.checks).collect()]
-        stamp = {"run_id": run_id, "checked_at": utc_now_text()}
-        store.check_results.append(result._asdict() | stamp for result in results)
-        return results
+        return _keep(store, self.evaluate(table), run_id)
+
+
+def _keep(store: Store, results: list[CheckResult], run_id: str | None) -> list[CheckResult]:
+    stamp = {"run_id": run_id, "checked_at": utc_now_text()}
+    store.check_results.append(result._asdict() | stamp for result in results)
+    return results
 
 
 LOOKUP = Suite(
@@ -119,3 +131,26 @@ REPORT = Suite(
         no_rows_where("revenue_not_below_fare", "total_revenue_amount < gross_fare_amount"),
     ],
 )
+
+
+def record_ingested(store: Store, run_id: str | None = None) -> list[CheckResult]:
+    """Record the checks of the whole stored ingested table, reading only rows not checked before.
+
+    Each of them counts offending rows, and stored rows never change. So while the table is only
+    appended to, a daily run adds its own counts to the earlier ones instead of scanning all history.
+    """
+    journal, table = store.journal("trip_history/checked"), store.ingested
+    entries, version = len(journal), table.version()
+    names = [f"{check.name}({check.column})" for check in INGESTED.checks]
+    earlier = journal.read(entries) if entries else None
+    unchecked = table.appended_since(earlier["version"]) if earlier and list(earlier["observed"]) == names else None
+    if unchecked is None:
+        unchecked, earlier = version.folders, {"rows": 0, "observed": dict.fromkeys(names, 0)}
+
+    results = []
+    for new in INGESTED.evaluate(table.scan(unchecked)):
+        rows, observed = earlier["rows"] + new.rows_checked, earlier["observed"][new.label] + new.observed
+        results.append(new._replace(rows_checked=rows, observed=observed, passed=observed == new.expected))
+    totals = {result.label: result.observed for result in results}
+    journal.write(entries + 1, {"version": version.number, "rows": results[0].rows_checked, "observed": totals})
+    return _keep(store, results, run_id)

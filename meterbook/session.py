@@ -22,14 +22,23 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+_SESSION_DEFAULTS = {
+    # Adaptive execution sizes shuffles and splits hot partitions; the jobs count on both.
+    "spark.sql.adaptive.enabled": "true",
+    # Recording a call site for every column expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run has more generated classes than the default cache holds, and streams repeat all of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.ui.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for running jobs. Any other will do too: no result depends on its time zone."""
     builder = SparkSession.builder.appName("meterbook")
     if master:
         builder = builder.master(master)
-    defaults = {"spark.sql.adaptive.enabled": "true", "spark.ui.enabled": "false"}
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return builder.config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 @contextmanager

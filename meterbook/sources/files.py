@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 
@@ -26,16 +28,21 @@ class Files:
         target = self.path(path)
         return target.getFileSystem(self._settings).getContentSummary(target).getLength()
 
+    def _entries(self, folder: str) -> Sequence:
+        path = self.path(folder)
+        return self.system.listStatus(path) if self.system.exists(path) else []
+
     def count(self, folder: str) -> int:
         """The number of entries in a folder; 0 if there is no such folder."""
-        path = self.path(folder)
-        return len(self.system.listStatus(path)) if self.system.exists(path) else 0
+        return len(self._entries(folder))
 
     def names(self, folder: str) -> list[str]:
         """The names of the entries in a folder, sorted; none if there is no such folder."""
-        path = self.path(folder)
-        entries = self.system.listStatus(path) if self.system.exists(path) else []
-        return sorted(entry.getPath().getName() for entry in entries)
+        return sorted(entry.getPath().getName() for entry in self._entries(folder))
+
+    def empty_files(self, folder: str) -> list[str]:
+        """The names of a folder's files that have no bytes."""
+        return [entry.getPath().getName() for entry in self._entries(folder) if not entry.getLen() and entry.isFile()]
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""

@@ -26,8 +26,14 @@ UNREADABLE = "unreadable"
 NO_USABLE_ROWS = "no_usable_rows"
 LOADED = "loaded"
 
-# What it takes to read names that differ only in case, and times with nanoseconds.
-READ_SETTINGS = {"spark.sql.caseSensitive": "true", "spark.sql.legacy.parquet.nanosAsLong": "true"}
+READ_SETTINGS = {
+    # A file may have two vendor columns whose names differ only in case.
+    "spark.sql.caseSensitive": "true",
+    # Spark would refuse times with nanoseconds.
+    "spark.sql.legacy.parquet.nanosAsLong": "true",
+    # Spark would keep the rows before the damage, but a damaged file has to be skipped whole.
+    "spark.sql.files.ignoreCorruptFiles": "false",
+}
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
@@ -54,9 +60,11 @@ def file_url_of_row(source: str) -> Column:
     return F.concat(F.lit(f"{source.rstrip('/')}/"), file_name_of_row())
 
 
-def month_of_file() -> Column:
-    """The month in the name of the monthly file that a scanned row comes from."""
-    after_infix = F.substring_index("_metadata.file_path", _INFIX, -1)
+def month_of_file(spark: SparkSession, url: str) -> Column:
+    """The month in the name of the file that a scanned row comes from, for files that lie beside ``url``."""
+    # The names of the folders above a file and of the parts inside it may hold the infix too.
+    infixes = Files(spark, url).qualified(url).count(_INFIX)
+    after_infix = F.split_part("_metadata.file_path", F.lit(_INFIX), F.lit(infixes + 1))
     return F.substring(after_infix, 1, len("YYYY-MM"))
 
 
@@ -92,6 +100,9 @@ def inspect_footers(spark: SparkSession, planned: Sequence[SourceFile]) -> list[
     def inspect(file: SourceFile) -> SourceFile:
         if not files.exists(file.url):
             return replace(file, fault=MISSING)
+        # Spark passes over a part without bytes in silence, although its rows are lost.
+        if any(not name.startswith(("_", ".")) for name in files.empty_files(file.url)):
+            return replace(file, fault=UNREADABLE)
         try:
             return replace(file, layout=spark.read.parquet(file.url).schema)
         except SPARK_ERRORS as error:
@@ -124,11 +135,11 @@ def scan_files(spark: SparkSession, readable: Sequence[SourceFile]) -> DataFrame
     by_layout = defaultdict(list)
     for file in readable:
         by_layout[file.fleet, file.layout].append(file.url)
-    scans = []
+    scans, month = [], month_of_file(spark, readable[0].url)
     for (fleet, layout), urls in by_layout.items():
         raw = spark.read.schema(layout).parquet(*urls)
         try:
-            scans.append(harmonize(raw, fleet, source_month=month_of_file()))
+            scans.append(harmonize(raw, fleet, source_month=month))
         except MissingColumnError as error:
             raise MissingColumnError(f"{error} See {', '.join(urls)}.") from None
     return union_sources(scans)

@@ -36,7 +36,7 @@ class Store:
         self._files = Files(spark, str(root))
         self.root = self._files.qualified(str(root))
         self._daily_folders = daily_folders
-        self.runs = Journal(self._files, f"{self.root}/runs")
+        self.runs = self.journal("runs")
         self.lookup = self.table("payment_lookup", schemas.PAYMENT_LOOKUP)
         self.ingested = self.table("trip_history", schemas.INGESTED)
         self.clean = self.dated_table("clean_trips", schemas.CLEAN_STORED, "trip_date")
@@ -49,6 +49,10 @@ class Store:
         """The store at ``root``, or without one a new store that lasts as long as the application."""
         return cls(spark, root or scratch_folder(spark, "store"))
 
+    def journal(self, name: str) -> Journal:
+        """A sequence of small records in this store."""
+        return Journal(self._files, f"{self.root}/{name}")
+
     def table(self, name: str, columns: StructType) -> Table:
         """A table of this store, empty until it is first written."""
         return Table(self.spark, self._files, f"{self.root}/{name}", columns)

@@ -57,7 +57,11 @@ class Table:
     def version(self, number: int | None = None) -> Version:
         """The current version, or an earlier one."""
         number = len(self._versions) if number is None else number
-        return Version(**self._versions.read(number)) if number else Version()
+        if not number:
+            return Version()
+        record = self._versions.read(number)
+        folders = [f"{self.path}/{name}" if name.startswith("data/") else name for name in record["folders"]]
+        return Version(**record | {"folders": folders})
 
     def read(self) -> DataFrame:
         """The current rows. The DataFrame keeps showing them when the table changes."""
@@ -106,7 +110,9 @@ class Table:
     ) -> None:
         """Make ``folders`` the version after ``base``; fails if the table has moved on since."""
         batches = {**base.batches, batch.writer: batch.number} if batch else base.batches
-        version = Version(base.number + 1, folders, batches, base.built_from | built_from, changed_days)
+        # The table's own folders are named relative to it, so a store can be moved or copied.
+        names = [folder.removeprefix(f"{self.path}/") for folder in folders]
+        version = Version(base.number + 1, names, batches, base.built_from | built_from, changed_days)
         self._versions.write(version.number, asdict(version))
 
     def appended_since(self, number: int) -> list[str] | None:

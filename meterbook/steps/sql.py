@@ -32,7 +32,9 @@ SELECT taxi_type, pickup_datetime, dropoff_datetime, coalesce(COLUMNS('^vendor_i
     coalesce(COLUMNS('^trip_distance_miles$|^payment_type_id$|_amount$'), 0), source_month
 FROM ({UNION_SOURCES})
 """
-FORMAT_SECONDS = f"SELECT pickup_datetime, strftime(pickup_datetime, '%Y-%m-%d %H:%M:%S') AS stored_as FROM ({DELIVERIES})"
+FORMAT_SECONDS = f"""
+SELECT pickup_datetime, strftime(pickup_datetime, '%Y-%m-%d %H:%M:%S') AS stored_as FROM ({DELIVERIES})
+"""
 TRIP_ID = f"""
 SELECT trip_id, taxi_type, vendor_id, COLUMNS('_datetime$|_location_id$'), fare_amount, total_amount
 FROM ({INGESTED_DELIVERIES})

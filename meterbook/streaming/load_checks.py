@@ -56,7 +56,8 @@ def add_counts(counts: DataFrame, flagged: DataFrame) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in ("row_count", *_COUNTS)]
     # Taking a maximum of text makes Spark sort its input, so rows are first summed per load.
     per_load = one_each.groupBy("source_url", "last_loaded_at").agg(*sums)
-    return counts.unionByName(per_load).groupBy("source_url").agg(F.max("last_loaded_at").alias("last_loaded_at"), *sums)
+    latest = F.max("last_loaded_at").alias("last_loaded_at")
+    return counts.unionByName(per_load).groupBy("source_url").agg(latest, *sums)
 
 
 def watch_loads(rows: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from meterbook.functions.times import clock_seconds, from_clock_seconds
 from meterbook.operators.clean import TRIP_KEY, plausible_rows
 from meterbook.schemas import BIGINT, CLEAN_STORED, CLOCK_TIME, STRING, schema
-from meterbook.session import materialize
 from meterbook.sources.store import Store
 from meterbook.sources.tables import Batch, DatedTable, days_of
 from meterbook.streaming.readers import for_each_batch
@@ -56,18 +55,20 @@ def track_demand(rows: DataFrame, store: Store, every: str | None = None) -> Str
     demand, counted = demand_table(store), _counted_trips_table(store)
 
     def step(batch_rows: DataFrame, batch: Batch) -> None:
-        arrived = plausible_rows(batch_rows).select(*TRIP_KEY)
+        if counted.contains(batch):
+            return
+        arrived, before = plausible_rows(batch_rows).select(*TRIP_KEY), counted.version()
         days = days_of(in_sliding_hours(arrived), "window_start")
-        new = materialize(arrived.distinct().join(counted.read_days(days), list(TRIP_KEY), "anti"), "new-trips")
+        new = counted.stage(arrived.distinct().join(counted.read_days(days), list(TRIP_KEY), "anti"))
         windows = (
             demand.read_days(days)
-            .unionByName(in_sliding_hours(new))
+            .unionByName(in_sliding_hours(counted.scan(new)))
             .groupBy("pickup_location_id", "window_start")
             .agg(F.sum("trip_count").alias("trip_count"), F.sum("total_cents").alias("total_cents"))
         )
         # The windows go first: if the batch is replayed in between, the same trips are still new.
         demand.replace_days(windows, days, batch)
-        counted.append(new, batch)
+        counted.commit(before, before.folders + new, batch)
 
     return for_each_batch(rows, store, "location_demand", step, every)
 
@@ -79,7 +80,11 @@ def short_spells(rows: DataFrame, gap_seconds: int) -> DataFrame:
         rows.where(F.col("pickup_location_id") != 0)
         .withColumn("pickup_datetime", pickup.cast("timestamp_ntz"))
         .groupBy(*_STAND, F.floor(clock_seconds(pickup) / gap_seconds).alias("slot"))
-        .agg(F.min(pickup).alias("first_pickup"), F.max(pickup).alias("last_pickup"), F.count("*").alias("pickup_count"))
+        .agg(
+            F.min(pickup).alias("first_pickup"),
+            F.max(pickup).alias("last_pickup"),
+            F.count("*").alias("pickup_count"),
+        )
         .drop("slot")
     )
 
@@ -111,11 +116,14 @@ def track_spells(
     spells = spells_table(store)
 
     def step(batch_rows: DataFrame, batch: Batch) -> None:
-        arrived = materialize(short_spells(batch_rows, gap_seconds), "spells")
-        reach = arrived.agg(from_clock_seconds(clock_seconds(F.min("first_pickup")) - gap_seconds).cast("date"))
-        if earliest := reach.first()[0]:
-            # Spells that ended before this day are out of reach of every new pickup.
-            affected = spells.read_from(earliest.isoformat()).unionByName(arrived)
-            spells.replace_days(join_spells(affected, gap_seconds), days_of(affected, "last_pickup"), batch)
+        arrived = short_spells(batch_rows, gap_seconds).persist()
+        try:
+            reach = from_clock_seconds(clock_seconds(F.min("first_pickup")) - gap_seconds)
+            if earliest := arrived.agg(reach.cast("date")).first()[0]:
+                # Spells that ended before this day are out of reach of every new pickup.
+                affected = spells.read_from(earliest.isoformat()).unionByName(arrived)
+                spells.replace_days(join_spells(affected, gap_seconds), days_of(affected, "last_pickup"), batch)
+        finally:
+            arrived.unpersist()
 
     return for_each_batch(rows, store, "busy_spells", step, every)

@@ -36,15 +36,13 @@ def landing_files(
 
     Files must appear whole, by a move, and have their fleet's declared layout.
     """
-    any_month = "{" + ",".join(window.months) + "}"
-    rows = union_sources(
-        harmonize(
-            _reader(spark, layouts[fleet], files_per_batch).parquet(f"{source}/{monthly.file_name(fleet, any_month)}"),
-            fleet,
-            source_month=monthly.month_of_file(),
-        )
-        for fleet in choose_fleets(fleets)
-    )
+
+    def stream_of(fleet: str) -> DataFrame:
+        pattern = f"{source}/{monthly.file_name(fleet, '{' + ','.join(window.months) + '}')}"
+        raw = _reader(spark, layouts[fleet], files_per_batch).parquet(pattern)
+        return harmonize(raw, fleet, source_month=monthly.month_of_file(spark, pattern))
+
+    rows = union_sources(map(stream_of, choose_fleets(fleets)))
     batch_time = format_seconds(coerce_timestamp(F.current_timestamp(), TimestampType()))
     return to_ingested(usable_rows(rows, window), monthly.file_url_of_row(source), batch_time)
 
