@@ -12,6 +12,7 @@ from meterbook import schemas
 from meterbook.arguments import DateWindow
 from meterbook.functions.times import utc_now_text
 from meterbook.operators import clean, ingest
+from meterbook.operators.projection import compute_once
 from meterbook.sources.monthly import file_url_of_row
 from meterbook.sources.store import Store
 
@@ -73,9 +74,9 @@ class DataFolder:
 
     def ingested_deliveries(self, window: DateWindow = DELIVERY_WINDOW) -> DataFrame:
         """The rows that a load of the window appends to the ingested table."""
-        return ingest.to_ingested(
-            self.usable_deliveries(window), file_url_of_row(str(self.path)), F.lit(utc_now_text())
-        )
+        rows = ingest.to_ingested(self.usable_deliveries(window), file_url_of_row(self.path), F.lit(utc_now_text()))
+        # With cleaning's filters folded into loading's, the generated code grows too long for the JVM to compile.
+        return compute_once(rows, "taxi_type", "passenger_count", *ingest.TIMES, *ingest.FRACTIONAL)
 
     def trips(self) -> DataFrame:
         """The clean trips of the history, with their trip key and without a payment label."""

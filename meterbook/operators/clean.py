@@ -22,7 +22,7 @@ from meterbook.functions.numbers import cents, round2
 from meterbook.functions.times import date_of, parse_seconds
 from meterbook.functions.trips import duration_minutes, normalize_label, tip_rate, trip_speed
 from meterbook.operators.ingest import TIMES
-from meterbook.operators.projection import with_columns_once
+from meterbook.operators.projection import compute_once
 from meterbook.schemas import CLEAN_STORED, CLEAN_TRIPS, FLEETS
 
 ROUTE = ("pickup_location_id", "dropoff_location_id")
@@ -65,7 +65,11 @@ DEFAULT_LIMITS = Limits()
 
 @cache
 def _typed_columns() -> dict[str, Column]:
-    return {"taxi_type": normalize_label(F.col("taxi_type")), **{name: parse_seconds(F.col(name)) for name in TIMES}}
+    return {
+        "taxi_type": normalize_label(F.col("taxi_type")),
+        **{name: parse_seconds(F.col(name)) for name in TIMES},
+        "total_cents": F.when(_finite_from("total_amount", 0), cents("total_amount")),
+    }
 
 
 def _finite_from(name: str, lowest: Column | float) -> Column:
@@ -74,8 +78,7 @@ def _finite_from(name: str, lowest: Column | float) -> Column:
 
 def type_history(history: DataFrame) -> DataFrame:
     """Ingested rows with real times, normalized fleet names and, where the total is usable, ``total_cents``."""
-    total_cents = F.when(_finite_from("total_amount", 0), cents("total_amount"))
-    return with_columns_once(history, _typed_columns()).withColumn("total_cents", total_cents)
+    return compute_once(history.withColumns(_typed_columns()), "taxi_type", *TIMES)
 
 
 def is_within_capacity(limits: Limits = DEFAULT_LIMITS) -> Column:

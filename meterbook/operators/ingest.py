@@ -17,7 +17,7 @@ from meterbook.arguments import DateWindow
 from meterbook.functions.numbers import coerce_numeric, whole_number
 from meterbook.functions.times import coerce_timestamp, format_seconds
 from meterbook.functions.trips import trip_id
-from meterbook.operators.projection import with_columns_once
+from meterbook.operators.projection import compute_once
 from meterbook.schemas import INGESTED, TIME_COLUMNS
 
 # The names that each numeric column has had in published files, in order of preference.
@@ -79,7 +79,7 @@ def harmonize(raw: DataFrame, fleet: str, **extra: Column) -> DataFrame:
     rows = raw.select(*columns.values()).toDF(*columns)
     # Text is costly to parse. Typed times are left to the optimizer, so that a window reaches the scan.
     if isinstance(raw.schema[TIME_COLUMNS[fleet][0]].dataType, StringType):
-        return with_columns_once(rows, {name: F.col(name) for name in (*TIMES, *NUMERIC_SOURCES)}).select(*columns)
+        return compute_once(rows, *TIMES, *NUMERIC_SOURCES)
     return rows
 
 

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Like ``withColumns``, but each value is computed once per row, however later filters use it.
+def compute_once(rows: DataFrame, *names: str) -> DataFrame:
+    """The same rows, with the named columns computed once per row however later filters use them.
 
     Catalyst moves a filter below a projection by copying the projection's expressions into it, which
     would parse the same text again for every comparison. It does not do so below a generator, and
     this one yields exactly one row. Filters on the other columns still reach the scan.
     """
-    others = [name for name in rows.columns if name not in columns]
-    return rows.select(*others, F.stack(F.lit(1), *columns.values()).alias(*columns))
+    others = [name for name in rows.columns if name not in names]
+    return rows.select(*others, F.stack(F.lit(1), *names).alias(*names)).select(*rows.columns)

@@ -114,10 +114,9 @@ def _stage_files(
     loaded_at = utc_now_text()
     folders, counts = [], {}
     if readable := [file for file in files if not file.fault]:
-        rows = monthly.scan_files(store.spark, readable)
-        ingested = to_ingested(usable_rows(rows, window), monthly.file_url_of_row(source), F.lit(loaded_at))
-        folders = store.ingested.stage(ingested)
-        counts = _count_per_file(rows, store.ingested.scan(folders))
+        usable = usable_rows(monthly.scan_files(store.spark, readable), window)
+        folders = store.ingested.stage(to_ingested(usable, monthly.file_url_of_row(source), F.lit(loaded_at)))
+        counts = _count_per_file(monthly.scan_origins(store.spark, readable), store.ingested.scan(folders))
     outcomes = []
     for file in files:
         in_file, loaded = (None, 0) if file.fault else counts.get((file.fleet, file.month), (0, 0))
@@ -127,7 +126,7 @@ def _stage_files(
 
 
 def _count_per_file(offered: DataFrame, loaded: DataFrame) -> dict[tuple[str, str], tuple[int, int]]:
-    """Rows offered and loaded by fleet and month. Counting the offered ones reads only footers."""
+    """The rows offered and the rows loaded, by fleet and month: one entry per file."""
     file = ("taxi_type", "source_month")
     both = offered.select(*file, F.lit(False).alias("loaded")).union(loaded.select(*file, F.lit(True)))
     counts = both.groupBy(*file).agg(F.count_if(~F.col("loaded")), F.count_if("loaded"))

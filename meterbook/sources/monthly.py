@@ -7,7 +7,7 @@ from month to month, so each file is asked for its own, and files that agree sha
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 from py4j.protocol import Py4JJavaError
@@ -57,15 +57,12 @@ def file_name_of_row() -> Column:
 
 def file_url_of_row(source: str) -> Column:
     """The address of a row's file in the ``source`` folder."""
-    return F.concat(F.lit(f"{source.rstrip('/')}/"), file_name_of_row())
+    return F.concat(F.lit(f"{str(source).rstrip('/')}/"), file_name_of_row())
 
 
-def month_of_file(spark: SparkSession, url: str) -> Column:
-    """The month in the name of the file that a scanned row comes from, for files that lie beside ``url``."""
-    # The names of the folders above a file and of the parts inside it may hold the infix too.
-    infixes = Files(spark, url).qualified(url).count(_INFIX)
-    after_infix = F.split_part("_metadata.file_path", F.lit(_INFIX), F.lit(infixes + 1))
-    return F.substring(after_infix, 1, len("YYYY-MM"))
+def month_of_file() -> Column:
+    """The month in the name of the monthly file, or folder of parts, that a scanned row comes from."""
+    return F.regexp_extract("_metadata.file_path", rf"{_INFIX}(\d{{4}}-\d\d)\{_SUFFIX}(?:/|$)", 1)
 
 
 def blames_a_file(error: Exception) -> bool:
@@ -87,7 +84,7 @@ class SourceFile:
 def plan_files(source: str, window: DateWindow, fleets: Sequence[str]) -> list[SourceFile]:
     """One file per fleet and month that the window touches, whether or not it exists."""
     return [
-        SourceFile(fleet, month, f"{source.rstrip('/')}/{file_name(fleet, month)}")
+        SourceFile(fleet, month, f"{str(source).rstrip('/')}/{file_name(fleet, month)}")
         for fleet in fleets
         for month in window.months
     ]
@@ -130,16 +127,28 @@ def inspect_pages(spark: SparkSession, inspected: Sequence[SourceFile]) -> list[
     return concurrently(spark, inspect, inspected)
 
 
+def _by_layout(spark: SparkSession, readable: Sequence[SourceFile]) -> Iterator[tuple[str, list[str], DataFrame]]:
+    groups = defaultdict(list)
+    for file in readable:
+        groups[file.fleet, file.layout].append(file.url)
+    for (fleet, layout), urls in groups.items():
+        yield fleet, urls, spark.read.schema(layout).parquet(*urls)
+
+
 def scan_files(spark: SparkSession, readable: Sequence[SourceFile]) -> DataFrame:
     """All rows of inspected files, harmonized and with their ``source_month``."""
-    by_layout = defaultdict(list)
-    for file in readable:
-        by_layout[file.fleet, file.layout].append(file.url)
-    scans, month = [], month_of_file(spark, readable[0].url)
-    for (fleet, layout), urls in by_layout.items():
-        raw = spark.read.schema(layout).parquet(*urls)
+    scans = []
+    for fleet, urls, raw in _by_layout(spark, readable):
         try:
-            scans.append(harmonize(raw, fleet, source_month=month))
+            scans.append(harmonize(raw, fleet, source_month=month_of_file()))
         except MissingColumnError as error:
             raise MissingColumnError(f"{error} See {', '.join(urls)}.") from None
     return union_sources(scans)
+
+
+def scan_origins(spark: SparkSession, readable: Sequence[SourceFile]) -> DataFrame:
+    """Just the ``taxi_type`` and ``source_month`` of each row, for counting. Only footers are read."""
+    return union_sources(
+        raw.select(F.lit(fleet).alias("taxi_type"), month_of_file().alias("source_month"))
+        for fleet, _, raw in _by_layout(spark, readable)
+    )

@@ -24,6 +24,7 @@ from meterbook.sources.files import Files
 from meterbook.sources.records import Journal
 
 _PERIOD = "period"
+_WRITERS_PER_PERIOD = 4
 
 
 class Batch(NamedTuple):
@@ -156,14 +157,17 @@ class DatedTable(Table):
         self._daily_folders = daily_folders
 
     def stage(self, rows: DataFrame) -> list[str]:
-        """Write one new folder per period. Rebalancing spreads a large period over many tasks."""
-        folder = self._new_folder()
-        if self._daily_folders():
-            spread = rows.withColumn(_PERIOD, date_of(self._dated_by)).hint("rebalance", _PERIOD)
-        else:
-            spread = rows.withColumn(_PERIOD, month_start(self._dated_by)).hint("rebalance", _PERIOD)
-            spread = spread.withColumn(_PERIOD, month_text(_PERIOD))
-        spread.select(*self.schema.names, _PERIOD).write.partitionBy(_PERIOD).parquet(folder)
+        """Write one new folder per period.
+
+        Rows are gathered by period, or every task would leave a sliver in every folder. A salt
+        shares each period among a few tasks, and adaptive execution splits a large one further.
+        """
+        folder, daily = self._new_folder(), self._daily_folders()
+        period = date_of(self._dated_by) if daily else month_start(self._dated_by)
+        salt = F.pmod(F.xxhash64(*self.schema.names), _WRITERS_PER_PERIOD)
+        spread = rows.withColumns({_PERIOD: period, "salt": salt}).hint("rebalance", _PERIOD, "salt")
+        named = spread.select(*self.schema.names, _PERIOD if daily else month_text(_PERIOD).alias(_PERIOD))
+        named.write.partitionBy(_PERIOD).parquet(folder)
         return self._period_folders(folder)
 
     def read_days(self, days: Collection[str], version: Version | None = None) -> DataFrame:

@@ -54,10 +54,10 @@ def track_demand(rows: DataFrame, store: Store, every: str | None = None) -> Str
     """Keep the demand table current, counting each plausible trip once however often it arrives."""
     demand, counted = demand_table(store), _counted_trips_table(store)
 
-    def step(batch_rows: DataFrame, batch: Batch) -> None:
+    def step(arrived: DataFrame, batch: Batch) -> None:
         if counted.contains(batch):
             return
-        arrived, before = plausible_rows(batch_rows).select(*TRIP_KEY), counted.version()
+        before = counted.version()
         days = days_of(in_sliding_hours(arrived), "window_start")
         new = counted.stage(arrived.distinct().join(counted.read_days(days), list(TRIP_KEY), "anti"))
         windows = (
@@ -70,7 +70,7 @@ def track_demand(rows: DataFrame, store: Store, every: str | None = None) -> Str
         demand.replace_days(windows, days, batch)
         counted.commit(before, before.folders + new, batch)
 
-    return for_each_batch(rows, store, "location_demand", step, every)
+    return for_each_batch(plausible_rows(rows).select(*TRIP_KEY), store, "location_demand", step, every)
 
 
 def short_spells(rows: DataFrame, gap_seconds: int) -> DataFrame:
@@ -126,4 +126,4 @@ def track_spells(
         finally:
             arrived.unpersist()
 
-    return for_each_batch(rows, store, "busy_spells", step, every)
+    return for_each_batch(rows.select(*_STAND, "pickup_datetime"), store, "busy_spells", step, every)

@@ -40,7 +40,7 @@ def landing_files(
     def stream_of(fleet: str) -> DataFrame:
         pattern = f"{source}/{monthly.file_name(fleet, '{' + ','.join(window.months) + '}')}"
         raw = _reader(spark, layouts[fleet], files_per_batch).parquet(pattern)
-        return harmonize(raw, fleet, source_month=monthly.month_of_file(spark, pattern))
+        return harmonize(raw, fleet, source_month=monthly.month_of_file())
 
     rows = union_sources(map(stream_of, choose_fleets(fleets)))
     batch_time = format_seconds(coerce_timestamp(F.current_timestamp(), TimestampType()))
@@ -58,7 +58,8 @@ def for_each_batch(
     """Start a stream whose progress is kept in the store under ``name``, resuming where it stopped.
 
     It looks for new files at the interval ``every``, such as '1 minute'. Without one it works off
-    what has landed and then ends.
+    what has landed and then ends. Spark cannot prune columns across the edge of a batch, so ``rows``
+    should hold only those that the step needs.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from meterbook.operators.clean import DEFAULT_LIMITS, Limits
+from meterbook.operators.ingest import LINEAGE
 from meterbook.plans.refresh import merge_into_clean, update_clean, update_report
 from meterbook.sources.store import Store
 from meterbook.sources.tables import Batch
@@ -29,7 +30,7 @@ def keep_clean(
     def step(batch_rows: DataFrame, batch: Batch) -> None:
         merge_into_clean(store, batch_rows, limits, batch)
 
-    return for_each_batch(rows, store, "clean", step, every)
+    return for_each_batch(rows.drop(*LINEAGE), store, "clean", step, every)
 
 
 def keep_report(

@@ -8,10 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterbook import DateWindow, clean_trips
+from meterbook.audits.jobs import net_revenue_report
 from meterbook.operators import ingest
 from meterbook.operators.joins import join_summary
+from meterbook.reports.jobs import year_over_year_report
 from meterbook.session import checkpoint, materialize, session_settings, shared_folder
 from meterbook.sources import monthly
+from meterbook.steps.cleaning import order_report
+from meterbook.steps.loading import harmonize
 from tests.rows import publish, source_row, source_table
 from tests.support import plan_of, rows_of
 
@@ -43,6 +47,14 @@ def test_cleaning_is_one_pruned_scan_and_one_shuffle_of_winners(sample):
     assert not re.search("Python|source_url|vendor_id", plan)
 
 
+@pytest.mark.parametrize("job", [year_over_year_report, net_revenue_report, order_report, harmonize])
+def test_generated_methods_are_short_enough_for_the_jvm_to_compile(sample, job, capsys):
+    with session_settings(sample.spark, {"spark.sql.adaptive.enabled": "false"}):
+        job(sample.spark, sample.path).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert 0 < max(sizes) <= 8000
+
+
 def test_cleaning_does_without_a_broadcast_if_the_lookup_is_too_large(awkward):
     expected = rows_of(clean_trips(awkward.history(), awkward.lookup()))
     with session_settings(awkward.spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
