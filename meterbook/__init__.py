@@ -5,7 +5,7 @@ from meterbook.operators.clean import Limits, clean_trips
 from meterbook.operators.ingest import MissingColumnError
 from meterbook.operators.report import daily_report
 from meterbook.plans.load import NothingLoadedError
-from meterbook.plans.runs import ChecksFailedError, backfill, last_run, resume, run
+from meterbook.plans.runs import ChecksFailedError, backfill, last_run, resume, run, stage_outcomes
 from meterbook.session import build_session
 from meterbook.sources.store import Store
 
@@ -23,4 +23,5 @@ __all__ = [
     "last_run",
     "resume",
     "run",
+    "stage_outcomes",
 ]

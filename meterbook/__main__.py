@@ -7,6 +7,8 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from meterbook.plans import maintenance, runs
 from meterbook.plans.load import NothingLoadedError
 from meterbook.session import build_session
@@ -48,7 +50,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         job(**arguments | {"store": Store(build_session(), arguments["store"])})
-    except (ValueError, LookupError, NothingLoadedError, runs.ChecksFailedError) as error:
+    except (ValueError, LookupError, AnalysisException, NothingLoadedError, runs.ChecksFailedError) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -12,7 +12,7 @@ from meterbook.operators.ingest import LINEAGE
 from meterbook.operators.report import REPORT_KEY, daily_figures
 from meterbook.plans.refresh import rebuild_clean, rebuild_report
 from meterbook.schemas import INGESTED
-from meterbook.session import materialize
+from meterbook.session import materialize, sized_shuffles
 from meterbook.sources.store import Store
 
 _CARD_FIGURES = {
@@ -43,10 +43,13 @@ def compact(store: Store, keep_counts: bool = False) -> DataFrame:
     ``keep_counts`` the rows come back with their ``copy_count``, at the price of a scratch copy.
     """
     before, cleaned = store.ingested.version(), store.clean.version()
+    if not before.number:
+        raise LookupError(f"Nothing has been ingested in {store.root}.")
     collapsed = collapse_replays(store.ingested.scan(before.folders))
-    if keep_counts:
-        collapsed = materialize(collapsed, "collapsed")
-    store.ingested.commit(before, store.ingested.stage(collapsed))
+    with sized_shuffles(store.spark, before.size):
+        if keep_counts:
+            collapsed = materialize(collapsed, "collapsed")
+        store.ingested.commit(before, store.ingested.stage(collapsed))
     if cleaned.built_from.get("history") == before.number:
         # Copies never affect cleaning, so the next run need not rebuild a table that was current.
         store.clean.commit(cleaned, cleaned.folders, changed_days=[], history=before.number + 1)

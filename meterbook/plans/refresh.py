@@ -18,33 +18,25 @@ from pyspark.sql import functions as F
 from meterbook.operators import clean
 from meterbook.operators.clean import DEFAULT_LIMITS, Limits
 from meterbook.operators.report import REPORT_KEY, daily_figures
+from meterbook.session import sized_shuffles
 from meterbook.sources.store import Store
 from meterbook.sources.tables import Batch, days_of, on_days
 
 
-def _same_lookup(store: Store, number: int) -> bool:
-    """Whether an earlier version of the stored code list has the content of the current one."""
-    then, now = store.lookup.version(number), store.lookup.version()
-    if then.number == now.number:
-        return True
-    sides = [
-        store.lookup.scan(version.folders).withColumn("side", F.lit(side))
-        for version, side in ((then, -1), (now, 1))
-    ]
-    balance = sides[0].union(sides[1]).groupBy(*store.lookup.schema.names).agg(F.sum("side").alias("side"))
-    return balance.where(F.col("side") != 0).isEmpty()
+def _rules(store: Store, limits: Limits) -> dict[str, Any]:
+    """All that a clean table depends on besides its rows: the limits and the content of the code list."""
+    lookup = store.lookup.read()
+    digest = lookup.agg(F.sum(F.xxhash64(*lookup.columns).cast("decimal(38, 0)"))).first()[0]
+    return asdict(limits) | {"lookup": str(digest)}
 
 
 def rebuild_clean(store: Store, limits: Limits = DEFAULT_LIMITS) -> None:
     """Replace the clean table by cleaning the whole ingested table."""
-    history, lookup = store.ingested.version(), store.lookup.version()
+    history, rules = store.ingested.version(), _rules(store, limits)
     candidates = clean.plausible_rows(store.ingested.scan(history.folders), limits)
-    store.clean.replace(
-        clean.to_stored(candidates, store.lookup.scan(lookup.folders), limits),
-        history=history.number,
-        lookup=lookup.number,
-        limits=asdict(limits),
-    )
+    winners = clean.to_stored(candidates, store.lookup.read(), limits)
+    with sized_shuffles(store.spark, history.size):
+        store.clean.replace(winners, history=history.number, rules=rules)
 
 
 def merge_into_clean(
@@ -69,13 +61,13 @@ def merge_into_clean(
 def update_clean(store: Store, limits: Limits = DEFAULT_LIMITS) -> None:
     """Bring the clean table up to date with the ingested table, merging where that is enough."""
     built, history = store.clean.version().built_from, store.ingested.version()
-    same_rules = built.get("limits") == asdict(limits) and _same_lookup(store, built["lookup"])
+    same_rules = "rules" in built and built["rules"] == _rules(store, limits)
     appended = store.ingested.appended_since(built["history"]) if same_rules else None
     if appended is None:
         rebuild_clean(store, limits)
-    else:
-        rows = store.ingested.scan(appended)
-        merge_into_clean(store, rows, limits, history=history.number, lookup=store.lookup.version().number)
+    elif appended:
+        with sized_shuffles(store.spark, sum(history.sizes[folder] for folder in appended)):
+            merge_into_clean(store, store.ingested.scan(appended), limits, history=history.number)
 
 
 def replace_report(store: Store, report: DataFrame, clean_version: int | None = None) -> None:

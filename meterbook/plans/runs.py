@@ -9,18 +9,20 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from meterbook.arguments import DateWindow, choose_fleets
 from meterbook.operators.clean import DEFAULT_LIMITS, Limits
 from meterbook.plans.load import NothingLoadedError, load_files, replace_lookup
 from meterbook.plans.refresh import update_clean, update_report
 from meterbook.quality import suites
-from meterbook.schemas import STAGE_OUTCOMES
-from meterbook.session import literal_rows
+from meterbook.schemas import INT, STAGE_OUTCOME, STRING, schema
+from meterbook.session import sized_shuffles
 from meterbook.sources.store import Store
 from meterbook.sources.tables import Batch
 
@@ -55,6 +57,7 @@ class Run:
     full_refresh: bool = False
     month_by_month: bool = False
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
+    attempt: int = 1
     months_done: list[str] = field(default_factory=list)
     stages: dict[str, StageOutcome] = field(default_factory=dict)
 
@@ -62,6 +65,7 @@ class Run:
         window = self.window
         self.start, self.end = window.start.isoformat(), window.end.isoformat()
         self.fleets = choose_fleets(self.fleets)
+        self.source, self.lookup_csv = str(self.source), self.lookup_csv and str(self.lookup_csv)
 
     @property
     def window(self) -> DateWindow:
@@ -72,11 +76,6 @@ class Run:
         """How a stage ended in the latest attempt."""
         return self.stages.get(stage, StageOutcome())
 
-    def outcomes(self, spark: SparkSession) -> DataFrame:
-        """One row per stage."""
-        rows = ({"stage": stage, **asdict(self.outcome(stage))} for stage in STAGES)
-        return literal_rows(spark, rows, STAGE_OUTCOMES)
-
 
 class ChecksFailedError(RuntimeError):
     """A table failed its checks, and the stages after it were not run."""
@@ -140,6 +139,19 @@ def last_run(store: Store) -> Run:
     return Run(**{**record, "limits": Limits(**record["limits"]), "stages": stages})
 
 
+def stage_outcomes(store: Store) -> DataFrame:
+    """How each stage ended in every attempt of every run of a store."""
+    recorded = schema(run_id=STRING, attempt=INT, stages=MapType(STRING, STAGE_OUTCOME))
+    return (
+        store.runs.as_table(store.spark, recorded)
+        .withColumn("stage", F.explode(F.lit(list(STAGES))))
+        .groupBy("run_id", "attempt", "stage")
+        .agg(F.max(F.try_element_at("stages", "stage")).alias("outcome"))
+        .select("run_id", "attempt", "stage", "outcome.*")
+        .fillna({"status": SKIPPED})
+    )
+
+
 def resume(store: Store, lookup_csv: str | None = None) -> Run:
     """Restart the store's latest run or backfill from its record alone, ingesting nothing twice.
 
@@ -147,10 +159,10 @@ def resume(store: Store, lookup_csv: str | None = None) -> Run:
     ``lookup_csv`` if it has moved, and the tables that depend on it are brought up to date.
     """
     stopped = last_run(store)
-    stopped.lookup_csv = lookup_csv or stopped.lookup_csv
     ingest = stopped.outcome("ingest")
-    stopped.stages = {"ingest": ingest} if ingest.status == PASSED else {}
-    return _Attempt(store, stopped).execute()
+    finished = {"ingest": ingest} if ingest.status == PASSED else {}
+    again = replace(stopped, lookup_csv=lookup_csv or stopped.lookup_csv, attempt=stopped.attempt + 1, stages=finished)
+    return _Attempt(store, again).execute()
 
 
 @dataclass
@@ -174,7 +186,9 @@ class _Attempt:
             self._conclude("ingest", suites.record_ingested(store, current.run_id))
 
         update_clean(store, current.limits)
-        self._conclude("clean", suites.clean_suite(current.limits).record(store, store.clean_trips(), current.run_id))
+        with sized_shuffles(store.spark, store.clean.version().size):
+            results = suites.clean_suite(current.limits).record(store, store.clean_trips(), current.run_id)
+        self._conclude("clean", results)
 
         update_report(store)
         self._conclude("report", suites.REPORT.record(store, store.report.read(), current.run_id))

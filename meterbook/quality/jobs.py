@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
-from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterbook.datasets import DataFolder
 from meterbook.operators.report import daily_figures
@@ -13,7 +14,7 @@ from meterbook.quality import suites
 from meterbook.quality.checks import Check, column_checks, evaluate
 from meterbook.quality.custom import QueryCheck, evaluate_queries
 from meterbook.schemas import CHECK_RESULTS
-from meterbook.session import checkpoint, concurrently, literal_rows
+from meterbook.session import checkpoint, concurrently
 from meterbook.sources.store import Store
 
 DELIVERY_CHECKS = column_checks(
@@ -60,8 +61,9 @@ HISTORY_QUERY_CHECKS = (
 
 
 def _recorded(store: Store, *work: tuple[suites.Suite, DataFrame]) -> DataFrame:
-    results = concurrently(store.spark, lambda pair: pair[0].record(store, pair[1]), work)
-    return literal_rows(store.spark, (result._asdict() for result in chain(*results)), CHECK_RESULTS)
+    run_id = uuid.uuid4().hex
+    concurrently(store.spark, lambda pair: pair[0].record(store, pair[1], run_id), work)
+    return store.check_results.read().where(F.col("run_id") == run_id).select(*CHECK_RESULTS.names)
 
 
 def check_ingestion_tables(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -154,4 +154,4 @@ FILE_OUTCOMES = schema(
     rows_loaded=BIGINT,
 )
 
-STAGE_OUTCOMES = schema(stage=STRING, status=STRING, row_count=BIGINT, failed_checks=BIGINT)
+STAGE_OUTCOME = schema(status=STRING, row_count=BIGINT, failed_checks=BIGINT)

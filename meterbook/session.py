@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,6 +22,12 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+# Trips take about four times as much room in a sort as in Parquet, so this is 1 GB per task.
+PARQUET_BYTES_PER_PARTITION = 256 * 2**20
+
+# Beyond this, keeping track of shuffle blocks costs more than letting tasks spill.
+MAX_SHUFFLE_PARTITIONS = 100_000
+
 _SESSION_DEFAULTS = {
     # Adaptive execution sizes shuffles and splits hot partitions; the jobs count on both.
     "spark.sql.adaptive.enabled": "true",
@@ -54,6 +60,16 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(key, value)
 
 
+def sized_shuffles(spark: SparkSession, input_bytes: int) -> AbstractContextManager[None]:
+    """For the length of a block, have enough shuffle partitions to sort this much Parquet in memory.
+
+    The session's own number is never lowered.
+    """
+    key = "spark.sql.shuffle.partitions"
+    needed = min(input_bytes // PARQUET_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
+    return session_settings(spark, {key: str(needed)} if needed > int(spark.conf.get(key)) else {})
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 

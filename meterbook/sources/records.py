@@ -20,6 +20,12 @@ def _publish(files: Files, folder: str, name: str, documents: Iterable[Mapping[s
     files.rename(draft, f"{folder}/{name}.json")
 
 
+def _read_all(spark: SparkSession, files: Files, folder: str, schema: StructType) -> DataFrame:
+    if not files.exists(folder):
+        return literal_rows(spark, [], schema)
+    return spark.read.json(folder, schema=schema, mode="FAILFAST")
+
+
 class Journal:
     """Documents numbered from 1, of which the last describes the present."""
 
@@ -38,6 +44,10 @@ class Journal:
         """Add a document; fails if someone else has taken the number."""
         _publish(self._files, self._folder, f"{number:08d}", [document])
 
+    def as_table(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """Some fields of all documents, one row each."""
+        return _read_all(spark, self._files, self._folder, schema)
+
 
 class Log:
     """A table that grows by a handful of rows at a time, such as one per check or per file."""
@@ -54,6 +64,4 @@ class Log:
 
     def read(self) -> DataFrame:
         """All rows so far."""
-        if not self._files.exists(self._folder):
-            return literal_rows(self._spark, [], self._schema)
-        return self._spark.read.json(self._folder, schema=self._schema, mode="FAILFAST")
+        return _read_all(self._spark, self._files, self._folder, self._schema)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import accumulate
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -59,10 +57,7 @@ class Store:
 
     def dated_table(self, name: str, columns: StructType, dated_by: str) -> DatedTable:
         """A table of this store that is partitioned by the date of the column ``dated_by``."""
-        path = f"{self.root}/{name}"
-        return DatedTable(
-            self.spark, self._files, path, columns, dated_by, lambda: self._is_large(name, columns)
-        )
+        return DatedTable(self.spark, self._files, f"{self.root}/{name}", columns, dated_by, self._wants_daily_folders)
 
     def clean_trips(self) -> DataFrame:
         """The clean trip table, without what the store keeps only for later merges."""
@@ -72,9 +67,7 @@ class Store:
         """The daily report, sorted by day and fleet."""
         return order_report(self.report.read())
 
-    def _is_large(self, name: str, columns: StructType) -> bool:
+    def _wants_daily_folders(self, table: Table) -> bool:
         if self._daily_folders is not None:
             return self._daily_folders
-        folders = self.ingested.version().folders or self.table(name, columns).version().folders
-        running_sizes = accumulate(map(self._files.size, folders))
-        return any(size >= DAILY_FOLDERS_FROM_BYTES for size in running_sizes)
+        return max(self.ingested.version().size, table.version().size) >= DAILY_FOLDERS_FROM_BYTES

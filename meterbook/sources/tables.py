@@ -39,11 +39,25 @@ class Version:
     """A table after one change. Number 0 is a table that has never been written."""
 
     number: int = 0
-    folders: list[str] = field(default_factory=list)
+    # The bytes in each of the table's folders.
+    sizes: dict[str, int] = field(default_factory=dict)
+    # The last batch that each writer has committed.
     batches: dict[str, int] = field(default_factory=dict)
+    # What the rows were computed from, in the writer's own terms.
     built_from: dict[str, Any] = field(default_factory=dict)
+    # The days that this change replaced; None if it was not confined to days.
     changed_days: list[str] | None = None
 
+    @property
+    def folders(self) -> list[str]:
+        """The folders that make up the table."""
+        return list(self.sizes)
+
+    @property
+    def size(self) -> int:
+        """The bytes in all of them."""
+        return sum(self.sizes.values())
+
 
 class Table:
     """A table that can be appended to or replaced."""
@@ -61,8 +75,8 @@ class Table:
         if not number:
             return Version()
         record = self._versions.read(number)
-        folders = [f"{self.path}/{name}" if name.startswith("data/") else name for name in record["folders"]]
-        return Version(**record | {"folders": folders})
+        sizes = {name if ":" in name else f"{self.path}/{name}": size for name, size in record["sizes"].items()}
+        return Version(**record | {"sizes": sizes})
 
     def read(self) -> DataFrame:
         """The current rows. The DataFrame keeps showing them when the table changes."""
@@ -112,8 +126,11 @@ class Table:
         """Make ``folders`` the version after ``base``; fails if the table has moved on since."""
         batches = {**base.batches, batch.writer: batch.number} if batch else base.batches
         # The table's own folders are named relative to it, so a store can be moved or copied.
-        names = [folder.removeprefix(f"{self.path}/") for folder in folders]
-        version = Version(base.number + 1, names, batches, base.built_from | built_from, changed_days)
+        sizes = {
+            folder.removeprefix(f"{self.path}/"): base.sizes.get(folder) or self._files.size(folder)
+            for folder in folders
+        }
+        version = Version(base.number + 1, sizes, batches, base.built_from | built_from, changed_days)
         self._versions.write(version.number, asdict(version))
 
     def appended_since(self, number: int) -> list[str] | None:
@@ -139,8 +156,8 @@ class Table:
 class DatedTable(Table):
     """A table partitioned by the date of one column, so that single days can be read and replaced.
 
-    Days are ISO text. A folder holds a month while ``daily_folders()`` is false and a day once it
-    is true; both kinds can live in one table.
+    Days are ISO text. Before each write ``daily_folders`` is asked whether a new folder should hold a
+    day rather than a month; both kinds can live in one table.
     """
 
     def __init__(
@@ -150,7 +167,7 @@ class DatedTable(Table):
         path: str,
         schema: StructType,
         dated_by: str,
-        daily_folders: Callable[[], bool],
+        daily_folders: Callable[[Table], bool],
     ) -> None:
         super().__init__(spark, files, path, schema)
         self._dated_by = dated_by
@@ -162,7 +179,7 @@ class DatedTable(Table):
         Rows are gathered by period, or every task would leave a sliver in every folder. A salt
         shares each period among a few tasks, and adaptive execution splits a large one further.
         """
-        folder, daily = self._new_folder(), self._daily_folders()
+        folder, daily = self._new_folder(), self._daily_folders(self)
         period = date_of(self._dated_by) if daily else month_start(self._dated_by)
         salt = F.pmod(F.xxhash64(*self.schema.names), _WRITERS_PER_PERIOD)
         spread = rows.withColumns({_PERIOD: period, "salt": salt}).hint("rebalance", _PERIOD, "salt")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -116,14 +118,11 @@ def track_spells(
     spells = spells_table(store)
 
     def step(batch_rows: DataFrame, batch: Batch) -> None:
-        arrived = short_spells(batch_rows, gap_seconds).persist()
-        try:
-            reach = from_clock_seconds(clock_seconds(F.min("first_pickup")) - gap_seconds)
-            if earliest := arrived.agg(reach.cast("date")).first()[0]:
-                # Spells that ended before this day are out of reach of every new pickup.
-                affected = spells.read_from(earliest.isoformat()).unionByName(arrived)
-                spells.replace_days(join_spells(affected, gap_seconds), days_of(affected, "last_pickup"), batch)
-        finally:
-            arrived.unpersist()
+        if days := days_of(batch_rows, "pickup_datetime"):
+            # Spells that ended before this moment are out of reach of every new pickup.
+            reach = datetime.fromisoformat(days[0]) - timedelta(seconds=gap_seconds)
+            stored = spells.read_from(reach.date().isoformat())
+            joined = join_spells(stored.unionByName(short_spells(batch_rows, gap_seconds)), gap_seconds)
+            spells.replace_days(joined, {*days, *days_of(stored, "last_pickup")}, batch)
 
     return for_each_batch(rows.select(*_STAND, "pickup_datetime"), store, "busy_spells", step, every)

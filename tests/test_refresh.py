@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,6 +92,17 @@ def test_reloading_the_same_code_list_needs_no_rebuild_but_a_new_one_does(built)
     assert rows_of(built.daily_report(), "cash_trip_count", "card_trip_count") == [(1, 0), (1, 0)]
 
 
+def test_updates_need_nothing_that_retention_may_remove(spark, built):
+    replace_lookup(built)
+    maintenance.compact(built)
+    for table in (built.lookup, built.ingested, built.clean, built.report):
+        for folder in table.unused_folders():
+            shutil.rmtree(folder.removeprefix("file:"))
+    load(built, history(spark, ingested_row("2024-01-20 08:00:00")))
+    assert built.clean.version().changed_days == ["2024-01-20"]
+    assert built.daily_report().count() == 3
+
+
 def test_new_limits_apply_to_old_trips(built):
     update_clean(built, Limits(passengers=1))
     update_report(built)

@@ -86,7 +86,8 @@ def test_a_full_refresh_leaves_nothing_of_other_months_and_fleets(spark, store,
 def test_a_failed_check_stops_the_run_until_the_code_list_is_completed(spark, store, files):
     with pytest.raises(ChecksFailedError, match="no_unmapped_payment_type") as stop:
         meterbook.run(files, store, *QUARTER, ["green"])
-    assert rows_of(stop.value.run.outcomes(spark)) == [
+    assert statuses(stop.value.run) == ["passed", "passed", "failed", "skipped"]
+    assert rows_of(runs.stage_outcomes(store).drop("run_id", "attempt")) == [
         ("clean", "failed", 1, 2),
         ("ingest", "passed", 1, 0),
         ("lookup", "passed", 6, 0),
@@ -97,6 +98,8 @@ def test_a_failed_check_stops_the_run_until_the_code_list_is_completed(spark, st
 
     store.lookup.replace(complete_lookup(store.lookup.read(), store.ingested.read()))
     assert statuses(meterbook.resume(Store(spark, store.root))) == ["passed"] * 4
+    reports = runs.stage_outcomes(store).where("stage = 'report'")
+    assert rows_of(reports, "attempt", "status") == [(1, "skipped"), (2, "passed")]
     assert store.ingested.version().number == 1
     assert rows_of(store.clean_trips(), "payment_type_name") == [("Unlisted",)]
 
@@ -135,10 +138,11 @@ def test_a_backfill_resumes_with_each_month_loaded_once(spark, store, files):
 
 def test_the_command_line_reports_failure_and_resumes(store, files, tmp_path):
     where = ["--store", store.root]
-    assert main(["resume", *where]) == 1
+    assert (main(["resume", *where]), main(["compact", *where])) == (1, 1)
     window = ["--start", QUARTER[0], "--end", QUARTER[1]]
     assert main(["run", *where, "--source", files, *window, "--fleets", "green"]) == 1
     codes = Path(tmp_path, "codes.csv")
+    assert main(["resume", *where, "--lookup-csv", str(codes)]) == 1
     codes.write_text("payment_type_id,payment_type_name\n99,Cash\n")
     assert main(["resume", *where, "--lookup-csv", str(codes)]) == 0
     assert main(["compact", *where]) == 0

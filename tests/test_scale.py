@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from meterbook.audits.jobs import net_revenue_report
 from meterbook.operators import ingest
 from meterbook.operators.joins import join_summary
 from meterbook.reports.jobs import year_over_year_report
-from meterbook.session import checkpoint, materialize, session_settings, shared_folder
+from meterbook.session import checkpoint, materialize, session_settings, shared_folder, sized_shuffles
 from meterbook.sources import monthly
 from meterbook.steps.cleaning import order_report
 from meterbook.steps.loading import harmonize
@@ -78,6 +79,20 @@ def test_a_hot_key_is_split_when_its_summary_cannot_be_broadcast(spark):
     assert per_task.agg(F.max("count")).first()[0] < 30_000
 
 
+@pytest.mark.parametrize(("input_bytes", "partitions"), [(2**20, "8"), (2**40, "4096"), (2**50, "100000")])
+def test_shuffles_grow_with_their_input_for_one_block(spark, input_bytes, partitions):
+    with sized_shuffles(spark, input_bytes):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+@pytest.mark.parametrize("master", ["yarn", "spark://cluster:7077"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     folder = shared_folder(spark)
     assert all(folder in file for file in materialize(spark.range(3), "test").inputFiles())
