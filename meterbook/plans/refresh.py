@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from meterbook.operators import clean
 from meterbook.operators.clean import DEFAULT_LIMITS, Limits
-from meterbook.operators.report import REPORT_KEY, daily_figures
+from meterbook.operators.report import daily_figures
 from meterbook.session import sized_shuffles
 from meterbook.sources.store import Store
 from meterbook.sources.tables import Batch, days_of, on_days
@@ -71,8 +71,8 @@ def update_clean(store: Store, limits: Limits = DEFAULT_LIMITS) -> None:
 
 
 def replace_report(store: Store, report: DataFrame, clean_version: int | None = None) -> None:
-    """Store a report. It has at most two rows per calendar day, so one file holds it at any scale."""
-    store.report.replace(report.repartition(1).sortWithinPartitions(*REPORT_KEY), clean=clean_version)
+    """Store a report whole. With at most two rows per calendar day, it is too small to partition."""
+    store.report.replace(report.hint("rebalance"), clean=clean_version)
 
 
 def rebuild_report(store: Store) -> None:

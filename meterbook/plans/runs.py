@@ -201,7 +201,8 @@ class _Attempt:
             batch = Batch(current.run_id)
             load_files(self.store, current.source, current.window, current.fleets, current.full_refresh, batch)
             return
-        for number, (month, window) in enumerate(zip(current.window.months, current.window.by_month())):
+        for number, window in enumerate(current.window.by_month()):
+            (month,) = window.months
             if month in current.months_done:
                 continue
             try:

@@ -34,12 +34,13 @@ def landing_files(
 ) -> DataFrame:
     """The usable rows of the window's monthly files as they land in ``source``, as ingested rows.
 
-    Files must appear whole, by a move, and have their fleet's declared layout.
+    Files must appear whole, by a move, and have their fleet's declared layout: a stream reads a
+    renamed column as null. Where layouts drift or files may be damaged, schedule batch runs instead.
     """
+    any_month = "{" + ",".join(window.months) + "}"
 
     def stream_of(fleet: str) -> DataFrame:
-        pattern = f"{source}/{monthly.file_name(fleet, '{' + ','.join(window.months) + '}')}"
-        raw = _reader(spark, layouts[fleet], files_per_batch).parquet(pattern)
+        raw = _reader(spark, layouts[fleet], files_per_batch).parquet(f"{source}/{monthly.file_name(fleet, any_month)}")
         return harmonize(raw, fleet, source_month=monthly.month_of_file())
 
     rows = union_sources(map(stream_of, choose_fleets(fleets)))
