@@ -6,6 +6,7 @@ from meterbook.operators.ingest import MissingColumnError
 from meterbook.operators.report import daily_report
 from meterbook.plans.load import NothingLoadedError
 from meterbook.plans.runs import ChecksFailedError, backfill, last_run, resume, run, stage_outcomes
+from meterbook.quality.custom import QueryCheck
 from meterbook.session import build_session
 from meterbook.sources.store import Store
 
@@ -15,6 +16,7 @@ __all__ = [
     "Limits",
     "MissingColumnError",
     "NothingLoadedError",
+    "QueryCheck",
     "Store",
     "backfill",
     "build_session",

@@ -1 +1,5 @@
-"""Column expressions for numbers, clock times and trips, all built from Spark's own functions."""
+"""Column expressions for numbers, clock times and trips, all built from Spark's own functions.
+
+Every operator on a column is a call into the JVM. So here and in ``operators``, expressions that
+depend on no DataFrame are built once and cached, which streams and backfills would otherwise repeat.
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from meterbook.schemas import FLEETS
 TRIP_ID_RANGE = 9_000_000_000_000_000
 
 
+@cache
 def trip_id() -> Column:
     """A reproducible id for a row that has the ingested table's columns and types.
 

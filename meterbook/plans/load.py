@@ -116,18 +116,11 @@ def _stage_files(
     if readable := [file for file in files if not file.fault]:
         usable = usable_rows(monthly.scan_files(store.spark, readable), window)
         folders = store.ingested.stage(to_ingested(usable, monthly.file_url_of_row(source), F.lit(loaded_at)))
-        counts = _count_per_file(monthly.scan_origins(store.spark, readable), store.ingested.scan(folders))
+        written = store.ingested.scan(folders).groupBy("taxi_type", "source_month").count()
+        counts = {(fleet, month): rows for fleet, month, rows in written.collect()}
     outcomes = []
     for file in files:
-        in_file, loaded = (None, 0) if file.fault else counts.get((file.fleet, file.month), (0, 0))
+        loaded = counts.get((file.fleet, file.month), 0)
         status = file.fault or (monthly.LOADED if loaded else monthly.NO_USABLE_ROWS)
-        outcomes.append(FileOutcome(file.fleet, file.month, status, in_file, loaded, file.url, loaded_at))
+        outcomes.append(FileOutcome(file.fleet, file.month, status, file.row_count, loaded, file.url, loaded_at))
     return folders, outcomes
-
-
-def _count_per_file(offered: DataFrame, loaded: DataFrame) -> dict[tuple[str, str], tuple[int, int]]:
-    """The rows offered and the rows loaded, by fleet and month: one entry per file."""
-    file = ("taxi_type", "source_month")
-    both = offered.select(*file, F.lit(False).alias("loaded")).union(loaded.select(*file, F.lit(True)))
-    counts = both.groupBy(*file).agg(F.count_if(~F.col("loaded")), F.count_if("loaded"))
-    return {(fleet, month): (in_file, kept) for fleet, month, in_file, kept in counts.collect()}

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 
@@ -21,6 +21,7 @@ from meterbook.operators.clean import DEFAULT_LIMITS, Limits
 from meterbook.plans.load import NothingLoadedError, load_files, replace_lookup
 from meterbook.plans.refresh import update_clean, update_report
 from meterbook.quality import suites
+from meterbook.quality.custom import QueryCheck
 from meterbook.schemas import INT, STAGE_OUTCOME, STRING, schema
 from meterbook.session import sized_shuffles
 from meterbook.sources.store import Store
@@ -33,6 +34,9 @@ PASSED = "passed"
 FAILED = "failed"
 SKIPPED = "skipped"
 
+# A user's further checks, by the stage after which they run.
+OwnChecks = Mapping[str, Sequence[QueryCheck]]
+
 
 @dataclass(frozen=True)
 class StageOutcome:
@@ -54,6 +58,7 @@ class Run:
     lookup_csv: str | None
     blocking: bool
     limits: Limits
+    own_checks: OwnChecks | None
     full_refresh: bool = False
     month_by_month: bool = False
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
@@ -66,6 +71,9 @@ class Run:
         self.start, self.end = window.start.isoformat(), window.end.isoformat()
         self.fleets = choose_fleets(self.fleets)
         self.source, self.lookup_csv = str(self.source), self.lookup_csv and str(self.lookup_csv)
+        self.own_checks = dict(self.own_checks or {})
+        if unknown := sorted(self.own_checks.keys() - set(STAGES)):
+            raise ValueError(f"Checks are given for {unknown}, but the stages are {list(STAGES)}.")
 
     @property
     def window(self) -> DateWindow:
@@ -96,15 +104,17 @@ def run(
     lookup_csv: str | None = None,
     blocking: bool = True,
     limits: Limits = DEFAULT_LIMITS,
+    own_checks: OwnChecks | None = None,
 ) -> Run:
     """Load the trips picked up from ``start`` to ``end`` and bring all tables up to date.
 
     ``fleets`` defaults to yellow. With ``full_refresh`` the window replaces all ingested history.
     Without ``lookup_csv`` a store keeps the code list it has, and a new one gets the default list.
     A failed check raises ``ChecksFailedError`` before the next table is written; with
-    ``blocking=False`` it is only recorded. Bad arguments are refused before anything is written.
+    ``blocking=False`` it is only recorded. ``own_checks`` count like the built-in ones of their stage.
+    Bad arguments are refused before anything is written.
     """
-    planned = Run(source, start, end, fleets, lookup_csv, blocking, limits, full_refresh=full_refresh)
+    planned = Run(source, start, end, fleets, lookup_csv, blocking, limits, own_checks, full_refresh=full_refresh)
     return _Attempt(store, planned).execute()
 
 
@@ -118,6 +128,7 @@ def backfill(
     lookup_csv: str | None = None,
     blocking: bool = True,
     limits: Limits = DEFAULT_LIMITS,
+    own_checks: OwnChecks | None = None,
     on_month_written: Callable[[str], None] | None = None,
 ) -> Run:
     """Like :func:`run`, but load one month at a time, as monthly runs would have.
@@ -126,7 +137,7 @@ def backfill(
     any point, :func:`resume` loads exactly the months that remain. ``on_month_written`` is told each
     month, as ``YYYY-MM``, as soon as its rows are in the table.
     """
-    planned = Run(source, start, end, fleets, lookup_csv, blocking, limits, month_by_month=True)
+    planned = Run(source, start, end, fleets, lookup_csv, blocking, limits, own_checks, month_by_month=True)
     return _Attempt(store, planned, on_month_written).execute()
 
 
@@ -136,7 +147,8 @@ def last_run(store: Store) -> Run:
         raise LookupError(f"No run has been started in {store.root}.")
     record = store.runs.read(entries)
     stages = {stage: StageOutcome(**outcome) for stage, outcome in record["stages"].items()}
-    return Run(**{**record, "limits": Limits(**record["limits"]), "stages": stages})
+    own_checks = {stage: [QueryCheck(**check) for check in checks] for stage, checks in record["own_checks"].items()}
+    return Run(**record | {"limits": Limits(**record["limits"]), "own_checks": own_checks, "stages": stages})
 
 
 def stage_outcomes(store: Store) -> DataFrame:
@@ -215,6 +227,8 @@ class _Attempt:
             self._record()
 
     def _conclude(self, stage: str, results: list[suites.CheckResult]) -> None:
+        if own_checks := self.run.own_checks.get(stage):
+            results = results + suites.record_queries(self.store, own_checks, results[0], self.run.run_id)
         failures = [f"{result.label} observed {result.observed}" for result in results if not result.passed]
         status = FAILED if failures else PASSED
         self.run.stages[stage] = StageOutcome(status, results[0].rows_checked, len(failures))

@@ -46,10 +46,10 @@ def _observe(check: QueryCheck, query: DataFrame) -> int | None:
     return None if value is None else int(value)
 
 
-def evaluate_queries(
+def observe_queries(
     spark: SparkSession, tables: Mapping[str, DataFrame], checks: Sequence[QueryCheck]
-) -> DataFrame:
-    """Run checks over ``tables``, which their queries call by name. True counts as 1; null fails.
+) -> list[int | None]:
+    """The value of each check over ``tables``, which the queries call by name. True counts as 1.
 
     A query that does not give exactly one value is refused with a ``ValueError``.
     """
@@ -58,9 +58,13 @@ def evaluate_queries(
         kinds = [field.dataType for field in query.schema]
         if len(kinds) != 1 or not isinstance(kinds[0], (T.NumericType, T.BooleanType, T.NullType)):
             raise ValueError(f"The check {check.name!r} must give exactly one number or truth value.")
-    values = concurrently(spark, lambda pair: _observe(*pair), bound)
+    return concurrently(spark, lambda pair: _observe(*pair), bound)
+
+
+def evaluate_queries(spark: SparkSession, tables: Mapping[str, DataFrame], checks: Sequence[QueryCheck]) -> DataFrame:
+    """One result per check, as :func:`observe_queries` finds it. A null value fails its check."""
     results = (
         dict(zip(RESULTS.names, (check.name, value, int(check.expected), value == check.expected)))
-        for check, value in zip(checks, values)
+        for check, value in zip(checks, observe_queries(spark, tables, checks))
     )
     return literal_rows(spark, results, RESULTS)

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from meterbook.functions.times import utc_now_text
 from meterbook.operators.clean import DEFAULT_LIMITS, Limits
 from meterbook.operators.report import FIGURES, REPORT_KEY
-from meterbook.quality.checks import Check, column_checks, evaluate, no_rows_where, not_empty, unique_key
+from meterbook.quality.checks import WHOLE_TABLE, Check, column_checks, evaluate, no_rows_where, not_empty, unique_key
+from meterbook.quality.custom import QueryCheck, observe_queries
 from meterbook.schemas import FLEETS
 from meterbook.sources.store import Store
 
@@ -24,7 +25,7 @@ class CheckResult(NamedTuple):
     column_name: str
     check_name: str
     rows_checked: int
-    observed: int
+    observed: int | None
     expected: int
     passed: bool
 
@@ -133,6 +134,19 @@ REPORT = Suite(
 )
 
 
+def record_queries(
+    store: Store, checks: Sequence[QueryCheck], beside: CheckResult, run_id: str | None = None
+) -> list[CheckResult]:
+    """Record a user's checks over the stored tables, as further checks of the table that ``beside`` is about."""
+    values = observe_queries(store.spark, store.frames(), checks)
+    table, rows = beside.table_name, beside.rows_checked
+    results = [
+        CheckResult(table, WHOLE_TABLE, check.name, rows, value, int(check.expected), value == check.expected)
+        for check, value in zip(checks, values)
+    ]
+    return _keep(store, results, run_id)
+
+
 def record_ingested(store: Store, run_id: str | None = None) -> list[CheckResult]:
     """Record the checks of the whole stored ingested table, reading only rows not checked before.
 

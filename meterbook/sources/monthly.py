@@ -7,7 +7,7 @@ from month to month, so each file is asked for its own, and files that agree sha
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from py4j.protocol import Py4JJavaError
@@ -72,12 +72,13 @@ def blames_a_file(error: Exception) -> bool:
 
 @dataclass(frozen=True)
 class SourceFile:
-    """A planned file, and after inspection either its layout or why it cannot be used."""
+    """A planned file, and after inspection either its layout and number of rows or why it cannot be used."""
 
     fleet: str
     month: str
     url: str
     layout: StructType | None = None
+    row_count: int | None = None
     fault: str | None = None
 
 
@@ -91,7 +92,7 @@ def plan_files(source: str, window: DateWindow, fleets: Sequence[str]) -> list[S
 
 
 def inspect_footers(spark: SparkSession, planned: Sequence[SourceFile]) -> list[SourceFile]:
-    """Find each file's layout, or that it is missing or unreadable, without reading its rows."""
+    """Find each file's layout and row count, or that it is missing or unreadable, without reading its rows."""
     files = Files(spark, planned[0].url)
 
     def inspect(file: SourceFile) -> SourceFile:
@@ -101,7 +102,8 @@ def inspect_footers(spark: SparkSession, planned: Sequence[SourceFile]) -> list[
         if any(not name.startswith(("_", ".")) for name in files.empty_files(file.url)):
             return replace(file, fault=UNREADABLE)
         try:
-            return replace(file, layout=spark.read.parquet(file.url).schema)
+            rows = spark.read.parquet(file.url)
+            return replace(file, layout=rows.schema, row_count=rows.count())
         except SPARK_ERRORS as error:
             if not blames_a_file(error):
                 raise
@@ -122,33 +124,20 @@ def inspect_pages(spark: SparkSession, inspected: Sequence[SourceFile]) -> list[
         except SPARK_ERRORS as error:
             if not blames_a_file(error):
                 raise
-            return replace(file, fault=UNREADABLE)
+            return replace(file, row_count=None, fault=UNREADABLE)
 
     return concurrently(spark, inspect, inspected)
 
 
-def _by_layout(spark: SparkSession, readable: Sequence[SourceFile]) -> Iterator[tuple[str, list[str], DataFrame]]:
-    groups = defaultdict(list)
-    for file in readable:
-        groups[file.fleet, file.layout].append(file.url)
-    for (fleet, layout), urls in groups.items():
-        yield fleet, urls, spark.read.schema(layout).parquet(*urls)
-
-
 def scan_files(spark: SparkSession, readable: Sequence[SourceFile]) -> DataFrame:
     """All rows of inspected files, harmonized and with their ``source_month``."""
+    by_layout = defaultdict(list)
+    for file in readable:
+        by_layout[file.fleet, file.layout].append(file.url)
     scans = []
-    for fleet, urls, raw in _by_layout(spark, readable):
+    for (fleet, layout), urls in by_layout.items():
         try:
-            scans.append(harmonize(raw, fleet, source_month=month_of_file()))
+            scans.append(harmonize(spark.read.schema(layout).parquet(*urls), fleet, source_month=month_of_file()))
         except MissingColumnError as error:
             raise MissingColumnError(f"{error} See {', '.join(urls)}.") from None
     return union_sources(scans)
-
-
-def scan_origins(spark: SparkSession, readable: Sequence[SourceFile]) -> DataFrame:
-    """Just the ``taxi_type`` and ``source_month`` of each row, for counting. Only footers are read."""
-    return union_sources(
-        raw.select(F.lit(fleet).alias("taxi_type"), month_of_file().alias("source_month"))
-        for fleet, _, raw in _by_layout(spark, readable)
-    )

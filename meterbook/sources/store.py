@@ -67,6 +67,15 @@ class Store:
         """The daily report, sorted by day and fleet."""
         return order_report(self.report.read())
 
+    def frames(self) -> dict[str, DataFrame]:
+        """The four main tables as they are now, by name: for ``spark.sql`` and for users' checks."""
+        return {
+            "payment_lookup": self.lookup.read(),
+            "trip_history": self.ingested.read(),
+            "clean_trips": self.clean_trips(),
+            "daily_report": self.report.read(),
+        }
+
     def _wants_daily_folders(self, table: Table) -> bool:
         if self._daily_folders is not None:
             return self._daily_folders

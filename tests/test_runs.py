@@ -104,6 +104,19 @@ def test_a_failed_check_stops_the_run_until_the_code_list_is_completed(spark, st
     assert rows_of(store.clean_trips(), "payment_type_name") == [("Unlisted",)]
 
 
+def test_a_user_s_own_check_gates_its_stage_also_after_a_restart(spark, store, files):
+    both_fleets = meterbook.QueryCheck("both_fleets", "SELECT count(DISTINCT taxi_type) FROM trip_history", 2)
+    with pytest.raises(ValueError, match="staging"):
+        meterbook.run(files, store, *QUARTER, own_checks={"staging": [both_fleets]})
+    with pytest.raises(ChecksFailedError, match=r"both_fleets\(\*\) observed 1"):
+        meterbook.run(files, store, *QUARTER, own_checks={"ingest": [both_fleets]})
+    with pytest.raises(ChecksFailedError, match="both_fleets"):
+        meterbook.resume(Store(spark, store.root))
+    failed = rows_of(store.check_results.read().where("NOT passed"), "table_name", "rows_checked")
+    assert failed == [("trip_history", 4)] * 2
+    assert store.clean.version().number == 0
+
+
 def test_without_blocking_a_failed_check_is_only_recorded(store, files):
     run = meterbook.run(files, store, *QUARTER, ["green"], blocking=False)
     assert statuses(run) == ["passed", "passed", "failed", "passed"]
