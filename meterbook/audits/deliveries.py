@@ -32,6 +32,7 @@ from meterbook.operators.joins import join_summary
 from meterbook.operators.percentiles import exact_percentiles
 from meterbook.operators.report import REPORT_KEY
 from meterbook.session import concurrently
+from meterbook.sources.store import Store
 
 MEASURES = ("passenger_count", "trip_distance", *ingest.AMOUNTS)
 CHARGES = ("fare_amount", "tip_amount", "tolls_amount", "surcharge_amount")
@@ -50,20 +51,20 @@ def rejected_rows(raw: DataFrame, fleet: str, window: DateWindow) -> DataFrame:
     return judged.select("source_row.*", ingest.first_failure(tests).alias("reason")).dropna(subset="reason")
 
 
-def quarantine(delivered: Mapping[str, DataFrame], window: DateWindow, folder: str) -> DataFrame:
-    """Add each fleet's rejected rows to ``folder/FLEET`` and return an overview of what is there.
+def quarantine(store: Store, delivered: Mapping[str, DataFrame], window: DateWindow) -> DataFrame:
+    """Keep each fleet's rejected rows in the store's ``quarantine_FLEET`` and return an overview of them.
 
     The rows keep their fleet's own columns and types, so they can be repaired and loaded again.
+    Running this twice sets nothing aside twice.
     """
 
     def set_aside(fleet: str) -> DataFrame:
         rejected = rejected_rows(delivered[fleet], fleet, window)
-        rejected.write.mode("append").parquet(f"{folder}/{fleet}")
-        stored = rejected.sparkSession.read.schema(rejected.schema).parquet(f"{folder}/{fleet}")
-        return ingest.harmonize(stored, fleet, file_month=F.col("file_month"), reason=F.col("reason"))
+        table = store.table(f"quarantine_{fleet}", rejected.schema)
+        table.replace(rejected)
+        return ingest.harmonize(table.read(), fleet, file_month=F.col("file_month"), reason=F.col("reason"))
 
-    spark = next(iter(delivered.values())).sparkSession
-    return ingest.union_sources(concurrently(spark, set_aside, list(delivered))).select(
+    return ingest.union_sources(concurrently(store.spark, set_aside, list(delivered))).select(
         "taxi_type", "file_month", "reason", "vendor_id", *ingest.TIMES, *ROUTE, "total_amount"
     )
 

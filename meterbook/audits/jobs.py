@@ -12,16 +12,16 @@ from meterbook.functions.numbers import coerce_numeric
 from meterbook.operators.clean import sound_trips
 from meterbook.operators.report import daily_figures
 from meterbook.schemas import DOUBLE, FLEETS
-from meterbook.session import scratch_folder
+from meterbook.sources.store import Store
 
 
 def quarantine_rejected_rows(
-    spark: SparkSession, data_dir: str, window: DateWindow = DELIVERY_WINDOW, quarantine_dir: str | None = None
+    spark: SparkSession, data_dir: str, window: DateWindow = DELIVERY_WINDOW, store_dir: str | None = None
 ) -> DataFrame:
     """Set aside every delivered row that loading rejects, with the reason."""
     data = DataFolder(spark, data_dir)
-    folder = quarantine_dir or scratch_folder(spark, "quarantine")
-    return deliveries.quarantine({fleet: data.delivered(fleet) for fleet in FLEETS}, window, folder)
+    delivered = {fleet: data.delivered(fleet) for fleet in FLEETS}
+    return deliveries.quarantine(Store.open(spark, store_dir), delivered, window)
 
 
 def misfiled_trips(spark: SparkSession, data_dir: str, window: DateWindow = DELIVERY_WINDOW) -> DataFrame:

@@ -40,7 +40,7 @@ def trip_id() -> Column:
 def normalize_label(fleet: Column) -> Column:
     """A fleet name without surrounding spaces and with its ASCII letters in lower case.
 
-    Fleet names are ASCII, and ``lower`` would have every executor spend seconds on building
+    Fleet names are ASCII, and the first use of ``lower`` costs every executor over a second for its
     Unicode case tables. Names that are right already, as nearly all are, skip the work.
     """
     folded = F.translate(F.trim(fleet), string.ascii_uppercase, string.ascii_lowercase)

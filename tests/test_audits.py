@@ -22,11 +22,12 @@ def harmonized(spark, *rows):
     return harmonize(frame(spark, rows, TRIP_FILES["yellow"]), "yellow", source_month=F.lit("2024-01"))
 
 
-def test_quarantined_rows_are_unchanged_and_complete_the_loaded_ones(awkward, tmp_path):
-    overview = jobs.quarantine_rejected_rows(awkward.spark, awkward.path, DELIVERY_WINDOW, str(tmp_path))
+def test_quarantined_rows_are_unchanged_and_complete_the_loaded_ones(awkward, store):
+    for _ in range(2):
+        overview = jobs.quarantine_rejected_rows(awkward.spark, awkward.path, DELIVERY_WINDOW, store.root)
     assert overview.count() + awkward.usable_deliveries().count() == awkward.deliveries().count()
     for fleet in FLEETS:
-        stored = awkward.spark.read.parquet(str(tmp_path / fleet))
+        stored = awkward.spark.read.parquet(*store.table(f"quarantine_{fleet}", TRIP_FILES[fleet]).version().folders)
         assert stored.dtypes == [*awkward.delivered(fleet).dtypes, ("reason", "string")]
         assert stored.drop("reason").exceptAll(awkward.delivered(fleet)).isEmpty()
 

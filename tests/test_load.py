@@ -36,7 +36,7 @@ def statuses(outcomes) -> list[tuple]:
 
 def test_labels_survive_the_csv_unchanged(spark, store, tmp_path):
     labels = ["", " ", " Cash ", "a,b", '"', '""', 'say "hi"', "back\\slash", '\\"', "é漢", "#", "NULL"]
-    labels += ["two\nlines", "cr\r\nlf"]
+    labels += ["two\nlines", "cr\r\nlf", "nul,\0"]
     lookup = frame(spark, (dict(zip(PAYMENT_LOOKUP.names, entry)) for entry in enumerate(labels)), PAYMENT_LOOKUP)
     write_lookup_csv(lookup, str(tmp_path / "codes"))
     for _ in range(2):
