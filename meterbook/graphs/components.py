@@ -26,7 +26,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Hang each node and all its other parents under its smallest parent."""
     child = F.when(F.col("parent") == F.col("smallest"), F.col("node")).otherwise(F.col("parent"))
-    joined = links.join(_smallest_parents(links), "node")
+    joined = join_summary(links, _smallest_parents(links), "node")
     return joined.select(child.alias("node"), F.col("smallest").alias("parent")).distinct()
 
 
