@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -73,15 +72,15 @@ def sized_shuffles(spark: SparkSession, input_bytes: int) -> AbstractContextMana
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 
-    A session on one machine gets a temporary folder if the setting is absent. A cluster has to
-    name one, because anything on a single machine would be lost with it.
+    If the setting is absent, a session on one machine gets a folder in its warehouse, which lasts as
+    long as the application. A cluster has to name one, since its warehouse may lie on one machine.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="meterbook-")
+        folder = _temporary_folder(spark, spark.conf.get("spark.sql.warehouse.dir"), "shared")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -89,7 +88,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder inside the shared folder that lasts as long as the application."""
-    folder = f"{shared_folder(spark)}/meterbook-{purpose}-{uuid.uuid4().hex}"
+    return _temporary_folder(spark, shared_folder(spark), purpose)
+
+
+def _temporary_folder(spark: SparkSession, parent: str, purpose: str) -> str:
+    folder = f"{parent.rstrip('/')}/meterbook-{purpose}-{uuid.uuid4().hex}"
     Files(spark, folder).make_temporary_folder(folder)
     return folder
 
