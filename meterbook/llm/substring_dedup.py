@@ -27,6 +27,7 @@ from meterbook.llm.sparse_suffixes import Suffix, anchored_suffixes, core_length
 from meterbook.llm.string_merge import front_decode, front_encode, lcp_array, merge_runs
 from meterbook.llm.tasks import Columns, map_batches, map_shards, one_row, pack, shuffle_partitions, text_bytes, unpack
 from meterbook.llm.texts import Texts, blocks
+from meterbook.session import materialize, session_settings
 
 WINDOW_BYTES = 200
 
@@ -194,5 +195,8 @@ def remove_repeated_passages(docs: DataFrame, *, window: int = WINDOW_BYTES) ->
     cells = map_batches(keyed.drop("doc_id").sortWithinPartitions("owner", "fingerprint"), sort.send_runs, _CELLS)
     spans = map_shards(cells, len(sort.splitters) + 1, sort.find_repeats, _SPANS)
     by_text = spans.groupBy("owner", "fingerprint").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    # The runs are the largest thing on disk. Spark can drop them before the texts are shuffled.
+    with session_settings(docs.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        by_text = materialize(by_text, "repeats")
     joined = keyed.join(by_text, ["owner", "fingerprint"], "left")
     return map_batches(joined.select("doc_id", "text", "spans"), _cut, _RESULT)
