@@ -68,7 +68,7 @@ def fare_outliers(trips: DataFrame, spreads: int = 3) -> DataFrame:
     fares = materialize(on_known_routes(trips).select(*TRIP_KEY, cents("fare_amount").alias("fare_cents")), "fares")
     limits = exact_percentiles(fares, route, "fare_cents", (25, 75)).select(
         *route,
-        (F.col("p75") + spreads * (F.col("p75") - F.col("p25"))).alias("limit_cents"),
+        F.try_add("p75", F.try_multiply(F.lit(spreads), F.col("p75") - F.col("p25"))).alias("limit_cents"),
         F.col("n").alias("route_trips"),
     )
     return (

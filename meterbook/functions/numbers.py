@@ -36,28 +36,39 @@ def coerce_numeric(value: Column, data_type: T.DataType) -> Column:
 
 
 def whole_number(value: Column) -> Column:
-    """A number without its fraction; 0 where it is missing or does not fit 64 bits."""
-    return F.coalesce(value.try_cast("bigint"), F.lit(0))
+    """A number without its fraction: 0 where it is missing, and null where it does not fit 64 bits."""
+    return F.coalesce(value, F.lit(0)).try_cast("bigint")
+
+
+def _hundredths(amount: Column | str) -> Column:
+    return (F.col(amount) if isinstance(amount, str) else amount) * 100
 
 
 def cents(amount: Column | str) -> Column:
     """An amount that is not negative in whole cents: the double times 100, halves up.
 
-    Spark's ``round`` goes through the decimal spelling of a double. That is slow, and it takes
-    1.005 up to 1.01 although the double lies below the half.
+    An amount whose cents do not fit a bigint fails the job. Spark's ``round`` is not used because it
+    goes through the decimal spelling, which is slow and takes 1.005 up although it lies below the half.
     """
-    amount = F.col(amount) if isinstance(amount, str) else amount
-    return F.floor(amount * 100 + _JUST_BELOW_HALF)
+    hundredths = _hundredths(amount)
+    failure = F.raise_error(F.format_string("The amount %s is too large to count in cents.", amount))
+    return F.when(hundredths >= float(2**63), failure).otherwise(F.floor(hundredths + _JUST_BELOW_HALF))
+
+
+def unbounded_cents(amount: Column | str) -> Column:
+    """Like :func:`cents`, but as a double, which holds an amount of any size."""
+    # Where floor stops at the largest bigint, the double is whole already and the larger of the two.
+    return F.greatest(F.floor(_hundredths(amount) + _JUST_BELOW_HALF), F.rint(_hundredths(amount)))
 
 
 def signed_cents(amount: Column | str) -> Column:
     """An amount of either sign in whole cents, halves away from zero, as a double."""
-    return F.signum(amount) * cents(F.abs(amount))
+    return F.signum(amount) * unbounded_cents(F.abs(amount))
 
 
 def round2(value: Column | str) -> Column:
     """A double that is not negative rounded to two decimals, halves up."""
-    return cents(value) / 100
+    return unbounded_cents(value) / 100
 
 
 def sum_hundredths(value: Column) -> Column:

@@ -18,6 +18,7 @@ SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 
 _EPOCH = date(1970, 1, 1)
 _WHOLE_SECONDS_LENGTH = len("YYYY-MM-DD HH:MM:SS")
+_WHOLE_SECONDS_TEXT = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _OFFSET_LENGTH = len("+HH:MM")
 _TIME_TEXT = (
     r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d++)?"
@@ -74,6 +75,11 @@ def coerce_timestamp(value: Column, data_type: T.DataType) -> Column:
     return _parse_leniently(value.cast("string"))
 
 
+def storable_time(time: Column) -> Column:
+    """A clock time, or null if it is outside the years 1 to 9999, which :func:`format_seconds` can write."""
+    return F.when(time.between(midnight(date.min), F.lit(datetime.max.isoformat()).cast("timestamp_ntz")), time)
+
+
 def format_seconds(time: Column) -> Column:
     """A clock time as ``YYYY-MM-DD HH:MM:SS``, without its fraction."""
     return F.substring(time.cast("string"), 1, _WHOLE_SECONDS_LENGTH)
@@ -81,7 +87,7 @@ def format_seconds(time: Column) -> Column:
 
 def parse_seconds(text: Column) -> Column:
     """The inverse of :func:`format_seconds`. Null stays null; malformed text fails the job."""
-    parsed = F.when(F.octet_length(text) == _WHOLE_SECONDS_LENGTH, text.try_cast("timestamp_ntz"))
+    parsed = F.when(text.rlike(_WHOLE_SECONDS_TEXT), text.try_cast("timestamp_ntz"))
     failure = F.raise_error(F.concat(F.lit("Malformed time text: "), text))
     return F.coalesce(parsed, F.when(text.isNotNull(), failure))
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import string
 from functools import cache
 
 from pyspark.sql import Column
@@ -38,13 +37,8 @@ def trip_id() -> Column:
 
 
 def normalize_label(fleet: Column) -> Column:
-    """A fleet name without surrounding spaces and with its ASCII letters in lower case.
-
-    Fleet names are ASCII, and the first use of ``lower`` costs every executor over a second for its
-    Unicode case tables. Names that are right already, as nearly all are, skip the work.
-    """
-    folded = F.translate(F.trim(fleet), string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(fleet.isin(*FLEETS), fleet).otherwise(folded)
+    """A fleet name in lower case and without surrounding spaces. Names that are right already skip the work."""
+    return F.when(fleet.isin(*FLEETS), fleet).otherwise(F.lower(F.trim(fleet)))
 
 
 def duration_minutes(pickup: Column | str, dropoff: Column | str) -> Column:

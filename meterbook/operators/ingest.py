@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from meterbook.arguments import DateWindow
 from meterbook.functions.numbers import coerce_numeric, whole_number
-from meterbook.functions.times import coerce_timestamp, format_seconds
+from meterbook.functions.times import coerce_timestamp, format_seconds, storable_time
 from meterbook.functions.trips import trip_id
 from meterbook.operators.projection import compute_once
 from meterbook.schemas import INGESTED, TIME_COLUMNS
@@ -65,6 +65,8 @@ def _common_columns(layout: StructType, fleet: str) -> dict[str, Column]:
     columns = {"taxi_type": F.lit(fleet)}
     for target, name in zip(TIMES, TIME_COLUMNS[fleet]):
         columns[target] = coerce_timestamp(F.col(name), layout[name].dataType)
+    # A window bounds the pickup, which has to stay a plain column for that range to reach the scan.
+    columns["dropoff_datetime"] = storable_time(columns["dropoff_datetime"])
     for target, names in NUMERIC_SOURCES.items():
         if field := resolve_column(layout, names):
             columns[target] = coerce_numeric(F.col(field.name), field.dataType)
@@ -110,6 +112,11 @@ def validity_tests() -> dict[str, Column]:
     }
 
 
+def usability_tests(window: DateWindow) -> dict[str, Column]:
+    """All that a harmonized row with its ``source_month`` must pass to be loaded, in the order of blame."""
+    return {"file_outside_window": window.touches(F.col("source_month")), **time_tests(window), **validity_tests()}
+
+
 def passes(tests: Mapping[str, Column]) -> Column:
     """True where all tests hold; false or null elsewhere."""
     return reduce(and_, tests.values())

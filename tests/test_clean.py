@@ -94,7 +94,16 @@ def test_totals_are_told_apart_by_the_cent(spark):
 
 
 @pytest.mark.parametrize("passengers", [2, 0], ids=["plausible row", "row dropped in the scan"])
-@pytest.mark.parametrize("damage", [{"pickup_datetime": "2024-02-30 10:00:00"}, {"dropoff_datetime": "2024"}])
+@pytest.mark.parametrize(
+    "damage",
+    [
+        {"pickup_datetime": "2024-02-30 10:00:00"},
+        {"dropoff_datetime": "2024"},
+        {"pickup_datetime": "2024-1-15 0:0:0.123"},
+        {"pickup_datetime": "2024-01-15 0:0:0+09"},
+        {"pickup_datetime": "2024-01-15         "},
+    ],
+)
 def test_malformed_time_text_fails_the_job(spark, store, passengers, damage):
     damaged = ingested_row(passenger_count=passengers, **damage)
     store.ingested.append(history(spark, ingested_row(), damaged).coalesce(1))

@@ -9,6 +9,7 @@ from datetime import date, datetime
 from fractions import Fraction
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
@@ -31,6 +32,12 @@ def test_cents_round_the_double_itself_halves_up(spark):
     assert apply(spark, numbers.round2, [1.005, 0.125, None], DOUBLE) == [1.0, 0.13, None]
 
 
+def test_huge_amounts_are_rounded_or_refused_but_never_clamped(spark):
+    assert apply(spark, numbers.round2, [1e17, 5e17], DOUBLE) == [1e17, 5e17]
+    with pytest.raises(PySparkException, match="too large to count in cents"):
+        apply(spark, numbers.cents, [1e17], DOUBLE)
+
+
 def test_signed_cents_round_away_from_zero(spark):
     assert apply(spark, numbers.signed_cents, [-0.125, -0.004, 0.125], DOUBLE) == [-13, 0, 13]
 
@@ -54,7 +61,7 @@ def test_typed_numbers_keep_their_digits_and_lose_non_finite_values(spark):
     assert apply(spark, lambda x: numbers.coerce_numeric(x, BIGINT), [2**62 + 1], BIGINT) == [2**62 + 1]
     values = [1.5, math.nan, math.inf, -math.inf]
     assert apply(spark, lambda x: numbers.coerce_numeric(x, DOUBLE), values, DOUBLE) == [1.5, None, None, None]
-    assert apply(spark, numbers.whole_number, [2.9, -2.9, None, 1e30], DOUBLE) == [2, -2, 0, 0]
+    assert apply(spark, numbers.whole_number, [2.9, -2.9, None, 1e30], DOUBLE) == [2, -2, 0, None]
 
 
 def test_time_text(spark):
@@ -116,8 +123,8 @@ def test_speed_and_tip_rate_survive_zero_divisors(spark):
 
 
 def test_fleet_names_lose_spaces_and_case_only(spark):
-    names = ["yellow", " GREEN ", "\tYellow", None]
-    assert apply(spark, trips.normalize_label, names, STRING) == ["yellow", "green", "\tyellow", None]
+    names = ["yellow", " GREEN ", "\tYellow", " GRÜN ", None]
+    assert apply(spark, trips.normalize_label, names, STRING) == ["yellow", "green", "\tyellow", "grün", None]
 
 
 def test_trip_id_is_the_documented_hash(spark):
