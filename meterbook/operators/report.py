@@ -60,6 +60,10 @@ def _formulas() -> dict[str, Column]:
         "cash_trip_count": F.col("cash_trips"),
         "card_trip_count": F.col("card_trips"),
         "card_trip_share_pct": round2(100 * F.col("card_trips") / trips),
+        # The sums behind the ratios, which the report itself leaves out.
+        "total_minutes": minutes,
+        "card_tip_amount": F.col("card_tip_cents") / 100,
+        "card_fare_amount": F.col("card_fare_cents") / 100,
     }
 
 

@@ -9,7 +9,7 @@ from meterbook.datasets import DataFolder
 from meterbook.functions import trips
 from meterbook.operators import clean, report
 from meterbook.operators.clean import TRIP_KEY
-from meterbook.operators.ingest import TIMES
+from meterbook.operators.ingest import LINEAGE, TIMES
 
 
 def normalize_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,8 +19,8 @@ def normalize_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cast_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ingested row's id and typed trip key."""
-    return clean.type_history(DataFolder(spark, data_dir).history()).select("trip_id", *TRIP_KEY)
+    """Each ingested row without its lineage, with real times and a normalized fleet name."""
+    return clean.type_history(DataFolder(spark, data_dir).history()).drop(*LINEAGE, "total_cents")
 
 
 def filter_plausible(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,14 +78,14 @@ def _daily(spark: SparkSession, data_dir: str, *figures: str) -> DataFrame:
 
 
 def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips, passengers, miles, mean minutes, fares, tips and revenue per day and fleet."""
-    volume = ("trip_count", "total_passengers", "total_distance_miles", "avg_trip_duration_minutes")
+    """Trips, passengers, miles, all and mean minutes, fares, tips and revenue per day and fleet."""
+    volume = ("trip_count", "total_passengers", "total_distance_miles", "total_minutes", "avg_trip_duration_minutes")
     return _daily(spark, data_dir, *volume, "gross_fare_amount", "total_tip_amount", "total_revenue_amount")
 
 
 def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cash and card trips per day and fleet."""
-    return _daily(spark, data_dir, "cash_trip_count", "card_trip_count")
+    """Cash and card trips, and the tips and fares paid by card, per day and fleet."""
+    return _daily(spark, data_dir, "cash_trip_count", "card_trip_count", "card_tip_amount", "card_fare_amount")
 
 
 def blended_speed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,14 @@ from meterbook.operators.sql import (
     DAILY_REPORT,
     DELIVERIES,
     INGESTED_DELIVERIES,
+    LABELLED_TRIPS,
     PARSED_TEXT,
     TRIP_KEY,
     TRIPS,
     VALID,
+    exact_sum,
     parsed_number,
     parsed_time,
-    typed,
 )
 from meterbook.quality.sql import CHECK_CLEAN_TRIPS, CHECK_DAILY_REPORT, CHECK_INGESTION_TABLES
 
@@ -50,7 +51,12 @@ FROM ({COPIES})
 """
 
 NORMALIZE_LABEL = "SELECT taxi_type, lower(trim(taxi_type, ' ')) AS normalized FROM trip_history"
-CAST_STAGING = f"SELECT trip_id, {TRIP_KEY} FROM ({typed()})"
+CAST_STAGING = """
+SELECT * EXCLUDE (source_month, source_url, loaded_at) REPLACE (
+    lower(trim(taxi_type, ' ')) AS taxi_type, pickup_datetime::TIMESTAMP AS pickup_datetime,
+    dropoff_datetime::TIMESTAMP AS dropoff_datetime)
+FROM trip_history
+"""
 FILTER_PLAUSIBLE = _RANKED
 DEDUP_TRIPS = f"{_RANKED} WHERE place = 1"
 TRIP_DATE = f"SELECT pickup_datetime, trip_date FROM ({COPIES})"
@@ -64,13 +70,23 @@ FROM ({DEDUP_TRIPS}) LEFT JOIN payment_lookup USING (payment_type_id)
 """
 FILTER_OUTLIERS = f"SELECT {TRIP_KEY}, trip_duration_minutes, avg_speed_mph FROM ({TRIPS})"
 
+_SUMS_BEHIND_RATIOS = f"""
+SELECT trip_date, taxi_type, sum(trip_duration_minutes)::BIGINT AS total_minutes,
+    {exact_sum("tip_amount", "payment_type_name = 'Credit card'")} AS card_tip_amount,
+    {exact_sum("fare_amount", "payment_type_name = 'Credit card'")} AS card_fare_amount
+FROM ({LABELLED_TRIPS}) GROUP BY ALL
+"""
+
 
 def _daily(figures: str) -> str:
-    return f"SELECT trip_date, taxi_type, {figures} FROM ({DAILY_REPORT})"
+    return f"SELECT trip_date, taxi_type, {figures} FROM ({DAILY_REPORT}) NATURAL JOIN ({_SUMS_BEHIND_RATIOS})"
 
 
-DAILY_TOTALS = _daily("COLUMNS('^trip_count$|^total_|^gross_|_minutes$')")
-PAYMENT_MIX = _daily("cash_trip_count, card_trip_count")
+DAILY_TOTALS = _daily(
+    "trip_count, total_passengers, total_distance_miles, total_minutes, avg_trip_duration_minutes, "
+    "gross_fare_amount, total_tip_amount, total_revenue_amount"
+)
+PAYMENT_MIX = _daily("cash_trip_count, card_trip_count, card_tip_amount, card_fare_amount")
 BLENDED_SPEED = _daily("avg_speed_mph")
 CARD_TIP_RATE = _daily("tip_rate_pct_card")
 CARD_SHARE = _daily("card_trip_share_pct")
