@@ -32,6 +32,7 @@ from meterbook.models.duration import DurationModel
 from meterbook.models.factors import join_level
 from meterbook.models.tariff import fit_tariffs
 from meterbook.operators.clean import ROUTE, TRIP_KEY
+from meterbook.operators.joins import join_summary
 from meterbook.operators.percentiles import exact_percentiles
 from meterbook.session import materialize
 
@@ -116,12 +117,18 @@ def score_trips(trips: DataFrame) -> DataFrame:
         "trip_month",
         *_SHOWN,
         *deviations.values(),
-        F.sqrt(reduce(add, (value * value for value in deviations.values()))).alias("anomaly_score"),
+        round2(F.sqrt(reduce(add, (value * value for value in deviations.values())))).alias("anomaly_score"),
         F.greatest(*reasons)["reason"].alias("main_reason"),
     )
 
 
-def most_suspicious(scored: DataFrame, count: int = 100) -> DataFrame:
-    """The review list: each fleet's ``count`` highest-scoring trips per month, with their ``anomaly_rank``."""
-    worst_first = Window.partitionBy("taxi_type", "trip_month").orderBy(F.desc("anomaly_score"), *TRIP_KEY)
-    return scored.withColumn("anomaly_rank", F.row_number().over(worst_first)).where(F.col("anomaly_rank") <= count)
+def rank_trips(scored: DataFrame) -> DataFrame:
+    """Every scored trip with its ``anomaly_rank``: 1 plus the trips of its fleet and month that score higher.
+
+    Scores have two decimals, so the window runs over their histogram and does not grow with the trips.
+    """
+    scored, cell = materialize(scored, "scores"), ["taxi_type", "trip_month", "anomaly_score"]
+    worst_first = Window.partitionBy("taxi_type", "trip_month").orderBy(F.desc("anomaly_score"))
+    rank = F.sum("count").over(worst_first) - F.col("count") + 1
+    ranks = scored.groupBy(*cell).count().select(*cell, rank.alias("anomaly_rank"))
+    return join_summary(scored, ranks, cell).select(*scored.columns, "anomaly_rank")

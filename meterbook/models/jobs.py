@@ -74,5 +74,5 @@ def cluster_location_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_trip_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score all clean trips, and list each fleet's hundred most suspicious per month with the reason."""
-    return anomaly.most_suspicious(anomaly.score_trips(DataFolder(spark, data_dir).labelled_trips()))
+    """Every clean trip with how suspicious it is, why, and its rank within its fleet and month."""
+    return anomaly.rank_trips(anomaly.score_trips(DataFolder(spark, data_dir).labelled_trips()))

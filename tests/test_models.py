@@ -167,9 +167,13 @@ def test_planted_faults_reach_the_review_list_with_their_reason(sample, trips):
     ]
     rows = sample.history().union(history(sample.spark, *planted))
     scored = anomaly.score_trips(label_payments(sound_trips(rows), sample.lookup()))
-    listed = {row.trip_id: row.main_reason for row in anomaly.most_suspicious(scored, 25).collect()}
+    ranked = anomaly.rank_trips(scored)
+    listed = {row.trip_id: row.main_reason for row in ranked.where("anomaly_rank <= 25").collect()}
     assert [listed.get(trip_id) for trip_id in range(len(faults))] == list(faults)
-    assert scored.where("anomaly_score >= 0").count() == len(trips) + len(faults)
+    everything = local(ranked.where("anomaly_score >= 0"))
+    assert len(everything) == len(trips) + len(faults)
+    scores = everything.groupby(["taxi_type", "trip_month"]).anomaly_score
+    assert (scores.rank(method="min", ascending=False) == everything.anomaly_rank).all()
 
 
 def test_every_awkward_trip_gets_a_finite_score(awkward):
