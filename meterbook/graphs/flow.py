@@ -1,26 +1,26 @@
 """Where cabs end up in the long run: PageRank on each fleet's network of observed trips.
 
-Trips are reduced to a count per route first. A city's routes do not grow with its trips, so the
-network usually fits a task, where a hundred iterations take milliseconds. Its size is checked, and a
-larger one is iterated with joins instead.
+Trips are reduced to a count per route first. The scores are then iterated by joins, with one shuffle
+per step, until an error bound that does not depend on the size of the network is met.
 """
 
 from __future__ import annotations
 
 import math
+import sys
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.operators.clean import ROUTE, on_known_routes
-from meterbook.session import checkpoint, materialize
-
-MAX_ROUTES_PER_TASK = 2_000_000
+from meterbook.session import materialize
 
 _NODE = ["taxi_type", "location_id"]
-_STEPS_PER_CHECKPOINT = 4
+_STEPS_PER_JOB = 6
+
+# Cabs that jump pass through this extra node, which spares every step a sum over the whole network.
+# No known location has its id.
+_DEPOT = 0
 
 
 def _locations(routes: DataFrame) -> DataFrame:
@@ -33,53 +33,39 @@ def _locations(routes: DataFrame) -> DataFrame:
     )
 
 
-# Both solvers compute visits = 1 + damping * (visits moved one step along the trips). Cabs that jump,
-# by chance or from a dead end, land evenly everywhere, so the scores are the visits scaled to sum to 1.
+def _moves(routes: DataFrame, locations: DataFrame, damping: float) -> DataFrame:
+    """The chance of each move: along a route, to the depot, or from the depot to anywhere."""
+    sizes = locations.groupBy("taxi_type").count()
+    depot, jump = F.lit(_DEPOT), F.when(F.col("departures") > 0, 1 - damping).otherwise(1.0)
+    along_routes = routes.withColumnRenamed("origin", "location_id").join(locations, _NODE)
+    return (
+        along_routes.select(*_NODE, "destination", (damping * F.col("trips") / F.col("departures")).alias("chance"))
+        .union(locations.select(*_NODE, depot, jump))
+        .union(locations.join(sizes, "taxi_type").select("taxi_type", depot, "location_id", damping / F.col("count")))
+        .union(sizes.select("taxi_type", depot, depot, F.lit(1 - damping)))
+    )
 
 
-def _scores_in_tasks(routes: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    def solve(fleet: tuple, table: pa.Table) -> pa.Table:
-        ends = np.stack([table["origin"].to_numpy(), table["destination"].to_numpy()])
-        ids, (origin, destination) = np.unique(ends, return_inverse=True)
-        trips = table["trips"].to_numpy()
-        chance = damping * trips / np.bincount(origin, trips)[origin]
-        visits = np.ones(len(ids))
-        for _ in range(math.ceil(math.log(tolerance * (1 - damping) / len(ids), damping))):
-            visits = 1 + np.bincount(destination, chance * visits[origin], len(ids))
-        fleets = pa.repeat(fleet[0], len(ids))
-        return pa.table({"taxi_type": fleets, "location_id": ids, "score": visits / visits.sum()})
+def _step(shares: DataFrame, moves: DataFrame) -> DataFrame:
+    """Move two consecutive distributions of cabs, ``share`` and ``following``, one step on."""
+    moved = (F.sum(F.col(name) * F.col("chance")).alias(name) for name in ("share", "following"))
+    return shares.join(moves, _NODE).groupBy("taxi_type", F.col("destination").alias("location_id")).agg(*moved)
 
-    return routes.groupBy("taxi_type").applyInArrow(solve, "taxi_type string, location_id bigint, score double")
 
+def _is_settled(shares: DataFrame, damping: float, tolerance: float) -> bool:
+    """Whether every share has the relative ``tolerance``.
 
-def _scores_by_joins(routes: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    locations = materialize(_locations(routes), "locations")
-    moves = materialize(
-        routes.withColumnRenamed("origin", "location_id")
-        .join(locations, _NODE)
-        .select(*_NODE, "destination", (damping * F.col("trips") / F.col("departures")).alias("chance")),
-        "moves",
-    )
-    ones = locations.select(*_NODE, F.lit(1.0).alias("visits"), F.lit(0.0).alias("gain"))
-    state = ones.withColumn("gain", F.lit(1.0))
-    # All later steps together add at most gain * damping / (1 - damping) to any location.
-    while (state.agg(F.sum("gain")).first()[0] or 0.0) * damping / (1 - damping) > tolerance:
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            moved = state.join(moves, _NODE).select(
-                "taxi_type", "destination", *(F.col(name) * F.col("chance") for name in ("visits", "gain"))
-            )
-            state = ones.union(moved).groupBy(*_NODE).agg(F.sum("visits").alias("visits"), F.sum("gain").alias("gain"))
-        state = checkpoint(state)
-    per_fleet = state.groupBy("taxi_type").agg(F.sum("visits").alias("all_visits"))
-    return state.join(per_fleet, "taxi_type").select(*_NODE, (F.col("visits") / F.col("all_visits")).alias("score"))
-
-
-def flow_rank(
-    trips: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-5,
-    max_routes_per_task: int = MAX_ROUTES_PER_TASK,
-) -> DataFrame:
+    The shares are exact for a network in which each location's inflow from the depot is off by what
+    the next step would change. They rise with every inflow, so they err no more than the inflows do.
+    """
+    at_depot = F.col("location_id") == _DEPOT
+    inflow = damping * F.max(F.when(at_depot, F.col("share"))) / F.count_if(~at_depot)
+    change = F.max(F.when(~at_depot, F.abs(F.col("following") - F.col("share"))))
+    fleets = shares.groupBy("taxi_type").agg(((2 + tolerance) * change <= tolerance * inflow).alias("settled"))
+    return all(fleet.settled for fleet in fleets.collect())
+
+
+def flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-5) -> DataFrame:
     """Each location's long-run share of its fleet's cabs, to a relative ``tolerance``.
 
     With probability ``damping`` a cab follows a random trip that starts where it is. Otherwise, and
@@ -87,5 +73,21 @@ def flow_rank(
     """
     counts = on_known_routes(trips).groupBy("taxi_type", *ROUTE).count()
     routes = materialize(counts.toDF("taxi_type", "origin", "destination", "trips"), "routes")
-    solver = _scores_in_tasks if routes.count() <= max_routes_per_task else _scores_by_joins
-    return solver(routes, damping, tolerance).join(_locations(routes), _NODE)
+    locations = materialize(_locations(routes), "locations")
+    moves = materialize(_moves(routes, locations, damping), "moves").repartition(*_NODE).cache()
+    try:
+        all_at_depot = (F.col("destination") == _DEPOT).cast("double")
+        first_moves = moves.where(F.col("location_id") == _DEPOT).select("taxi_type", "destination", all_at_depot, "chance")
+        shares = first_moves.toDF(*_NODE, "share", "following")
+        # After this many steps nothing is left of the start that a double could hold.
+        for _ in range(0, math.ceil(math.log(sys.float_info.epsilon**2, damping)), _STEPS_PER_JOB):
+            for _ in range(_STEPS_PER_JOB):
+                shares = _step(shares, moves)
+            shares = materialize(shares, "shares")
+            if _is_settled(shares, damping, tolerance):
+                break
+    finally:
+        moves.unpersist()
+    on_the_road = shares.where(F.col("location_id") != _DEPOT).groupBy("taxi_type").agg(F.sum("share").alias("all"))
+    scores = shares.join(on_the_road, "taxi_type").select(*_NODE, (F.col("share") / F.col("all")).alias("score"))
+    return scores.join(locations, _NODE)

@@ -1,14 +1,10 @@
 """Travel times between all locations, by chaining the legs that trips have covered.
 
-Trips are reduced to a median time per leg first. A city's legs do not grow with its trips, so they
-usually fit a task: the starting points are then dealt out over tasks that each get all legs. The
-size is checked, and a larger network is searched with joins instead.
+Trips are reduced to a median time per leg first, and chains then grow by one join per leg.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,11 +12,7 @@ from meterbook.operators.clean import ROUTE, on_known_routes
 from meterbook.operators.percentiles import exact_percentiles
 from meterbook.session import materialize
 
-# At most a million legs per task.
-MAX_LOCATIONS_PER_TASK = 1_000
-
 _PAIR = ["from_location_id", "to_location_id"]
-_STARTS_PER_TASK = 32
 
 
 def observed_legs(trips: DataFrame, fewest_trips: int = 3) -> DataFrame:
@@ -30,43 +22,7 @@ def observed_legs(trips: DataFrame, fewest_trips: int = 3) -> DataFrame:
     return medians.where(F.col("n") >= fewest_trips).drop("n").toDF(*_PAIR, "direct_minutes")
 
 
-def _search_in_tasks(legs: DataFrame, locations: int) -> DataFrame:
-    hands = locations // _STARTS_PER_TASK + 1
-
-    def search(hand: tuple, table: pa.Table) -> pa.Table:
-        ends = np.stack([table["from_location_id"].to_numpy(), table["to_location_id"].to_numpy()])
-        ids, (origin, destination) = np.unique(ends, return_inverse=True)
-        size = len(ids)
-        # One number orders chains by minutes, then legs, because a best chain has fewer than size legs.
-        cost = np.full((size, size), np.inf)
-        cost[origin, destination] = table["direct_minutes"].to_numpy() * size + 1
-        starts = np.arange(hand[0].as_py(), size, hands)
-        rows = np.arange(len(starts))
-        best = np.full((len(starts), size), np.inf)
-        best[rows, starts] = 0
-        settled = np.zeros(best.shape, dtype=bool)
-        for _ in range(size):
-            nearest = np.where(settled, np.inf, best).argmin(axis=1)
-            settled[rows, nearest] = True
-            best = np.minimum(best, best[rows, nearest, None] + cost[nearest])
-        row, column = np.nonzero(np.isfinite(best) & (best > 0))
-        minutes, leg_count = np.divmod(best[row, column].astype("int64"), size)
-        return pa.table(
-            {
-                "from_location_id": ids[starts[row]],
-                "to_location_id": ids[column],
-                "best_minutes": minutes,
-                "leg_count": leg_count.astype("int32"),
-            }
-        )
-
-    dealt = legs.withColumn("hand", F.explode(F.sequence(F.lit(0), F.lit(hands - 1))))
-    return dealt.groupBy("hand").applyInArrow(
-        search, "from_location_id bigint, to_location_id bigint, best_minutes bigint, leg_count int"
-    )
-
-
-def _search_by_joins(legs: DataFrame) -> DataFrame:
+def _quickest_chains(legs: DataFrame) -> DataFrame:
     """Extend by one leg per pass only the chains that the previous pass improved."""
     chain = F.struct("best_minutes", "leg_count")
     onward = legs.toDF("to_location_id", "next_location_id", "next_minutes")
@@ -85,10 +41,7 @@ def _search_by_joins(legs: DataFrame) -> DataFrame:
     return best
 
 
-def travel_times(legs: DataFrame, max_locations_per_task: int = MAX_LOCATIONS_PER_TASK) -> DataFrame:
+def travel_times(legs: DataFrame) -> DataFrame:
     """The quickest chain of legs between every two connected locations, with the fewest legs on ties."""
     legs = materialize(legs, "legs")
-    locations = legs.select(F.explode(F.array(*_PAIR))).distinct().count()
-    fits = locations <= max_locations_per_task
-    best = _search_in_tasks(legs, locations) if fits else _search_by_joins(legs)
-    return best.join(legs, _PAIR, "left")
+    return _quickest_chains(legs).join(legs, _PAIR, "left")

@@ -22,7 +22,6 @@ from tests.support import rows_of
 
 ROUTES = schema(taxi_type=STRING, pickup_location_id=BIGINT, dropoff_location_id=BIGINT)
 LEGS = schema(from_location_id=BIGINT, to_location_id=BIGINT, direct_minutes=BIGINT)
-BOTH_WAYS = pytest.mark.parametrize("limit", [1000, 0], ids=["in tasks", "by joins"])
 
 
 def table(spark, rows, columns):
@@ -72,13 +71,12 @@ def test_near_duplicates_in_a_crowd_across_midnight(spark, seconds):
     assert rows_of(clusters, *shown) == sorted(expected)
 
 
-@BOTH_WAYS
-def test_flow_rank_is_the_stationary_distribution(spark, limit):
+def test_flow_rank_is_the_stationary_distribution(spark):
     # Yellow has a dead end, a loop and a location that nobody drives to; green only shuttles.
     fleets = {"yellow": [(1, 2), (1, 2), (1, 3), (2, 1), (2, 2), (4, 1)], "green": [(1, 9), (9, 1), (5, 9)]}
     trips = [(fleet, *route) for fleet, routes in fleets.items() for route in routes]
     trips += [("green", 0, 7), ("green", 7, 0)]
-    ranked = flow_rank(table(spark, trips, ROUTES), tolerance=1e-4, max_routes_per_task=limit).collect()
+    ranked = flow_rank(table(spark, trips, ROUTES), tolerance=1e-4).collect()
     for fleet, routes in fleets.items():
         rows = [row for row in ranked if row.taxi_type == fleet]
         assert {row.location_id: row.score for row in rows} == pytest.approx(stationary(routes), rel=1e-4)
@@ -95,8 +93,7 @@ def test_flow_rank_of_realistic_trips(sample):
         assert scores == pytest.approx(expected, rel=1e-5)
 
 
-@BOTH_WAYS
-def test_travel_times_are_the_shortest_with_the_fewest_legs(spark, limit):
+def test_travel_times_are_the_shortest_with_the_fewest_legs(spark):
     dice, places = random.Random(3), range(1, 71)
     legs = {tuple(dice.sample(places, 2)): dice.randint(1, 4) for _ in range(250)}
     best = {pair: (minutes, 1) for pair, minutes in legs.items()}
@@ -104,7 +101,7 @@ def test_travel_times_are_the_shortest_with_the_fewest_legs(spark, limit):
         if start != end and (start, via) in best and (via, end) in best:
             chain = tuple(map(sum, zip(best[start, via], best[via, end])))
             best[start, end] = min(chain, best.get((start, end), chain))
-    found = travel_times(table(spark, ((*pair, minutes) for pair, minutes in legs.items()), LEGS), limit)
+    found = travel_times(table(spark, ((*pair, minutes) for pair, minutes in legs.items()), LEGS))
     assert rows_of(found) == sorted((*pair, *chain, legs.get(pair)) for pair, chain in best.items())
 
 
