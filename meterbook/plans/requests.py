@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from meterbook.arguments import DATE_ARGUMENT
 from meterbook.functions.times import date_of, format_seconds, month_start, month_text
 from meterbook.operators.ingest import passes, to_ingested, validity_tests
+from meterbook.operators.joins import join_summary
 from meterbook.schemas import DEFAULT_FLEETS, FLEETS
 from meterbook.session import materialize
 from meterbook.sources.monthly import file_name_of_row, file_url_of_row
@@ -67,9 +68,12 @@ def _in_window() -> Column:
     return F.col("pickup_date").between(F.col("window_start"), F.col("window_end"))
 
 
-def _rows_per_planned_file(requests: DataFrame, deliveries: DataFrame) -> DataFrame:
+def _rows_per_day(deliveries: DataFrame) -> DataFrame:
     """Trips are counted per file and day first, so requests multiply days and never trips."""
-    daily = _valid_rows(deliveries).groupBy(*FILE, "pickup_date").count()
+    return _valid_rows(deliveries).groupBy(*FILE, "pickup_date").count()
+
+
+def _rows_per_planned_file(requests: DataFrame, daily: DataFrame) -> DataFrame:
     return (
         source_manifest(requests)
         .join(daily, FILE, "left")
@@ -80,7 +84,7 @@ def _rows_per_planned_file(requests: DataFrame, deliveries: DataFrame) -> DataFr
 
 def dry_run(requests: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Whether each request would succeed on the harmonized ``deliveries``, and what it would load."""
-    counts = _rows_per_planned_file(requests, deliveries).groupBy("request_id").agg(
+    counts = _rows_per_planned_file(requests, _rows_per_day(deliveries)).groupBy("request_id").agg(
         F.count("*").alias("files_planned"),
         F.count_if(F.col("file_rows") > 0).alias("files_used"),
         F.sum("file_rows").alias("row_count"),
@@ -94,11 +98,11 @@ def dry_run(requests: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
-def surviving_loads(requests: DataFrame, deliveries: DataFrame) -> DataFrame:
+def _surviving_loads(requests: DataFrame, daily: DataFrame) -> DataFrame:
     """The files loaded by the last full refresh that succeeded and by the requests after it."""
     turn = F.struct("requested_at", "request_id").alias("turn")
     loads = materialize(
-        _rows_per_planned_file(requests, deliveries)
+        _rows_per_planned_file(requests, daily)
         .where(F.col("file_rows") > 0)
         .join(requests.select("request_id", "requested_at", "full_refresh", turn), "request_id"),
         "loads",
@@ -113,8 +117,11 @@ def replay(store: Store, requests: DataFrame, deliveries: DataFrame, source: str
     Rows that a later full refresh would have wiped are never written. Each row gets its request's
     time as ``loaded_at`` and an address in the ``source`` folder.
     """
-    loads = surviving_loads(requests, deliveries)
-    rows = _valid_rows(deliveries).join(loads, FILE).where(_in_window())
+    daily, file_day = materialize(_rows_per_day(deliveries), "days"), [*FILE, "pickup_date"]
+    loads = _surviving_loads(requests, daily)
+    # Joined by day, a trip meets only the requests that load it.
+    loaded_days = loads.join(daily, FILE).where(_in_window()).select(*file_day, "requested_at")
+    rows = join_summary(_valid_rows(deliveries), loaded_days, file_day)
     store.ingested.replace(to_ingested(rows, file_url_of_row(source), format_seconds(F.col("requested_at"))))
     restored = store.ingested.read().groupBy(*FILE).agg(
         F.count("*").alias("row_count"), F.count_distinct("trip_id").alias("distinct_trip_ids")
