@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -37,6 +38,10 @@ _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+# Per session and setting: its own value, followed by that of each open block.
+_OPEN_BLOCKS: dict[tuple[SparkSession, str], dict[object, str]] = {}
+_SETTINGS_LOCK = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for running jobs. Any other will do too: no result depends on its time zone."""
@@ -48,15 +53,25 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then put the earlier ones back."""
-    earlier = {key: spark.conf.get(key) for key in settings}
-    try:
+    """Apply SQL settings for the length of a block, then put the earlier ones back.
+
+    Blocks may overlap in different threads: a setting has the value of the newest block still open.
+    """
+    block = object()
+    with _SETTINGS_LOCK:
         for key, value in settings.items():
+            _OPEN_BLOCKS.setdefault((spark, key), {None: spark.conf.get(key)})[block] = value
             spark.conf.set(key, value)
+    try:
         yield
     finally:
-        for key, value in earlier.items():
-            spark.conf.set(key, value)
+        with _SETTINGS_LOCK:
+            for key in settings:
+                values = _OPEN_BLOCKS[spark, key]
+                del values[block]
+                spark.conf.set(key, next(reversed(values.values())))
+                if len(values) == 1:
+                    del _OPEN_BLOCKS[spark, key]
 
 
 def sized_shuffles(spark: SparkSession, input_bytes: int) -> AbstractContextManager[None]:
