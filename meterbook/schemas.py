@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import types as T
 
 BIGINT = T.LongType()
@@ -26,10 +28,24 @@ CASH = "Cash"
 CARD = "Credit card"
 
 
-def schema(*bases: T.StructType, **columns: T.DataType) -> T.StructType:
+class Described(NamedTuple):
+    """A column's type, what it means, and whether it is part of its table's key."""
+
+    kind: T.DataType
+    description: str
+    is_key: bool = False
+
+
+def _field(name: str, column: T.DataType | Described) -> T.StructField:
+    if isinstance(column, Described):
+        return T.StructField(name, column.kind, metadata={"comment": column.description, "is_key": column.is_key})
+    return T.StructField(name, column)
+
+
+def schema(*bases: T.StructType, **columns: T.DataType | Described) -> T.StructType:
     """The fields of ``bases`` followed by the given nullable columns."""
     inherited = [field for base in bases for field in base]
-    return T.StructType(inherited + [T.StructField(name, kind) for name, kind in columns.items()])
+    return T.StructType(inherited + [_field(name, column) for name, column in columns.items()])
 
 
 def _trip_file(fleet: str, vendor_column: str, passenger_type: T.DataType) -> T.StructType:
@@ -57,43 +73,46 @@ TRIP_FILES = {
     "green": _trip_file("green", "vendor_id", BIGINT),
 }
 
-PAYMENT_LOOKUP = schema(payment_type_id=BIGINT, payment_type_name=STRING)
+PAYMENT_LOOKUP = schema(
+    payment_type_id=Described(BIGINT, "Code that meters record for a way of paying", is_key=True),
+    payment_type_name=Described(STRING, "Label under which reports know the code"),
+)
 
 INGESTED = schema(
-    trip_id=BIGINT,
-    taxi_type=STRING,
-    vendor_id=BIGINT,
-    pickup_datetime=STRING,
-    dropoff_datetime=STRING,
-    pickup_location_id=BIGINT,
-    dropoff_location_id=BIGINT,
-    passenger_count=BIGINT,
-    trip_distance_miles=DOUBLE,
-    payment_type_id=BIGINT,
-    fare_amount=DOUBLE,
-    tip_amount=DOUBLE,
-    tolls_amount=DOUBLE,
-    total_amount=DOUBLE,
-    source_month=STRING,
-    source_url=STRING,
-    loaded_at=STRING,
+    trip_id=Described(BIGINT, "Hash of fleet, vendor, times, locations, fare and total; trips can share one"),
+    taxi_type=Described(STRING, "Fleet whose file held the row"),
+    vendor_id=Described(BIGINT, "Meter vendor that reported the trip"),
+    pickup_datetime=Described(STRING, "Clock time at which the meter started, as YYYY-MM-DD HH:MM:SS"),
+    dropoff_datetime=Described(STRING, "Clock time at which the meter stopped, as YYYY-MM-DD HH:MM:SS"),
+    pickup_location_id=Described(BIGINT, "Where the trip began; 0 if not reported"),
+    dropoff_location_id=Described(BIGINT, "Where the trip ended; 0 if not reported"),
+    passenger_count=Described(BIGINT, "Riders as entered in the cab, without any fraction"),
+    trip_distance_miles=Described(DOUBLE, "Metered distance in miles, unrounded"),
+    payment_type_id=Described(BIGINT, "Code of the way of paying; 0 if not reported"),
+    fare_amount=Described(DOUBLE, "Charge for time and distance in dollars, unrounded"),
+    tip_amount=Described(DOUBLE, "Recorded tip in dollars, unrounded"),
+    tolls_amount=Described(DOUBLE, "Tolls passed on to the rider in dollars, unrounded"),
+    total_amount=Described(DOUBLE, "All that the rider paid in dollars, surcharges included, unrounded"),
+    source_month=Described(STRING, "Month in the name of the row's file, as YYYY-MM; not always the pickup's"),
+    source_url=Described(STRING, "Address from which the row's file was read"),
+    loaded_at=Described(STRING, "When the row was loaded, in UTC, as YYYY-MM-DD HH:MM:SS"),
 )
 
 CLEAN_TRIPS = schema(
-    trip_id=BIGINT,
-    trip_date=DATE,
-    taxi_type=STRING,
-    pickup_datetime=CLOCK_TIME,
-    dropoff_datetime=CLOCK_TIME,
-    passenger_count=INT,
-    trip_distance_miles=DOUBLE,
-    trip_duration_minutes=BIGINT,
-    avg_speed_mph=DOUBLE,
-    payment_type_name=STRING,
-    fare_amount=DOUBLE,
-    tip_amount=DOUBLE,
-    total_amount=DOUBLE,
-    tip_rate_pct=DOUBLE,
+    trip_id=Described(BIGINT, "Id of the copy that stands for the trip"),
+    trip_date=Described(DATE, "Day that the trip counts for, which is that of its pickup"),
+    taxi_type=Described(STRING, "Fleet of the cab, in lower case"),
+    pickup_datetime=Described(CLOCK_TIME, "Clock time at which the meter started, in whole seconds"),
+    dropoff_datetime=Described(CLOCK_TIME, "Clock time at which the meter stopped, in whole seconds"),
+    passenger_count=Described(INT, "Riders as entered in the cab"),
+    trip_distance_miles=Described(DOUBLE, "Metered distance in miles, to two decimals"),
+    trip_duration_minutes=Described(BIGINT, "Minutes under way, counted as minute boundaries crossed"),
+    avg_speed_mph=Described(DOUBLE, "Distance over duration in miles per hour"),
+    payment_type_name=Described(STRING, "Label of the way of paying; null if the code list lacks the code"),
+    fare_amount=Described(DOUBLE, "Charge for time and distance in dollars, to the cent"),
+    tip_amount=Described(DOUBLE, "Recorded tip in dollars, to the cent"),
+    total_amount=Described(DOUBLE, "All that the rider paid in dollars, to the cent"),
+    tip_rate_pct=Described(DOUBLE, "Tip in percent of the fare; 0 for a free ride"),
 )
 
 # The clean table as stored. A later merge has to rank new copies of a trip against the current
@@ -111,20 +130,20 @@ CLEAN_STORED = schema(
 )
 
 DAILY_REPORT = schema(
-    trip_date=DATE,
-    taxi_type=STRING,
-    trip_count=BIGINT,
-    total_passengers=BIGINT,
-    total_distance_miles=DOUBLE,
-    avg_trip_duration_minutes=DOUBLE,
-    avg_speed_mph=DOUBLE,
-    gross_fare_amount=DOUBLE,
-    total_tip_amount=DOUBLE,
-    tip_rate_pct_card=DOUBLE,
-    total_revenue_amount=DOUBLE,
-    cash_trip_count=BIGINT,
-    card_trip_count=BIGINT,
-    card_trip_share_pct=DOUBLE,
+    trip_date=Described(DATE, "Day on which the row's trips were picked up", is_key=True),
+    taxi_type=Described(STRING, "Fleet that made the row's trips", is_key=True),
+    trip_count=Described(BIGINT, "How many clean trips there were"),
+    total_passengers=Described(BIGINT, "Riders of all trips together"),
+    total_distance_miles=Described(DOUBLE, "Miles of all trips together"),
+    avg_trip_duration_minutes=Described(DOUBLE, "Minutes that a trip took on average"),
+    avg_speed_mph=Described(DOUBLE, "All miles over all hours under way, in miles per hour"),
+    gross_fare_amount=Described(DOUBLE, "Fares of all trips in dollars"),
+    total_tip_amount=Described(DOUBLE, "Recorded tips of all trips in dollars"),
+    tip_rate_pct_card=Described(DOUBLE, "Card tips in percent of card fares; 0 without card fares"),
+    total_revenue_amount=Described(DOUBLE, "All that riders paid in dollars"),
+    cash_trip_count=Described(BIGINT, "How many trips carry the label Cash"),
+    card_trip_count=Described(BIGINT, "How many trips carry the label Credit card"),
+    card_trip_share_pct=Described(DOUBLE, "Card trips in percent of all trips"),
 )
 
 RUN_REQUESTS = schema(
