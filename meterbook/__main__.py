@@ -1,4 +1,4 @@
-"""The command line, for schedulers: ``python -m meterbook {run,backfill,resume,compact} --help``."""
+"""The command line, for schedulers: ``python -m meterbook {run,backfill,resume,retry,compact} --help``."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 
 from meterbook.plans import maintenance, runs
-from meterbook.plans.load import NothingLoadedError
+from meterbook.plans.load import NothingLoadedError, retry_skipped
 from meterbook.session import build_session
 from meterbook.sources.store import Store
 
@@ -23,6 +23,15 @@ def _parser() -> argparse.ArgumentParser:
 
     lookup = argparse.ArgumentParser(add_help=False, parents=[store])
     lookup.add_argument("--lookup-csv", help="the payment code list")
+    lookup.add_argument(
+        "--waive",
+        dest="waived",
+        nargs=3,
+        action="append",
+        default=[],
+        metavar=("TABLE", "COLUMN", "CHECK"),
+        help="only record this check if it fails",
+    )
 
     load = argparse.ArgumentParser(add_help=False, parents=[lookup])
     load.add_argument("--source", required=True, help="the folder of monthly trip files")
@@ -38,6 +47,7 @@ def _parser() -> argparse.ArgumentParser:
     run.set_defaults(job=runs.run)
     commands.add_parser("backfill", parents=[load], help="run month by month").set_defaults(job=runs.backfill)
     commands.add_parser("resume", parents=[lookup], help="restart the latest run").set_defaults(job=runs.resume)
+    commands.add_parser("retry", parents=[store], help="ingest files that were skipped").set_defaults(job=retry_skipped)
     commands.add_parser("compact", parents=[store], help="collapse replayed rows").set_defaults(job=maintenance.compact)
     return parser
 

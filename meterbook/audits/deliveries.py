@@ -1,4 +1,4 @@
-"""Audits of the publisher's files: rejects, misfiled rows, reversals and each vendor's record.
+"""Audits of the publisher's files: misfiled rows, reversals and each vendor's record.
 
 All of them aggregate before they shuffle, so a vendor or file with most of the rows costs no task
 more than any other. Windows run only over those aggregates.
@@ -6,14 +6,13 @@ more than any other. Windows run only over those aggregates.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterbook.arguments import DateWindow
 from meterbook.functions.numbers import cents, exact_sum, is_finite, round2, signed_cents, whole_number
 from meterbook.functions.times import (
     SECONDS_PER_HOUR,
@@ -25,14 +24,13 @@ from meterbook.functions.times import (
     month_start,
     month_text,
     parse_seconds,
+    storable_time,
 )
 from meterbook.operators import ingest
 from meterbook.operators.clean import ROUTE, TRIP_KEY, on_known_routes
 from meterbook.operators.joins import join_summary
 from meterbook.operators.percentiles import exact_percentiles
 from meterbook.operators.report import REPORT_KEY
-from meterbook.session import concurrently
-from meterbook.sources.store import Store
 
 MEASURES = ("passenger_count", "trip_distance", *ingest.AMOUNTS)
 CHARGES = ("fare_amount", "tip_amount", "tolls_amount", "surcharge_amount")
@@ -40,35 +38,6 @@ DISTANCE_CUTS_MILES = (1, 2, 3, 5, 10, 20)
 KILOMETRES_PER_MILE = 1.609344
 
 
-def rejected_rows(raw: DataFrame, fleet: str, window: DateWindow) -> DataFrame:
-    """The source rows that a load of the window leaves out, unchanged, with the first ``reason``."""
-    tests = {
-        "file_outside_window": window.touches(F.col("source_row.file_month")),
-        **ingest.time_tests(window),
-        **ingest.validity_tests(),
-    }
-    judged = ingest.harmonize(raw, fleet, source_row=F.struct(*raw.columns))
-    return judged.select("source_row.*", ingest.first_failure(tests).alias("reason")).dropna(subset="reason")
-
-
-def quarantine(store: Store, delivered: Mapping[str, DataFrame], window: DateWindow) -> DataFrame:
-    """Keep each fleet's rejected rows in the store's ``quarantine_FLEET`` and return an overview of them.
-
-    The rows keep their fleet's own columns and types, so they can be repaired and loaded again.
-    Running this twice sets nothing aside twice.
-    """
-
-    def set_aside(fleet: str) -> DataFrame:
-        rejected = rejected_rows(delivered[fleet], fleet, window)
-        table = store.table(f"quarantine_{fleet}", rejected.schema)
-        table.replace(rejected)
-        return ingest.harmonize(table.read(), fleet, file_month=F.col("file_month"), reason=F.col("reason"))
-
-    return ingest.union_sources(concurrently(store.spark, set_aside, list(delivered))).select(
-        "taxi_type", "file_month", "reason", "vendor_id", *ingest.TIMES, *ROUTE, "total_amount"
-    )
-
-
 def misfiled(usable: DataFrame) -> DataFrame:
     """Usable rows that sit in another month's file, which no daily or monthly run ever loads."""
     file = ("taxi_type", "source_month")
@@ -123,9 +92,10 @@ def match_reversals(deliveries: DataFrame) -> DataFrame:
     """Negative rows beside the charges they cancel. Loading keeps only the charges, overstating revenue.
 
     Each reversal cancels one charge at most, so counting both kinds per trip replaces pairing them.
+    ``cancelled_cents`` is null where it would not fit a bigint.
     """
     total = F.col("total_amount")
-    cancelled = F.col("total_cents") * F.least("reversal_count", "charge_count")
+    cancelled = F.try_multiply("total_cents", F.least("reversal_count", "charge_count"))
     return (
         _keyed_by_size(deliveries)
         .groupBy(*TRIP_KEY)
@@ -140,7 +110,7 @@ def net_revenue(trips: DataFrame, deliveries: DataFrame) -> DataFrame:
 
     A reversal is matched on the trip key, so to the whole second, and cancels its trip only once.
     """
-    whole_seconds = {name: parse_seconds(format_seconds(F.col(name))) for name in ingest.TIMES}
+    whole_seconds = {name: parse_seconds(format_seconds(storable_time(F.col(name)))) for name in ingest.TIMES}
     reversals = _keyed_by_size(deliveries).where(F.col("total_amount") < 0).withColumns(whole_seconds)
     cancelled = reversals.select(*TRIP_KEY).distinct().withColumn("cancelled", F.lit(True))
     return (

@@ -11,6 +11,7 @@ from meterbook.datasets import DELIVERY_WINDOW, DataFolder
 from meterbook.functions.numbers import coerce_numeric
 from meterbook.operators.clean import sound_trips
 from meterbook.operators.report import daily_figures
+from meterbook.plans import quarantine
 from meterbook.schemas import DOUBLE, FLEETS
 from meterbook.sources.store import Store
 
@@ -21,7 +22,7 @@ def quarantine_rejected_rows(
     """Set aside every delivered row that loading rejects, with the reason."""
     data = DataFolder(spark, data_dir)
     delivered = {fleet: data.delivered(fleet) for fleet in FLEETS}
-    return deliveries.quarantine(Store.open(spark, store_dir), delivered, window)
+    return quarantine.set_aside(Store.open(spark, store_dir), delivered, window)
 
 
 def misfiled_trips(spark: SparkSession, data_dir: str, window: DateWindow = DELIVERY_WINDOW) -> DataFrame:

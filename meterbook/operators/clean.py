@@ -119,13 +119,14 @@ def copies_of_a_trip() -> WindowSpec:
     return Window.partitionBy(*_KEY_IN_SORT_ORDER)
 
 
-def pick_winners(rows: DataFrame) -> DataFrame:
+def pick_winners(rows: DataFrame, *dealt_by: str) -> DataFrame:
     """The best-ranked row of each trip key.
 
     Spark plans the filter on the row number as a group limit on both sides of the shuffle, so each
-    task sends one row per key however many copies of a trip there are.
+    task sends one row per key however many copies of a trip there are. Rows that are partitioned
+    already, by columns ``dealt_by`` that follow from the key, are not shuffled again.
     """
-    best_first = copies_of_a_trip().orderBy(*map(F.desc, RANKING))
+    best_first = Window.partitionBy(*_KEY_IN_SORT_ORDER, *dealt_by).orderBy(*map(F.desc, RANKING))
     ranked = rows.select(*TRIP_KEY, *RANKING, F.row_number().over(best_first).alias("place"))
     return ranked.where(F.col("place") == 1).drop("place")
 
@@ -206,23 +207,26 @@ def clean_trips(history: DataFrame, lookup: DataFrame, limits: Limits = DEFAULT_
     return label_payments(sound_trips(history, limits), lookup).select(*CLEAN_TRIPS.names)
 
 
-def to_stored(candidates: DataFrame, lookup: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """The winners among plausible rows, outliers included, in the form that the store keeps."""
-    measured = measure_trips(pick_winners(candidates), limits)
+def to_stored(candidates: DataFrame, lookup: DataFrame, limits: Limits, buckets: Column) -> DataFrame:
+    """The winners among plausible rows, outliers included, in the form that the store keeps.
+
+    Each ``trip_date`` is dealt into ``buckets`` by trip key. That one shuffle brings a trip's copies
+    together and also leaves the rows gathered by day, as they are written.
+    """
+    place = {"trip_date": date_of("pickup_datetime"), "bucket": F.pmod(F.xxhash64(*TRIP_KEY), buckets)}
+    dealt = candidates.select(*TRIP_KEY, *RANKING).withColumns(place).repartition(*place)
+    measured = measure_trips(pick_winners(dealt, *place), limits)
     return label_payments(measured, lookup).select(*CLEAN_STORED.names)
 
 
-def merge_stored(
-    stored: DataFrame, new_rows: DataFrame, lookup: DataFrame, limits: Limits = DEFAULT_LIMITS
-) -> DataFrame:
-    """Let new plausible rows compete with stored winners.
+def with_stored_winners(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """New plausible rows together with stored winners as they were reported, to compete again.
 
     Taking the best of a set is associative and idempotent, so neither the way rows are cut into
     batches nor a batch that arrives twice changes the outcome.
     """
     as_reported = stored.withColumns({name: F.col(kept) for name, kept in _UNROUNDED.items()})
-    columns = (*TRIP_KEY, *RANKING)
-    return to_stored(as_reported.select(*columns).union(new_rows.select(*columns)), lookup, limits)
+    return as_reported.select(*TRIP_KEY, *RANKING).union(new_rows.select(*TRIP_KEY, *RANKING))
 
 
 def trip_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbook.datasets import HISTORY_CUTOFF, DataFolder
-from meterbook.operators.clean import plausible_rows, to_stored, trip_changes
+from meterbook.arguments import DateWindow
+from meterbook.datasets import DELIVERY_WINDOW, HISTORY_CUTOFF, DataFolder
+from meterbook.operators.clean import trip_changes
 from meterbook.operators.report import daily_figures, report_changes
-from meterbook.plans import maintenance, refresh, requests
+from meterbook.plans import corrections, maintenance, quarantine, refresh, requests
 from meterbook.quality import suites
-from meterbook.schemas import CARD, CASH
+from meterbook.schemas import CARD, CASH, FLEETS
 from meterbook.sources.store import Store
 
 
@@ -39,7 +40,7 @@ def _split_at(data: DataFolder, cutoff: str, store_dir: str | None) -> tuple[Sto
     """A store with the clean table of the loads before ``cutoff``, and the rows of the later loads."""
     store = data.new_store(store_dir, with_history=False)
     is_earlier = F.col("loaded_at") < cutoff
-    store.clean.replace(to_stored(plausible_rows(data.history().where(is_earlier)), data.lookup()))
+    refresh.replace_clean(store, data.history().where(is_earlier))
     return store, data.history().where(~is_earlier)
 
 
@@ -76,6 +77,34 @@ def relabel_payment_codes(spark: SparkSession, data_dir: str, store_dir: str | N
     return maintenance.relabel(data.new_store(store_dir), maintenance.swap_labels(data.lookup(), CASH, CARD))
 
 
+def replay_quarantined_rows(
+    spark: SparkSession, data_dir: str, window: DateWindow = DELIVERY_WINDOW, store_dir: str | None = None
+) -> DataFrame:
+    """Load the delivered rows, then repair and load those set aside, and show the report days that change."""
+    data = DataFolder(spark, data_dir)
+    store = data.new_store(store_dir, with_history=False)
+    store.ingested.append(data.ingested_deliveries(window))
+    quarantine.set_aside(store, {fleet: data.delivered(fleet) for fleet in FLEETS}, window)
+    refresh.update_tables(store)
+    return quarantine.replay(store, window, str(data_dir))
+
+
+def report_latest_editions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Report only each reloaded day's latest load, and show how that differs from reporting all loads."""
+    return corrections.report_latest_editions(DataFolder(spark, data_dir).new_store(store_dir))
+
+
+def roll_back_loads(
+    spark: SparkSession,
+    data_dir: str,
+    loaded_from: str = "2024-10-01",
+    loaded_before: str = "2024-11-01",
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Build the tables of the whole history, undo the loads of a span of time, and show the effect per day."""
+    return corrections.roll_back(DataFolder(spark, data_dir).new_store(store_dir), loaded_from, loaded_before)
+
+
 def plan_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly files that each valid run request names."""
     return requests.source_manifest(DataFolder(spark, data_dir).requests())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 
 from meterbook.arguments import DateWindow, choose_fleets
 from meterbook.functions.times import utc_now_text
-from meterbook.operators.ingest import to_ingested, usable_rows
+from meterbook.operators.ingest import first_failure, to_ingested, usability_tests, usable_rows
 from meterbook.quality import suites
-from meterbook.session import session_settings
+from meterbook.session import concurrently, session_settings
 from meterbook.sources import monthly
 from meterbook.sources.lookup import default_lookup, read_lookup_csv
 from meterbook.sources.monthly import SourceFile
@@ -22,10 +23,16 @@ from meterbook.sources.tables import Batch
 
 log = logging.getLogger(__name__)
 
+_FILE = ["taxi_type", "source_month"]
+
 
 @dataclass(frozen=True)
 class FileOutcome:
-    """What a load made of one planned file. ``rows_in_file`` is None if it could not be read."""
+    """What a load made of one planned file. ``rows_in_file`` is None if it could not be read.
+
+    The ``reason`` for skipping it is missing, unreadable, empty, or the test that most of its rows
+    fail. The first two come with the ``error``.
+    """
 
     taxi_type: str
     source_month: str
@@ -34,13 +41,15 @@ class FileOutcome:
     rows_loaded: int
     source_url: str
     loaded_at: str
+    reason: str | None
+    error: str | None
 
 
 class NothingLoadedError(RuntimeError):
     """No planned file had a usable row. The ingested table is as it was."""
 
     def __init__(self, outcomes: Sequence[FileOutcome]) -> None:
-        reasons = "; ".join(f"{file.source_url}: {file.status}" for file in outcomes)
+        reasons = "; ".join(f"{file.source_url}: {file.reason}" for file in outcomes)
         super().__init__(f"No file gave a usable row ({reasons}).")
         self.outcomes = outcomes
 
@@ -74,27 +83,12 @@ def load_files(
     read again. Raises ``NothingLoadedError`` if no file has a usable row, and
     ``MissingColumnError`` if one lacks a time column.
     """
-    spark, table = store.spark, store.ingested
     planned = monthly.plan_files(source, window, choose_fleets(fleets))
-    if table.contains(batch):
+    if store.ingested.contains(batch):
         return []
-    with session_settings(spark, monthly.READ_SETTINGS):
-        files = monthly.inspect_footers(spark, planned)
-        try:
-            folders, outcomes = _stage_files(store, source, window, files)
-        except monthly.SPARK_ERRORS as error:
-            if not monthly.blames_a_file(error):
-                raise
-            # Sound files are read once. Only a load that trips over damage pays for finding it.
-            folders, outcomes = _stage_files(store, source, window, monthly.inspect_pages(spark, files))
-
-    for file in outcomes:
-        log.info("%s: %s, %d rows loaded", file.source_url, file.status, file.rows_loaded)
-    store.file_outcomes.append(map(asdict, outcomes))
+    outcomes = _load(store, planned, window, full_refresh, batch)
     if not any(file.rows_loaded for file in outcomes):
         raise NothingLoadedError(outcomes)
-    base = table.version()
-    table.commit(base, folders if full_refresh else base.folders + folders, batch)
     return outcomes
 
 
@@ -107,20 +101,102 @@ def load_trips(
     return store.ingested.read()
 
 
-def _stage_files(
-    store: Store, source: str, window: DateWindow, files: Sequence[SourceFile]
-) -> tuple[list[str], list[FileOutcome]]:
-    """Write the readable files' usable rows beside the table, and count what each file gave."""
-    loaded_at = utc_now_text()
-    folders, counts = [], {}
+def retry_skipped(store: Store) -> list[FileOutcome]:
+    """Try every file again that a load skipped and no load of the same window has taken, and no other.
+
+    The files and their windows come from the stored outcomes since the last full refresh. A retry
+    that loads nothing is no error, and one that is repeated or was interrupted adds no copies.
+    """
+    table = store.ingested
+    current, is_loaded = table.version(), F.col("status") == monthly.LOADED
+
+    def took_effect(load_number: int) -> bool:
+        version = store.loads.read(load_number)["version"]
+        return version <= current.number and table.version(version).built_from.get("load") == load_number
+
+    once_skipped = (
+        store.file_outcomes.read()
+        .where(F.col("load_number") >= current.built_from.get("full_refresh", 0))
+        .groupBy("window_start", "window_end", *_FILE, "source_url")
+        .agg(F.collect_list(F.when(is_loaded, F.col("load_number"))), F.every(is_loaded).alias("never_skipped"))
+        .where(~F.col("never_skipped"))
+    )
+    outstanding = defaultdict(list)
+    for start, end, fleet, month, url, loads, _ in sorted(once_skipped.collect()):
+        if not any(map(took_effect, loads)):
+            file = SourceFile(fleet, month, url)
+            outstanding[DateWindow.of(start, end), file.source].append(file)
+    return [outcome for (window, _), files in outstanding.items() for outcome in _load(store, files, window)]
+
+
+def file_attempts(store: Store) -> DataFrame:
+    """Per monthly file: why it was skipped at first and at last, its attempts, and its ingested rows."""
+    attempts = store.file_outcomes.read().groupBy(*_FILE).agg(
+        F.min_by("reason", "load_number").alias("first_reason"),
+        F.min_by("error", "load_number").alias("first_error"),
+        F.max_by("reason", "load_number").alias("final_reason"),
+        F.count("*").cast("int").alias("attempts"),
+    )
+    ingested = store.ingested.read().groupBy(*_FILE).agg(F.count("*").alias("row_count"))
+    return attempts.join(ingested, _FILE, "left").fillna(0, ["row_count"])
+
+
+def _load(
+    store: Store, planned: Sequence[SourceFile], window: DateWindow, full_refresh: bool = False, batch: Batch | None = None
+) -> list[FileOutcome]:
+    """Record each planned file's outcome, and then commit the usable rows if there are any."""
+    spark, table = store.spark, store.ingested
+    with session_settings(spark, monthly.READ_SETTINGS):
+        files = monthly.inspect_footers(spark, planned)
+        try:
+            folders, outcomes = _stage_files(store, window, files)
+        except monthly.SPARK_ERRORS as error:
+            if not monthly.damage_behind(error):
+                raise
+            # Sound files are read once. Only a load that trips over damage pays for finding it.
+            folders, outcomes = _stage_files(store, window, monthly.inspect_pages(spark, files))
+
+    for file in outcomes:
+        log.info("%s: %s", file.source_url, file.error or file.reason or f"{file.rows_loaded} rows loaded")
+    # The load and its table version name each other, which tells later whether the commit came about.
+    base, number = table.version(), len(store.loads) + 1
+    store.loads.write(number, {"version": base.number + 1})
+    stamp = {"load_number": number, "window_start": window.start.isoformat(), "window_end": window.end.isoformat()}
+    store.file_outcomes.append(asdict(file) | stamp for file in outcomes)
+    if any(file.rows_loaded for file in outcomes):
+        if full_refresh:
+            table.commit(base, folders, batch, load=number, full_refresh=number)
+        else:
+            table.commit(base, base.folders + folders, batch, load=number)
+    return outcomes
+
+
+def _rows_per_file(rows: DataFrame) -> dict[tuple[str, str], int]:
+    return {(fleet, month): count for fleet, month, count in rows.groupBy(*_FILE).count().collect()}
+
+
+def _commonest_failures(rows: DataFrame, window: DateWindow) -> dict[tuple[str, str], str]:
+    """The test that most rows of each file fail first; on a tie, the first by name."""
+    failures = rows.groupBy(*_FILE, first_failure(usability_tests(window)).alias("reason")).count().collect()
+    commonest_last = sorted(failures, key=lambda row: (-row["count"], row.reason), reverse=True)
+    return {(row.taxi_type, row.source_month): row.reason for row in commonest_last}
+
+
+def _stage_files(store: Store, window: DateWindow, files: Sequence[SourceFile]) -> tuple[list[str], list[FileOutcome]]:
+    """Write the readable files' usable rows beside the table, and find out what each file gave."""
+    spark, loaded_at = store.spark, utc_now_text()
+    folders, offered, taken, failures = [], {}, {}, {}
     if readable := [file for file in files if not file.fault]:
-        usable = usable_rows(monthly.scan_files(store.spark, readable), window)
-        folders = store.ingested.stage(to_ingested(usable, monthly.file_url_of_row(source), F.lit(loaded_at)))
-        written = store.ingested.scan(folders).groupBy("taxi_type", "source_month").count()
-        counts = {(fleet, month): rows for fleet, month, rows in written.collect()}
+        rows, url = monthly.scan_files(spark, readable), monthly.file_url_of_row(readable[0].source)
+        folders = store.ingested.stage(to_ingested(usable_rows(rows, window), url, F.lit(loaded_at)))
+        offered, taken = concurrently(spark, _rows_per_file, [rows, store.ingested.scan(folders)])
+    if useless := [file for file in readable if (file.fleet, file.month) in offered.keys() - taken.keys()]:
+        failures = _commonest_failures(monthly.scan_files(spark, useless), window)
     outcomes = []
     for file in files:
-        loaded = counts.get((file.fleet, file.month), 0)
-        status = file.fault or (monthly.LOADED if loaded else monthly.NO_USABLE_ROWS)
-        outcomes.append(FileOutcome(file.fleet, file.month, status, file.row_count, loaded, file.url, loaded_at))
+        key = file.fleet, file.month
+        status = file.fault or (monthly.LOADED if key in taken else monthly.NO_USABLE_ROWS)
+        reason = None if key in taken else file.fault or failures.get(key, monthly.EMPTY)
+        counts = None if file.fault else offered.get(key, 0), taken.get(key, 0)
+        outcomes.append(FileOutcome(*key, status, *counts, file.url, loaded_at, reason, file.error))
     return folders, outcomes

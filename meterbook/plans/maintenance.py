@@ -10,7 +10,7 @@ from meterbook.functions.times import month_text
 from meterbook.operators.clean import DEFAULT_LIMITS, Limits, drop_outliers, label_payments
 from meterbook.operators.ingest import LINEAGE
 from meterbook.operators.report import REPORT_KEY, daily_figures
-from meterbook.plans.refresh import rebuild_clean, rebuild_report
+from meterbook.plans import refresh
 from meterbook.schemas import INGESTED
 from meterbook.session import materialize, sized_shuffles
 from meterbook.sources.store import Store
@@ -49,7 +49,7 @@ def compact(store: Store, keep_counts: bool = False) -> DataFrame:
     with sized_shuffles(store.spark, before.size):
         if keep_counts:
             collapsed = materialize(collapsed, "collapsed")
-        store.ingested.commit(before, store.ingested.stage(collapsed))
+        store.ingested.commit(before, store.ingested.stage(collapsed.hint("rebalance", "taxi_type", "source_month")))
     if cleaned.built_from.get("history") == before.number:
         # Copies never affect cleaning, so the next run need not rebuild a table that was current.
         store.clean.commit(cleaned, cleaned.folders, changed_days=[], history=before.number + 1)
@@ -71,8 +71,11 @@ def relabel(store: Store, corrected: DataFrame, limits: Limits = DEFAULT_LIMITS)
     """Store a corrected code list, rebuild what depends on it, and compare the daily card figures."""
     former = store.lookup.read()
     store.lookup.replace(corrected)
-    rebuild_clean(store, limits)
-    rebuild_report(store)
+    if store.clean.version().number:
+        refresh.relabel_clean(store)
+    if refresh.follows_history(store):
+        refresh.update_clean(store, limits)
+    refresh.rebuild_report(store)
 
     trips = drop_outliers(store.clean.read()).drop("payment_type_name")
     before = daily_figures(label_payments(trips, former), list(_CARD_FIGURES.values()))

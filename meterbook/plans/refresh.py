@@ -8,19 +8,25 @@ what a rebuild would give, and an update that was interrupted is made up for by
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import asdict
+from datetime import date, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterbook.functions.times import parse_seconds
 from meterbook.operators import clean
 from meterbook.operators.clean import DEFAULT_LIMITS, Limits
 from meterbook.operators.report import daily_figures
-from meterbook.session import sized_shuffles
+from meterbook.session import PARQUET_BYTES_PER_PARTITION, sized_shuffles
 from meterbook.sources.store import Store
-from meterbook.sources.tables import Batch, days_of, on_days
+from meterbook.sources.tables import Batch, on_days
+
+_STORED_BYTES_PER_ROW = 50
+_ROWS_PER_FILE = PARQUET_BYTES_PER_PARTITION // _STORED_BYTES_PER_ROW
 
 
 def _rules(store: Store, limits: Limits) -> dict[str, Any]:
@@ -30,13 +36,55 @@ def _rules(store: Store, limits: Limits) -> dict[str, Any]:
     return asdict(limits) | {"lookup": str(digest)}
 
 
+def rows_per_day(ingested_rows: DataFrame) -> Counter[str]:
+    """How many rows each pickup day has. Only the date is read, so no time is parsed twice."""
+    text = F.col("pickup_datetime")
+    day = F.coalesce(F.left(text, F.lit(len("YYYY-MM-DD"))).try_cast("date"), parse_seconds(text).cast("date"))
+    counts = ingested_rows.groupBy(day.alias("day")).count().dropna()
+    return Counter(dict(counts.select(F.col("day").cast("string"), "count").collect()))
+
+
+def _winners(store: Store, candidates: DataFrame, rows: Counter[str], limits: Limits) -> DataFrame:
+    """The rows to store, with each day spread over as many tasks as its number of ``rows`` needs."""
+    busy = {date.fromisoformat(day): count for day, count in rows.items() if count > _ROWS_PER_FILE}
+    first, last = min(busy, default=date.max), max(busy, default=date.max)
+    needed = [busy.get(first + timedelta(ahead), 0) // _ROWS_PER_FILE + 1 for ahead in range((last - first).days + 1)]
+    by_day = F.get(F.from_json(F.lit(str(needed)), "array<int>"), F.datediff("trip_date", F.lit(first.isoformat())))
+    return clean.to_stored(candidates, store.lookup.read(), limits, F.coalesce(by_day, F.lit(1)))
+
+
+def replace_clean(
+    store: Store, ingested_rows: DataFrame, limits: Limits = DEFAULT_LIMITS, history: int | None = None
+) -> None:
+    """Replace the clean table by cleaning these rows; ``history`` is the ingested version that they are, if any."""
+    rows, rules = rows_per_day(ingested_rows), _rules(store, limits)
+    winners = _winners(store, clean.plausible_rows(ingested_rows, limits), rows, limits)
+    with sized_shuffles(store.spark, rows.total() * _STORED_BYTES_PER_ROW):
+        store.clean.replace(winners, history=history, rules=rules)
+
+
+def follows_history(store: Store) -> bool:
+    """Whether the clean table is empty or was made from the store's ingested table alone."""
+    version = store.clean.version()
+    return not version.folders or version.built_from.get("history") is not None
+
+
 def rebuild_clean(store: Store, limits: Limits = DEFAULT_LIMITS) -> None:
-    """Replace the clean table by cleaning the whole ingested table."""
-    history, rules = store.ingested.version(), _rules(store, limits)
-    candidates = clean.plausible_rows(store.ingested.scan(history.folders), limits)
-    winners = clean.to_stored(candidates, store.lookup.read(), limits)
-    with sized_shuffles(store.spark, history.size):
-        store.clean.replace(winners, history=history.number, rules=rules)
+    """Replace the clean table by cleaning the whole ingested table, unless that would lose other rows' trips."""
+    if not follows_history(store):
+        raise ValueError(f"The clean table in {store.root} was not made from that store's ingested table.")
+    history = store.ingested.version()
+    replace_clean(store, store.ingested.scan(history.folders), limits, history.number)
+
+
+def reclean_days(store: Store, days: Collection[str], limits: Limits = DEFAULT_LIMITS) -> None:
+    """Clean some days anew from the ingested table, when all other days are known to be up to date."""
+    history = store.ingested.version()
+    ingested_rows = store.ingested.scan(history.folders).where(on_days("pickup_datetime", days))
+    rows = rows_per_day(ingested_rows)
+    winners = _winners(store, clean.plausible_rows(ingested_rows, limits), rows, limits)
+    with sized_shuffles(store.spark, rows.total() * _STORED_BYTES_PER_ROW):
+        store.clean.replace_days(winners, days, history=history.number)
 
 
 def merge_into_clean(
@@ -44,30 +92,39 @@ def merge_into_clean(
     ingested_rows: DataFrame,
     limits: Limits = DEFAULT_LIMITS,
     batch: Batch | None = None,
-    **built_from: Any,
+    history: int | None = None,
 ) -> list[str]:
     """Apply new ingested rows to the clean table, and return the pickup days that they touch.
 
     A row that outranks a stored winner updates the trip, or deletes it if the row is an outlier.
-    No other day is recomputed, and merging the same rows again changes nothing.
+    No other day is recomputed, and merging the same rows again changes nothing. ``history`` is the
+    ingested version that the rows bring the table up to, if they come from there.
     """
-    candidates = clean.plausible_rows(ingested_rows, limits)
-    days = days_of(candidates, "pickup_datetime")
-    merged = clean.merge_stored(store.clean.read_days(days), candidates, store.lookup.read(), limits)
-    store.clean.replace_days(merged, days, batch, **built_from)
-    return days
+    rows, stored_bytes = rows_per_day(ingested_rows), store.clean.bytes_per_day()
+    rows.update({day: stored_bytes[day] // _STORED_BYTES_PER_ROW for day in rows})
+    candidates = clean.with_stored_winners(store.clean.read_days(rows), clean.plausible_rows(ingested_rows, limits))
+    with sized_shuffles(store.spark, rows.total() * _STORED_BYTES_PER_ROW):
+        store.clean.replace_days(_winners(store, candidates, rows, limits), rows, batch, history=history)
+    return sorted(rows)
+
+
+def relabel_clean(store: Store) -> None:
+    """Give the stored trips the labels of the current code list, without reading any ingested row."""
+    version = store.clean.version()
+    unlabelled = store.clean.scan(version.folders).drop("payment_type_name")
+    rules = version.built_from.get("rules", {}) | {"lookup": _rules(store, DEFAULT_LIMITS)["lookup"]}
+    store.clean.replace(clean.label_payments(unlabelled, store.lookup.read()), rules=rules)
 
 
 def update_clean(store: Store, limits: Limits = DEFAULT_LIMITS) -> None:
     """Bring the clean table up to date with the ingested table, merging where that is enough."""
     built, history = store.clean.version().built_from, store.ingested.version()
-    same_rules = "rules" in built and built["rules"] == _rules(store, limits)
-    appended = store.ingested.appended_since(built["history"]) if same_rules else None
+    mergeable = built.get("history") is not None and built["rules"] == _rules(store, limits)
+    appended = store.ingested.appended_since(built["history"]) if mergeable else None
     if appended is None:
         rebuild_clean(store, limits)
     elif appended:
-        with sized_shuffles(store.spark, sum(history.sizes[folder] for folder in appended)):
-            merge_into_clean(store, store.ingested.scan(appended), limits, history=history.number)
+        merge_into_clean(store, store.ingested.scan(appended), limits, history=history.number)
 
 
 def replace_report(store: Store, report: DataFrame, clean_version: int | None = None) -> None:
@@ -98,3 +155,9 @@ def update_report(store: Store) -> None:
         rebuild_report(store)
     elif days:
         upsert_report(store, days)
+
+
+def update_tables(store: Store, limits: Limits = DEFAULT_LIMITS) -> None:
+    """Bring the clean table and then the report up to date with the ingested table."""
+    update_clean(store, limits)
+    update_report(store)

@@ -23,7 +23,6 @@ from meterbook.plans.refresh import update_clean, update_report
 from meterbook.quality import suites
 from meterbook.quality.custom import QueryCheck
 from meterbook.schemas import INT, STAGE_OUTCOME, STRING, schema
-from meterbook.session import sized_shuffles
 from meterbook.sources.store import Store
 from meterbook.sources.tables import Batch
 
@@ -61,6 +60,7 @@ class Run:
     own_checks: OwnChecks | None
     full_refresh: bool = False
     month_by_month: bool = False
+    waived: Iterable[suites.CheckKey] = ()
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
     attempt: int = 1
     months_done: list[str] = field(default_factory=list)
@@ -71,6 +71,7 @@ class Run:
         self.start, self.end = window.start.isoformat(), window.end.isoformat()
         self.fleets = choose_fleets(self.fleets)
         self.source, self.lookup_csv = str(self.source), self.lookup_csv and str(self.lookup_csv)
+        self.waived = suites.known_checks(self.waived, self.limits)
         self.own_checks = dict(self.own_checks or {})
         if unknown := sorted(self.own_checks.keys() - set(STAGES)):
             raise ValueError(f"Checks are given for {unknown}, but the stages are {list(STAGES)}.")
@@ -105,16 +106,18 @@ def run(
     blocking: bool = True,
     limits: Limits = DEFAULT_LIMITS,
     own_checks: OwnChecks | None = None,
+    waived: Iterable[suites.CheckKey] = (),
 ) -> Run:
     """Load the trips picked up from ``start`` to ``end`` and bring all tables up to date.
 
     ``fleets`` defaults to yellow. With ``full_refresh`` the window replaces all ingested history.
     Without ``lookup_csv`` a store keeps the code list it has, and a new one gets the default list.
     A failed check raises ``ChecksFailedError`` before the next table is written; with
-    ``blocking=False`` it is only recorded. ``own_checks`` count like the built-in ones of their stage.
-    Bad arguments are refused before anything is written.
+    ``blocking=False`` it is only recorded, as are those ``waived`` by table, column and name.
+    ``own_checks`` count like the built-in ones of their stage. Bad arguments are refused before
+    anything is written.
     """
-    planned = Run(source, start, end, fleets, lookup_csv, blocking, limits, own_checks, full_refresh=full_refresh)
+    planned = Run(source, start, end, fleets, lookup_csv, blocking, limits, own_checks, full_refresh, waived=waived)
     return _Attempt(store, planned).execute()
 
 
@@ -129,15 +132,18 @@ def backfill(
     blocking: bool = True,
     limits: Limits = DEFAULT_LIMITS,
     own_checks: OwnChecks | None = None,
+    waived: Iterable[suites.CheckKey] = (),
     on_month_written: Callable[[str], None] | None = None,
 ) -> Run:
     """Like :func:`run`, but load one month at a time, as monthly runs would have.
 
-    Each month reads only its own files, and one without usable rows is passed over. After a stop at
-    any point, :func:`resume` loads exactly the months that remain. ``on_month_written`` is told each
-    month, as ``YYYY-MM``, as soon as its rows are in the table.
+    Each month reads only its own files, and one without usable rows is passed over; if all are, the
+    backfill fails. After a stop at any point, :func:`resume` loads exactly the months that remain.
+    ``on_month_written`` is told each month, as ``YYYY-MM``, as soon as its rows are in the table.
     """
-    planned = Run(source, start, end, fleets, lookup_csv, blocking, limits, own_checks, month_by_month=True)
+    planned = Run(
+        source, start, end, fleets, lookup_csv, blocking, limits, own_checks, month_by_month=True, waived=waived
+    )
     return _Attempt(store, planned, on_month_written).execute()
 
 
@@ -164,13 +170,15 @@ def stage_outcomes(store: Store) -> DataFrame:
     )
 
 
-def resume(store: Store, lookup_csv: str | None = None) -> Run:
+def resume(store: Store, lookup_csv: str | None = None, waived: Iterable[suites.CheckKey] = ()) -> Run:
     """Restart the store's latest run or backfill from its record alone, ingesting nothing twice.
 
     Completing the code list is the usual cure for failed checks, so the list is loaded again, from
-    ``lookup_csv`` if it has moved, and the tables that depend on it are brought up to date.
+    ``lookup_csv`` if it has moved, and the tables that depend on it are brought up to date. Checks that
+    have no cure can be ``waived`` in addition to those of the run.
     """
     stopped = last_run(store)
+    stopped = replace(stopped, waived=[*stopped.waived, *waived])
     ingest = stopped.outcome("ingest")
     finished = {"ingest": ingest} if ingest.status == PASSED else {}
     again = replace(stopped, lookup_csv=lookup_csv or stopped.lookup_csv, attempt=stopped.attempt + 1, stages=finished)
@@ -198,9 +206,7 @@ class _Attempt:
             self._conclude("ingest", suites.record_ingested(store, current.run_id))
 
         update_clean(store, current.limits)
-        with sized_shuffles(store.spark, store.clean.version().size):
-            results = suites.clean_suite(current.limits).record(store, store.clean_trips(), current.run_id)
-        self._conclude("clean", results)
+        self._conclude("clean", suites.record_clean(store, current.limits, current.run_id))
 
         update_report(store)
         self._conclude("report", suites.REPORT.record(store, store.report.read(), current.run_id))
@@ -213,6 +219,7 @@ class _Attempt:
             batch = Batch(current.run_id)
             load_files(self.store, current.source, current.window, current.fleets, current.full_refresh, batch)
             return
+        skipped = []
         for number, window in enumerate(current.window.by_month()):
             (month,) = window.months
             if month in current.months_done:
@@ -221,15 +228,21 @@ class _Attempt:
                 load_files(self.store, current.source, window, current.fleets, batch=Batch(current.run_id, number))
             except NothingLoadedError as nothing:
                 log.warning("Passing over %s. %s", month, nothing)
+                skipped += nothing.outcomes
             if self.on_month_written:
                 self.on_month_written(month)
             current.months_done.append(month)
             self._record()
+        if not self.store.ingested.contains(Batch(current.run_id)):
+            current.months_done.clear()
+            self._record()
+            raise NothingLoadedError(skipped)
 
     def _conclude(self, stage: str, results: list[suites.CheckResult]) -> None:
         if own_checks := self.run.own_checks.get(stage):
             results = results + suites.record_queries(self.store, own_checks, results[0], self.run.run_id)
-        failures = [f"{result.label} observed {result.observed}" for result in results if not result.passed]
+        failed = [result for result in results if not result.passed and result.key not in self.run.waived]
+        failures = [f"{result.label} observed {result.observed}" for result in failed]
         status = FAILED if failures else PASSED
         self.run.stages[stage] = StageOutcome(status, results[0].rows_checked, len(failures))
         self._record()

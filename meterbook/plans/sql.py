@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from meterbook.operators import sql as core
-from meterbook.operators.sql import DELIVERIES, EARLIER_LOADS, TRIP_KEY, VALID, ingested, labelled, report
+from meterbook.operators.sql import DELIVERIES, EARLIER_LOADS, TRIP_KEY, VALID, ingested, labelled, report, usable
 
 CLEAN_TRIPS = core.CLEAN_TRIPS
 DAILY_REPORT = core.DAILY_REPORT
@@ -104,3 +104,53 @@ JOIN (
     SELECT taxi_type, source_month, count(DISTINCT trip_id) AS distinct_trip_ids
     FROM ({ingested("FROM restored")}) GROUP BY ALL) USING (taxi_type, source_month)
 """
+
+_REPAIRED = f"""
+SELECT * REPLACE (
+    if(coalesce(passenger_count, 0) = 0, 1, passenger_count) AS passenger_count,
+    coalesce(tip_amount, 0) AS tip_amount, coalesce(tolls_amount, 0) AS tolls_amount)
+FROM ({DELIVERIES})
+"""
+
+
+def _rows_per_day(rows: str, name: str) -> str:
+    return f"SELECT pickup_datetime::DATE AS trip_date, taxi_type, count(*) AS {name} FROM ({rows}) GROUP BY ALL"
+
+
+REPLAY_QUARANTINED_ROWS = f"""
+SELECT trip_date, taxi_type,
+    CASE WHEN a.trip_count IS NULL THEN 'insert' WHEN b.trip_count IS NULL THEN 'delete' ELSE 'update' END
+        AS change_type,
+    rows_after - coalesce(rows_before, 0) AS replayed_rows,
+    coalesce(a.trip_count, 0) AS trips_before, coalesce(b.trip_count, 0) AS trips_after,
+    coalesce(a.total_revenue_amount, 0) AS revenue_before, coalesce(b.total_revenue_amount, 0) AS revenue_after
+FROM ({report(ingested(usable()))}) AS a
+FULL JOIN ({report(ingested(usable(rows=_REPAIRED)))}) AS b USING (trip_date, taxi_type)
+LEFT JOIN ({_rows_per_day(usable(), "rows_before")}) USING (trip_date, taxi_type)
+LEFT JOIN ({_rows_per_day(usable(rows=_REPAIRED), "rows_after")}) USING (trip_date, taxi_type)
+WHERE a IS DISTINCT FROM b
+"""
+
+_LATEST_EDITIONS = """
+FROM trip_history
+QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY lower(trim(taxi_type, ' ')), source_month, pickup_datetime[:10])
+"""
+
+REPORT_LATEST_EDITIONS = f"""
+SELECT latest.*, latest.trip_count - coalesce(whole.trip_count, 0) AS trip_change,
+    {core.rounded("latest.total_revenue_amount - coalesce(whole.total_revenue_amount, 0)")} AS revenue_change
+FROM ({report(_LATEST_EDITIONS)}) AS latest LEFT JOIN ({DAILY_REPORT}) AS whole USING (trip_date, taxi_type)
+"""
+
+_WITHOUT_OCTOBER = "FROM trip_history WHERE loaded_at NOT LIKE '2024-10-%'"
+
+ROLL_BACK_LOADS = f"""
+SELECT pickup_datetime::DATE AS trip_date, taxi_type, {core.tally("is_now IS NULL")} AS trips_removed,
+    {core.tally("was IS NULL")} AS trips_restored,
+    {core.tally("was AND is_now AND earlier IS DISTINCT FROM later")} AS trips_changed, count(is_now) AS trip_count,
+    {core.exact_sum("total_cents / 100", "is_now")} AS total_revenue_amount
+FROM (SELECT {TRIP_KEY}, true AS was, ({_TRIP_VALUES}) AS earlier FROM ({labelled()}))
+FULL JOIN (SELECT {TRIP_KEY}, true AS is_now, ({_TRIP_VALUES}) AS later FROM ({labelled(_WITHOUT_OCTOBER)}))
+    USING ({TRIP_KEY})
+GROUP BY ALL
+"""

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbook.datasets import DataFolder
+from meterbook.datasets import HISTORY_CUTOFF, DataFolder
 from meterbook.operators.report import daily_figures
-from meterbook.quality import suites
+from meterbook.plans.refresh import update_tables
+from meterbook.quality import dictionary, suites, upkeep
 from meterbook.quality.checks import Check, column_checks, evaluate
 from meterbook.quality.custom import QueryCheck, evaluate_queries
-from meterbook.schemas import CHECK_RESULTS
-from meterbook.session import checkpoint, concurrently
+from meterbook.schemas import BIGINT, CHECK_RESULTS, schema
+from meterbook.session import checkpoint, concurrently, literal_rows
 from meterbook.sources.store import Store
 
 DELIVERY_CHECKS = column_checks(
@@ -29,6 +30,9 @@ DELIVERY_CHECKS = column_checks(
     }
 )
 
+# Ids are hashes, so in a large table some unrelated trips are bound to share one.
+ID_COLLISIONS = (("clean_trips", "trip_id", "unique"),)
+
 HISTORY_QUERY_CHECKS = (
     QueryCheck("history_not_empty", "SELECT count(*) > 0 FROM trip_history", 1),
     QueryCheck(
@@ -97,3 +101,31 @@ def check_custom_queries(
     """Evaluate one-value queries over ``trip_history`` and ``payment_lookup`` against expected values."""
     data = DataFolder(spark, data_dir)
     return evaluate_queries(spark, {"trip_history": data.history(), "payment_lookup": data.lookup()}, checks)
+
+
+def maintain_check_results(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: str = HISTORY_CUTOFF,
+    waived: Iterable[suites.CheckKey] = ID_COLLISIONS,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """All 57 check results before and after the loads from ``cutoff`` on reach a store of the earlier ones."""
+    data, is_earlier, waived = DataFolder(spark, data_dir), F.col("loaded_at") < cutoff, suites.known_checks(waived)
+    store = data.new_store(store_dir, with_history=False)
+    before = upkeep.apply_batch(store, data.history().where(is_earlier), waived)
+    after = upkeep.apply_batch(store, data.history().where(~is_earlier), waived)
+    earlier = {one.key: {"rows_before": one.rows_checked, "observed_before": one.observed} for one in before.results}
+    rows = (one._asdict() | earlier[one.key] | {"outcome": after.outcome(one)} for one in after.results)
+    key, figures = upkeep.OUTCOMES[:3], upkeep.OUTCOMES[3:]
+    return literal_rows(spark, rows, schema(key, schema(rows_before=BIGINT, observed_before=BIGINT), figures))
+
+
+def publish_data_dictionary(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Store the four tables of the history, and then store and return their data dictionary."""
+    data = DataFolder(spark, data_dir)
+    store = data.new_store(store_dir, with_history=False)
+    store.lookup.replace(data.lookup())
+    store.ingested.replace(data.history())
+    update_tables(store)
+    return dictionary.publish(store)

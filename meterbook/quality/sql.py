@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from meterbook.operators.sql import CLEAN_TRIPS, DAILY_REPORT, tally
+from meterbook.operators.sql import CLEAN_TRIPS, DAILY_REPORT, EARLIER_LOADS, labelled, report, tally
 from meterbook.schemas import DAILY_REPORT as REPORT_COLUMNS
 
 _OFFENCES = {
@@ -81,6 +81,21 @@ CHECK_INGESTION_TABLES = f"{lookup_checks('FROM payment_lookup')} UNION ALL {ing
 CHECK_CLEAN_TRIPS = clean_checks(CLEAN_TRIPS)
 CHECK_DAILY_REPORT = report_checks(DAILY_REPORT)
 
+_EARLIER_CHECKS = f"""
+{lookup_checks("FROM payment_lookup")} UNION ALL {ingested_checks(EARLIER_LOADS)}
+UNION ALL {clean_checks(labelled(EARLIER_LOADS))} UNION ALL {report_checks(report(EARLIER_LOADS))}
+"""
+
+MAINTAIN_CHECK_RESULTS = f"""
+SELECT table_name, column_name, check_name, a.rows_checked AS rows_before, a.observed AS observed_before,
+    b.rows_checked, b.observed, b.expected,
+    CASE WHEN b.passed THEN 'passed' WHEN table_name = 'clean_trips' AND check_name = 'unique' THEN 'waived'
+        ELSE 'failed' END AS outcome
+FROM ({_EARLIER_CHECKS}) AS a
+JOIN ({CHECK_INGESTION_TABLES} UNION ALL {CHECK_CLEAN_TRIPS} UNION ALL {CHECK_DAILY_REPORT}) AS b
+    USING (table_name, column_name, check_name)
+"""
+
 RAW_DELIVERIES = """
 SELECT 'yellow' AS taxi_type, * FROM yellow_trips UNION ALL BY NAME SELECT 'green' AS taxi_type, * FROM green_trips
 """

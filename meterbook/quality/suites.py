@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cache
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from meterbook.functions.times import utc_now_text
-from meterbook.operators.clean import DEFAULT_LIMITS, Limits
+from meterbook.operators.clean import DEFAULT_LIMITS, Limits, drop_outliers
 from meterbook.operators.report import FIGURES, REPORT_KEY
 from meterbook.quality.checks import WHOLE_TABLE, Check, column_checks, evaluate, no_rows_where, not_empty, unique_key
 from meterbook.quality.custom import QueryCheck, observe_queries
-from meterbook.schemas import FLEETS
+from meterbook.schemas import BIGINT, DATE, FLEETS, schema
+from meterbook.session import materialize, sized_shuffles
 from meterbook.sources.store import Store
+from meterbook.sources.tables import on_days
+
+# A check's table, column and name.
+CheckKey = tuple[str, str, str]
+
+_SHARED_IDS = schema(trip_id=BIGINT, trip_date=DATE, trips=BIGINT)
 
 
 class CheckResult(NamedTuple):
@@ -34,6 +43,11 @@ class CheckResult(NamedTuple):
         """The check and its column, such as ``not_null(trip_id)``."""
         return f"{self.check_name}({self.column_name})"
 
+    @property
+    def key(self) -> CheckKey:
+        """What names the check in a waiver."""
+        return self.table_name, self.column_name, self.check_name
+
 
 @dataclass(frozen=True)
 class Suite:
@@ -134,6 +148,20 @@ REPORT = Suite(
 )
 
 
+def all_suites(limits: Limits = DEFAULT_LIMITS) -> tuple[Suite, ...]:
+    """The suites of the four tables, in the order in which they are built."""
+    return LOOKUP, INGESTED, clean_suite(limits), REPORT
+
+
+def known_checks(keys: Iterable[Sequence[str]], limits: Limits = DEFAULT_LIMITS) -> list[CheckKey]:
+    """These triples of table, column and name, sorted. Any that names no declared check is refused."""
+    declared = {(suite.table_name, check.column, check.name) for suite in all_suites(limits) for check in suite.checks}
+    named = set(map(tuple, keys))
+    if unknown := sorted(named - declared):
+        raise ValueError(f"There are no such checks: {unknown}.")
+    return sorted(named)
+
+
 def record_queries(
     store: Store, checks: Sequence[QueryCheck], beside: CheckResult, run_id: str | None = None
 ) -> list[CheckResult]:
@@ -168,3 +196,58 @@ def record_ingested(store: Store, run_id: str | None = None) -> list[CheckResult
     totals = {result.label: result.observed for result in results}
     journal.write(entries + 1, {"version": version.number, "rows": results[0].rows_checked, "observed": totals})
     return _keep(store, results, run_id)
+
+
+def _surplus_ids(store: Store) -> int:
+    """How many clean trips have the id of another, by keeping a table of shared ids and their days current.
+
+    Changed days are counted anew. Of all other days only the ids are read, to look up those of the
+    changed days; while these are few enough to broadcast, no other day is shuffled.
+    """
+    table, shared = store.clean, store.table("clean_trips_shared_ids", _SHARED_IDS)
+    counted = shared.version().built_from.get("clean")
+    days = table.days_changed_since(counted) if counted else None
+
+    def ids(stored: DataFrame) -> DataFrame:
+        return drop_outliers(stored).select("trip_id", "trip_date", F.lit(1).alias("trips")).dropna(subset="trip_id")
+
+    if days is None:
+        suspects = ids(table.read())
+    else:
+        changed = materialize(ids(table.read_days(days)), "ids")
+        met = ids(table.read_other_days(days)).join(changed, "trip_id", "semi")
+        unmet = shared.read().where(~on_days("trip_date", days)).join(changed, "trip_id", "anti")
+        suspects = changed.union(met).union(unmet)
+    per_day = suspects.groupBy("trip_id", "trip_date").agg(F.sum("trips").alias("trips"))
+    everywhere = F.sum("trips").over(Window.partitionBy("trip_id"))
+    with sized_shuffles(store.spark, table.version().size):
+        shared.replace(per_day.withColumn("copies", everywhere).where("copies > 1"), clean=table.version().number)
+    return shared.read().agg(F.sum("trips") - F.count_distinct("trip_id")).first()[0] or 0
+
+
+def record_clean(store: Store, limits: Limits = DEFAULT_LIMITS, run_id: str | None = None) -> list[CheckResult]:
+    """Record the checks of the whole stored clean table, checking only the days that changed since last time.
+
+    Counts of offending rows are kept per day and added up. The results equal a full evaluation.
+    """
+    suite, table, journal = clean_suite(limits), store.clean, store.journal("clean_trips/checked")
+    row_checks = [check for check in suite.checks if not check.key]
+    labels, entries = [f"{check.name}({check.column})" for check in row_checks], len(journal)
+    earlier = journal.read(entries) if entries else None
+    days = table.days_changed_since(earlier["version"]) if earlier and earlier["labels"] == labels else None
+    if days is None:
+        stored, counts = table.read(), {}
+    else:
+        stored, counts = table.read_days(days), {day: earlier["days"][day] for day in earlier["days"].keys() - days}
+    for row in evaluate(drop_outliers(stored), row_checks, by=["trip_date"]).collect():
+        own = counts.setdefault(str(row.trip_date), {"rows": row.rows_checked})
+        if row.observed:
+            own[f"{row.check_name}({row.column_name})"] = row.observed
+    journal.write(entries + 1, {"version": table.version().number, "labels": labels, "days": counts})
+
+    totals, results = sum(map(Counter, counts.values()), Counter({"unique(trip_id)": _surplus_ids(store)})), []
+    for check in suite.checks:
+        observed = totals[f"{check.name}({check.column})"]
+        key = suite.table_name, check.column, check.name
+        results.append(CheckResult(*key, totals["rows"], observed, check.expected, observed == check.expected))
+    return _keep(store, results, run_id)

@@ -32,10 +32,6 @@ class Files:
         path = self.path(folder)
         return self.system.listStatus(path) if self.system.exists(path) else []
 
-    def count(self, folder: str) -> int:
-        """The number of entries in a folder; 0 if there is no such folder."""
-        return len(self._entries(folder))
-
     def names(self, folder: str) -> list[str]:
         """The names of the entries in a folder, sorted; none if there is no such folder."""
         return sorted(entry.getPath().getName() for entry in self._entries(folder))

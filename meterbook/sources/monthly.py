@@ -6,6 +6,7 @@ from month to month, so each file is asked for its own, and files that agree sha
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -23,6 +24,7 @@ from meterbook.sources.files import Files
 
 MISSING = "missing"
 UNREADABLE = "unreadable"
+EMPTY = "empty"
 NO_USABLE_ROWS = "no_usable_rows"
 LOADED = "loaded"
 
@@ -41,8 +43,15 @@ SPARK_ERRORS = (PySparkException, Py4JJavaError)
 _INFIX = "_tripdata_"
 _SUFFIX = ".parquet"
 
-# Spark's error conditions that put the blame on a file rather than on the cluster.
-_FILE_ERRORS = ("FAILED_READ_FILE", "CANNOT_READ_FILE_FOOTER", "UNABLE_TO_INFER_SCHEMA")
+# Spark's error conditions for a read that failed, whether the file or the storage is at fault.
+_READ_FAILURE = re.compile("FAILED_READ_FILE|CANNOT_READ_FILE_FOOTER|UNABLE_TO_INFER_SCHEMA")
+
+# Root causes that only a file's own bytes bring about: its format, encoding, compression or types.
+_DAMAGE = re.compile(
+    "is not a Parquet file|corrupted file|UNABLE_TO_INFER_SCHEMA|TProtocolException|ParquetDecodingException"
+    "|InvalidParquetMetadata|SchemaColumnConvertNotSupported|IndexOutOfBounds|NegativeArraySize|BufferUnderflow"
+    "|FAILED_TO_UNCOMPRESS|PARSING_ERROR|Zstd(IO)?Exception|ZipException"
+)
 
 
 def file_name(fleet: str, month: str) -> str:
@@ -60,26 +69,49 @@ def file_url_of_row(source: str) -> Column:
     return F.concat(F.lit(f"{str(source).rstrip('/')}/"), file_name_of_row())
 
 
-def month_of_file() -> Column:
-    """The month in the name of the monthly file, or folder of parts, that a scanned row comes from."""
-    return F.regexp_extract("_metadata.file_path", rf"{_INFIX}(\d{{4}}-\d\d)\{_SUFFIX}(?:/|$)", 1)
+def month_of_file(spark: SparkSession, source: str) -> Column:
+    """The month in the name of the monthly file, or folder of parts, in ``source`` that a row comes from."""
+    depth = Files(spark, source).qualified(f"{source}/file").count("/") + 1
+    monthly_file = F.substring_index("_metadata.file_path", "/", depth)
+    return F.substring(monthly_file, -len(f"YYYY-MM{_SUFFIX}"), len("YYYY-MM"))
+
 
+def damage_behind(error: Exception) -> str | None:
+    """What is wrong with a file's content, if that is why a Spark job failed.
 
-def blames_a_file(error: Exception) -> bool:
-    """Whether a Spark job failed over a file's content. A lost executor is no reason to skip one."""
-    return any(condition in str(error) for condition in _FILE_ERRORS)
+    A timeout, a denied access or a lost executor says nothing about the file and is no reason to skip it.
+    """
+    causes, cause = [], getattr(error, "java_exception", None) or getattr(error, "_origin", None)
+    while cause is not None:
+        causes.append(cause.toString())
+        cause = cause.getCause()
+    if any(map(_READ_FAILURE.search, causes)) and _DAMAGE.search(root := causes[-1].partition("\n")[0]):
+        return root
+    return None
 
 
 @dataclass(frozen=True)
 class SourceFile:
-    """A planned file, and after inspection either its layout and number of rows or why it cannot be used."""
+    """A planned file, and after inspection either its layout or why it cannot be used."""
 
     fleet: str
     month: str
     url: str
+    # The parts to read, if not the whole file.
+    parts: tuple[str, ...] = ()
     layout: StructType | None = None
-    row_count: int | None = None
     fault: str | None = None
+    error: str | None = None
+
+    @property
+    def source(self) -> str:
+        """The folder that holds the file."""
+        return self.url.rpartition("/")[0]
+
+    @property
+    def paths(self) -> tuple[str, ...]:
+        """What to hand to a reader."""
+        return self.parts or (self.url,)
 
 
 def plan_files(source: str, window: DateWindow, fleets: Sequence[str]) -> list[SourceFile]:
@@ -91,23 +123,31 @@ def plan_files(source: str, window: DateWindow, fleets: Sequence[str]) -> list[S
     ]
 
 
+def _unreadable(file: SourceFile, error: Exception) -> SourceFile:
+    if damage := damage_behind(error):
+        return replace(file, fault=UNREADABLE, error=damage)
+    raise error
+
+
+def with_layout(spark: SparkSession, file: SourceFile) -> SourceFile:
+    """The file with the layout that its footer declares."""
+    return replace(file, layout=spark.read.parquet(*file.paths).schema)
+
+
 def inspect_footers(spark: SparkSession, planned: Sequence[SourceFile]) -> list[SourceFile]:
-    """Find each file's layout and row count, or that it is missing or unreadable, without reading its rows."""
+    """Find each file's layout, or that it is missing or unreadable, without reading its rows."""
     files = Files(spark, planned[0].url)
 
     def inspect(file: SourceFile) -> SourceFile:
         if not files.exists(file.url):
-            return replace(file, fault=MISSING)
+            return replace(file, fault=MISSING, error=f"There is no file {file.url}.")
         # Spark passes over a part without bytes in silence, although its rows are lost.
-        if any(not name.startswith(("_", ".")) for name in files.empty_files(file.url)):
-            return replace(file, fault=UNREADABLE)
+        if empty := [name for name in files.empty_files(file.url) if not name.startswith(("_", "."))]:
+            return replace(file, fault=UNREADABLE, error=f"{empty[0]} has no bytes.")
         try:
-            rows = spark.read.parquet(file.url)
-            return replace(file, layout=rows.schema, row_count=rows.count())
+            return with_layout(spark, file)
         except SPARK_ERRORS as error:
-            if not blames_a_file(error):
-                raise
-            return replace(file, fault=UNREADABLE)
+            return _unreadable(file, error)
 
     return concurrently(spark, inspect, planned)
 
@@ -122,22 +162,20 @@ def inspect_pages(spark: SparkSession, inspected: Sequence[SourceFile]) -> list[
             scan_files(spark, [file]).write.format("noop").mode("append").save()
             return file
         except SPARK_ERRORS as error:
-            if not blames_a_file(error):
-                raise
-            return replace(file, row_count=None, fault=UNREADABLE)
+            return _unreadable(file, error)
 
     return concurrently(spark, inspect, inspected)
 
 
 def scan_files(spark: SparkSession, readable: Sequence[SourceFile]) -> DataFrame:
-    """All rows of inspected files, harmonized and with their ``source_month``."""
+    """All rows of inspected files of one folder, harmonized and with their ``source_month``."""
     by_layout = defaultdict(list)
     for file in readable:
-        by_layout[file.fleet, file.layout].append(file.url)
-    scans = []
-    for (fleet, layout), urls in by_layout.items():
+        by_layout[file.fleet, file.layout] += file.paths
+    month, scans = month_of_file(spark, readable[0].source), []
+    for (fleet, layout), paths in by_layout.items():
         try:
-            scans.append(harmonize(spark.read.schema(layout).parquet(*urls), fleet, source_month=month_of_file()))
+            scans.append(harmonize(spark.read.schema(layout).parquet(*paths), fleet, source_month=month))
         except MissingColumnError as error:
-            raise MissingColumnError(f"{error} See {', '.join(urls)}.") from None
+            raise MissingColumnError(f"{error} See {', '.join(paths)}.") from None
     return union_sources(scans)

@@ -32,13 +32,24 @@ class Journal:
     def __init__(self, files: Files, folder: str) -> None:
         self._files = files
         self._folder = folder
+        self._known = 0
 
     def __len__(self) -> int:
-        return self._files.count(self._folder)
+        """Found by probing ahead of the last number seen, in doubling steps, so the folder is never listed."""
+        step = 1
+        while step:
+            if self._files.exists(self._path(self._known + step)):
+                self._known, step = self._known + step, 2 * step
+            else:
+                step //= 2
+        return self._known
+
+    def _path(self, number: int) -> str:
+        return f"{self._folder}/{number:08d}.json"
 
     def read(self, number: int) -> dict[str, Any]:
         """The document with this number."""
-        return json.loads(self._files.read_text(f"{self._folder}/{number:08d}.json"))
+        return json.loads(self._files.read_text(self._path(number)))
 
     def write(self, number: int, document: Mapping[str, Any]) -> None:
         """Add a document; fails if someone else has taken the number."""

@@ -8,35 +8,31 @@ from pyspark.sql.types import StructType
 from meterbook import schemas
 from meterbook.operators.clean import drop_outliers
 from meterbook.operators.report import order_report
-from meterbook.schemas import STRING, schema
+from meterbook.schemas import BIGINT, STRING, schema
 from meterbook.session import scratch_folder
 from meterbook.sources.files import Files
 from meterbook.sources.records import Journal, Log
-from meterbook.sources.tables import DatedTable, Table
-
-# From this much stored data on, a day of a year's trips fills a Parquet file of a healthy size.
-DAILY_FOLDERS_FROM_BYTES = 16 * 2**30
+from meterbook.sources.tables import DatedTable, IngestedTable, Table
 
 _CHECK_LOG = schema(schemas.CHECK_RESULTS, run_id=STRING, checked_at=STRING)
-_FILE_LOG = schema(schemas.FILE_OUTCOMES, source_url=STRING, loaded_at=STRING)
+_FILE_LOG = schema(
+    schemas.FILE_OUTCOMES,
+    **dict.fromkeys(["source_url", "loaded_at", "reason", "error", "window_start", "window_end"], STRING),
+    load_number=BIGINT,
+)
 
 
 class Store:
-    """The tables under one root folder, on any file system that Spark can write to.
-
-    Dated tables are partitioned by month while the store is small, which avoids tiny files, and by
-    day once it is large, so that an update rewrites only the days it touches. ``daily_folders``
-    fixes the choice.
-    """
+    """The tables under one root folder, on any file system that Spark can write to."""
 
-    def __init__(self, spark: SparkSession, root: str, daily_folders: bool | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self._files = Files(spark, str(root))
         self.root = self._files.qualified(str(root))
-        self._daily_folders = daily_folders
         self.runs = self.journal("runs")
+        self.loads = self.journal("loads")
         self.lookup = self.table("payment_lookup", schemas.PAYMENT_LOOKUP)
-        self.ingested = self.table("trip_history", schemas.INGESTED)
+        self.ingested = IngestedTable(spark, self._files, f"{self.root}/trip_history", schemas.INGESTED)
         self.clean = self.dated_table("clean_trips", schemas.CLEAN_STORED, "trip_date")
         self.report = self.table("daily_report", schemas.DAILY_REPORT)
         self.check_results = Log(spark, self._files, f"{self.root}/check_results", _CHECK_LOG)
@@ -57,7 +53,7 @@ class Store:
 
     def dated_table(self, name: str, columns: StructType, dated_by: str) -> DatedTable:
         """A table of this store that is partitioned by the date of the column ``dated_by``."""
-        return DatedTable(self.spark, self._files, f"{self.root}/{name}", columns, dated_by, self._wants_daily_folders)
+        return DatedTable(self.spark, self._files, f"{self.root}/{name}", columns, dated_by)
 
     def clean_trips(self) -> DataFrame:
         """The clean trip table, without what the store keeps only for later merges."""
@@ -75,8 +71,3 @@ class Store:
             "clean_trips": self.clean_trips(),
             "daily_report": self.report.read(),
         }
-
-    def _wants_daily_folders(self, table: Table) -> bool:
-        if self._daily_folders is not None:
-            return self._daily_folders
-        return max(self.ingested.version().size, table.version().size) >= DAILY_FOLDERS_FROM_BYTES

@@ -9,22 +9,28 @@ readers see the table as it was. A table has one writer at a time, and nothing i
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections import Counter
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from pathlib import PurePosixPath
 from typing import Any, NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterbook.functions.times import date_of, month_start, month_text
-from meterbook.session import literal_rows
+from meterbook.functions.times import date_of
+from meterbook.schemas import FLEETS, STRING, schema
+from meterbook.session import literal_rows, session_settings
 from meterbook.sources.files import Files
 from meterbook.sources.records import Journal
 
 _PERIOD = "period"
-_WRITERS_PER_PERIOD = 4
+_NO_KEY = "__HIVE_DEFAULT_PARTITION__"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class Batch(NamedTuple):
@@ -86,8 +92,12 @@ class Table:
         """The rows in some of the table's folders."""
         if not folders:
             return literal_rows(self.spark, [], self.schema).limit(0)
-        reader = self.spark.read.schema(self.schema)
-        return reader.parquet(*folders, recursiveFileLookup=True)
+        return self._read(folders, self.schema, recursiveFileLookup=True)
+
+    def stored_schema(self) -> StructType:
+        """The columns and descriptions in the newest files; without files, those that a write would store."""
+        own = [folder for folder in self.version().folders if folder.startswith(f"{self.path}/")]
+        return self.spark.read.parquet(own[-1], recursiveFileLookup=True).schema if own else self.schema
 
     def contains(self, batch: Batch | None) -> bool:
         """Whether this batch has been committed, so that a retry must leave it out."""
@@ -104,6 +114,16 @@ class Table:
         if not self.contains(batch):
             self.commit(self.version(), self.stage(rows), batch, **built_from)
 
+    def delete(self, condition: Column) -> None:
+        """Take out the rows that meet a condition, writing anew only the folders that hold any."""
+        base = self.version()
+        if files := self.scan(base.folders).where(condition).select(F.input_file_name()).distinct().collect():
+            paths = [_without_scheme(unquote(file)) for (file,) in files]
+            holders = {holder for path in paths for holder in (path, *path.parents)}
+            affected = [folder for folder in base.folders if _without_scheme(folder) in holders]
+            remaining = self.stage(self.scan(affected).where(~condition.eqNullSafe(True)))
+            self.commit(base, sorted(set(base.folders) - set(affected)) + remaining)
+
     def attach(self, path: str) -> None:
         """Add existing, unpartitioned Parquet data to the table where it lies, without a copy."""
         base = self.version()
@@ -112,7 +132,7 @@ class Table:
     def stage(self, rows: DataFrame) -> list[str]:
         """Write rows to new folders that belong to no version yet."""
         folder = self._new_folder()
-        rows.select(*self.schema.names).write.parquet(folder)
+        rows.select(*self._columns()).write.parquet(folder)
         return [folder]
 
     def commit(
@@ -142,76 +162,108 @@ class Table:
         """Folders of superseded or interrupted writes, for a retention job to remove between runs."""
         current = set(self.version().folders)
         writes = [f"{self.path}/data/{name}" for name in self._files.names(f"{self.path}/data")]
-        folders = [folder for write in writes for folder in self._period_folders(write) or [write]]
+        folders = [folder for write in writes for folder in self._partitions(write) or [write]]
         return [folder for folder in folders if folder not in current]
 
     def _new_folder(self) -> str:
-        return f"{self.path}/data/{uuid.uuid4().hex}"
+        return f"{self.path}/data/write={uuid.uuid4().hex}"
+
+    def _partitions(self, folder: str) -> list[str]:
+        """The folders with rows that one write has left."""
+        return [folder]
+
+    def _subfolders(self, folder: str, key: str) -> list[str]:
+        return [f"{folder}/{name}" for name in self._files.names(folder) if name.startswith(f"{key}=")]
+
+    def _columns(self, **sources: str) -> list[Column]:
+        """The table's columns with their descriptions, some taken from columns of other names."""
+        return [F.col(sources.get(one.name, one.name)).alias(one.name, metadata=one.metadata) for one in self.schema]
+
+    def _read(self, folders: Sequence[str], layout: StructType, **options: str | bool) -> DataFrame:
+        # By default Spark would start one task to list each folder.
+        listing = {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}
+        with session_settings(self.spark, listing):
+            return self.spark.read.schema(layout).options(**options).parquet(*folders)
+
+
+class IngestedTable(Table):
+    """A table partitioned by fleet and source month, so that a filter on either skips whole folders.
+
+    The files hold both columns too. Rows whose values would not survive as folder names, and
+    attached data, are read from there.
+    """
+
+    def stage(self, rows: DataFrame) -> list[str]:
+        """Write one new folder per fleet and month, without a shuffle."""
+        folder, fleet, month = self._new_folder(), F.col("taxi_type"), F.col("source_month")
+        keys = F.when(fleet.isin(*FLEETS), fleet), F.when(F.octet_length(month) == len("YYYY-MM"), month)
+        keyed = rows.select(*self._columns(), keys[0].alias("fleet"), keys[1].alias("month"))
+        keyed.write.partitionBy("fleet", "month").parquet(folder)
+        return self._partitions(folder)
 
-    def _period_folders(self, folder: str) -> list[str]:
-        names = self._files.names(folder)
-        return [f"{folder}/{name}" for name in names if name.startswith(f"{_PERIOD}=")]
+    def _partitions(self, folder: str) -> list[str]:
+        return [month for fleet in self._subfolders(folder, "fleet") for month in self._subfolders(fleet, "month")]
+
+    def scan(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's folders."""
+        own = f"{self.path}/data"
+        keyed = [folder for folder in folders if folder.startswith(f"{own}/write=") and _NO_KEY not in folder]
+        others = sorted(set(folders) - set(keyed))
+        if not keyed:
+            return super().scan(others)
+        layout = schema(self.schema, write=STRING, fleet=STRING, month=STRING)
+        rows = self._read(keyed, layout, basePath=own).select(*self._columns(taxi_type="fleet", source_month="month"))
+        return rows.union(super().scan(others)) if others else rows
 
 
 class DatedTable(Table):
-    """A table partitioned by the date of one column, so that single days can be read and replaced.
+    """A table with a folder per day of one column, so that single days can be read and replaced.
 
-    Days are ISO text. Before each write ``daily_folders`` is asked whether a new folder should hold a
-    day rather than a month; both kinds can live in one table.
+    Days are ISO text.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        files: Files,
-        path: str,
-        schema: StructType,
-        dated_by: str,
-        daily_folders: Callable[[Table], bool],
-    ) -> None:
+    def __init__(self, spark: SparkSession, files: Files, path: str, schema: StructType, dated_by: str) -> None:
         super().__init__(spark, files, path, schema)
         self._dated_by = dated_by
-        self._daily_folders = daily_folders
 
     def stage(self, rows: DataFrame) -> list[str]:
-        """Write one new folder per period.
-
-        Rows are gathered by period, or every task would leave a sliver in every folder. A salt
-        shares each period among a few tasks, and adaptive execution splits a large one further.
-        """
-        folder, daily = self._new_folder(), self._daily_folders(self)
-        period = date_of(self._dated_by) if daily else month_start(self._dated_by)
-        salt = F.pmod(F.xxhash64(*self.schema.names), _WRITERS_PER_PERIOD)
-        spread = rows.withColumns({_PERIOD: period, "salt": salt}).hint("rebalance", _PERIOD, "salt")
-        named = spread.select(*self.schema.names, _PERIOD if daily else month_text(_PERIOD).alias(_PERIOD))
-        named.write.partitionBy(_PERIOD).parquet(folder)
-        return self._period_folders(folder)
+        """Write one new folder per day. Every task writes a file for each day it holds: see :meth:`gather`."""
+        folder, dated = self._new_folder(), rows.select(*self._columns(), date_of(self._dated_by).alias(_PERIOD))
+        # Merging small partitions would save no file, and leave one task to open them all.
+        with session_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            dated.write.partitionBy(_PERIOD).parquet(folder)
+        return self._partitions(folder)
+
+    def _partitions(self, folder: str) -> list[str]:
+        return self._subfolders(folder, _PERIOD)
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Shuffle scattered rows by day before they are stored; adaptive execution splits a large day."""
+        return rows.withColumn(_PERIOD, date_of(self._dated_by)).hint("rebalance", _PERIOD).drop(_PERIOD)
 
     def read_days(self, days: Collection[str], version: Version | None = None) -> DataFrame:
-        """The rows of some days. Folders of other periods are not even listed."""
-        folders = _holding(version or self.version(), days)
-        return self.scan(folders).where(on_days(self._dated_by, days))
+        """The rows of some days. Folders of other days are not even listed."""
+        return self.scan(_split(version or self.version(), days)[0])
 
-    def read_from(self, first_day: str) -> DataFrame:
-        """The rows of one day and all later ones."""
-        folders = [folder for folder in self.version().folders if _period(folder) >= first_day[: len(_period(folder))]]
-        return self.scan(folders).where(date_of(self._dated_by) >= first_day)
+    def read_other_days(self, days: Collection[str]) -> DataFrame:
+        """The rows of all days but these."""
+        return self.scan(_split(self.version(), days)[1])
+
+    def bytes_per_day(self) -> Counter[str]:
+        """The stored size of each day that has rows."""
+        sizes: Counter[str] = Counter()
+        for folder, size in self.version().sizes.items():
+            sizes[_day(folder)] += size
+        return sizes
 
     def replace_days(
         self, rows: DataFrame, days: Collection[str], batch: Batch | None = None, **built_from: Any
     ) -> None:
-        """Swap the rows of some days for ``rows``; a day that gets none is emptied.
-
-        Other days that share a folder with them are copied over as they are.
-        """
-        if self.contains(batch):
-            return
-        base = self.version()
-        affected = _holding(base, days)
-        neighbours = self.scan(affected).where(~on_days(self._dated_by, days))
-        written = self.stage(neighbours.unionByName(rows)) if days else []
-        untouched = sorted(set(base.folders) - set(affected))
-        self.commit(base, untouched + written, batch, sorted(days), **built_from)
+        """Swap the rows of some days for ``rows``; a day that gets none is emptied."""
+        if not self.contains(batch):
+            base = self.version()
+            folders = _split(base, days)[1] + (self.stage(rows) if days else [])
+            self.commit(base, folders, batch, sorted(days), **built_from)
 
     def days_changed_since(self, number: int) -> list[str] | None:
         """The days replaced after a version, or None if the table changed in another way."""
@@ -224,13 +276,21 @@ class DatedTable(Table):
         return sorted(days)
 
 
-def _period(folder: str) -> str:
-    return folder.rpartition("=")[2]
+def _day(folder: str) -> str:
+    day = folder.rpartition("=")[2]
+    if len(day) == len("YYYY-MM"):
+        raise ValueError(f"{folder} holds a whole month; rebuild the table to get a folder per day.")
+    return day
+
+
+def _split(version: Version, days: Collection[str]) -> tuple[list[str], list[str]]:
+    """A version's folders of these days, and its other folders."""
+    wanted, folders = set(days), version.folders
+    return [one for one in folders if _day(one) in wanted], [one for one in folders if _day(one) not in wanted]
 
 
-def _holding(version: Version, days: Collection[str]) -> list[str]:
-    periods = {*days, *(day[: len("YYYY-MM")] for day in days)}
-    return [folder for folder in version.folders if _period(folder) in periods]
+def _without_scheme(location: str) -> PurePosixPath:
+    return PurePosixPath(re.sub(r"^[\w+.-]+:(//[^/]*)?", "", location))
 
 
 def days_of(rows: DataFrame, time: str) -> list[str]:

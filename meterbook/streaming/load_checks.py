@@ -13,7 +13,7 @@ from meterbook.operators.ingest import FRACTIONAL
 from meterbook.schemas import BIGINT, BOOLEAN, FLEETS, INGESTED, STRING, schema
 from meterbook.sources.store import Store
 from meterbook.sources.tables import Batch, Table
-from meterbook.streaming.readers import for_each_batch
+from meterbook.streaming.readers import Feed, for_each_batch
 
 FAULTS = ("bad_type", "negative", "unmapped")
 _COUNTS = {f"{flag}_count": flag for flag in (*FAULTS, "offending")}
@@ -60,7 +60,7 @@ def add_counts(counts: DataFrame, flagged: DataFrame) -> DataFrame:
     return counts.unionByName(per_load).groupBy("source_url").agg(latest, *sums)
 
 
-def watch_loads(rows: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def watch_loads(rows: Feed, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep the counts per source file current, and set each offending row aside once."""
     counts, quarantine = counts_table(store), quarantine_table(store)
 

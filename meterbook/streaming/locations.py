@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+import math
+from collections.abc import Mapping
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterbook.functions.times import clock_seconds, from_clock_seconds
+from meterbook.functions.numbers import unbounded_cents
+from meterbook.functions.times import SECONDS_PER_DAY, clock_seconds, date_of, from_clock_seconds
 from meterbook.operators.clean import TRIP_KEY, plausible_rows
-from meterbook.schemas import BIGINT, CLEAN_STORED, CLOCK_TIME, STRING, schema
+from meterbook.schemas import BIGINT, CLEAN_STORED, CLOCK_TIME, DOUBLE, STRING, schema
+from meterbook.session import materialize
 from meterbook.sources.store import Store
-from meterbook.sources.tables import Batch, DatedTable, days_of
-from meterbook.streaming.readers import for_each_batch
+from meterbook.sources.tables import Batch, DatedTable, days_of, on_days
+from meterbook.streaming.readers import Feed, for_each_batch
 
 HALF_HOUR = 30 * 60
 
@@ -39,7 +43,7 @@ def spells_table(store: Store) -> DatedTable:
 
 
 def _counted_trips_table(store: Store) -> DatedTable:
-    columns = schema(**{name: CLEAN_STORED[name].dataType for name in TRIP_KEY})
+    columns = schema(**{name: CLEAN_STORED[name].dataType for name in TRIP_KEY} | {"total_cents": DOUBLE})
     return store.dated_table("location_demand_trips", columns, "pickup_datetime")
 
 
@@ -47,32 +51,43 @@ def in_sliding_hours(trips: DataFrame) -> DataFrame:
     """Each trip as its contribution to the two windows that hold its pickup."""
     half_hour = F.floor(clock_seconds("pickup_datetime") / HALF_HOUR)
     starts = F.array(*(from_clock_seconds((half_hour - back) * HALF_HOUR) for back in (0, 1)))
+    takings = F.col("total_cents").try_cast("bigint").alias("total_cents")
     return trips.select(
-        "pickup_location_id", F.explode(starts).alias("window_start"), F.lit(1).alias("trip_count"), "total_cents"
+        "pickup_location_id", F.explode(starts).alias("window_start"), F.lit(1).alias("trip_count"), takings
     )
 
 
-def track_demand(rows: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep the demand table current, counting each plausible trip once however often it arrives."""
+def _trip_keys(rows: DataFrame) -> DataFrame:
+    """The keys of the plausible rows, with cents as doubles, so that no total can stop the stream."""
+    return plausible_rows(rows).withColumn("total_cents", unbounded_cents("total_amount")).select(*TRIP_KEY)
+
+
+def track_demand(rows: Feed, store: Store, every: str | None = None) -> StreamingQuery:
+    """Keep the demand table current, counting each plausible trip once however often it arrives.
+
+    A window whose takings do not fit a bigint has null ``total_cents`` from then on, and still counts trips.
+    """
     demand, counted = demand_table(store), _counted_trips_table(store)
+    takings = F.when(F.every(F.isnotnull("total_cents")), F.try_sum("total_cents"))
 
     def step(arrived: DataFrame, batch: Batch) -> None:
         if counted.contains(batch):
             return
         before = counted.version()
         days = days_of(in_sliding_hours(arrived), "window_start")
-        new = counted.stage(arrived.distinct().join(counted.read_days(days), list(TRIP_KEY), "anti"))
+        unseen = materialize(arrived.distinct().join(counted.read_days(days), list(TRIP_KEY), "anti"), "trips")
+        new = counted.stage(counted.gather(unseen))
         windows = (
             demand.read_days(days)
-            .unionByName(in_sliding_hours(counted.scan(new)))
+            .unionByName(in_sliding_hours(unseen))
             .groupBy("pickup_location_id", "window_start")
-            .agg(F.sum("trip_count").alias("trip_count"), F.sum("total_cents").alias("total_cents"))
+            .agg(F.sum("trip_count").alias("trip_count"), takings.alias("total_cents"))
         )
         # The windows go first: if the batch is replayed in between, the same trips are still new.
-        demand.replace_days(windows, days, batch)
+        demand.replace_days(demand.gather(windows), days, batch)
         counted.commit(before, before.folders + new, batch)
 
-    return for_each_batch(plausible_rows(rows).select(*TRIP_KEY), store, "location_demand", step, every)
+    return for_each_batch(rows, store, "location_demand", step, every, _trip_keys)
 
 
 def short_spells(rows: DataFrame, gap_seconds: int) -> DataFrame:
@@ -111,18 +126,43 @@ def join_spells(spells: DataFrame, gap_seconds: int) -> DataFrame:
     )
 
 
-def track_spells(
-    rows: DataFrame, store: Store, gap_seconds: int = HALF_HOUR, every: str | None = None
-) -> StreamingQuery:
-    """Keep the spells table current. A late pickup can extend a spell or join two into one."""
-    spells = spells_table(store)
+def _days_in_reach(days: list[str], gap_seconds: int, earliest_starts: Mapping[str, str]) -> set[str]:
+    """The days under which a spell can be stored that pickups on ``days`` may touch.
 
-    def step(batch_rows: DataFrame, batch: Batch) -> None:
-        if days := days_of(batch_rows, "pickup_datetime"):
-            # Spells that ended before this moment are out of reach of every new pickup.
-            reach = datetime.fromisoformat(days[0]) - timedelta(seconds=gap_seconds)
-            stored = spells.read_from(reach.date().isoformat())
-            joined = join_spells(stored.unionByName(short_spells(batch_rows, gap_seconds)), gap_seconds)
-            spells.replace_days(joined, {*days, *days_of(stored, "last_pickup")}, batch)
+    Those are the neighbouring days, and the last day of any long spell that runs through them.
+    """
+    margin = math.ceil(gap_seconds / SECONDS_PER_DAY)
+    near = {str(date.fromisoformat(day) + timedelta(ahead)) for day in days for ahead in range(-margin, margin + 1)}
+    return near | {last for last, first in earliest_starts.items() if any(first <= day <= last for day in near)}
+
+
+def _changed_days(before: DataFrame, after: DataFrame) -> dict[str, str | None]:
+    """The days whose spells differ, each with the day on which the earliest of its new spells began."""
+    signed = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
+    spells = signed.groupBy(*before.columns).agg(F.sum("sign").alias("sign"))
+    days = spells.groupBy(date_of("last_pickup").cast("string")).agg(
+        F.min(F.when(F.col("sign") >= 0, date_of("first_pickup"))).cast("string"),
+        F.some(F.col("sign") != 0).alias("differs"),
+    )
+    return dict(days.where("differs").drop("differs").collect())
 
-    return for_each_batch(rows.select(*_STAND, "pickup_datetime"), store, "busy_spells", step, every)
+
+def track_spells(rows: Feed, store: Store, gap_seconds: int = HALF_HOUR, every: str | None = None) -> StreamingQuery:
+    """Keep the spells table current. A late pickup can extend a spell or join two into one.
+
+    A batch reads only the days within reach of its pickups and replaces only those that change.
+    """
+    spells = spells_table(store)
+
+    def step(pickups: DataFrame, batch: Batch) -> None:
+        if spells.contains(batch):
+            return
+        starts = spells.version().built_from.get("earliest_starts", {})
+        stored = spells.read_days(_days_in_reach(days_of(pickups, "pickup_datetime"), gap_seconds, starts))
+        joined = materialize(join_spells(stored.unionByName(short_spells(pickups, gap_seconds)), gap_seconds), "spells")
+        changed = _changed_days(stored, joined)
+        starts = {last: first for last, first in (starts | changed).items() if first and first < last}
+        fresh = spells.gather(joined.where(on_days("last_pickup", changed)))
+        spells.replace_days(fresh, changed, batch, earliest_starts=starts)
+
+    return for_each_batch(rows, store, "busy_spells", step, every, lambda new: new.select(*_STAND, "pickup_datetime"))

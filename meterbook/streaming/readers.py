@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
+from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import StructType
 
 from meterbook.arguments import DateWindow, choose_fleets
-from meterbook.functions.times import coerce_timestamp, format_seconds
-from meterbook.operators.ingest import harmonize, to_ingested, union_sources, usable_rows
+from meterbook.functions.times import utc_now_text
+from meterbook.operators.ingest import to_ingested, union_sources, usable_rows
 from meterbook.schemas import INGESTED, TRIP_FILES
+from meterbook.session import concurrently, literal_rows, session_settings
 from meterbook.sources import monthly
 from meterbook.sources.store import Store
 from meterbook.sources.tables import Batch
@@ -24,28 +28,50 @@ def _reader(spark: SparkSession, layout: StructType, files_per_batch: int | None
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
+@dataclass(frozen=True)
+class LandingFiles:
+    """A stream that tells which files have landed, and the window whose rows are wanted from them."""
+
+    arrivals: DataFrame
+    source: str
+    window: DateWindow
+
+    def read(self, arrived: DataFrame) -> DataFrame:
+        """The ingested rows of one batch of arrivals, each file read in its own layout as a run would."""
+        spark, files = self.arrivals.sparkSession, []
+        for fleet, month, paths in arrived.groupBy("fleet", "month").agg(F.collect_set("path")).collect():
+            url = f"{self.source}/{monthly.file_name(fleet, month)}"
+            files.append(monthly.SourceFile(fleet, month, url, tuple(sorted(map(unquote, paths)))))
+        if not files:
+            return literal_rows(spark, [], INGESTED)
+        rows = monthly.scan_files(spark, concurrently(spark, partial(monthly.with_layout, spark), files))
+        return to_ingested(usable_rows(rows, self.window), monthly.file_url_of_row(self.source), F.lit(utc_now_text()))
+
+
+# What the streaming jobs take: any stream of ingested rows, or monthly files.
+Feed = DataFrame | LandingFiles
+
+
 def landing_files(
     spark: SparkSession,
     source: str,
     window: DateWindow,
     fleets: str | Iterable[str] | None = None,
-    layouts: Mapping[str, StructType] = TRIP_FILES,
     files_per_batch: int | None = None,
-) -> DataFrame:
+) -> LandingFiles:
     """The usable rows of the window's monthly files as they land in ``source``, as ingested rows.
 
-    Files must appear whole, by a move, and have their fleet's declared layout: a stream reads a
-    renamed column as null. Where layouts drift or files may be damaged, schedule batch runs instead.
+    Files must appear whole, by a move. They need not have their fleet's declared layout. One that is
+    damaged or lacks a time column fails its batch before anything is committed.
     """
-    any_month = "{" + ",".join(window.months) + "}"
+    source, any_month = str(source).rstrip("/"), "{" + ",".join(window.months) + "}"
 
     def stream_of(fleet: str) -> DataFrame:
-        raw = _reader(spark, layouts[fleet], files_per_batch).parquet(f"{source}/{monthly.file_name(fleet, any_month)}")
-        return harmonize(raw, fleet, source_month=monthly.month_of_file())
+        raw = _reader(spark, TRIP_FILES[fleet], files_per_batch).parquet(f"{source}/{monthly.file_name(fleet, any_month)}")
+        return raw.select(F.lit(fleet), monthly.month_of_file(spark, source), "_metadata.file_path")
 
-    rows = union_sources(map(stream_of, choose_fleets(fleets)))
-    batch_time = format_seconds(coerce_timestamp(F.current_timestamp(), TimestampType()))
-    return to_ingested(usable_rows(rows, window), monthly.file_url_of_row(source), batch_time)
+    streams = (stream_of(fleet).toDF("fleet", "month", "path") for fleet in choose_fleets(fleets))
+    return LandingFiles(union_sources(streams), source, window)
 
 
 def landing_history(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -54,18 +80,25 @@ def landing_history(spark: SparkSession, folder: str, files_per_batch: int | Non
 
 
 def for_each_batch(
-    rows: DataFrame, store: Store, name: str, step: Callable[[DataFrame, Batch], None], every: str | None
+    feed: Feed,
+    store: Store,
+    name: str,
+    step: Callable[[DataFrame, Batch], None],
+    every: str | None,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> StreamingQuery:
     """Start a stream whose progress is kept in the store under ``name``, resuming where it stopped.
 
     It looks for new files at the interval ``every``, such as '1 minute'. Without one it works off
-    what has landed and then ends. Spark cannot prune columns across the edge of a batch, so ``rows``
-    should hold only those that the step needs.
+    what has landed and then ends. Spark cannot prune columns across the edge of a batch, so
+    ``prepare`` should cut the ingested rows down to what the step needs.
     """
+    of_files = isinstance(feed, LandingFiles)
+
+    def run(arrived: DataFrame, number: int) -> None:
+        with session_settings(store.spark, monthly.READ_SETTINGS if of_files else {}):
+            step(prepare(feed.read(arrived)) if of_files else arrived, Batch(name, number))
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        rows.writeStream.foreachBatch(lambda batch_rows, number: step(batch_rows, Batch(name, number)))
-        .option("checkpointLocation", f"{store.root}/streams/{name}")
-        .trigger(**trigger)
-        .start()
-    )
+    writer = (feed.arrivals if of_files else prepare(feed)).writeStream.foreachBatch(run)
+    return writer.option("checkpointLocation", f"{store.root}/streams/{name}").trigger(**trigger).start()

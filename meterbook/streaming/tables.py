@@ -11,36 +11,35 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterbook.operators.clean import DEFAULT_LIMITS, Limits
 from meterbook.operators.ingest import LINEAGE
-from meterbook.plans.refresh import merge_into_clean, update_clean, update_report
+from meterbook.plans.refresh import merge_into_clean, update_tables
 from meterbook.sources.store import Store
 from meterbook.sources.tables import Batch
-from meterbook.streaming.readers import for_each_batch
+from meterbook.streaming.readers import Feed, for_each_batch
 
 
-def keep_ingested(rows: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def keep_ingested(rows: Feed, store: Store, every: str | None = None) -> StreamingQuery:
     """Append every batch to the ingested table exactly once."""
     return for_each_batch(rows, store, "ingested", store.ingested.append, every)
 
 
 def keep_clean(
-    rows: DataFrame, store: Store, limits: Limits = DEFAULT_LIMITS, every: str | None = None
+    rows: Feed, store: Store, limits: Limits = DEFAULT_LIMITS, every: str | None = None
 ) -> StreamingQuery:
     """Merge every batch into the clean table, for rows whose history is kept elsewhere."""
 
     def step(batch_rows: DataFrame, batch: Batch) -> None:
         merge_into_clean(store, batch_rows, limits, batch)
 
-    return for_each_batch(rows.drop(*LINEAGE), store, "clean", step, every)
+    return for_each_batch(rows, store, "clean", step, every, lambda ingested: ingested.drop(*LINEAGE))
 
 
 def keep_report(
-    rows: DataFrame, store: Store, limits: Limits = DEFAULT_LIMITS, every: str | None = None
+    rows: Feed, store: Store, limits: Limits = DEFAULT_LIMITS, every: str | None = None
 ) -> StreamingQuery:
     """Append every batch, merge it into the clean table, and upsert the report days that it touches."""
 
     def step(batch_rows: DataFrame, batch: Batch) -> None:
         store.ingested.append(batch_rows, batch)
-        update_clean(store, limits)
-        update_report(store)
+        update_tables(store, limits)
 
     return for_each_batch(rows, store, "report", step, every)

@@ -11,12 +11,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from meterbook import DateWindow, MissingColumnError, NothingLoadedError
+from meterbook import DateWindow, MissingColumnError, NothingLoadedError, clean_trips
 from meterbook.operators.ingest import LINEAGE
-from meterbook.plans.load import load_files, load_lookup, load_trips
+from meterbook.plans.load import file_attempts, load_files, load_lookup, load_trips, retry_skipped
 from meterbook.schemas import FLEETS, INGESTED, PAYMENT_LOOKUP, TIME_COLUMNS
 from meterbook.sources import monthly
-from meterbook.sources.lookup import write_lookup_csv
+from meterbook.sources.lookup import default_lookup, write_lookup_csv
 from meterbook.sources.tables import Batch
 from tests.rows import PICKUP, at, frame, publish, source_row, source_table
 from tests.support import rows_of
@@ -186,7 +186,7 @@ def test_one_bad_part_spoils_its_whole_file(store, source, content):
 
 
 def test_trouble_with_the_cluster_is_not_blamed_on_a_file():
-    assert not monthly.blames_a_file(RuntimeError("ExecutorLostFailure (executor 7 exited)"))
+    assert not monthly.damage_behind(RuntimeError("ExecutorLostFailure (executor 7 exited)"))
 
 
 def test_a_file_without_a_time_column_fails_the_load(store, source):
@@ -211,3 +211,39 @@ def test_a_repeated_load_adds_copies_unless_it_is_the_same_batch(store, source):
     for batch in (None, None, Batch("nightly"), Batch("nightly")):
         load_files(store, source, JANUARY, batch=batch)
     assert store.ingested.read().count() == 3
+
+
+def test_a_dropoff_in_the_year_ten_thousand_is_rejected_and_blocks_nothing(spark, store, source):
+    table = source_table(source_row(), source_row())
+    dropoffs = pa.array([table[YELLOW_TIMES[1]][0].value, 253_402_304_400 * 10**6], pa.timestamp("us"))
+    publish(source, "2024-01", table.set_column(2, YELLOW_TIMES[1], dropoffs))
+    assert statuses(load_files(store, source, JANUARY)) == [("loaded", 2, 1)]
+    assert clean_trips(store.ingested.read(), default_lookup(spark)).count() == 1
+
+
+def test_skipped_files_keep_their_reason_and_are_loaded_once_when_they_come_again(store, source, monkeypatch):
+    good = source_table(source_row())
+    loaded = publish(source, "2024-01", good)
+    publish(source, "2024-03", good).write_bytes(b"PAR1 cut short on purpose")
+    publish(source, "2024-04", good.slice(0, 0))
+    publish(source, "2024-05", source_table(source_row(vendorid=0), source_row(passenger_count=0)))
+    load_files(store, source, DateWindow.of("2024-01-01", "2024-05-31"))
+    for month in ("2024-02", "2024-03"):
+        publish(source, month, good)
+    # This would fail a retry that read the loaded file again.
+    pq.write_table(pa.table({"other": [1]}), loaded)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(store.ingested, "commit", lambda *_, **__: 1 / 0)
+        retry_skipped(store)
+    assert [file.rows_loaded for file in retry_skipped(store)] == [1, 1, 0, 0]
+    assert [file.reason for file in retry_skipped(store)] == ["empty", "bad_passengers"]
+
+    attempts = rows_of(file_attempts(store), "source_month", "first_reason", "final_reason", "row_count", "first_error")
+    assert [row[1:4] for row in attempts] == [
+        (None, None, 1),
+        ("missing", None, 1),
+        ("unreadable", None, 1),
+        ("empty", "empty", 0),
+        ("bad_passengers", "bad_passengers", 0),
+    ]
+    assert "not a Parquet file" in attempts[2][-1]

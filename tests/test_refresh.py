@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from meterbook import Limits, Store, clean_trips, daily_report
 from meterbook.operators.clean import trip_changes
-from meterbook.plans import maintenance
+from meterbook.plans import maintenance, refresh
 from meterbook.plans.load import replace_lookup
 from meterbook.plans.refresh import merge_into_clean, update_clean, update_report
 from meterbook.schemas import CARD, CASH
 from tests.rows import history, ingested_row
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 OUTLIER = {"trip_distance_miles": 50.0}
 
@@ -53,9 +53,8 @@ def test_a_stored_winner_competes_with_its_unrounded_values(built):
     assert merge(built, ingested_row(trip_distance_miles=3.002, payment_type_id=3)) == []
 
 
-@pytest.mark.parametrize("daily_folders", [False, True], ids=["by month", "by day"])
-def test_any_sequence_of_loads_ends_like_a_rebuild(spark, awkward, tmp_path, daily_folders):
-    store, rows = Store(spark, str(tmp_path), daily_folders), awkward.history()
+def test_any_sequence_of_loads_ends_like_a_rebuild(store, awkward):
+    rows = awkward.history()
     store.lookup.replace(awkward.lookup())
     for part in (2, 0, 1, 0):
         load(store, rows.where(F.pmod(F.xxhash64(*rows.columns), 3) == part))
@@ -66,7 +65,7 @@ def test_any_sequence_of_loads_ends_like_a_rebuild(spark, awkward, tmp_path, dai
 
 
 def test_a_day_that_loses_its_only_trip_leaves_the_report(spark, built):
-    february = [folder for folder in built.clean.version().folders if folder.endswith("2024-02")]
+    february = [folder for folder in built.clean.version().folders if folder.endswith("2024-02-10")]
     load(built, history(spark, ingested_row(trip_id=2, **OUTLIER)))
     assert [str(row.trip_date) for row in built.daily_report().collect()] == ["2024-02-10"]
     assert february and set(february) < set(built.clean.version().folders)
@@ -132,3 +131,24 @@ def test_a_compaction_that_stops_before_its_commit_loses_no_row(built, monkeypat
     with pytest.raises(ZeroDivisionError):
         maintenance.compact(built)
     assert built.ingested.read().count() == 3
+
+
+def test_a_rebuild_shuffles_trips_once_and_spreads_a_busy_day_over_several_files(spark, built, monkeypatch):
+    plans, stage = [], built.clean.stage
+    monkeypatch.setattr(built.clean, "stage", lambda rows: plans.append(plan_of(rows)) or stage(rows))
+    monkeypatch.setattr(refresh, "_ROWS_PER_FILE", 10)
+    built.ingested.append(history(spark, *(ingested_row(pickup_location_id=place % 50) for place in range(100))))
+    refresh.rebuild_clean(built)
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [1]
+    busy, quiet = (len(built.clean.read_days([day]).inputFiles()) for day in ("2024-01-15", "2024-02-10"))
+    assert busy > quiet == 1 and built.clean_trips().count() == 52
+
+
+def test_a_clean_table_without_history_is_relabelled_but_never_rebuilt(spark, store):
+    replace_lookup(store)
+    merge_into_clean(store, history(spark, ingested_row()))
+    effect = maintenance.relabel(store, maintenance.swap_labels(store.lookup.read(), CASH, CARD))
+    assert rows_of(effect, "trip_count", "card_trips_before", "card_trips_after") == [(1, 1, 0)]
+    with pytest.raises(ValueError, match="not made from"):
+        update_clean(store)
+    assert rows_of(store.clean_trips(), "payment_type_name") == [(CASH,)]

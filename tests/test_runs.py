@@ -5,12 +5,14 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 import meterbook
 from meterbook import ChecksFailedError, NothingLoadedError, Store
 from meterbook.__main__ import main
 from meterbook.plans import runs
 from meterbook.plans.maintenance import compare_balances, complete_lookup, monthly_balance
+from meterbook.sources import monthly
 from tests.rows import history, ingested_row, publish, source_row, source_table
 from tests.support import rows_of
 
@@ -149,6 +151,37 @@ def test_a_backfill_resumes_with_each_month_loaded_once(spark, store, files):
     ]
 
 
+def test_a_storage_error_fails_a_backfill_and_resuming_loads_that_month(spark, store, files, monkeypatch):
+    timeout, with_layout = spark._jvm.java.net.SocketTimeoutException("Read timed out"), monthly.with_layout
+    wrapped = spark._jvm.org.apache.spark.SparkException("[FAILED_READ_FILE.NO_HINT] Encountered error", timeout)
+
+    def time_out_in_march(session, file):
+        if file.month == "2024-03":
+            raise Py4JJavaError("staged timeout", wrapped)
+        return with_layout(session, file)
+
+    with monkeypatch.context() as patch, pytest.raises(Py4JJavaError):
+        patch.setattr(monthly, "with_layout", time_out_in_march)
+        meterbook.backfill(files, store, *QUARTER)
+    meterbook.resume(store)
+    assert rows_of(monthly_balance(store), "trip_month", "row_count") == [("2024-01", 2), ("2024-03", 1)]
+
+
+def test_a_backfill_that_loads_nothing_fails_with_no_month_done(store, tmp_path):
+    with pytest.raises(NothingLoadedError, match="missing"):
+        meterbook.backfill(str(tmp_path / "nowhere"), store, *QUARTER)
+    assert meterbook.last_run(store).months_done == []
+
+
+def test_only_the_waived_checks_stop_blocking(store, files):
+    with pytest.raises(ValueError, match="no such checks"):
+        meterbook.run(files, store, *QUARTER, waived=[("clean_trips", "trip_id", "sorted")])
+    with pytest.raises(ChecksFailedError, match=r"'clean': not_null\(payment_type_name\) observed 1\.$"):
+        meterbook.run(files, store, *QUARTER, ["green"], waived=[("clean_trips", "*", "no_unmapped_payment_type")])
+    assert main(["resume", "--store", store.root, "--waive", "clean_trips", "payment_type_name", "not_null"]) == 0
+    assert reported(store) == [("01-15", "green", 1)]
+
+
 def test_the_command_line_reports_failure_and_resumes(store, files, tmp_path):
     where = ["--store", store.root]
     assert (main(["resume", *where]), main(["compact", *where])) == (1, 1)

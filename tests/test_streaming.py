@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,7 +16,7 @@ from meterbook.plans.load import load_files, replace_lookup
 from meterbook.schemas import FLEETS, INGESTED
 from meterbook.sources.tables import Table
 from meterbook.streaming import load_checks, locations, readers, tables
-from tests.rows import arrow_table, ingested_row, publish, source_row, source_table
+from tests.rows import arrow_table, at, ingested_row, publish, source_row, source_table
 from tests.support import rows_of
 
 YEAR = DateWindow.year(2024)
@@ -127,6 +128,47 @@ def test_a_late_pickup_joins_two_spells_across_a_month_end(store, arrive):
     ]
 
 
+def land(store: Store, source: str, job, *rows) -> None:
+    pq.write_table(arrow_table(rows, INGESTED), Path(source, f"{uuid.uuid4().hex}.parquet"))
+    job(readers.landing_history(store.spark, source), store).awaitTermination()
+
+
+def test_files_with_other_column_names_and_types_stream_like_a_batch_load(spark, store, source, tmp_path):
+    for fleet in FLEETS:
+        table = source_table(source_row(fleet=fleet), fleet=fleet)
+        names = {table.column_names[0]: "VendorID", "pu_location_id": "PULocationID", "do_location_id": "DOLocationID"}
+        publish(source, "2024-01", table.rename_columns(names), fleet)
+        publish(source, "2024-02", table.drop_columns("tolls_amount").set_column(0, "vendor_id", [[1.0]]), fleet)
+    tables.keep_ingested(readers.landing_files(spark, source, YEAR, FLEETS), store).awaitTermination()
+    loaded = Store(spark, str(tmp_path / "batch"))
+    assert sum(file.rows_loaded for file in load_files(loaded, source, YEAR, FLEETS)) == 4
+    assert rows_of(store.ingested.read().drop("loaded_at")) == rows_of(loaded.ingested.read().drop("loaded_at"))
+
+    publish(source, "2024-03", source_table(source_row()).drop_columns("tpep_pickup_datetime"))
+    with pytest.raises(StreamingQueryException, match="lacks tpep_pickup_datetime"):
+        tables.keep_ingested(readers.landing_files(spark, source, YEAR, FLEETS), store).awaitTermination()
+    assert store.ingested.version().number == 1
+
+
+def test_absurd_totals_cost_their_windows_the_takings_but_do_not_stop_the_stream(store, source):
+    totals = {1: (1e17, 5e17), 2: (6e16, 7e16), 3: (24.0, 25.0)}
+    rows = (ingested_row(pickup_location_id=place, total_amount=total) for place in totals for total in totals[place])
+    land(store, source, locations.track_demand, *rows)
+    land(store, source, locations.track_demand, ingested_row(pickup_location_id=1))
+    windows = rows_of(locations.demand_table(store).read().drop("window_start").distinct())
+    assert windows == [(1, 3, None), (2, 2, None), (3, 2, 4900)]
+
+
+def test_a_late_pickup_rewrites_only_the_day_of_its_spell_even_if_that_ends_days_later(store, source):
+    spells, start = locations.spells_table(store), at("2024-03-01 00:00:00")
+    for_five_days = [ingested_row(start + timedelta(minutes=30 * step)) for step in range(240)]
+    singles = [ingested_row(f"2024-{day} 08:00:00") for day in ("01-01", "01-02", "01-03", "12-31")]
+    land(store, source, locations.track_spells, *singles, *for_five_days)
+    land(store, source, locations.track_spells, ingested_row("2024-01-02 08:10:00"), ingested_row("2024-03-02 08:10:00"))
+    assert spells.version().changed_days == ["2024-01-02", "2024-03-05"]
+    assert [count for _, count in rows_of(spells.read(), "first_pickup", "pickup_count")] == [1, 2, 1, 241, 1]
+
+
 def test_a_continuous_stream_takes_files_as_they_land(spark, store, source):
     query = tables.keep_ingested(readers.landing_files(spark, source, YEAR, files_per_batch=1), store, every="1 second")
     try:

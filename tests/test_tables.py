@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 import pytest
@@ -10,10 +11,10 @@ from pyspark.sql import functions as F
 
 from meterbook import Store
 from meterbook.schemas import BIGINT, DATE, schema
-from meterbook.sources import store as store_module
+from meterbook.sources.files import Files
 from meterbook.sources.tables import Batch
-from tests.rows import frame
-from tests.support import rows_of
+from tests.rows import frame, history, ingested_row
+from tests.support import plan_of, rows_of
 
 COLUMNS = schema(day=DATE, n=BIGINT)
 
@@ -31,9 +32,9 @@ def table(store):
     return store.table("numbers", schema(id=BIGINT))
 
 
-@pytest.fixture(params=[False, True], ids=["by month", "by day"])
-def dated(spark, tmp_path, request, rows):
-    table = Store(spark, str(tmp_path), daily_folders=request.param).dated_table("days", COLUMNS, "day")
+@pytest.fixture
+def dated(store, rows):
+    table = store.dated_table("days", COLUMNS, "day")
     table.replace(rows(("2024-01-01", 1), ("2024-01-02", 2), ("2024-02-01", 3)))
     return table
 
@@ -112,8 +113,8 @@ def test_appends_are_told_from_replacements(spark, table):
 def test_reading_days_opens_only_their_folders(dated):
     second = dated.read_days(["2024-01-02"])
     assert numbers(second) == [2]
-    assert all("2024-01" in file for file in second.inputFiles())
-    assert numbers(dated.read_from("2024-01-02")) == [2, 3]
+    assert all("2024-01-02" in file for file in second.inputFiles())
+    assert numbers(dated.read_other_days(["2024-01-02"])) == [1, 3]
 
 
 def test_replacing_days_keeps_their_neighbours_and_other_folders(dated, rows):
@@ -131,11 +132,34 @@ def test_a_day_can_be_emptied(dated, rows):
     assert dated.days_changed_since(0) is None
 
 
-def test_a_growing_store_moves_to_daily_folders(store, rows, monkeypatch):
-    table = store.dated_table("days", COLUMNS, "day")
-    table.replace(rows(("2024-01-01", 1), ("2024-01-02", 2), ("2024-02-01", 3)))
-    monkeypatch.setattr(store_module, "DAILY_FOLDERS_FROM_BYTES", 1)
-    table.replace_days(rows(("2024-01-02", 20)), ["2024-01-02"])
-    periods = sorted(folder.rpartition("=")[2] for folder in table.version().folders)
-    assert periods == ["2024-01-01", "2024-01-02", "2024-02"]
-    assert rows_of(table.read_days(["2024-01-02", "2024-02-01"]), "n") == [(3,), (20,)]
+def test_even_a_tiny_table_has_a_folder_per_day(dated):
+    assert sorted(dated.bytes_per_day()) == ["2024-01-01", "2024-01-02", "2024-02-01"]
+
+
+def test_a_commit_finds_its_number_without_listing_the_journal(store, table, monkeypatch):
+    for _ in range(37):
+        table.commit(table.version(), [])
+    monkeypatch.delattr(Files, "_entries")
+    reopened = store.table("numbers", table.schema)
+    reopened.commit(reopened.version(), [])
+    assert table.version().number == 38
+
+
+def test_a_filter_on_fleet_and_month_prunes_folders_and_odd_values_survive(spark, store):
+    usual = [ingested_row(), ingested_row(source_month="2024-02"), ingested_row(taxi_type="green")]
+    store.ingested.append(history(spark, *usual))
+    plan = plan_of(store.ingested.read().where("taxi_type = 'green' AND source_month = '2024-01'"))
+    assert re.search(r"PartitionFilters: \[[^\]]*fleet[^\]]*month", plan)
+    odd = [ingested_row(taxi_type=name) for name in ("", None, " Yellow/")] + [ingested_row(source_month="")]
+    store.ingested.append(history(spark, *odd))
+    assert rows_of(store.ingested.read()) == rows_of(history(spark, *usual, *odd))
+    assert store.ingested.unused_folders() == []
+
+
+def test_deleting_rewrites_only_the_folders_that_hold_such_rows(spark, tmp_path):
+    table = Store(spark, str(tmp_path / "a b%20c")).table("numbers", schema(id=BIGINT))
+    table.append(spark.range(2))
+    (untouched,) = table.version().folders
+    table.append(spark.range(2, 5))
+    table.delete(F.col("id") == 3)
+    assert numbers(table.read()) == [0, 1, 2, 4] and untouched in table.version().folders
