@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 from pyspark.sql import SparkSession
 
 from meterbook import Store, build_session
 from meterbook.datasets import DataFolder
 from tests.awkward import write_awkward_folder
-from tests.support import data_dir
+from tests.rows import data_folder
+from tests.support import data_dir, rows_of
 
 
 @pytest.fixture(scope="session")
@@ -49,3 +52,14 @@ def sample(spark) -> DataFolder:
 def awkward(spark, tmp_path_factory) -> DataFolder:
     """Small tables crowded with ties, repeats, boundary values and values that are not numbers."""
     return DataFolder(spark, write_awkward_folder(tmp_path_factory.mktemp("awkward")))
+
+
+@pytest.fixture
+def outcome(spark, tmp_path):
+    """Run a ready-made job on a data folder of the given rows. Its rows come sorted, with days and times as text."""
+
+    def run(job, ingested=(), *columns: str, **tables) -> list[tuple]:
+        rows = rows_of(job(spark, data_folder(tmp_path, ingested, **tables)), *columns)
+        return [tuple(str(value) if isinstance(value, date) else value for value in row) for row in rows]
+
+    return run

@@ -10,9 +10,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from meterbook.schemas import INGESTED, TIME_COLUMNS, TRIP_FILES
+from meterbook.schemas import INGESTED, PAYMENT_LOOKUP, RUN_REQUESTS, STRING, TIME_COLUMNS, TRIP_FILES
 from meterbook.sources.monthly import file_name
 
 PICKUP = "2024-01-15 10:00:00"
@@ -87,3 +87,25 @@ def publish(folder: str, month: str, table: pa.Table, fleet: str = "yellow") ->
     path = Path(folder, file_name(fleet, month))
     pq.write_table(table, path)
     return path
+
+
+def data_folder(
+    folder: Path,
+    ingested: Iterable[Mapping] = (),
+    yellow: Iterable[Mapping] = (),
+    green: Iterable[Mapping] = (),
+    requests: Iterable[Mapping] = (),
+) -> str:
+    """Write a data folder. Code 1 is cash and 2 card, and a source row is in its pickup's file unless it says so."""
+    codes = ({"payment_type_id": code, "payment_type_name": name} for code, name in enumerate(["Cash", "Credit card"], 1))
+    tables = {
+        "trip_history": arrow_table(ingested, INGESTED),
+        "payment_lookup": arrow_table(codes, PAYMENT_LOOKUP),
+        "run_requests": arrow_table(requests, RUN_REQUESTS),
+    }
+    for fleet, rows in {"yellow": yellow, "green": green}.items():
+        filed = ({"file_month": str(row[TIME_COLUMNS[fleet][0]])[:7], **row} for row in rows)
+        tables[f"{fleet}_trips"] = arrow_table(filed, StructType([*TRIP_FILES[fleet], StructField("file_month", STRING)]))
+    for name, table in tables.items():
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)
