@@ -32,6 +32,13 @@ def sequences_of(plan):
     return sum(pattern.count for pattern in plan)
 
 
+def fewest_possible(lengths, capacity):
+    """Martello and Toth's lower bound: long pieces need a sequence each, and short ones what room those lack."""
+    long, short = lengths[lengths > capacity / 2], lengths[lengths <= capacity / 2]
+    lacking = (short[short >= k].sum() - (capacity - long[long <= capacity - k]).sum() for k in range(capacity // 2 + 1))
+    return len(long) + max(0, math.ceil(max(lacking) / capacity))
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=10).map("".join), max_size=4))
 def test_encoding_word_by_word_equals_encoding_whole_texts(tokenizer, encoder, texts):
@@ -78,7 +85,7 @@ def test_documents_can_be_read_back_from_their_sequences(spark, tokenizer):
     )
     assert found == expected
     assert max(map(len, sequences.values())) == 64
-    assert len(sequences) <= math.ceil(sum(map(len, sequences.values())) / 64) + 3
+    assert len(sequences) == fewest_possible(np.array([len(piece) - 3 for piece in expected.elements()]), 64)
 
 
 def test_no_documents_give_no_pieces_and_an_overlong_piece_is_refused(spark):
