@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -25,6 +25,7 @@ from meterbook.llm.arrays import expand_ranges, look_up, owners_of, run_offsets
 from meterbook.llm.context_tree import END, ROOT, ContextTree, Entries, Predictor, Tokens, home_shards
 from meterbook.llm.tasks import (
     Columns,
+    deal,
     map_batches,
     map_groups,
     map_shards,
@@ -45,7 +46,7 @@ _HOT_WORD_SHARE = 0.25
 
 _CELLS = "shard int, payload binary"
 _LEVEL = (
-    "shard int, payload binary, states array<long>, totals array<long>, kinds array<long>, "
+    "shard int, payload binary, sums array<binary>, "
     "frequent_states array<long>, frequent_words array<long>, frequent_counts array<long>"
 )
 _MESSAGES = "shard int, block long, payload binary, doc_ids array<long>"
@@ -68,6 +69,27 @@ class SuffixTreeModel:
         return int(self.tree.totals[ROOT])
 
 
+def _partial_sums_by_state(sums: np.ndarray, shards: int) -> list[bytes]:
+    """A shard's rows of sums, with a column per state, as one payload for each task that adds them up."""
+    states, adders = np.flatnonzero(sums.any(axis=0)), math.isqrt(shards)
+    return [pack(own, *sums[:, own]) for own in (states[states % adders == adder] for adder in range(adders))]
+
+
+def _sum_by_state(cells: DataFrame, shards: int, shape: tuple[int, int]) -> np.ndarray:
+    """The total of all shards' :func:`_partial_sums_by_state`. Only this total is collected."""
+
+    def total(payloads: Iterable[bytes]) -> np.ndarray:
+        sums = np.zeros(shape)
+        for states, *values in map(unpack, payloads):
+            sums[:, states] += values
+        return sums
+
+    def add_up(own: Iterator[dict]) -> Iterator[Columns]:
+        yield {"payload": _partial_sums_by_state(total(cell["payload"] for cell in own), 1)}
+
+    return total(row.payload for row in map_shards(cells, math.isqrt(shards), add_up, "payload binary").collect())
+
+
 def _count_level(docs: DataFrame, tree: ContextTree, shards: int, least: int) -> DataFrame:
     """One stored row per shard: the counts after the deepest contexts, their sums, and those of ``least`` or more."""
 
@@ -81,14 +103,12 @@ def _count_level(docs: DataFrame, tree: ContextTree, shards: int, least: int) ->
 
     def add_up(cells: Iterator[dict]) -> Iterator[Columns]:
         counts = Entries.total(Entries.read(cell["payload"]) for cell in cells)
-        kinds, frequent = np.bincount(counts.states), counts[counts.values >= least]
-        states = np.flatnonzero(kinds)
+        totals_and_kinds = np.array([np.bincount(counts.states, counts.values), np.bincount(counts.states)])
+        frequent = counts[counts.values >= least]
         yield one_row(
             shard=int(home_shards(counts.words[:1], shards)[0]),
             payload=counts.payload(),
-            states=states,
-            totals=np.bincount(counts.states, counts.values)[states].astype(np.int64),
-            kinds=kinds[states],
+            sums=_partial_sums_by_state(totals_and_kinds, shards),
             frequent_states=frequent.states,
             frequent_words=frequent.words.view(np.int64),
             frequent_counts=frequent.values,
@@ -97,25 +117,17 @@ def _count_level(docs: DataFrame, tree: ContextTree, shards: int, least: int) ->
     return materialize(map_shards(map_batches(docs, count, _CELLS), shards, add_up, _LEVEL), "next-words")
 
 
-def _collect(rows: DataFrame) -> list[np.ndarray]:
-    """The columns, in a fixed order of rows, of a result that has at most one row per context."""
-    table = rows.toArrow()
-    return [column.to_numpy() for column in table.sort_by([(name, "ascending") for name in rows.columns]).columns]
-
-
-def _with_totals(tree: ContextTree, level: DataFrame) -> ContextTree:
-    parts = level.select(F.inline(F.arrays_zip("states", "totals", "kinds")))
-    states, level_totals, level_kinds = _collect(parts.groupBy("states").sum("totals", "kinds"))
-    totals, kinds = tree.totals.copy(), tree.kinds.copy()
-    totals[states], kinds[states] = level_totals, level_kinds
-    return replace(tree, totals=totals, kinds=kinds)
+def _with_totals(tree: ContextTree, level: DataFrame, shards: int) -> ContextTree:
+    cells = level.select(F.posexplode("sums").alias("shard", "payload"))
+    totals, kinds = _sum_by_state(cells, shards, (2, len(tree.keys))).astype(np.int64)
+    return replace(tree, totals=tree.totals + totals, kinds=tree.kinds + kinds)
 
 
 def _frequent_pairs(level: DataFrame, least: int) -> Entries:
     pairs = level.select(F.inline(F.arrays_zip("frequent_words", "frequent_states", "frequent_counts")))
-    words, states, counts = _collect(pairs.where(F.col("frequent_counts") >= least))
+    words, states, counts = (column.to_numpy() for column in pairs.where(F.col("frequent_counts") >= least).toArrow())
     entries = Entries(words.view(np.uint64), states, counts)
-    return entries[np.argsort(entries.words, kind="stable")]
+    return entries[np.lexsort((entries.states, entries.words))]
 
 
 def _divergences(tree: ContextTree, counts: DataFrame, shards: int, first_state: int) -> np.ndarray:
@@ -131,12 +143,11 @@ def _divergences(tree: ContextTree, counts: DataFrame, shards: int, first_state:
         own = predictor.probabilities(tested.words, tested.states, left_out=1)
         shorter = predictor.probabilities(tested.words, tree.fallbacks[tested.states], left_out=1)
         gains = np.bincount(tested.states, tested.values * np.log(own / shorter))
-        yield {"state": np.flatnonzero(gains), "gain": gains[gains != 0]}
+        payloads = _partial_sums_by_state(gains[None], shards)
+        yield {"shard": range(len(payloads)), "payload": payloads}
 
-    states, gains = _collect(map_shards(counts, shards, measure, "state long, gain double").groupBy("state").sum("gain"))
-    divergences = np.zeros(len(tree.keys))
-    divergences[states] = gains / tree.totals[states]
-    return divergences[first_state:]
+    (gains,) = _sum_by_state(map_shards(counts, shards, measure, _CELLS), shards, (1, len(tree.keys)))
+    return gains[first_state:] / tree.totals[first_state:]
 
 
 def fit_suffix_tree(
@@ -160,7 +171,7 @@ def fit_suffix_tree(
     docs = docs.select("text")
     shards, tree = shard_count(docs, _SHARD_BYTES), ContextTree(discount)
     level = _count_level(docs, tree, shards, min_count)
-    tree, counts = _with_totals(tree, level), level.select("shard", "payload")
+    tree, counts = _with_totals(tree, level, shards), level.select("shard", "payload")
     least = max(min_count, math.ceil(min_probability * tree.totals[ROOT]))
     words = _frequent_pairs(level, least)
     for depth in range(max_depth):
@@ -171,7 +182,7 @@ def fit_suffix_tree(
             break
         settled, tree = tree.retained, tree.deepened(pairs.states, pairs.words)
         level = _count_level(docs, tree, shards, least)
-        tree, counts = _with_totals(tree, level), counts.union(level.select("shard", "payload"))
+        tree, counts = _with_totals(tree, level, shards), counts.union(level.select("shard", "payload"))
         diverges = _divergences(tree, counts, shards, len(settled)) >= min_divergence
         tree = replace(tree, retained=np.concatenate([settled, diverges]))
     return SuffixTreeModel(tree, counts, shards, words.words, words.values / max(tree.totals[ROOT], 1))
@@ -267,4 +278,6 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     questions = map_batches(rows.withColumn("row", F.monotonically_increasing_id()), scorer.ask, _MESSAGES)
     messages = map_batches(model.counts, scorer.serve, _MESSAGES).union(questions)
     answers = map_shards(messages, model.shards, scorer.answer, _MESSAGES, order=["block"])
-    return map_groups(answers.repartition("block"), ["block"], scorer.add_up, _SCORES, [F.isnull("doc_ids"), "shard"])
+    # A block's number holds its task in the high bits and its first row in the low ones.
+    by_block = deal(answers, F.shiftright("block", 33) + F.col("block") % 2**33, model.shards)
+    return map_groups(by_block, ["block"], scorer.add_up, _SCORES, [F.isnull("doc_ids"), "shard"])

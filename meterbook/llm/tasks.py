@@ -78,6 +78,12 @@ def map_groups(
     return map_batches(rows.sortWithinPartitions(*keys, *order), run, schema)
 
 
+def deal(rows: DataFrame, number: Column, partitions: int) -> DataFrame:
+    """Shuffle rows by a whole number in turn, which unlike a hash never piles few large groups onto one task."""
+    partitions = min(partitions, MAX_SHUFFLE_PARTITIONS)
+    return rows.repartitionById(partitions, F.pmod(number, F.lit(partitions)).cast("int"))
+
+
 def map_shards(
     cells: DataFrame,
     shards: int,
@@ -86,9 +92,7 @@ def map_shards(
     order: Sequence[str | Column] = (),
 ) -> DataFrame:
     """Deal cells out evenly by their ``shard`` number and stream each shard's cells through ``work``."""
-    partitions = min(shards, MAX_SHUFFLE_PARTITIONS)
-    dealt = cells.repartitionById(partitions, F.pmod("shard", F.lit(partitions)).cast("int"))
-    return map_groups(dealt, ["shard"], work, schema, order)
+    return map_groups(deal(cells, F.col("shard"), shards), ["shard"], work, schema, order)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
