@@ -26,8 +26,8 @@ CALIBRATION_FOLDS = 3
 # Added to every length, so that a byte or two saved on a tiny text is weak evidence.
 _DAMPING_BYTES = 64
 
-# Weights of the constant, the percentage saved and the compression ratio before any label is seen.
-_PRIOR_WEIGHTS = np.array([0.0, 0.5, 0.0])
+# Weights of the constant, the saving, the compression ratio and the shortness before any label is seen.
+_PRIOR_WEIGHTS = np.array([0.0, 0.5, 0.0, 0.0])
 
 
 @dataclass(frozen=True)
@@ -64,7 +64,10 @@ def _compressed_sizes(dictionary: bytes, texts: Sequence[bytes]) -> np.ndarray:
 def _evidence(dictionaries: tuple[bytes, bytes], texts: Sequence[bytes]) -> np.ndarray:
     as_bad, as_good = (_compressed_sizes(dictionary, texts) for dictionary in dictionaries)
     lengths = np.array([len(text) for text in texts], float) + _DAMPING_BYTES
-    return np.column_stack([np.ones(len(texts)), 100 * (as_bad - as_good) / lengths, as_good / lengths])
+    # Flattening the large savings of clear cases lets the fit attend to the close ones.
+    saving = np.arcsinh(100 * (as_bad - as_good) / lengths)
+    ratio = np.log((as_good + _DAMPING_BYTES / 2) / lengths)
+    return np.column_stack([np.ones(len(texts)), saving, ratio, _DAMPING_BYTES / lengths])
 
 
 def fit_compression_classifier(
