@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import pytest
 
@@ -26,10 +27,23 @@ def corpus():
     return [*enumerate(texts), *odd_rows()]
 
 
+def ngrams(text):
+    words = (text or "").encode().lower().split()
+    return {b" ".join(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} if words else {text or ""}
+
+
+def are_similar(one, other):
+    shared = len(one & other)
+    return 5 * shared >= 4 * (len(one) + len(other) - shared)
+
+
 def plain_classes(rows):
-    words = [tuple((text or "").encode().lower().split()) for _, text in rows]
-    sets = [{own[at : at + 5] for at in range(max(len(own) - 4, 1))} if own else {text or ""} for own, (_, text) in zip(words, rows)]
-    linked = [{other for other, theirs in enumerate(sets) if 5 * len(own & theirs) >= 4 * len(own | theirs)} for own in sets]
+    sets = [ngrams(text) for _, text in rows]
+    linked = [{number} for number in range(len(rows))]
+    for one, other in combinations(range(len(rows)), 2):
+        if 0.75 < len(sets[one]) / len(sets[other]) < 1.3 and are_similar(sets[one], sets[other]):
+            linked[one].add(other)
+            linked[other].add(one)
     for (doc_id, _), own in zip(rows, linked):
         reached = own
         while (wider := set().union(*(linked[other] for other in reached))) != reached:
