@@ -54,7 +54,8 @@ def _best_split(
     left = np.array([np.bincount(cells, amount, width * _BINS).reshape(width, _BINS).cumsum(1) for amount in amounts])
     right = left[:, :, -1:] - left
     (left_value, left_gain), (right_value, right_gain) = _leaf(*left[:2], bounds), _leaf(*right[:2], bounds)
-    allowed = (np.minimum(left[2], right[2]) >= _MIN_LEAF_ROWS) & (directions[:, None] * (right_value - left_value) >= 0)
+    in_order = directions[:, None] * (right_value - left_value) >= 0
+    allowed = in_order & (np.minimum(left[2], right[2]) >= _MIN_LEAF_ROWS)
     gains = np.where(allowed, left_gain + right_gain - _leaf(gradients.sum(), curvatures.sum(), bounds)[1], 0.0)
     if gains.max() < _MIN_GAIN:
         return None
@@ -63,7 +64,12 @@ def _best_split(
 
 
 def _grow_tree(
-    rows: np.ndarray, bins: np.ndarray, gradients: np.ndarray, curvatures: np.ndarray, directions: np.ndarray, depth: int
+    rows: np.ndarray,
+    bins: np.ndarray,
+    gradients: np.ndarray,
+    curvatures: np.ndarray,
+    directions: np.ndarray,
+    depth: int,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """One tree's features, thresholds and values, and the leaf of each row."""
     size = 2 ** (depth + 1) - 1

@@ -23,10 +23,9 @@ from meterbook.llm.arrays import expand_ranges, runs
 from meterbook.llm.tasks import Columns, map_batches, map_groups, one_row, rows_of
 from meterbook.llm.tokenizing import read_tokenizer
 
-_FORMATTED = (
-    "conv_id long, part long, section int, n_turns long, formatted string, input_ids array<int>, loss_mask array<boolean>"
-)
-_READ_BACK = "conv_id long, part long, section int, roles array<string>, texts array<string>, loss_text string, formatted_chars long"
+_PLACE = "conv_id long, part long, section int"
+_FORMATTED = f"{_PLACE}, n_turns long, formatted string, input_ids array<int>, loss_mask array<boolean>"
+_READ_BACK = f"{_PLACE}, roles array<string>, texts array<string>, loss_text string, formatted_chars long"
 _DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
 
@@ -84,7 +83,9 @@ class ChatTemplate:
 
     def parse(self, formatted: str) -> list[tuple[str, str]]:
         """The turns that :meth:`render` was given."""
-        turns = (turn.removeprefix(self.turn_start).split(self.text_start) for turn in formatted.split(self.turn_end)[:-1])
+        turns = (
+            turn.removeprefix(self.turn_start).split(self.text_start) for turn in formatted.split(self.turn_end)[:-1]
+        )
         return [(self.unescape(role), self.unescape(text)) for role, text in turns]
 
 
@@ -173,7 +174,9 @@ def read_back(
             keys = batch.select(["conv_id", "part", "section"]).to_pylist()
             for key, ids, mask in zip(keys, batch["input_ids"], batch["loss_mask"]):
                 ids, mask = ids.values.to_numpy(), mask.values.to_numpy(zero_copy_only=False)
-                decoded = [(on, tokenizer.decode(ids[run].tolist(), skip_special_tokens=False)) for on, run in runs(mask)]
+                decoded = [
+                    (on, tokenizer.decode(ids[run].tolist(), skip_special_tokens=False)) for on, run in runs(mask)
+                ]
                 whole = "".join(text for _, text in decoded)
                 roles, texts = zip(*full_template.parse(whole))
                 trained = "".join(full_template.unescape(text) for on, text in decoded if on)

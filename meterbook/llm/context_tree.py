@@ -70,7 +70,8 @@ class Entries:
         """The entries as a cell's payload, which holds each word once."""
         offsets = run_offsets(self.words)
         numbers = (np.diff(offsets), self.states, self.values)
-        return pack(self.words[offsets[:-1]], *(part.astype(np.min_scalar_type(part.max(initial=0))) for part in numbers))
+        narrowed = (part.astype(np.min_scalar_type(part.max(initial=0))) for part in numbers)
+        return pack(self.words[offsets[:-1]], *narrowed)
 
     def cells(self, shards: np.ndarray) -> Iterator[tuple[int, bytes]]:
         """Given each entry's shard, every shard with the payload of its entries."""

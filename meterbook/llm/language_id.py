@@ -132,7 +132,10 @@ def _estimate_model(cells: Iterator[dict], order: int) -> Iterator[Columns]:
 def _uncalibrated(sample: DataFrame, order: int) -> LanguageIdentifier:
     counts = map_batches(sample, lambda batches: _count_ngrams(batches, order), "lang string, counts binary")
     models = map_groups(
-        counts.repartition("lang"), ["lang"], lambda cells: _estimate_model(cells, order), "lang string, levels array<binary>"
+        counts.repartition("lang"),
+        ["lang"],
+        lambda cells: _estimate_model(cells, order),
+        "lang string, levels array<binary>",
     )
     rows = sorted(models.collect(), key=lambda row: row.lang)
     levels = [[kneser_ney.Level(*unpack(level)) for level in row.levels] for row in rows]
@@ -176,7 +179,9 @@ def fit_language_identifier(docs: DataFrame, *, order: int = 4, sample_bytes: in
     sample = bounded_sample(usable, text_cost(), sample_bytes, by=F.col("lang"))
     sample = sample.select("lang", F.make_valid_utf8("text").alias("text"))
     set_aside = lot("text") < _CALIBRATION_SHARE
-    final, trial = concurrently(docs.sparkSession, lambda rows: _uncalibrated(rows, order), [sample, sample.where(~set_aside)])
+    final, trial = concurrently(
+        docs.sparkSession, lambda rows: _uncalibrated(rows, order), [sample, sample.where(~set_aside)]
+    )
     usual, weights = _calibration(trial, sample.where(set_aside))
     return replace(final, usual_bits=np.array([usual.get(name, np.inf) for name in final.languages]), weights=weights)
 
@@ -202,4 +207,6 @@ def identify_language(docs: DataFrame, identifier: LanguageIdentifier, *, min_sc
         entropy = pa.array(bits, mask=np.isnan(bits))
         return {"lang_pred": names, "score": scores, "rejected": scores < min_score, "cross_entropy": entropy}
 
-    return with_fields(docs, per_text(identify, "lang_pred string, score double, rejected boolean, cross_entropy double"))
+    return with_fields(
+        docs, per_text(identify, "lang_pred string, score double, rejected boolean, cross_entropy double")
+    )

@@ -73,7 +73,8 @@ class Shingles:
     def similarities(self) -> np.ndarray:
         """The exact Jaccard similarity of every two different texts, each of which must have an n-gram."""
         count = len(self.offsets) - 1
-        kinds, texts = np.divmod(np.sort(pd.unique(pd.factorize(self.hashes)[0] * count + owners_of(self.offsets))), count)
+        memberships = pd.unique(pd.factorize(self.hashes)[0] * count + owners_of(self.offsets))
+        kinds, texts = np.divmod(np.sort(memberships), count)
         sizes = np.bincount(texts, minlength=count)
         is_shared = np.bincount(kinds) > 1
         columns, texts = (np.cumsum(is_shared) - 1)[kinds[is_shared[kinds]]], texts[is_shared[kinds]]

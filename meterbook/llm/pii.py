@@ -52,7 +52,9 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         for _, texts in blocks(batch["text"], _BLOCK_BYTES):
             seen = Counter(_describe(text, candidate) for _, text, found in propose(texts) for candidate in found)
-            yield {"votes": [votes for votes, _ in seen], "features": [slots for _, slots in seen], "n": [*seen.values()]}
+            yield {
+                "votes": [votes for votes, _ in seen], "features": [slots for _, slots in seen], "n": [*seen.values()]
+            }
 
 
 def _matrix(rows: list[list[int]], width: int) -> np.ndarray:
@@ -76,7 +78,9 @@ def fit_pii_classifier(docs: DataFrame, *, prior: float = 0.3, sample_spans: int
     return fit_span_classifier(label_model, _matrix(votes, len(LABELERS)), _matrix(features, _FEATURES))
 
 
-def _accepted_spans(texts: Texts, classifier: SpanClassifier, min_score: float) -> Iterator[tuple[int, str, list[dict]]]:
+def _accepted_spans(
+    texts: Texts, classifier: SpanClassifier, min_score: float
+) -> Iterator[tuple[int, str, list[dict]]]:
     """Each text with candidates and its spans by start. An uncertain span inside another one is dropped."""
     for number, text, found in propose(texts):
         found.sort(key=lambda candidate: (candidate.start, -candidate.end, not candidate.certain))

@@ -29,8 +29,8 @@ _GIVEN_NAMES = frozenset(
 )
 _SURNAMES = frozenset(
     """Anderson Becker Bernard Brown Davis Doe Dubois Durand Fernandez Fischer Garcia Gomez Gonzalez Hernandez Hoffmann
-    Jackson Johnson Jones Laurent Lee Leroy Lopez Martin Martinez Meyer Miller Moore Moreau Mueller Perez Petit Rodriguez
-    Sanchez Schmidt Schneider Schulz Smith Taylor Thompson Wagner Weber White Williams Wilson""".split()
+    Jackson Johnson Jones Laurent Lee Leroy Lopez Martin Martinez Meyer Miller Moore Moreau Mueller Perez Petit
+    Rodriguez Sanchez Schmidt Schneider Schulz Smith Taylor Thompson Wagner Weber White Williams Wilson""".split()
 )
 
 # Parts that real values contain: top-level domains, card issuers' prefixes, calling codes, countries

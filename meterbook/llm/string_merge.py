@@ -42,7 +42,9 @@ def front_encode(strings: Sequence[bytes], lcps: np.ndarray) -> tuple[np.ndarray
 def front_decode(lcps: np.ndarray, tail_lengths: np.ndarray, tails: np.ndarray) -> list[bytes]:
     """The strings that :func:`front_encode` was given."""
     raw, offsets, string = tails.tobytes(), offsets_of(tail_lengths).tolist(), b""
-    return [string := string[:shared] + raw[start:end] for shared, start, end in zip(lcps.tolist(), offsets, offsets[1:])]
+    return [
+        string := string[:shared] + raw[start:end] for shared, start, end in zip(lcps.tolist(), offsets, offsets[1:])
+    ]
 
 
 def compare_from(first: bytes, second: bytes, known: int) -> tuple[bool, int]:

@@ -162,7 +162,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for rows, texts in blocks(batch["text"]):
             spans = batch["spans"][rows]
             owners = np.repeat(np.arange(len(texts)), spans.value_lengths().fill_null(0).to_numpy())
-            starts, ends = merge_spans(*(owners * _TEXT_STRIDE + bound.to_numpy() for bound in spans.flatten().flatten()))
+            starts, ends = merge_spans(
+                *(owners * _TEXT_STRIDE + bound.to_numpy() for bound in spans.flatten().flatten())
+            )
             (owners, starts), ends = np.divmod(starts, _TEXT_STRIDE), ends % _TEXT_STRIDE
             kept_from, kept_to = ([0, *(texts.offsets[owners] + ends)], [*(texts.offsets[owners] + starts), None])
             kept = b"".join(texts.raw[start:end] for start, end in zip(kept_from, kept_to))

@@ -84,7 +84,9 @@ class QuerySearch:
             after = suffixes[tried] + lengths[tried]
             occurs = next_low[after] < next_high[after]
             tried, after = tried[occurs], after[occurs]
-            longer = self._index.concatenate((low[tried], high[tried]), lengths[tried], (next_low[after], next_high[after]))
+            longer = self._index.concatenate(
+                (low[tried], high[tried]), lengths[tried], (next_low[after], next_high[after])
+            )
             grows = longer[0] < longer[1]
             low[tried[grows]], high[tried[grows]] = longer[0][grows], longer[1][grows]
             lengths[tried[grows]] += 2**level

@@ -243,7 +243,9 @@ class _Scorer:
             texts, *parts = unpack(cell["payload"])
             sums[:, texts] += parts
         tokens, known = sums[:2].astype(np.int64)
-        yield {"doc_id": first["doc_ids"], "n_tokens": tokens, "n_known": known, "base_score": sums[2], "score": sums[3]}
+        yield {
+            "doc_id": first["doc_ids"], "n_tokens": tokens, "n_known": known, "base_score": sums[2], "score": sums[3]
+        }
 
 
 def _partial_sums(predictor: Predictor, payload: bytes) -> bytes:

@@ -139,7 +139,9 @@ def per_text(work: Callable[[Texts], Columns], schema: str, block_bytes: int = B
     arrow_schema = to_arrow_schema(spark_schema)
 
     def run(column: pa.Array) -> pa.Array:
-        parts = [pa.RecordBatch.from_pydict(dict(work(texts)), arrow_schema) for _, texts in blocks(column, block_bytes)]
+        parts = [
+            pa.RecordBatch.from_pydict(dict(work(texts)), arrow_schema) for _, texts in blocks(column, block_bytes)
+        ]
         return pa.concat_batches(parts or [pa.RecordBatch.from_pylist([], arrow_schema)]).to_struct_array()
 
     # The mark keeps the optimizer from running the function again for a filter on its result.

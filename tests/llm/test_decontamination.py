@@ -67,8 +67,12 @@ def test_every_query_suffix_gets_its_longest_match_and_all_its_places(text, quer
 
 @pytest.mark.parametrize("options", [{}, {"shard_bytes": 200, "block_bytes": 200}])
 def test_hits_equal_those_of_a_plain_search(spark, options):
-    marked = mark_contamination(documents(spark, DOCUMENTS), spark.createDataFrame(ITEMS, SCHEMA).coalesce(1), **options)
-    found = Counter((row.doc_id, row.n_words, row.n_hit, tuple(row.item_ids), row.contaminated) for row in marked.collect())
+    marked = mark_contamination(
+        documents(spark, DOCUMENTS), spark.createDataFrame(ITEMS, SCHEMA).coalesce(1), **options
+    )
+    found = Counter(
+        (row.doc_id, row.n_words, row.n_hit, tuple(row.item_ids), row.contaminated) for row in marked.collect()
+    )
     assert found == Counter((doc_id, *plain_hits(text)) for doc_id, text in DOCUMENTS)
 
 

@@ -48,7 +48,9 @@ def plain_classes(rows):
         reached = own
         while (wider := set().union(*(linked[other] for other in reached))) != reached:
             reached = wider
-        yield doc_id, min((rows[other][0] for other in reached if rows[other][0] is not None), default=None), len(own) - 1
+        yield doc_id, min(
+            (rows[other][0] for other in reached if rows[other][0] is not None), default=None
+        ), len(own) - 1
 
 
 def test_bands_are_the_most_selective_that_reach_the_recall():

@@ -55,7 +55,8 @@ def test_held_out_quality_is_predicted(result):
 def test_the_rules_keep_good_documents_and_no_bad_ones(result):
     rows = result(jobs.boosted_quality_rules)
     assert list(rows[list(COUNTS)].itertuples(index=False)) == list(map(plain_counts, rows.text))
-    assert rows.kept[(rows.quality == 1) & ~rows.base_failed].mean() > 0.99 and rows.kept[rows.quality == 0].mean() < 0.05
+    assert rows.kept[(rows.quality == 1) & ~rows.base_failed].mean() > 0.99
+    assert rows.kept[rows.quality == 0].mean() < 0.05
 
 
 def test_spans_are_found_only_where_there_is_personal_data(result):

@@ -15,7 +15,9 @@ from meterbook.llm.texts import Texts
 from meterbook.llm.tokenizing import CachingEncoder, read_tokenizer
 from tests.llm.corpora import documents, odd_rows, prose
 
-FRAGMENTS = ["a", "the", " ", "  ", "\n", "\t", "\r\n", "'s", "'", "7", ".", "é", "🙂", "\u00a0", "\u2003", "<|endoftext|>"]
+FRAGMENTS = [
+    "a", "the", " ", "  ", "\n", "\t", "\r\n", "'s", "'", "7", ".", "é", "🙂", "\u00a0", "\u2003", "<|endoftext|>"
+]
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +37,9 @@ def sequences_of(plan):
 def fewest_possible(lengths, capacity):
     """Martello and Toth's lower bound: long pieces need a sequence each, and short ones what room those lack."""
     long, short = lengths[lengths > capacity / 2], lengths[lengths <= capacity / 2]
-    lacking = (short[short >= k].sum() - (capacity - long[long <= capacity - k]).sum() for k in range(capacity // 2 + 1))
+    lacking = (
+        short[short >= k].sum() - (capacity - long[long <= capacity - k]).sum() for k in range(capacity // 2 + 1)
+    )
     return len(long) + max(0, math.ceil(max(lacking) / capacity))
 
 
@@ -70,15 +74,21 @@ def test_a_billion_pieces_are_packed_with_hardly_any_padding():
 
 
 def test_documents_can_be_read_back_from_their_sequences(spark, tokenizer):
-    rows = [(number, prose(number, number)) for number in range(120)] + odd_rows() + [(500, " a" * 63), (501, " a" * 64)]
+    rows = [
+        (number, prose(number, number)) for number in range(120)
+    ] + odd_rows() + [(500, " a" * 63), (501, " a" * 64)]
     packed = pack_pieces(cut_pieces(documents(spark, rows), capacity=64), capacity=64)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
+    sequences = {
+        row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()
+    }
 
     expected = Counter()
     for doc_id, text in rows:
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
         ends = range((len(ids) - 1) % 64 + 1, len(ids) + 1, 64)
-        expected.update((doc_id, piece, max(end - 64, 0), *ids[max(end - 64, 0) : end]) for piece, end in enumerate(ends))
+        expected.update(
+            (doc_id, piece, max(end - 64, 0), *ids[max(end - 64, 0) : end]) for piece, end in enumerate(ends)
+        )
     found = Counter(
         (row.doc_id, row.piece, row.start, *sequences[row.sequence_id][row.offset : row.offset + row.length])
         for row in packed.collect()

@@ -46,7 +46,9 @@ def classifier(docs):
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join))
 def test_candidates_are_the_matches_of_the_plain_patterns(text):
     found = [candidate[:3] for _, _, candidates in propose(Texts.of([text])) for candidate in candidates]
-    assert found == [(one.kind, *match.span()) for one in PROPOSERS for match in re.finditer(one.pattern, text, re.ASCII)]
+    assert found == [
+        (one.kind, *match.span()) for one in PROPOSERS for match in re.finditer(one.pattern, text, re.ASCII)
+    ]
 
 
 def test_long_runs_neither_stall_nor_break_the_search():

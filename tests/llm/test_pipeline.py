@@ -27,7 +27,9 @@ def folder(tmp_path_factory):
     ]
     extra = dict.fromkeys(CLASHING_NAMES, "extra")
     tables = {
-        "documents": [{"doc_id": doc_id, "text": text, "n_chars": text and len(text) or None} | extra for doc_id, text in rows],
+        "documents": [
+            {"doc_id": doc_id, "text": text, "n_chars": text and len(text) or None} | extra for doc_id, text in rows
+        ],
         "labels": [{"doc_id": doc_id, "quality": label} for doc_id, label in labels],
         "benchmark": [{"item_id": 1, "text": item}],
     }
@@ -42,7 +44,8 @@ def test_every_stage_takes_effect_and_clean_documents_arrive_whole(spark, folder
     for row in corpus_pipeline.run(spark, folder).where("doc_id BETWEEN 0 AND 2000").orderBy("piece").collect():
         ids.setdefault(row.doc_id, []).extend(np.frombuffer(row.ids, "<u4").tolist())
     good = {doc_id: text for doc_id, text in labelled_corpus()[0] if doc_id % 2}
-    assert {doc_id: tokenizer.decode(own[:-1]) for doc_id, own in ids.items()} == good | {PRIVATE: prose(2003, 150) + " [EMAIL]"}
+    texts = {doc_id: tokenizer.decode(own[:-1]) for doc_id, own in ids.items()}
+    assert texts == good | {PRIVATE: prose(2003, 150) + " [EMAIL]"}
 
 
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[2:]])

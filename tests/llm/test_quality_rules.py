@@ -26,7 +26,9 @@ def plain_counts(text):
 
 
 @settings(deadline=None, database=None, max_examples=200)
-@given(st.lists(st.lists(st.sampled_from(["a ", "b ", "a\n", "\n", " ", "é#", "\r"]), max_size=16).map("".join), max_size=4))
+@given(
+    st.lists(st.lists(st.sampled_from(["a ", "b ", "a\n", "\n", " ", "é#", "\r"]), max_size=16).map("".join), max_size=4),
+)
 def test_statistics_equal_plain_counts(texts):
     found = text_statistics(Texts.of(texts))
     assert list(zip(*(found[name] for name in COUNTS))) == [plain_counts(text) for text in texts]
@@ -37,7 +39,9 @@ def test_constraints_hold_against_the_labels_while_free_features_follow_them():
     labels = (rows[:, 0] - rows[:, 1] + np.sin(12 * rows).sum(axis=1) / 4 > 0).astype(int)
     forest = fit_forest(rows, labels, np.array([1, -1, 0]))
     assert np.mean((forest.probabilities(rows) > 0.5) == labels) > 0.85
-    rising, falling, free = (forest.probabilities(rows + 0.05 * step) - forest.probabilities(rows) for step in np.eye(3))
+    rising, falling, free = (
+        forest.probabilities(rows + 0.05 * step) - forest.probabilities(rows) for step in np.eye(3)
+    )
     assert rising.min() >= -1e-12 and falling.max() <= 1e-12 and free.min() < 0 < free.max()
 
 
@@ -57,5 +61,7 @@ def test_without_labels_the_fixed_rules_decide_alone_and_exactly_at_their_limits
     words = [f"w{number}" for number in range(50)]
     texts = [words[:49], words, words[:25] + ["x"] * 25, words[:24] + ["x"] * 26]
     judged = apply_quality_rules(documents(spark, enumerate(map(" ".join, texts))), forest).collect()
-    assert [(row.base_failed, row.kept) for row in judged] == [(True, False), (False, True), (False, True), (True, False)]
+    assert [(row.base_failed, row.kept) for row in judged] == [
+        (True, False), (False, True), (False, True), (True, False)
+    ]
     assert apply_quality_rules(documents(spark, []), forest).collect() == []

@@ -40,14 +40,24 @@ class PlainTree:
         if not context:
             return (count + 0.5) / (total + 0.5 * (len(self.after[()]) + 1))
         kinds = len(self.after[context]) - (left_out and not count)
-        return (max(count - DISCOUNT, 0) + DISCOUNT * kinds * self.chance(token, self.fallback(context), left_out)) / total
+        return (
+            max(count - DISCOUNT, 0) + DISCOUNT * kinds * self.chance(token, self.fallback(context), left_out)
+        ) / total
 
     def divergence(self, context):
-        ratio = {token: self.chance(token, context, 1) / self.chance(token, self.fallback(context), 1) for token in self.after[context]}
-        return sum(count * math.log(ratio[token]) for token, count in self.after[context].items()) / self.totals[context]
+        ratio = {
+            token: self.chance(token, context, 1) / self.chance(token, self.fallback(context), 1)
+            for token in self.after[context]
+        }
+        return sum(
+            count * math.log(ratio[token]) for token, count in self.after[context].items()
+        ) / self.totals[context]
 
     def score(self, text):
-        seen = [(token, [context for context in contexts if context in self.retained][-1]) for token, contexts in events(text)]
+        seen = [
+            (token, [context for context in contexts if context in self.retained][-1])
+            for token, contexts in events(text)
+        ]
         return (
             len(seen),
             sum(token in self.after[()] for token, _ in seen),

@@ -32,7 +32,9 @@ def test_payloads_return_their_arrays():
 
 
 def test_a_sample_keeps_its_bound_serves_rare_classes_and_ignores_partitioning(spark):
-    rows = spark.range(5000, numPartitions=2).withColumn("kind", F.expr("IF(id < 3, 'rare', IF(id < 9, NULL, 'common'))"))
+    rows = spark.range(5000, numPartitions=2).withColumn(
+        "kind", F.expr("IF(id < 3, 'rare', IF(id < 9, NULL, 'common'))")
+    )
     first, second = (
         sorted(bounded_sample(part, F.lit(1), 100, by=F.col("kind")).collect()) for part in (rows, rows.repartition(3))
     )
