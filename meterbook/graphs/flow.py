@@ -77,8 +77,9 @@ def flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-5)
     moves = materialize(_moves(routes, locations, damping), "moves").repartition(*_NODE).cache()
     try:
         all_at_depot = (F.col("destination") == _DEPOT).cast("double")
-        first_moves = moves.where(F.col("location_id") == _DEPOT).select("taxi_type", "destination", all_at_depot, "chance")
-        shares = first_moves.toDF(*_NODE, "share", "following")
+        first_moves = moves.where(F.col("location_id") == _DEPOT)
+        shares = first_moves.select("taxi_type", "destination", all_at_depot, "chance")
+        shares = shares.toDF(*_NODE, "share", "following")
         # After this many steps nothing is left of the start that a double could hold.
         for _ in range(0, math.ceil(math.log(sys.float_info.epsilon**2, damping)), _STEPS_PER_JOB):
             for _ in range(_STEPS_PER_JOB):

@@ -142,7 +142,11 @@ def file_attempts(store: Store) -> DataFrame:
 
 
 def _load(
-    store: Store, planned: Sequence[SourceFile], window: DateWindow, full_refresh: bool = False, batch: Batch | None = None
+    store: Store,
+    planned: Sequence[SourceFile],
+    window: DateWindow,
+    full_refresh: bool = False,
+    batch: Batch | None = None,
 ) -> list[FileOutcome]:
     """Record each planned file's outcome, and then commit the usable rows if there are any."""
     spark, table = store.spark, store.ingested

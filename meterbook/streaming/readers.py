@@ -67,7 +67,9 @@ def landing_files(
     source, any_month = str(source).rstrip("/"), "{" + ",".join(window.months) + "}"
 
     def stream_of(fleet: str) -> DataFrame:
-        raw = _reader(spark, TRIP_FILES[fleet], files_per_batch).parquet(f"{source}/{monthly.file_name(fleet, any_month)}")
+        raw = _reader(spark, TRIP_FILES[fleet], files_per_batch).parquet(
+            f"{source}/{monthly.file_name(fleet, any_month)}"
+        )
         return raw.select(F.lit(fleet), monthly.month_of_file(spark, source), "_metadata.file_path")
 
     streams = (stream_of(fleet).toDF("fleet", "month", "path") for fleet in choose_fleets(fleets))

@@ -97,7 +97,9 @@ def data_folder(
     requests: Iterable[Mapping] = (),
 ) -> str:
     """Write a data folder. Code 1 is cash and 2 card, and a source row is in its pickup's file unless it says so."""
-    codes = ({"payment_type_id": code, "payment_type_name": name} for code, name in enumerate(["Cash", "Credit card"], 1))
+    codes = (
+        {"payment_type_id": code, "payment_type_name": name} for code, name in enumerate(["Cash", "Credit card"], 1)
+    )
     tables = {
         "trip_history": arrow_table(ingested, INGESTED),
         "payment_lookup": arrow_table(codes, PAYMENT_LOOKUP),
@@ -105,7 +107,9 @@ def data_folder(
     }
     for fleet, rows in {"yellow": yellow, "green": green}.items():
         filed = ({"file_month": str(row[TIME_COLUMNS[fleet][0]])[:7], **row} for row in rows)
-        tables[f"{fleet}_trips"] = arrow_table(filed, StructType([*TRIP_FILES[fleet], StructField("file_month", STRING)]))
+        tables[f"{fleet}_trips"] = arrow_table(
+            filed, StructType([*TRIP_FILES[fleet], StructField("file_month", STRING)])
+        )
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)

@@ -63,7 +63,9 @@ def test_drift_puts_a_cut_in_the_upper_band_and_needs_the_month_before(outcome):
 def test_the_funnel_blames_the_first_rule_that_applies(outcome):
     rows = [trip(), trip(), trip(passenger_count=7), trip(seconds=59), trip(seconds=10_860), trip(taxi_type=None)]
     rows += [trip(seconds=3600, trip_distance_miles=70.0), trip(seconds=3601, trip_distance_miles=70.01)]
-    assert outcome(jobs.cleaning_funnel, rows) == [("other", "2024-01", 1, 1, 0, 0, 0, 0), ("yellow", "2024-01", 7, 1, 1, 2, 1, 2)]
+    assert outcome(jobs.cleaning_funnel, rows) == [
+        ("other", "2024-01", 1, 1, 0, 0, 0, 0), ("yellow", "2024-01", 7, 1, 1, 2, 1, 2)
+    ]
 
 
 def test_copies_conflict_on_unrounded_values_but_not_on_ids_or_tolls(outcome):
@@ -75,7 +77,9 @@ def test_copies_conflict_on_unrounded_values_but_not_on_ids_or_tolls(outcome):
 
 def test_a_lost_trip_names_its_best_sound_copy(outcome):
     lost = [trip(trip_id=5, **TOO_FAST), trip(trip_id=5, trip_distance_miles=17.504), trip(trip_id=4)]
-    others = [trip(total_amount=30.0, **TOO_FAST), trip(total_amount=40.0, trip_id=2), trip(total_amount=40.0, **TOO_FAST)]
+    others = [
+        trip(total_amount=30.0, **TOO_FAST), trip(total_amount=40.0, trip_id=2), trip(total_amount=40.0, **TOO_FAST)
+    ]
     assert [row[5:] for row in outcome(jobs.trips_lost_to_outlier_winner, lost + others)] == [(2400, 5, 50.0, 5, 17.5)]
 
 
@@ -95,7 +99,9 @@ def test_unmapped_codes_are_those_of_winners_and_include_zero(outcome):
 
 
 def test_a_looser_setting_can_lose_a_trip_to_a_copy_that_only_it_admits(outcome):
-    rows = [trip(passenger_count=4), trip(trip_id=2, passenger_count=9, **TOO_FAST), trip(seconds=5460, total_amount=30.0)]
+    rows = [
+        trip(passenger_count=4), trip(trip_id=2, passenger_count=9, **TOO_FAST), trip(seconds=5460, total_amount=30.0)
+    ]
     assert outcome(jobs.cleaning_threshold_sweep, rows) == [
         ("default", "yellow", "2024-01", 2, 6.0, 54.0),
         ("loose", "yellow", "2024-01", 1, 3.0, 30.0),
@@ -130,13 +136,23 @@ def test_restatements_go_both_ways_and_a_replay_is_none(outcome):
 
 
 def test_a_trip_arrives_with_its_first_copy_whichever_wins(outcome):
-    rows = [trip("2024-01-31 23:59:59"), trip("2024-01-31 00:00:00"), trip("2024-02-02"), trip(), trip(trip_id=2, loaded_at=THIRD)]
-    assert outcome(jobs.load_lag_report, rows) == [("yellow", -1, 1, 0.25), ("yellow", 1, 2, 0.75), ("yellow", 17, 1, 1.0)]
+    rows = [
+        trip("2024-01-31 23:59:59"),
+        trip("2024-01-31 00:00:00"),
+        trip("2024-02-02"),
+        trip(),
+        trip(trip_id=2, loaded_at=THIRD),
+    ]
+    assert outcome(jobs.load_lag_report, rows) == [
+        ("yellow", -1, 1, 0.25), ("yellow", 1, 2, 0.75), ("yellow", 17, 1, 1.0)
+    ]
 
 
 def test_a_day_is_judged_after_four_earlier_weeks_and_the_limits_themselves_pass(outcome):
     weekly = (4, 4, 4, 20, 6, 2, 7, 1)
-    rows = [trip(at(PICKUP) + timedelta(weeks=week, minutes=n)) for week, trips in enumerate(weekly) for n in range(trips)]
+    rows = [
+        trip(at(PICKUP) + timedelta(weeks=week, minutes=n)) for week, trips in enumerate(weekly) for n in range(trips)
+    ]
     assert outcome(jobs.daily_volume_anomalies, rows) == [
         ("2024-02-26", "yellow", 7, 4.0, 1.75, "high"),
         ("2024-03-04", "yellow", 1, 4.0, 0.25, "low"),

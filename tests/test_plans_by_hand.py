@@ -20,7 +20,9 @@ from tests.support import plan_of, rows_of
 
 LATER = "2024-10-01 00:00:00"
 TOO_FAST = {"trip_distance_miles": 50.0}
-DELIVERED = [source_row("2025-01-31 23:59:59")] * 2 + [source_row("2025-02-01"), source_row("2025-01-20", file_month="2025-02")]
+DELIVERED = [source_row("2025-01-31 23:59:59")] * 2 + [
+    source_row("2025-02-01"), source_row("2025-01-20", file_month="2025-02")
+]
 
 
 def request(number: int, start: str | None, end: str | None, **more) -> dict:
@@ -138,8 +140,12 @@ def test_a_replay_that_stops_after_appending_neither_repeats_nor_loses_a_row(spa
         quarantine.replay(store, year, "published")
     for _ in range(2):
         quarantine.replay(store, year, "published")
-    assert rows_of(store.ingested.read(), "passenger_count", "source_url") == [(1, "published/yellow_tripdata_2024-01.parquet")]
-    assert rows_of(quarantine.quarantine_table(store, "yellow").read(), "passenger_count", "reason") == [(0, "bad_vendor")]
+    assert rows_of(store.ingested.read(), "passenger_count", "source_url") == [
+        (1, "published/yellow_tripdata_2024-01.parquet")
+    ]
+    assert rows_of(quarantine.quarantine_table(store, "yellow").read(), "passenger_count", "reason") == [
+        (0, "bad_vendor")
+    ]
 
 
 def test_results_kept_by_day_equal_a_full_evaluation_and_other_days_are_only_probed(spark, store, monkeypatch):

@@ -18,7 +18,11 @@ def test_periods_take_ratios_of_sums_and_split_at_the_quarter_s_midnight(outcome
     assert outcome(jobs.period_rollup_report, trips, *shown) == sorted(
         [(period, fleet, *first) for period in ("2024-03", "2024-Q1") for fleet in ("all", "yellow")]
         + [(period, fleet, *second) for period in ("2024-04", "2024-Q2") for fleet in ("all", "green")]
-        + [(period, *row) for period in ("2024", "all") for row in [("all", *both), ("green", *second), ("yellow", *first)]]
+        + [
+            (period, *row)
+            for period in ("2024", "all")
+            for row in [("all", *both), ("green", *second), ("yellow", *first)]
+        ]
     )
 
 
@@ -75,7 +79,9 @@ def test_ten_routes_are_listed_and_ties_go_to_smaller_locations(outcome):
 
 def test_each_end_of_a_trip_counts_in_its_own_hour_unless_its_location_is_missing(outcome):
     trips = [trip("2024-01-15 23:45:00"), trip(pickup_location_id=200, dropoff_location_id=0)]
-    assert outcome(jobs.location_net_flow, trips) == [(100, 23, 1, 0, -1, -1), (200, 0, 0, 1, 1, 1), (200, 10, 1, 0, -1, 0)]
+    assert outcome(jobs.location_net_flow, trips) == [
+        (100, 23, 1, 0, -1, -1), (200, 0, 0, 1, 1, 1), (200, 10, 1, 0, -1, 0)
+    ]
 
 
 def test_tip_bands_include_their_lower_edge_and_end_at_fifty(outcome):
@@ -90,7 +96,9 @@ def test_tip_bands_include_their_lower_edge_and_end_at_fifty(outcome):
 
 
 def test_percentiles_are_values_of_the_group_with_ties_all_counted(outcome):
-    trips = [trip(pickup_location_id=place, trip_distance_miles=miles) for place, miles in enumerate([1.0, 2.0, 2.0, 9.0])]
+    trips = [
+        trip(pickup_location_id=place, trip_distance_miles=miles) for place, miles in enumerate([1.0, 2.0, 2.0, 9.0])
+    ]
     assert outcome(jobs.trip_percentiles, trips, "measure_name", "trip_count", "p25", "p50", "p75", "p90", "p99") == [
         ("avg_speed_mph", 4, 4.0, 8.0, 8.0, 36.0, 36.0),
         ("total_amount", 4, *[24.0] * 5),

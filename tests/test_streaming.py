@@ -164,7 +164,9 @@ def test_a_late_pickup_rewrites_only_the_day_of_its_spell_even_if_that_ends_days
     for_five_days = [ingested_row(start + timedelta(minutes=30 * step)) for step in range(240)]
     singles = [ingested_row(f"2024-{day} 08:00:00") for day in ("01-01", "01-02", "01-03", "12-31")]
     land(store, source, locations.track_spells, *singles, *for_five_days)
-    land(store, source, locations.track_spells, ingested_row("2024-01-02 08:10:00"), ingested_row("2024-03-02 08:10:00"))
+    land(
+        store, source, locations.track_spells, ingested_row("2024-01-02 08:10:00"), ingested_row("2024-03-02 08:10:00")
+    )
     assert spells.version().changed_days == ["2024-01-02", "2024-03-05"]
     assert [count for _, count in rows_of(spells.read(), "first_pickup", "pickup_count")] == [1, 2, 1, 241, 1]
 
