@@ -12,6 +12,7 @@ from meterbook.llm.texts import Texts
 from tests.llm.corpora import bag, documents, junk, labelled_corpus, odd_rows, prose
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+FRAGMENTS = ["a ", "b ", "a\n", "\n", " ", "é#", "\r"]
 LABELS = "doc_id long, label int"
 
 
@@ -27,7 +28,7 @@ def plain_counts(text):
 
 @settings(deadline=None, database=None, max_examples=200)
 @given(
-    st.lists(st.lists(st.sampled_from(["a ", "b ", "a\n", "\n", " ", "é#", "\r"]), max_size=16).map("".join), max_size=4),
+    st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=16).map("".join), max_size=4),
 )
 def test_statistics_equal_plain_counts(texts):
     found = text_statistics(Texts.of(texts))
