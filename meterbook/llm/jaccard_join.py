@@ -152,11 +152,8 @@ def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
     Of rows that share this id, the one whose text has the smallest digest stays, and of repeated rows any one.
     """
     stays = F.col("leads") & F.col("doc_id").eqNullSafe(F.col("class_id"))
-    verdicts = _classes(docs, **options).groupBy(F.col("doc_id").alias("id"), "digest", stays.alias("stays")).count()
-    # Most rows simply stay; only the others need to be looked up.
-    verdicts = materialize(verdicts.where(~F.col("stays") | (F.col("count") > 1)), "verdicts")
-    rows = _with_digest(docs.select(F.struct("*").alias("row"), "doc_id", "text")).drop("text")
-    judged = rows.join(verdicts, [rows.digest == verdicts.digest, rows.doc_id.eqNullSafe(verdicts.id)], "left")
-    single = judged.where(F.isnull("stays")).select("row.*")
-    repeated = judged.where("stays").select("row", rows.digest).dropDuplicates(["digest"]).select("row.*")
-    return single.union(repeated)
+    key = F.concat("digest", F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")).alias("key")
+    losers = materialize(_classes(docs, **options).where(~stays).select(key), "losers")
+    rows = _with_digest(docs.select(F.struct("*").alias("row"), "doc_id", "text")).select("row", key)
+    # One shuffle on the key serves both to collapse repeated rows and to meet the losers.
+    return rows.dropDuplicates(["key"]).join(losers, "key", "anti").select("row.*")
