@@ -57,7 +57,8 @@ def _tile_members(nodes: DataFrame, block_size: int) -> DataFrame:
     needed = F.ceil(F.greatest(F.count("*") / block_size, F.sum("bytes") / _BLOCK_BYTES))
     sized = join_summary(led, led.groupBy("leader").agg(needed.alias("blocks")), "leader")
     block = F.xxhash64("leader", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    placed = materialize(entries.join(sized.select("node", block.alias("block")), "node").select("node", "block", "bucket"), "blocks")
+    placed = entries.join(sized.select("node", block.alias("block")), "node")
+    placed = materialize(placed.select("node", "block", "bucket"), "blocks")
 
     met = join_summary(placed, placed.groupBy("bucket").agg(F.collect_set("block").alias("partners")), "bucket")
     return met.groupBy("node", "block").agg(F.array_distinct(F.flatten(F.collect_set("partners"))).alias("partners"))
@@ -101,21 +102,27 @@ def _classes(
     docs = _with_digest(docs.select("doc_id", "text"))
     banding = Banding.for_recall(threshold, recall, max_hashes)
     # Rows are numbered as they are stored, so the numbers are the same for every later reader.
-    rows = materialize(_signatures(docs, ngram, banding).withColumn("row", F.monotonically_increasing_id()), "signatures")
+    numbered = _signatures(docs, ngram, banding).withColumn("row", F.monotonically_increasing_id())
+    rows = materialize(numbered, "signatures")
     texts = rows.groupBy("digest").agg(
         F.min("row").alias("node"), F.count("*").alias("copies"), F.min("doc_id").alias("first_id")
     )
     texts = materialize(texts, "texts")
     nodes = rows.withColumnRenamed("row", "node").join(texts.select("node", "copies"), "node")
 
-    wanted = materialize(nodes.join(_tile_members(nodes, block_size), "node").withColumnRenamed("doc_id", "source_id"), "candidates")
+    wanted = nodes.join(_tile_members(nodes, block_size), "node")
+    wanted = materialize(wanted.withColumnRenamed("doc_id", "source_id"), "candidates")
     found = docs.join(wanted, [docs.digest == wanted.digest, docs.doc_id.eqNullSafe(wanted.source_id)])
     members = found.select("node", "block", "copies", "bands", "text", "partners").dropDuplicates(["node"])
     members = members.withColumn("partner", F.explode("partners"))
     members = members.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     tiles = members.drop("partners", "partner").repartition("low", "high")
     verified = map_groups(
-        tiles, ["low", "high"], lambda tile: _verify_tile(tile, ngram, threshold), "node long, links long, peer long", ["node"]
+        tiles,
+        ["low", "high"],
+        lambda tile: _verify_tile(tile, ngram, threshold),
+        "node long, links long, peer long",
+        ["node"],
     )
     verified = materialize(verified, "links")
 
