@@ -25,6 +25,7 @@ from meterbook.session import materialize
 CAPACITY = 1024
 END_OF_DOCUMENT = 2
 
+_BLOCK_BYTES = 3 * 2**20
 _MAX_PIECES_PER_GROUP = 1_000_000
 
 
@@ -43,7 +44,7 @@ def cut_pieces(
         encoder = None
         for batch in batches:
             encoder = encoder or CachingEncoder(definition)
-            for rows, texts in blocks(batch["text"]):
+            for rows, texts in blocks(batch["text"], _BLOCK_BYTES):
                 ids, offsets = encoder.encode(texts)
                 ids, totals = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False), np.diff(offsets) + 1
                 counts = -(-totals // capacity)

@@ -16,6 +16,8 @@ from meterbook.llm.texts import Texts, byte_class
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _ASCII_SPACE = byte_class(rb"[\x20\x09-\x0D]")
+_ASCII_LETTER = byte_class(rb"[A-Za-z]")
+_CLOSING_MARK = byte_class(rb'[.,;:!?)"]')
 
 # Every first byte of a white-space character in UTF-8.
 _MAY_START_SPACE = rb"\x00-\x20\xC2\xE1-\xE3"
@@ -42,7 +44,7 @@ class CachingEncoder:
     """Gives the ids that the tokenizer gives for whole texts, remembering those of recent words.
 
     The tokenizer never merges across the point before a single white-space character that precedes
-    anything else, so texts can be cut there and the words encoded in any company.
+    anything else, nor between a letter and punctuation. Texts can be cut there and the words encoded apart.
     """
 
     def __init__(self, definition: str) -> None:
@@ -54,6 +56,9 @@ class CachingEncoder:
         self._token_bytes[list(added)] = list(map(len, added.values()))
         added_starts = b"".join(b"\\x%02x" % content[0] for content in added.values())
         self._starts_word = byte_class(b"[^" + _MAY_START_SPACE + added_starts + b"]")
+        # An added token is matched whole, so punctuation that one of them contains is no place to cut.
+        inside_added = b"".join(added.values())
+        self._ends_word = bytes(mark and value not in inside_added for value, mark in enumerate(_CLOSING_MARK))
         self._forget()
 
     def _forget(self) -> None:
@@ -79,15 +84,18 @@ class CachingEncoder:
         cuts = np.ones(len(texts.raw) + 1, bool)
         cuts[:-1] = texts.mask(_ASCII_SPACE) & np.append(texts.mask(self._starts_word), False)[1:]
         cuts[texts.offsets[texts.offsets > 0] - 1] = False
+        cuts[1:-1] |= texts.mask(_ASCII_LETTER)[:-1] & texts.mask(self._ends_word)[1:]
         cuts[texts.offsets] = True
         bounds = np.flatnonzero(cuts)
         words = texts.words_at(bounds[:-1], bounds[1:])
         codes, vocabulary = words.encode()
-        distinct = vocabulary.to_numpy(zero_copy_only=False).tolist()
+        distinct = vocabulary.to_numpy(zero_copy_only=False)
         if len(self._ids) > _MAX_CACHED_IDS:
             self._forget()
-        self._learn(list(itertools.filterfalse(self._places.__contains__, distinct)))
-        places = np.fromiter(map(self._places.__getitem__, distinct), np.int64, len(distinct))
+        places = np.fromiter(map(self._places.get, distinct, itertools.repeat(-1)), np.int64, len(distinct))
+        unknown = distinct[places < 0].tolist()
+        self._learn(unknown)
+        places[places < 0] = list(map(self._places.get, unknown))
         starts = self._offsets[places]
         lengths = (self._offsets[places + 1] - starts)[codes]
         return self._ids[expand_ranges(starts[codes], lengths)], offsets_of(lengths)[words.offsets]
