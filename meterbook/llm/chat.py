@@ -1,7 +1,7 @@
 """Formatting conversations for supervised training, with loss masks aligned by token offsets.
 
 A conversation is rendered as one string and encoded once, so its ids are exactly those that a model
-will see. The character span of each reply is then intersected with the tokens' spans by binary search.
+will see. The byte span of each reply is then intersected with the tokens' spans by binary search.
 """
 
 from __future__ import annotations
@@ -11,7 +11,9 @@ import itertools
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,8 @@ from tokenizers import Tokenizer
 
 from meterbook.llm.arrays import expand_ranges, runs
 from meterbook.llm.tasks import Columns, map_batches, map_groups, one_row, rows_of
-from meterbook.llm.tokenizing import read_tokenizer
+from meterbook.llm.texts import BLOCK_BYTES, Texts
+from meterbook.llm.tokenizing import CachingEncoder, read_tokenizer
 
 _PLACE = "conv_id long, part long, section int"
 _FORMATTED = f"{_PLACE}, n_turns long, formatted string, input_ids array<int>, loss_mask array<boolean>"
@@ -56,28 +59,37 @@ class ChatTemplate:
         """The strings that give a conversation its structure."""
         return self.turn_start, self.text_start, self.turn_end
 
-    def _control_starts(self, between: str) -> str:
+    def _control_starts(self, between: str) -> re.Pattern:
         """A pattern for the first character of a control string, escaped or not, and then ``between``."""
         parts = ((re.escape(control[0]), re.escape(control[1:])) for control in (*self.markers, *self.reserved))
-        return "|".join(rf"{first}{between}(?=\\*{rest})" for first, rest in parts)
+        return re.compile("|".join(rf"{first}{between}(?=\\*{rest})" for first, rest in parts))
+
+    @cached_property
+    def _to_escape(self) -> re.Pattern:
+        return self._control_starts("")
+
+    @cached_property
+    def _to_unescape(self) -> re.Pattern:
+        return self._control_starts(r"\\")
 
     def escape(self, text: str) -> str:
         """The text without any control string."""
-        return re.sub(self._control_starts(""), lambda match: match[0] + "\\", text)
+        return self._to_escape.sub(lambda match: match[0] + "\\", text)
 
     def unescape(self, text: str) -> str:
         """The text that :meth:`escape` was given."""
-        return re.sub(self._control_starts(r"\\"), lambda match: match[0][0], text)
+        return self._to_unescape.sub(lambda match: match[0][0], text)
 
     def render(self, turns: Iterable[tuple[str, str]]) -> tuple[str, np.ndarray]:
-        """The conversation as one string, and the sorted character spans to train on."""
+        """The conversation as one string, and the sorted spans of its UTF-8 bytes to train on."""
         parts, spans, position = [], [], 0
         for role, text in turns:
             head, body = self.turn_start + self.escape(role) + self.text_start, self.escape(text)
-            start = position + len(head)
-            position = start + len(body) + len(self.turn_end)
+            start = position + len(head.encode())
+            end = start + len(body.encode())
+            position = end + len(self.turn_end.encode())
             if role in self.trained_roles:
-                spans.append((start, position if self.train_on_turn_end else start + len(body)))
+                spans.append((start, position if self.train_on_turn_end else end))
             parts += [head, body, self.turn_end]
         return "".join(parts), np.array(spans, np.int64).reshape(-1, 2)
 
@@ -119,6 +131,43 @@ def _sections(turns: Iterable[dict], max_chars: int) -> Iterator[Sequence[tuple[
     yield section
 
 
+class _Rendered(NamedTuple):
+    """A conversation, or a section of a very long one, before it is encoded."""
+
+    conv_id: int | None
+    part: int | None
+    section: int
+    n_turns: int
+    formatted: str
+    trained_spans: np.ndarray
+
+
+def _rendered_blocks(turns: Iterable[dict], template: ChatTemplate, section_chars: int) -> Iterator[list[_Rendered]]:
+    """Ordered turns as rendered conversations, about a block of text at a time."""
+    block, size = [], 0
+    for (conv_id, part), rows in itertools.groupby(turns, itemgetter("conv_id", "part")):
+        for number, section in enumerate(_sections(rows, section_chars)):
+            block.append(_Rendered(conv_id, part, number, len(section), *template.render(section)))
+            size += len(block[-1].formatted)
+            if size >= BLOCK_BYTES:
+                yield block
+                block, size = [], 0
+    if block:
+        yield block
+
+
+def _encode_block(block: list[_Rendered], encoder: CachingEncoder) -> Columns:
+    """Encode each conversation once, and mask the tokens of all of them in one search."""
+    columns = dict(zip(_Rendered._fields, zip(*block)))
+    texts = Texts.of(list(columns["formatted"]))
+    ids, firsts, token_spans = encoder.encode_with_offsets(texts)
+    trained_spans = np.concatenate([spans + start for spans, start in zip(columns.pop("trained_spans"), texts.offsets)])
+    return columns | {
+        "input_ids": pa.ListArray.from_arrays(firsts, ids.astype(np.int32)),
+        "loss_mask": pa.ListArray.from_arrays(firsts, loss_mask(token_spans, trained_spans)),
+    }
+
+
 def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
@@ -141,20 +190,10 @@ def format_conversations(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         tokenizer, full_template = _load(definition, template)
-        for (conv_id, part), rows in itertools.groupby(rows_of(batches), itemgetter("conv_id", "part")):
-            for number, section in enumerate(_sections(rows, section_chars)):
-                formatted, trained_spans = full_template.render(section)
-                encoding = tokenizer.encode(formatted, add_special_tokens=False)
-                token_spans = np.fromiter(itertools.chain.from_iterable(encoding.offsets), np.int64).reshape(-1, 2)
-                yield one_row(
-                    conv_id=conv_id,
-                    part=part,
-                    section=number,
-                    n_turns=len(section),
-                    formatted=formatted,
-                    input_ids=encoding.ids,
-                    loss_mask=loss_mask(token_spans, trained_spans),
-                )
+        encoder = None
+        for block in _rendered_blocks(rows_of(batches), full_template, section_chars):
+            encoder = encoder or CachingEncoder(tokenizer.to_str())
+            yield _encode_block(block, encoder)
 
     filled = [F.coalesce(F.make_valid_utf8(name), F.lit("")).alias(name) for name in ("role", "text")]
     rows = turns.select("conv_id", "turn", *filled, F.floor(F.col("turn") / turns_per_part).alias("part"))

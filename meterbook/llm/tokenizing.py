@@ -56,8 +56,9 @@ class CachingEncoder:
         self._token_bytes[list(added)] = list(map(len, added.values()))
         added_starts = b"".join(b"\\x%02x" % content[0] for content in added.values())
         self._starts_word = byte_class(b"[^" + _MAY_START_SPACE + added_starts + b"]")
-        # An added token is matched whole, so punctuation that one of them contains is no place to cut.
+        # An added token is matched whole, so a space or mark that one of them contains is no place to cut.
         inside_added = b"".join(added.values())
+        self._parts_words = bytes(space and value not in inside_added for value, space in enumerate(_ASCII_SPACE))
         self._ends_word = bytes(mark and value not in inside_added for value, mark in enumerate(_CLOSING_MARK))
         self._forget()
 
@@ -69,7 +70,7 @@ class CachingEncoder:
         """Encode new words. Those that begin at a safe cut share a call, which is faster."""
         joinable, alone = [], []
         for word in words:
-            is_cut = len(word) > 1 and _ASCII_SPACE[word[0]] and self._starts_word[word[1]]
+            is_cut = len(word) > 1 and self._parts_words[word[0]] and self._starts_word[word[1]]
             (joinable if is_cut else alone).append(word)
         calls = [b"".join(group) for group in itertools.batched(joinable, _WORDS_PER_CALL)] + alone
         encoded = (self._tokenizer.encode_batch_fast([call.decode()], add_special_tokens=False)[0] for call in calls)
@@ -82,7 +83,7 @@ class CachingEncoder:
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text's ids begin."""
         cuts = np.ones(len(texts.raw) + 1, bool)
-        cuts[:-1] = texts.mask(_ASCII_SPACE) & np.append(texts.mask(self._starts_word), False)[1:]
+        cuts[:-1] = texts.mask(self._parts_words) & np.append(texts.mask(self._starts_word), False)[1:]
         cuts[texts.offsets[texts.offsets > 0] - 1] = False
         cuts[1:-1] |= texts.mask(_ASCII_LETTER)[:-1] & texts.mask(self._ends_word)[1:]
         cuts[texts.offsets] = True
@@ -99,3 +100,9 @@ class CachingEncoder:
         starts = self._offsets[places]
         lengths = (self._offsets[places + 1] - starts)[codes]
         return self._ids[expand_ranges(starts[codes], lengths)], offsets_of(lengths)[words.offsets]
+
+    def encode_with_offsets(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Like :meth:`encode`, with a row per token of where it starts and ends in the texts' bytes."""
+        ids, firsts = self.encode(texts)
+        bounds = offsets_of(self._token_bytes[ids])
+        return ids, firsts, np.stack([bounds[:-1], bounds[1:]]).T

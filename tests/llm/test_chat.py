@@ -1,13 +1,16 @@
 """Round trips through the template, the token ids and the mask. All chat turns are made up for the tests."""
 
+import re
 from hashlib import sha256
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from meterbook.llm.chat import ChatTemplate, digest_conversations, format_conversations, loss_mask, read_back
+from meterbook.llm.tokenizing import read_tokenizer
 from tests.llm.corpora import bag, prose, with_clashing_columns
 
 SCHEMA = "conv_id long, turn long, role string, text string"
@@ -70,5 +73,18 @@ def test_the_parts_of_a_long_conversation_add_up_to_its_whole_encoding(turns):
     assert [flag for part in parts for flag in part.loss_mask] == whole.loss_mask
 
 
+@pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("«new turn»", "<says>\n", "<end of turn.>")])
+def test_ids_and_masks_equal_those_from_the_tokenizers_own_offsets(turns, template):
+    tokenizer = Tokenizer.from_str(read_tokenizer())
+    tokenizer.add_special_tokens(list(template.markers))
+    head = template.turn_start + "assistant" + template.text_start
+    reply = re.compile(f"{re.escape(head)}(.*?){re.escape(template.turn_end)}", re.DOTALL)
+    for row in format_conversations(turns, template).collect():
+        encoding = tokenizer.encode(row.formatted, add_special_tokens=False)
+        trained = {place for match in reply.finditer(row.formatted) for place in range(*match.span(1))}
+        assert row.input_ids == encoding.ids
+        assert row.loss_mask == [start in trained for start, _ in encoding.offsets]
+
+
 def test_no_turns_give_no_conversations(turns):
     assert digest_conversations(read_back(format_conversations(turns.limit(0)))).collect() == []
