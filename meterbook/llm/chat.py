@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 import itertools
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -17,19 +18,22 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from meterbook.llm.arrays import expand_ranges, runs
-from meterbook.llm.tasks import Columns, map_batches, map_groups, one_row, rows_of
+from meterbook.llm.tasks import Columns, map_batches, one_row, rows_of
 from meterbook.llm.texts import BLOCK_BYTES, Texts
 from meterbook.llm.tokenizing import CachingEncoder, read_tokenizer
+from meterbook.operators.joins import join_summary
 
-_PLACE = "conv_id long, part long, section int"
+_PLACE_NAMES = ["conv_id", "part", "section", "whole"]
+_PLACE = "conv_id long, part long, section int, whole boolean"
 _FORMATTED = f"{_PLACE}, n_turns long, formatted string, input_ids array<int>, loss_mask array<boolean>"
 _READ_BACK = f"{_PLACE}, roles array<string>, texts array<string>, loss_text string, formatted_chars long"
 _DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+_DIGESTS_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -119,16 +123,17 @@ def loss_mask(token_spans: np.ndarray, trained_spans: np.ndarray) -> np.ndarray:
     return mask
 
 
-def _sections(turns: Iterable[dict], max_chars: int) -> Iterator[Sequence[tuple[str, str]]]:
+def _sections(turns: Iterable[dict], max_chars: int) -> Iterator[tuple[Sequence[tuple[str, str]], bool]]:
+    """Runs of whole turns of at most ``max_chars``, or of one longer turn, and whether each is the last."""
     section, size = [], 0
     for turn in turns:
         length = len(turn["role"]) + len(turn["text"]) + 1
         if section and size + length > max_chars:
-            yield section
+            yield section, False
             section, size = [], 0
         section.append((turn["role"], turn["text"]))
         size += length
-    yield section
+    yield section, True
 
 
 class _Rendered(NamedTuple):
@@ -137,6 +142,7 @@ class _Rendered(NamedTuple):
     conv_id: int | None
     part: int | None
     section: int
+    whole: bool
     n_turns: int
     formatted: str
     trained_spans: np.ndarray
@@ -145,9 +151,10 @@ class _Rendered(NamedTuple):
 def _rendered_blocks(turns: Iterable[dict], template: ChatTemplate, section_chars: int) -> Iterator[list[_Rendered]]:
     """Ordered turns as rendered conversations, about a block of text at a time."""
     block, size = [], 0
-    for (conv_id, part), rows in itertools.groupby(turns, itemgetter("conv_id", "part")):
-        for number, section in enumerate(_sections(rows, section_chars)):
-            block.append(_Rendered(conv_id, part, number, len(section), *template.render(section)))
+    for (conv_id, part, split), rows in itertools.groupby(turns, itemgetter("conv_id", "part", "split")):
+        for number, (section, is_last) in enumerate(_sections(rows, section_chars)):
+            whole = number == 0 and is_last and not split
+            block.append(_Rendered(conv_id, part, number, whole, len(section), *template.render(section)))
             size += len(block[-1].formatted)
             if size >= BLOCK_BYTES:
                 yield block
@@ -168,6 +175,14 @@ def _encode_block(block: list[_Rendered], encoder: CachingEncoder) -> Columns:
     }
 
 
+def _with_split_flag(turns: DataFrame) -> DataFrame:
+    """Each turn with ``split``, true if its conversation has several parts and null otherwise."""
+    # Structs match even where their field is null.
+    keyed = turns.withColumn("key", F.struct("conv_id"))
+    split = keyed.select("key", "part").distinct().groupBy("key").agg((F.count("*") > 1).alias("split"))
+    return join_summary(keyed, split.where("split"), "key", "left").drop("key")
+
+
 def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
@@ -176,12 +191,13 @@ def format_conversations(
     turns_per_part: int = 4096,
     section_chars: int = 2**19,
 ) -> DataFrame:
-    """From rows of ``conv_id``, ``turn``, ``role`` and ``text``, one row per conversation, in one shuffle.
+    """From rows of ``conv_id``, ``turn``, ``role`` and ``text``, one row per conversation. Texts are shuffled once.
 
     Returns ``conv_id``, ``n_turns``, the ``formatted`` string, its ``input_ids`` and their ``loss_mask``.
     A conversation far beyond any context window comes as several rows, to be read in the order of
     ``part`` and ``section``: each ``turns_per_part`` turn numbers go to a task of their own, which cuts
-    between turns after ``section_chars``. Joined, those rows equal the encoding of the whole.
+    between turns after ``section_chars``. Joined, those rows equal the encoding of the whole. The
+    column ``whole`` is false for them, and true for a row that holds all of its conversation.
 
     A null role or text is empty. Null turns come last, rows with one turn number are ordered by role
     and text, and repeated rows all stay. Null ids form one conversation. Other columns are ignored.
@@ -197,8 +213,8 @@ def format_conversations(
 
     filled = [F.coalesce(F.make_valid_utf8(name), F.lit("")).alias(name) for name in ("role", "text")]
     rows = turns.select("conv_id", "turn", *filled, F.floor(F.col("turn") / turns_per_part).alias("part"))
-    ordered = rows.repartition("conv_id", "part").sortWithinPartitions("conv_id", "part", "turn", "role", "text")
-    return map_batches(ordered, encode, _FORMATTED)
+    dealt = _with_split_flag(rows).repartition("conv_id", "part")
+    return map_batches(dealt.sortWithinPartitions("conv_id", "part", "turn", "role", "text"), encode, _FORMATTED)
 
 
 def read_back(
@@ -210,7 +226,7 @@ def read_back(
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         tokenizer, full_template = _load(definition, template)
         for batch in batches:
-            keys = batch.select(["conv_id", "part", "section"]).to_pylist()
+            keys = batch.select(_PLACE_NAMES).to_pylist()
             for key, ids, mask in zip(keys, batch["input_ids"], batch["loss_mask"]):
                 ids, mask = ids.values.to_numpy(), mask.values.to_numpy(zero_copy_only=False)
                 decoded = [
@@ -221,26 +237,44 @@ def read_back(
                 trained = "".join(full_template.unescape(text) for on, text in decoded if on)
                 yield one_row(**key, roles=roles, texts=texts, loss_text=trained, formatted_chars=len(whole))
 
-    return map_batches(formatted.select("conv_id", "part", "section", "input_ids", "loss_mask"), decode, _READ_BACK)
+    return map_batches(formatted.select(*_PLACE_NAMES, "input_ids", "loss_mask"), decode, _READ_BACK)
+
+
+def _digests(rows: Iterator[dict]) -> dict:
+    """One conversation's figures from its ordered rows; a ``whole`` row already holds its digests."""
+    turns, loss, totals = hashlib.sha256(), hashlib.sha256(), Counter()
+    for row in rows:
+        totals.update({name: row[name] for name in ("n_turns", "loss_chars", "formatted_chars")})
+        turns.update(row["turns"].encode())
+        loss.update(row["loss"].encode())
+    digests = (row["turns"], row["loss"]) if row["whole"] else (turns.hexdigest(), loss.hexdigest())
+    return {"conv_id": row["conv_id"], "turns_sha256": digests[0], "loss_sha256": digests[1], **totals}
 
 
 def digest_conversations(decoded: DataFrame) -> DataFrame:
     """Per conversation of :func:`read_back`, counts and SHA-256 digests to compare with its source.
 
     ``turns_sha256`` covers role, newline, text, newline for each turn, and ``loss_sha256`` the text
-    under the mask. A digest has to be taken in order, so a conversation's rows stream through one task.
+    under the mask. A conversation in one row is digested where it lies, so its text is not shuffled.
+    A digest has to be taken in order, so the rows of any other stream through one task.
     """
 
-    def digest(rows: Iterator[dict]) -> Iterator[Columns]:
-        turns, loss = hashlib.sha256(), hashlib.sha256()
-        totals = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
-        for row in rows:
-            turns.update("".join(f"{role}\n{text}\n" for role, text in zip(row["roles"], row["texts"])).encode())
-            loss.update(row["loss_text"].encode())
-            totals["n_turns"] += len(row["roles"])
-            totals["loss_chars"] += len(row["loss_text"])
-            totals["formatted_chars"] += row["formatted_chars"]
-        yield one_row(conv_id=row["conv_id"], turns_sha256=turns.hexdigest(), loss_sha256=loss.hexdigest(), **totals)
-
-    order = [F.asc_nulls_last("part"), "section"]
-    return map_groups(decoded.repartition("conv_id"), ["conv_id"], digest, _DIGESTS, order)
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        finished = (_digests(rows) for _, rows in itertools.groupby(rows_of(batches), itemgetter("conv_id")))
+        for some in itertools.batched(finished, _DIGESTS_AT_ONCE):
+            yield {name: [row[name] for row in some] for name in some[0]}
+
+    def digest_if_whole(text: Column) -> Column:
+        return F.when(F.col("whole"), F.sha2(text, 256)).otherwise(text)
+
+    listed = F.zip_with("roles", "texts", lambda role, text: F.concat(role, F.lit("\n"), text, F.lit("\n")))
+    rows = decoded.select(
+        *_PLACE_NAMES,
+        F.size("roles").alias("n_turns"),
+        F.length("loss_text").alias("loss_chars"),
+        "formatted_chars",
+        digest_if_whole(F.array_join(listed, "")).alias("turns"),
+        digest_if_whole(F.col("loss_text")).alias("loss"),
+    )
+    ordered = rows.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("part"), "section")
+    return map_batches(ordered, digest, _DIGESTS)

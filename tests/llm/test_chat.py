@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from meterbook.llm.chat import ChatTemplate, digest_conversations, format_conversations, loss_mask, read_back
@@ -86,5 +87,12 @@ def test_ids_and_masks_equal_those_from_the_tokenizers_own_offsets(turns, templa
         assert row.loss_mask == [start in trained for start, _ in encoding.offsets]
 
 
+@pytest.mark.parametrize("options", [{"turns_per_part": 8}, {"section_chars": 1000}])
+def test_a_row_is_whole_only_if_its_conversation_has_no_other(turns, options):
+    nameless = turns.withColumn("conv_id", F.nullif("conv_id", F.lit(4)))
+    found = set(bag(format_conversations(nameless, **options), "conv_id", "whole"))
+    assert found == {(1, True), (2, True), (3, False), (None, False)}
+
+
 def test_no_turns_give_no_conversations(turns):
     assert digest_conversations(read_back(format_conversations(turns.limit(0)))).collect() == []
