@@ -15,19 +15,34 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.graphs.components import connected_components
 from meterbook.llm.arrays import offsets_of
 from meterbook.llm.minhash import Banding, Shingles
-from meterbook.llm.tasks import Columns, map_batches, map_groups
+from meterbook.llm.tasks import Columns, deal, map_batches, map_groups, shuffle_partitions
 from meterbook.llm.texts import Texts, blocks
 from meterbook.operators.joins import join_summary
 from meterbook.session import materialize
 
 _BLOCK_BYTES = 2 * 2**20
 
+# A block's number is a hash of its bucket's leader, followed by this many bits for its place among theirs.
+_PLACE_BITS = 20
+
+
+def block_number(leader: Column, place: Column) -> Column:
+    """The number of one of a leader's blocks. Two blocks that get the same one are simply verified as one."""
+    return F.shiftleft(F.shiftrightunsigned(F.xxhash64(leader), _PLACE_BITS + 2), _PLACE_BITS) + place
+
+
+def tile_number(low: Column, high: Column) -> Column:
+    """Numbers that are consecutive for the tiles of one leader, so that its full tiles go to different tasks."""
+    start = F.shiftrightunsigned(F.xxhash64(F.shiftright(low, _PLACE_BITS), F.shiftright(high, _PLACE_BITS)), 2)
+    row, column = high % 2**_PLACE_BITS, low % 2**_PLACE_BITS
+    return start + F.shiftright(row * (row + 1), 1) + column
+
 
 def _with_digest(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
@@ -56,7 +71,7 @@ def _tile_members(nodes: DataFrame, block_size: int) -> DataFrame:
     led = entries.groupBy("node", "bytes").agg(F.min("leader").alias("leader"))
     needed = F.ceil(F.greatest(F.count("*") / block_size, F.sum("bytes") / _BLOCK_BYTES))
     sized = join_summary(led, led.groupBy("leader").agg(needed.alias("blocks")), "leader")
-    block = F.xxhash64("leader", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    block = block_number(F.col("leader"), F.pmod(F.xxhash64("node"), F.col("blocks")))
     placed = entries.join(sized.select("node", block.alias("block")), "node")
     placed = materialize(placed.select("node", "block", "bucket"), "blocks")
 
@@ -116,7 +131,7 @@ def _classes(
     members = found.select("node", "block", "copies", "bands", "text", "partners").dropDuplicates(["node"])
     members = members.withColumn("partner", F.explode("partners"))
     members = members.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    tiles = members.drop("partners", "partner").repartition("low", "high")
+    tiles = deal(members.drop("partners", "partner"), tile_number(members.low, members.high), shuffle_partitions(docs))
     verified = map_groups(
         tiles,
         ["low", "high"],
