@@ -7,9 +7,11 @@ holds the block's arrays for that shard. Spark shuffles, sorts and recovers cell
 
 from __future__ import annotations
 
+import ctypes
 import itertools
 import json
 import math
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from operator import itemgetter
 
@@ -29,6 +31,13 @@ Columns = Mapping[str, Sequence]
 _ROWS_AT_ONCE = 64
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks, and would each keep their peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
@@ -46,6 +55,7 @@ def map_batches(
                 pending, size = [], 0
         if pending:
             yield pa.concat_batches(pending)
+        _release_memory()
 
     return rows.mapInArrow(run, spark_schema)
 
@@ -142,6 +152,7 @@ def per_text(work: Callable[[Texts], Columns], schema: str, block_bytes: int = B
         parts = [
             pa.RecordBatch.from_pydict(dict(work(texts)), arrow_schema) for _, texts in blocks(column, block_bytes)
         ]
+        _release_memory()
         return pa.concat_batches(parts or [pa.RecordBatch.from_pylist([], arrow_schema)]).to_struct_array()
 
     # The mark keeps the optimizer from running the function again for a filter on its result.
