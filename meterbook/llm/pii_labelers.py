@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import re
 
-from meterbook.llm.pii_patterns import Candidate
+from meterbook.llm.pii_patterns import Candidate, passes_luhn
 
 # The usual written form of each kind, stricter than the pattern that proposes it.
 _USUAL_FORMS = {
@@ -72,7 +72,12 @@ def checksum(candidate: Candidate, before: list[str]) -> int:
 
 
 def gazetteer(candidate: Candidate, before: list[str]) -> int:
-    """For values with a known part. A name needs a given name followed by a surname."""
+    """For values with a known part. A name needs a given name followed by a surname.
+
+    Many numbers start like a card by chance, so an issuer's prefix counts only with a right check digit.
+    """
+    if candidate.kind == "card" and not passes_luhn(candidate.value):
+        return 0
     if candidate.kind == "name":
         words = candidate.value.split()
         return int(any(first in _GIVEN_NAMES and last in _SURNAMES for first, last in zip(words, words[1:])))

@@ -22,11 +22,14 @@ def _is_ip(value: str) -> bool:
     return all(len(part := number.lstrip("0")) <= 3 and int(part or 0) <= 255 for number in value.split("."))
 
 
+def passes_luhn(value: str) -> bool:
+    """Whether the last digit of a value is the Luhn check digit of the others."""
+    weighted = (int(digit) * (1 + place % 2) for place, digit in enumerate(reversed(digits_of(value))))
+    return sum(number // 10 + number % 10 for number in weighted) % 10 == 0
+
+
 def _is_card(value: str) -> bool:
-    """Sixteen to nineteen digits that pass the Luhn test."""
-    digits = digits_of(value)
-    weighted = (int(digit) * (1 + place % 2) for place, digit in enumerate(reversed(digits)))
-    return 16 <= len(digits) <= 19 and sum(number // 10 + number % 10 for number in weighted) % 10 == 0
+    return 16 <= len(digits_of(value)) <= 19 and passes_luhn(value)
 
 
 def _is_iban(value: str) -> bool:

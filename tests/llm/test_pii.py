@@ -21,6 +21,8 @@ SENTENCES = {
     "from 192.0.2.7, not 192.0.2.256": "from [IP], not 192.0.2.256",
     "pay 4111 1111 1111 1111 today": "pay [CARD] today",
     "my card 4111 1111 1111 1234 has a typo": "my card [CARD] has a typo",
+    "pay 3782 822463 10005 today": "pay [CARD] today",
+    "parcel 4000123456789011 is late": "parcel 4000123456789011 is late",
     "order 9876543210987655 has shipped": "order 9876543210987655 has shipped",
     "ring +1 (202) 555-0143 or call (202) 555-0178": "ring [PHONE] or call [PHONE]",
     "write ann [at] example [dot] org": "write [EMAIL]",
