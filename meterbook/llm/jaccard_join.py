@@ -3,7 +3,8 @@
 1. Exact copies collapse into one *node*, so a text is compared once however often it occurs.
 2. Nodes are shuffled on their band hashes, and buckets with a single node are dropped.
 3. The remaining nodes are dealt into *blocks* of bounded size, bucket-mates together. Two blocks that
-   meet in a bucket form a *tile*, which receives just the nodes that have a partner in it.
+   meet in a bucket form a *tile*, which receives just the nodes that have a partner in it. Tiles go to
+   the tasks in turn, largest first, so that the large ones do not pile up anywhere.
 4. Each tile verifies its candidate pairs on their full n-gram sets, and reports a count and one edge
    per node. Pairs never become rows, and a huge bucket is spread over many tiles.
 5. The connected components of those edges are the classes.
@@ -11,11 +12,12 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterbook.graphs.components import connected_components
@@ -28,20 +30,8 @@ from meterbook.session import materialize
 
 _BLOCK_BYTES = 2 * 2**20
 
-# A block's number is a hash of its bucket's leader, followed by this many bits for its place among theirs.
-_PLACE_BITS = 20
-
-
-def block_number(leader: Column, place: Column) -> Column:
-    """The number of one of a leader's blocks. Two blocks that get the same one are simply verified as one."""
-    return F.shiftleft(F.shiftrightunsigned(F.xxhash64(leader), _PLACE_BITS + 2), _PLACE_BITS) + place
-
-
-def tile_number(low: Column, high: Column) -> Column:
-    """Numbers that are consecutive for the tiles of one leader, so that its full tiles go to different tasks."""
-    start = F.shiftrightunsigned(F.xxhash64(F.shiftright(low, _PLACE_BITS), F.shiftright(high, _PLACE_BITS)), 2)
-    row, column = high % 2**_PLACE_BITS, low % 2**_PLACE_BITS
-    return start + F.shiftright(row * (row + 1), 1) + column
+# Tiles are ranked by size in groups of about this many at most.
+_TILES_PER_GROUP = 1_000_000
 
 
 def _with_digest(docs: DataFrame) -> DataFrame:
@@ -62,8 +52,19 @@ def _signatures(docs: DataFrame, ngram: int, banding: Banding) -> DataFrame:
     return map_batches(docs, sign, "doc_id long, digest binary, bytes long, bands array<long>")
 
 
+def tile_turns(seats: DataFrame, group_size: int = _TILES_PER_GROUP) -> DataFrame:
+    """A ``turn`` for each tile (``low``, ``high``) of ``seats``, which has a row per tile and member.
+
+    Within a group of about ``group_size`` tiles at most, turns are consecutive from the largest tile down.
+    """
+    groups = math.ceil(seats.count() / group_size) or 1
+    sizes = seats.groupBy("low", "high").count().withColumn("group", F.pmod(F.xxhash64("low", "high"), F.lit(groups)))
+    rank = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("count"), "low", "high"))
+    return sizes.select("low", "high", (F.hash("group").cast("long") + rank).alias("turn"))
+
+
 def _tile_members(nodes: DataFrame, block_size: int) -> DataFrame:
-    """Each node with a bucket-mate: its ``block``, and the ``partners``, the blocks of all its bucket-mates."""
+    """Each node with a bucket-mate: its ``block``, and the ``tiles`` in which it meets its bucket-mates."""
     entries = nodes.select("node", "bytes", F.explode("bands").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("members"), F.min("node").alias("leader"))
     entries = materialize(join_summary(entries, buckets.where("members > 1").drop("members"), "bucket"), "buckets")
@@ -71,12 +72,16 @@ def _tile_members(nodes: DataFrame, block_size: int) -> DataFrame:
     led = entries.groupBy("node", "bytes").agg(F.min("leader").alias("leader"))
     needed = F.ceil(F.greatest(F.count("*") / block_size, F.sum("bytes") / _BLOCK_BYTES))
     sized = join_summary(led, led.groupBy("leader").agg(needed.alias("blocks")), "leader")
-    block = block_number(F.col("leader"), F.pmod(F.xxhash64("node"), F.col("blocks")))
+    block = F.xxhash64("leader", F.pmod(F.xxhash64("node"), F.col("blocks")))
     placed = entries.join(sized.select("node", block.alias("block")), "node")
     placed = materialize(placed.select("node", "block", "bucket"), "blocks")
 
     met = join_summary(placed, placed.groupBy("bucket").agg(F.collect_set("block").alias("partners")), "bucket")
-    return met.groupBy("node", "block").agg(F.array_distinct(F.flatten(F.collect_set("partners"))).alias("partners"))
+    met = met.groupBy("node", "block").agg(F.array_distinct(F.flatten(F.collect_set("partners"))).alias("partners"))
+    tile = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
+    seats = materialize(met.withColumn("partner", F.explode("partners")).select("node", "block", *tile), "seats")
+    seats = seats.join(tile_turns(seats), ["low", "high"])
+    return seats.groupBy("node", "block").agg(F.collect_list(F.struct("low", "high", "turn")).alias("tiles"))
 
 
 def _lowest_reachable(linked: np.ndarray) -> np.ndarray:
@@ -128,10 +133,8 @@ def _classes(
     wanted = nodes.join(_tile_members(nodes, block_size), "node")
     wanted = materialize(wanted.withColumnRenamed("doc_id", "source_id"), "candidates")
     found = docs.join(wanted, [docs.digest == wanted.digest, docs.doc_id.eqNullSafe(wanted.source_id)])
-    members = found.select("node", "block", "copies", "bands", "text", "partners").dropDuplicates(["node"])
-    members = members.withColumn("partner", F.explode("partners"))
-    members = members.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    tiles = deal(members.drop("partners", "partner"), tile_number(members.low, members.high), shuffle_partitions(docs))
+    members = found.select("node", "block", "copies", "bands", "text", "tiles").dropDuplicates(["node"])
+    tiles = deal(members.select("*", F.inline("tiles")).drop("tiles"), F.col("turn"), shuffle_partitions(docs))
     verified = map_groups(
         tiles,
         ["low", "high"],

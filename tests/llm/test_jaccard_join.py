@@ -5,9 +5,8 @@ from collections import Counter
 from itertools import combinations, combinations_with_replacement
 
 import pytest
-from pyspark.sql import functions as F
 
-from meterbook.llm.jaccard_join import block_number, drop_near_duplicates, similarity_classes, tile_number
+from meterbook.llm.jaccard_join import drop_near_duplicates, similarity_classes, tile_turns
 from meterbook.llm.minhash import Banding, Shingles
 from meterbook.llm.texts import Texts
 from tests.llm.corpora import bag, documents, odd_rows, prose
@@ -73,11 +72,13 @@ def test_classes_and_links_equal_those_of_all_pairs_when_a_bucket_fills_many_til
     assert bag(found, "doc_id", "class_id", "n_links") == Counter(plain_classes(corpus()))
 
 
-def test_the_tiles_of_one_bucket_are_numbered_without_gaps(spark):
-    places = spark.createDataFrame(list(combinations_with_replacement(range(12), 2)), "low long, high long")
-    low, high = (block_number(F.lit(7), places[name]) for name in places.columns)
-    numbers = sorted(number for (number,) in places.select(tile_number(low, high)).collect())
-    assert numbers == list(range(numbers[0], numbers[0] + 78))
+def test_all_tiles_take_turns_without_gaps_from_the_largest_down(spark):
+    sizes = {tile: 2 + sum(tile) % 7 for tile in combinations_with_replacement(range(12), 2)}
+    seats = spark.createDataFrame(list(Counter(sizes).elements()), "low long, high long")
+    turns = tile_turns(seats).orderBy("turn").collect()
+    assert [row.turn - turns[0].turn for row in turns] == list(range(78))
+    assert [sizes[row.low, row.high] for row in turns] == sorted(sizes.values(), reverse=True)
+    assert bag(tile_turns(seats, group_size=50), "low", "high") == Counter(sizes.keys())
 
 
 def test_one_unchanged_row_of_each_class_stays(spark):
