@@ -23,7 +23,10 @@ _CLOSING_MARK = byte_class(rb'[.,;:!?)"]')
 _MAY_START_SPACE = rb"\x00-\x20\xC2\xE1-\xE3"
 
 _WORDS_PER_CALL = 256
-_MAX_CACHED_IDS = 3_000_000
+
+# A cached word takes over 100 bytes besides its ids, so these bounds keep the cache to a few tens of MB.
+_MAX_CACHED_WORDS = 140_000
+_MAX_CACHED_IDS = 1_000_000
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -41,13 +44,13 @@ def read_tokenizer(path: str | None = None) -> str:
 
 
 class CachingEncoder:
-    """Gives the ids that the tokenizer gives for whole texts, remembering those of recent words.
+    """Gives the ids that the tokenizer gives for whole texts, remembering those of up to ``max_words`` words.
 
     The tokenizer never merges across the point before a single white-space character that precedes
     anything else, nor between a letter and punctuation. Texts can be cut there and the words encoded apart.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, max_words: int = _MAX_CACHED_WORDS) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         added = {number: token.content.encode() for number, token in self._tokenizer.get_added_tokens_decoder().items()}
         vocabulary = self._tokenizer.get_vocab()
@@ -60,12 +63,17 @@ class CachingEncoder:
         inside_added = b"".join(added.values())
         self._parts_words = bytes(space and value not in inside_added for value, space in enumerate(_ASCII_SPACE))
         self._ends_word = bytes(mark and value not in inside_added for value, mark in enumerate(_CLOSING_MARK))
-        self._forget()
-
-    def _forget(self) -> None:
+        self._max_words = max_words
         self._places: dict[bytes, int] = {}
         self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
+    def _trim(self) -> None:
+        """Cut the cache back to its bounds. The words met first stay, since the frequent ones are among them."""
+        kept = min(self._max_words, int(np.searchsorted(self._offsets, _MAX_CACHED_IDS, "right")) - 1)
+        for _ in range(len(self._places) - kept):
+            self._places.popitem()
+        self._ids, self._offsets = self._ids[: self._offsets[kept]], self._offsets[: kept + 1]
+
     def _learn(self, words: list[bytes]) -> None:
         """Encode new words. Those that begin at a safe cut share a call, which is faster."""
         joinable, alone = [], []
@@ -91,8 +99,7 @@ class CachingEncoder:
         words = texts.words_at(bounds[:-1], bounds[1:])
         codes, vocabulary = words.encode()
         distinct = vocabulary.to_numpy(zero_copy_only=False)
-        if len(self._ids) > _MAX_CACHED_IDS:
-            self._forget()
+        self._trim()
         places = np.fromiter(map(self._places.get, distinct, itertools.repeat(-1)), np.int64, len(distinct))
         unknown = distinct[places < 0].tolist()
         self._learn(unknown)

@@ -25,9 +25,9 @@ def tokenizer():
     return Tokenizer.from_str(read_tokenizer())
 
 
-@pytest.fixture(scope="module")
-def encoder():
-    return CachingEncoder(read_tokenizer())
+@pytest.fixture(scope="module", params=[100_000, 5], ids=["roomy cache", "full cache"])
+def encoder(request):
+    return CachingEncoder(read_tokenizer(), max_words=request.param)
 
 
 def sequences_of(plan):
