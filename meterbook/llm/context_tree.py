@@ -1,8 +1,9 @@
 """The two halves of a probabilistic suffix tree: its contexts, and shards of its next-word counts.
 
-Contexts are few, because each must cover a fixed share of the corpus, and every task gets them all.
-Counts grow with the vocabulary and are split by the *next* word, so that one shard knows everything
-about a word under every context. Words are known by their 64-bit hashes.
+The *trunk* is the contexts too frequent for one shard. They are few, and every task gets them all.
+Their counts grow with the vocabulary and are split by the *next* word, so that one shard knows
+everything about a word under the trunk. All other contexts are in :mod:`meterbook.llm.context_branches`.
+Words are known by their 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ END = np.uint64(0)
 
 _STATE_BITS = 32
 _MERGE_AT_LEAST = 2**20
+_TEST_AT_ONCE = 2**17
 
 
 def home_shards(words: np.ndarray, shards: int) -> np.ndarray:
@@ -85,10 +87,10 @@ class Entries:
         return cls(np.repeat(words, repeats.astype(np.int64)), states.astype(np.int64), values.astype(np.int64))
 
     @classmethod
-    def count(cls, tokens: Tokens, states: np.ndarray) -> Entries:
-        """How often each word follows each state."""
-        keys, counts = np.unique((tokens.codes << _STATE_BITS | states)[states != NO_STATE], return_counts=True)
-        return cls(tokens.vocabulary[keys >> _STATE_BITS], keys & (2**_STATE_BITS - 1), counts)
+    def count(cls, vocabulary: np.ndarray, codes: np.ndarray, states: np.ndarray) -> Entries:
+        """How often each word, given as its place in a sorted vocabulary, follows each state."""
+        keys, counts = np.unique(codes << _STATE_BITS | states, return_counts=True)
+        return cls(vocabulary[keys >> _STATE_BITS], keys & (2**_STATE_BITS - 1), counts)
 
     @classmethod
     def total(cls, parts: Iterable[Entries]) -> Entries:
@@ -117,40 +119,56 @@ class Entries:
 
 @dataclass(frozen=True)
 class ContextTree:
-    """The candidate contexts, numbered by depth, with the empty context as state 0.
+    """Candidate contexts, each numbered after its parent, with the empty context as state 0.
 
-    A context's key hashes its newest word with the state of the words before that. Its parent is the
-    context without its oldest word, and its fallback the longest proper suffix that was retained.
+    In the trunk, a context's key hashes its newest word with the state of the words before that. Its
+    parent is the context without its oldest word, and its fallback the longest proper suffix that was retained.
     ``totals`` and ``kinds`` count the tokens and the distinct words that follow it.
     """
 
     discount: float
-    depth: int = 0
     keys: np.ndarray = field(default_factory=lambda: np.zeros(1, np.uint64))
+    depths: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int64))
     parents: np.ndarray = field(default_factory=lambda: np.array([ROOT]))
     fallbacks: np.ndarray = field(default_factory=lambda: np.array([ROOT]))
     retained: np.ndarray = field(default_factory=lambda: np.array([True]))
     totals: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int64))
     kinds: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int64))
 
+    @property
+    def depth(self) -> int:
+        """The number of words in the longest candidate."""
+        return int(self.depths.max())
+
+    def retained_suffixes(self, states: np.ndarray) -> np.ndarray:
+        """Each context if it is retained, and otherwise its fallback."""
+        return np.where(self.retained[states], states, self.fallbacks[states])
+
+    def appended(self, **added: np.ndarray) -> ContextTree:
+        """The tree with more contexts, given field by field."""
+        return replace(self, **{name: np.concatenate([getattr(self, name), values]) for name, values in added.items()})
+
+    def extended(self, keys: np.ndarray, parents: np.ndarray, totals: np.ndarray, kinds: np.ndarray) -> ContextTree:
+        """The tree with more candidates, none of them retained yet."""
+        return self.appended(
+            keys=keys,
+            depths=self.depths[parents] + 1,
+            parents=parents,
+            fallbacks=self.retained_suffixes(parents),
+            retained=np.zeros(len(keys), bool),
+            totals=totals,
+            kinds=kinds,
+        )
+
     def deepened(self, states: np.ndarray, words: np.ndarray) -> ContextTree:
-        """The tree with one more level of candidates: each of these contexts followed by its word."""
+        """The trunk with one more level of candidates: each of these contexts followed by its word."""
         suffix_keys = combine(words, self.parents[states])
         parents = np.where(states == ROOT, ROOT, pd.Index(self.keys).get_indexer(suffix_keys))
         nothing = np.zeros(len(states), np.int64)
-        added = {
-            "keys": combine(words, states),
-            "parents": parents,
-            "fallbacks": np.where(self.retained[parents], parents, self.fallbacks[parents]),
-            "retained": nothing.astype(bool),
-            "totals": nothing,
-            "kinds": nothing,
-        }
-        grown = {name: np.concatenate([getattr(self, name), values]) for name, values in added.items()}
-        return replace(self, depth=self.depth + 1, **grown)
-
-    def states(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """Before each token: the candidate of full depth, if there is one, and the longest retained suffix."""
+        return self.extended(combine(words, states), parents, totals=nothing, kinds=nothing)
+
+    def longest(self, tokens: Tokens) -> np.ndarray:
+        """Before each token, the longest candidate in the trunk."""
         index, size = pd.Index(self.keys), len(tokens.codes)
         places, states, longest = np.arange(size), np.full(size, ROOT), np.full(size, ROOT)
         for level in range(self.depth):
@@ -161,10 +179,8 @@ class ContextTree:
             found = np.flatnonzero(states != NO_STATE)
             # A block ends with END, which is also what its first text starts after.
             places, states = (places[found] + 1) % size, states[found]
-            longest[places] = np.where(self.retained[states], states, longest[places])
-        deepest = np.full(size, NO_STATE)
-        deepest[places] = states
-        return deepest, longest
+            longest[places] = states
+        return longest
 
 
 class Predictor:
@@ -195,3 +211,17 @@ class Predictor:
             shorter = self.probabilities(words[inner], tree.fallbacks[states], left_out)
             chances[inner] = (np.maximum(counts - tree.discount, 0) + tree.discount * kinds * shorter) / totals[inner]
         return chances
+
+    def gains(self, tested: Entries) -> np.ndarray:
+        """Per state, the nats by which it predicts the tokens counted in ``tested`` better than its fallback.
+
+        Every occurrence is predicted from all the others. Otherwise the many words that a context saw
+        just once, by chance, would make any context look informative.
+        """
+        logs = np.zeros(len(tested.words))
+        for start in range(0, len(logs), _TEST_AT_ONCE):
+            part = tested[start : start + _TEST_AT_ONCE]
+            own = self.probabilities(part.words, part.states, left_out=1)
+            shorter = self.probabilities(part.words, self._tree.fallbacks[part.states], left_out=1)
+            logs[start : start + _TEST_AT_ONCE] = np.log(own / shorter)
+        return np.bincount(tested.states, tested.values * logs, len(self._tree.keys))

@@ -1,16 +1,21 @@
 """A word language model of variable order: a probabilistic suffix tree, learned and applied on Spark.
 
-The method is that of Ron, Singer and Tishby, "The Power of Amnesia" (1996). The tree grows one level
-per pass over the corpus. A frequent context is retained if its next words diverge enough from what
-its longest retained suffix predicts, and each token is scored in its longest retained context.
+The method is that of Ron, Singer and Tishby, "The Power of Amnesia" (1996). A context seen a fixed
+number of times is retained if its next words diverge enough from what its longest retained suffix
+predicts, and each token is scored in its longest retained context.
 
-Next-word counts cover the whole corpus and never leave the cluster. To score, each block of texts
-sends its tokens to the shards that hold their words and gets back partial sums for its texts. A word
-so frequent that it would overload its shard is served by several.
+The trunk, the few contexts too frequent for one shard, grows one level per pass over the corpus. One
+more pass grows all other contexts as branches, sharded by context hash. Where the trunk ends decides
+only where a context is kept, and changes no score.
+
+Branches and next-word counts cover the whole corpus and never leave the cluster. To score, each block
+of texts sends its tokens to the shards that hold their words and their branches, and gets back partial
+sums for its texts. A word so frequent that it would overload its shard is served by several.
 """
 
 from __future__ import annotations
 
+import functools
 import itertools
 import math
 from collections.abc import Iterable, Iterator
@@ -22,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.llm.arrays import expand_ranges, look_up, owners_of, run_offsets
+from meterbook.llm.context_branches import Branches, Router
 from meterbook.llm.context_tree import END, ROOT, ContextTree, Entries, Predictor, Tokens, home_shards
 from meterbook.llm.tasks import (
     Columns,
@@ -36,7 +42,7 @@ from meterbook.llm.tasks import (
     unpack,
 )
 from meterbook.llm.texts import blocks
-from meterbook.session import materialize
+from meterbook.session import materialize, session_settings
 
 _BLOCK_BYTES = 4 * 2**20
 _SHARD_BYTES = 32 * 2**20
@@ -44,7 +50,18 @@ _SHARD_BYTES = 32 * 2**20
 # A word gets one more shard each time it fills this share of an average shard's work.
 _HOT_WORD_SHARE = 0.25
 
+# A context that fills this share of an average shard's work is kept in the trunk instead of a branch.
+_TRUNK_SHARE = 0.25
+
+# Words with this share of all tokens are sent to the branches as short numbers instead of hashes.
+_COMMON_WORD_SHARE = 2**-22
+
+# Texts are scored in this many parts, one after another, so that only one part's tokens are on disk at once.
+_SCORING_PASSES = 2
+
 _CELLS = "shard int, payload binary"
+_LOANS = "shard int, sender int, payload binary"
+_BRANCHES = "shard int, payload binary, candidates long, retained long"
 _LEVEL = (
     "shard int, payload binary, sums array<binary>, "
     "frequent_states array<long>, frequent_words array<long>, frequent_counts array<long>"
@@ -55,18 +72,29 @@ _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score do
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """The tree, its next-word ``counts`` as stored cells, and the share of all tokens of each frequent word."""
+    """The trunk's next-word ``counts`` and the ``branches`` as stored cells, and the shares of the trunk's words."""
 
-    tree: ContextTree
+    router: Router
     counts: DataFrame
-    shards: int
+    branches: DataFrame
     frequent_words: np.ndarray
     frequent_shares: np.ndarray
 
     @property
     def train_tokens(self) -> int:
         """The number of tokens learned from."""
-        return int(self.tree.totals[ROOT])
+        return int(self.router.trunk.totals[ROOT])
+
+    def count_contexts(self) -> tuple[int, int]:
+        """How many contexts are retained and how many were candidates, the empty one included."""
+        trunk, (retained, candidates) = self.router.trunk, self.branches.groupBy().sum("retained", "candidates").first()
+        return int(trunk.retained.sum()) + (retained or 0), len(trunk.keys) + (candidates or 0)
+
+
+def _store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Materialize rows and let Spark free the shuffles behind them, which nothing reads again."""
+    with session_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return materialize(rows, purpose)
 
 
 def _partial_sums_by_state(sums: np.ndarray, shards: int) -> list[bytes]:
@@ -97,7 +125,9 @@ def _count_level(docs: DataFrame, tree: ContextTree, shards: int, least: int) ->
         for batch in batches:
             for _, texts in blocks(batch["text"], _BLOCK_BYTES):
                 tokens = Tokens.of(texts)
-                counts = Entries.count(tokens, tree.states(tokens)[0])
+                states = tree.longest(tokens)
+                deepest = tree.depths[states] == tree.depth
+                counts = Entries.count(tokens.vocabulary, tokens.codes[deepest], states[deepest])
                 for shard, payload in counts.cells(home_shards(counts.words, shards)):
                     yield one_row(shard=shard, payload=payload)
 
@@ -114,7 +144,7 @@ def _count_level(docs: DataFrame, tree: ContextTree, shards: int, least: int) ->
             frequent_counts=frequent.values,
         )
 
-    return materialize(map_shards(map_batches(docs, count, _CELLS), shards, add_up, _LEVEL), "next-words")
+    return _store(map_shards(map_batches(docs, count, _CELLS), shards, add_up, _LEVEL), "next-words")
 
 
 def _with_totals(tree: ContextTree, level: DataFrame, shards: int) -> ContextTree:
@@ -131,18 +161,11 @@ def _frequent_pairs(level: DataFrame, least: int) -> Entries:
 
 
 def _divergences(tree: ContextTree, counts: DataFrame, shards: int, first_state: int) -> np.ndarray:
-    """From ``first_state`` on, each context's Kullback-Leibler divergence from its fallback, in nats.
-
-    Every occurrence is predicted from all the others. Otherwise the many words that a context saw
-    just once, by chance, would make any context look informative.
-    """
+    """From ``first_state`` on, each context's Kullback-Leibler divergence from its fallback, in nats."""
 
     def measure(cells: Iterator[dict]) -> Iterator[Columns]:
         entries = Entries.total(Entries.read(cell["payload"]) for cell in cells)
-        predictor, tested = Predictor(tree, entries), entries[entries.states >= first_state]
-        own = predictor.probabilities(tested.words, tested.states, left_out=1)
-        shorter = predictor.probabilities(tested.words, tree.fallbacks[tested.states], left_out=1)
-        gains = np.bincount(tested.states, tested.values * np.log(own / shorter))
+        gains = Predictor(tree, entries).gains(entries[entries.states >= first_state])
         payloads = _partial_sums_by_state(gains[None], shards)
         yield {"shard": range(len(payloads)), "payload": payloads}
 
@@ -150,53 +173,113 @@ def _divergences(tree: ContextTree, counts: DataFrame, shards: int, first_state:
     return gains[first_state:] / tree.totals[first_state:]
 
 
+def _fit_branches(
+    docs: DataFrame, router: Router, counts: DataFrame, min_count: int, min_divergence: float
+) -> DataFrame:
+    """One stored row per shard: its branches, grown from their tokens and tested against the trunk's ``counts``."""
+    trunk, shards = router.trunk, router.shards
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for _, texts in blocks(batch["text"], _BLOCK_BYTES):
+                yield from (one_row(shard=shard, payload=payload) for shard, payload in router.cells(Tokens.of(texts)))
+
+    def grow(cells: Iterator[dict]) -> Iterator[Columns]:
+        first = next(cells)
+        branches = Branches.grow(router, (cell["payload"] for cell in itertools.chain([first], cells)), min_count)
+        yield one_row(shard=first["shard"], sender=None, payload=branches.payload())
+        lacking = branches.lacking()
+        for shard, payload in lacking.cells(home_shards(lacking.words, shards)):
+            yield one_row(shard=shard, sender=first["shard"], payload=payload)
+
+    def lend(cells: Iterator[dict]) -> Iterator[Columns]:
+        predictor = Predictor(trunk, Entries.total([]))
+        for are_counts, group in itertools.groupby(cells, lambda cell: cell["sender"] is None):
+            if are_counts:
+                predictor = Predictor(trunk, Entries.total(Entries.read(cell["payload"]) for cell in group))
+            else:
+                for cell in group:
+                    asked = Entries.read(cell["payload"])
+                    lent = replace(asked, values=predictor.counts(asked.words, asked.states))
+                    yield one_row(shard=cell["sender"], sender=cell["shard"], payload=lent.payload())
+
+    def settle(cells: Iterator[dict]) -> Iterator[Columns]:
+        own = next(cells)
+        branches, lent = Branches.read(trunk, own["payload"]), (Entries.read(cell["payload"]) for cell in cells)
+        branches = replace(branches, counts=Entries.total(itertools.chain(lent, [branches.counts])))
+        branches = branches.tested(min_divergence)
+        kept = branches.tree.retained[branches.first :]
+        yield one_row(shard=own["shard"], payload=branches.payload(), candidates=len(kept), retained=int(kept.sum()))
+
+    # What a shard owns has no sender, and so comes before what other shards send it.
+    grown = _store(map_shards(map_batches(docs, send, _CELLS), shards, grow, _LOANS), "candidates")
+    requests = grown.where(F.isnotnull("sender")).unionByName(counts, allowMissingColumns=True)
+    loans = map_shards(requests, shards, lend, _LOANS, order=["sender"])
+    supplied = grown.where(F.isnull("sender")).union(loans)
+    return _store(map_shards(supplied, shards, settle, _BRANCHES, order=["sender"]), "branches")
+
+
 def fit_suffix_tree(
     docs: DataFrame,
     *,
     max_depth: int = 3,
-    min_probability: float = 1e-5,
     min_count: int = 10,
     min_divergence: float = 0.05,
     discount: float = 0.85,
 ) -> SuffixTreeModel:
     """Learn from every whole text of ``docs``; a null text is empty, and repeated rows count each time.
 
-    A context of up to ``max_depth`` words is a candidate if it precedes at least ``min_count`` tokens
-    and ``min_probability`` of all tokens, so a level has at most ``1 / min_probability`` of them. It
-    is retained if it diverges from its fallback by ``min_divergence`` nats. From no text at all, the
-    model gives every token the probability 1.
+    A context of up to ``max_depth`` words is a candidate if it precedes at least ``min_count`` tokens,
+    however large the corpus. It is retained if it diverges from its fallback by ``min_divergence``
+    nats. From no text at all, the model gives every token the probability 1.
     """
-    if min_count < 2 or min_probability <= 0 or not 0 < discount < 1:
-        raise ValueError("min_count must be at least 2, min_probability above 0 and discount between 0 and 1.")
+    if min_count < 2 or not 0 < discount < 1:
+        raise ValueError("min_count must be at least 2 and discount between 0 and 1.")
     docs = docs.select("text")
     shards, tree = shard_count(docs, _SHARD_BYTES), ContextTree(discount)
     level = _count_level(docs, tree, shards, min_count)
     tree, counts = _with_totals(tree, level, shards), level.select("shard", "payload")
-    least = max(min_count, math.ceil(min_probability * tree.totals[ROOT]))
-    words = _frequent_pairs(level, least)
+    tokens = int(tree.totals[ROOT])
+    common = _frequent_pairs(level, math.ceil(_COMMON_WORD_SHARE * tokens))
+    trunk_count = max(min_count, math.ceil(_TRUNK_SHARE * tokens / shards))
+    words = _frequent_pairs(level, trunk_count)
     for depth in range(max_depth):
-        pairs = _frequent_pairs(level, least) if depth else words
+        pairs = _frequent_pairs(level, trunk_count) if depth else words
         # No context reaches back into the text before.
         pairs = pairs[(pairs.words != END) | (pairs.states == ROOT)]
         if not len(pairs.words):
             break
         settled, tree = tree.retained, tree.deepened(pairs.states, pairs.words)
-        level = _count_level(docs, tree, shards, least)
+        level = _count_level(docs, tree, shards, trunk_count)
         tree, counts = _with_totals(tree, level, shards), counts.union(level.select("shard", "payload"))
         diverges = _divergences(tree, counts, shards, len(settled)) >= min_divergence
         tree = replace(tree, retained=np.concatenate([settled, diverges]))
-    return SuffixTreeModel(tree, counts, shards, words.words, words.values / max(tree.totals[ROOT], 1))
+    router = Router(tree, max_depth, shards, common.words[np.argsort(-common.values, kind="stable")])
+    branches = _fit_branches(docs, router, counts, min_count, min_divergence)
+    return SuffixTreeModel(router, counts, branches, words.words, words.values / max(tokens, 1))
 
 
 @dataclass(frozen=True)
 class _Scorer:
-    """The four steps of scoring. A word is served by ``spread`` shards in a row, from its home on."""
+    """The four steps of scoring. A word is served by ``spread`` shards in a row, from its home on.
 
-    tree: ContextTree
-    shards: int
+    The shards of branches are numbered after those of words.
+    """
+
+    router: Router
     hot_words: np.ndarray
     hot_spreads: np.ndarray
 
+    @property
+    def tree(self) -> ContextTree:
+        """The trunk."""
+        return self.router.trunk
+
+    @property
+    def shards(self) -> int:
+        """The number of shards of either kind."""
+        return self.router.shards
+
     def _spreads(self, words: np.ndarray) -> np.ndarray:
         return look_up(self.hot_words, self.hot_spreads, words, 1)
 
@@ -211,22 +294,32 @@ class _Scorer:
                 yield one_row(shard=shard, block=None, payload=payload, doc_ids=None)
 
     def ask(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """Send each token's word, state and text number; a block's ids travel with its first cell."""
+        """Send each token to the shards of its word and its branch; a block's ids travel with its first cell."""
         for batch in batches:
             for rows, texts in blocks(batch["text"], _BLOCK_BYTES):
                 block, doc_ids = batch["row"][rows.start].as_py(), batch["doc_id"][rows].to_pylist()
                 tokens = Tokens.of(texts)
-                states = self.tree.states(tokens)[1]
+                states = self.tree.retained_suffixes(self.tree.longest(tokens))
                 order = np.argsort(tokens.codes * len(self.tree.keys) + states)
                 turn = int(np.random.default_rng(block).integers(2**31)) % self._spreads(tokens.vocabulary)
                 targets, codes = (home_shards(tokens.vocabulary, self.shards) + turn) % self.shards, tokens.codes[order]
                 questions = Entries(tokens.vocabulary[codes], states[order], owners_of(tokens.offsets)[order])
-                for shard, payload in questions.cells(targets[codes]):
+                to_branches = ((self.shards + shard, payload) for shard, payload in self.router.cells(tokens))
+                for shard, payload in itertools.chain(questions.cells(targets[codes]), to_branches):
                     yield one_row(shard=shard, block=block, payload=payload, doc_ids=doc_ids)
                     doc_ids = None
 
     def answer(self, cells: Iterator[dict]) -> Iterator[Columns]:
-        """Read a shard's counts, which come first, and then answer its blocks one by one."""
+        """Read a shard's counts or branches, which come first, and then answer its blocks one by one."""
+        first = next(cells)
+        if first["shard"] < self.shards:
+            yield from self._answer_from_trunk(itertools.chain([first], cells))
+        elif first["block"] is None:
+            branches = Branches.read(self.tree, first["payload"])
+            for cell in cells:
+                yield one_row(**cell | {"payload": _partial_corrections(self.router, branches, cell["payload"])})
+
+    def _answer_from_trunk(self, cells: Iterator[dict]) -> Iterator[Columns]:
         predictor = Predictor(self.tree, Entries.total([]))
         for are_counts, group in itertools.groupby(cells, lambda cell: cell["block"] is None):
             if are_counts:
@@ -241,7 +334,8 @@ class _Scorer:
         sums = np.zeros((4, len(first["doc_ids"])))
         for cell in itertools.chain([first], cells):
             texts, *parts = unpack(cell["payload"])
-            sums[:, texts] += parts
+            # Branches answer with the last figure only.
+            sums[-len(parts) :, texts] += parts
         tokens, known = sums[:2].astype(np.int64)
         yield {
             "doc_id": first["doc_ids"], "n_tokens": tokens, "n_known": known, "base_score": sums[2], "score": sums[3]
@@ -265,21 +359,38 @@ def _partial_sums(predictor: Predictor, payload: bytes) -> bytes:
     return pack(*(whole.astype(np.uint32) for whole in (texts, tokens[texts], known)), base, full)
 
 
+def _partial_corrections(router: Router, branches: Branches, payload: bytes) -> bytes:
+    """For each text in a cell of tokens: what the branches add to its log probability under the trunk."""
+    owners, *tokens = router.read(payload)
+    corrections = np.bincount(owners, branches.corrections(*tokens))
+    texts = np.flatnonzero(corrections)
+    return pack(texts.astype(np.uint32), corrections[texts])
+
+
 def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     """One row for each row of ``docs``, repeats and null ids included; other columns are ignored.
 
     Tokens are the words between ASCII white space, with A to Z lower-cased, and one end of text, which
     is all that a null or empty text has. Beside ``doc_id`` the result has ``n_tokens``, ``n_known``
     (tokens seen in training), and the text's log10 probability without context, ``base_score``, and
-    under the tree, ``score``.
+    under the tree, ``score``. The scores are computed at once and stored in the shared folder.
     """
-    spreads = np.minimum(np.ceil(model.frequent_shares * model.shards / _HOT_WORD_SHARE), model.shards).astype(np.int64)
-    scorer = _Scorer(model.tree, model.shards, model.frequent_words[spreads > 1], spreads[spreads > 1])
+    part = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(_SCORING_PASSES))
+    scores = (_store(_scores(docs.where(part == number), model), "scores") for number in range(_SCORING_PASSES))
+    return functools.reduce(DataFrame.union, scores)
+
+
+def _scores(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
+    shards = model.router.shards
+    spreads = np.minimum(np.ceil(model.frequent_shares * shards / _HOT_WORD_SHARE), shards).astype(np.int64)
+    scorer = _Scorer(model.router, model.frequent_words[spreads > 1], spreads[spreads > 1])
     # The sort makes a task that is run again cut the same blocks, in whatever order its rows arrive.
     rows = docs.select("doc_id", "text").sortWithinPartitions("doc_id", "text")
     questions = map_batches(rows.withColumn("row", F.monotonically_increasing_id()), scorer.ask, _MESSAGES)
     messages = map_batches(model.counts, scorer.serve, _MESSAGES).union(questions)
-    answers = map_shards(messages, model.shards, scorer.answer, _MESSAGES, order=["block"])
+    branches = model.branches.select((F.col("shard") + shards).alias("shard"), "payload")
+    messages = messages.unionByName(branches, allowMissingColumns=True)
+    answers = map_shards(messages, shards, scorer.answer, _MESSAGES, order=["block"])
     # A block's number holds its task in the high bits and its first row in the low ones.
-    by_block = deal(answers, F.shiftright("block", 33) + F.col("block") % 2**33, model.shards)
+    by_block = deal(answers, F.shiftright("block", 33) + F.col("block") % 2**33, shards)
     return map_groups(by_block, ["block"], scorer.add_up, _SCORES, [F.isnull("doc_ids"), "shard"])

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from meterbook.llm.suffix_tree_lm import fit_suffix_tree, score_texts
+from meterbook.session import session_settings
 from tests.llm.corpora import documents, odd_rows
 
 DEPTH, LEAST, DIVERGENCE, DISCOUNT = 3, 10, 0.05, 0.85
@@ -80,7 +81,8 @@ def test_scores_equal_those_of_a_plain_tree_and_beat_the_base_on_unseen_text(spa
     rows = score_texts(documents(spark, scored), model).collect()
 
     assert max(map(len, plain.retained)) == DEPTH
-    assert len(plain.retained) == model.tree.retained.sum() < len(model.tree.keys)
+    retained, candidates = model.count_contexts()
+    assert len(plain.retained) == retained < candidates
     assert model.train_tokens == plain.totals[()]
     expected = sorted((doc_id or 0, *plain.score(text)) for doc_id, text in scored)
     found = sorted((row.doc_id or 0, *row[1:]) for row in rows)
@@ -88,6 +90,28 @@ def test_scores_equal_those_of_a_plain_tree_and_beat_the_base_on_unseen_text(spa
     assert all(row.score > row.base_score for row in rows if row.doc_id in range(60, 70))
 
 
+def assert_equals_plain_tree(spark, model, training, scored):
+    plain = PlainTree(training)
+    rows = sorted(score_texts(documents(spark, enumerate(scored)), model).collect())
+    assert [row[1:] for row in rows] == [pytest.approx(plain.score(text), rel=1e-9) for text in scored]
+    assert model.count_contexts() == (len(plain.retained), sum(total >= LEAST for total in plain.totals.values()))
+
+
+def test_a_context_seen_ten_times_counts_among_over_a_million_tokens(spark):
+    training = ["filler " * 100_000] * 11 + ["p q r s", "t q r u"] * LEAST + ["too seldom"] * (LEAST - 1)
+    model = fit_suffix_tree(documents(spark, enumerate(training)))
+    assert_equals_plain_tree(spark, model, training, ["p q r s", "t q r s", "q r filler new", "too seldom"])
+    assert len(model.router.trunk.keys) == DEPTH + 1
+
+
+def test_scores_do_not_depend_on_where_the_trunk_ends(spark):
+    training = [phrases(number) for number in range(60)]
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "8"}):
+        model = fit_suffix_tree(documents(spark, enumerate(training)))
+    assert model.router.trunk.depth == DEPTH and model.router.trunk.retained.sum() < model.count_contexts()[0]
+    assert_equals_plain_tree(spark, model, training, [phrases(number) for number in range(55, 70)])
+
+
 def test_empty_tables_give_a_model_that_knows_nothing_and_no_rows(spark):
     model = fit_suffix_tree(documents(spark, []))
     assert score_texts(documents(spark, []), model).collect() == []
