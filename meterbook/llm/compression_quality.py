@@ -4,11 +4,15 @@ One dictionary is built from good text and one from bad. The bytes that the good
 bad one, per byte of text, are calibrated into a probability on examples that the dictionaries did
 not see. The calibration also knows how far the text shrinks at all, because text that only repeats
 itself needs neither dictionary and would otherwise look undecided.
+
+Within one frame, a text's own past soon displaces the dictionary. So a text is compressed in short
+chunks, each against the fresh dictionaries, and the sizes are added up: every part of it counts alike.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +26,7 @@ from meterbook.llm.texts import Texts
 
 COMPRESSION_LEVEL = 3
 CALIBRATION_FOLDS = 3
+CHUNK_BYTES = 4 * 2**10
 
 # Added to every length, so that a byte or two saved on a tiny text is weak evidence.
 _DAMPING_BYTES = 64
@@ -54,11 +59,17 @@ def _dictionaries(texts: np.ndarray, labels: np.ndarray, size: int) -> tuple[byt
     return _dictionary(texts[labels == 0], size), _dictionary(texts[labels == 1], size)
 
 
+def _chunks(text: bytes) -> Iterator[bytes]:
+    """The whole text in even chunks of at most ``CHUNK_BYTES``; an empty text is one chunk."""
+    count = max(1, math.ceil(len(text) / CHUNK_BYTES))
+    return (text[len(text) * number // count : len(text) * (number + 1) // count] for number in range(count))
+
+
 def _compressed_sizes(dictionary: bytes, texts: Sequence[bytes]) -> np.ndarray:
     compressor = zstandard.ZstdCompressor(
         COMPRESSION_LEVEL, zstandard.ZstdCompressionDict(dictionary), write_content_size=False, write_dict_id=False
     )
-    return np.array([len(compressor.compress(text)) for text in texts], float)
+    return np.array([sum(len(compressor.compress(chunk)) for chunk in _chunks(text)) for text in texts], float)
 
 
 def _evidence(dictionaries: tuple[bytes, bytes], texts: Sequence[bytes]) -> np.ndarray:

@@ -1,5 +1,6 @@
 """The compression classifier on texts that it has not seen."""
 
+import numpy as np
 import pytest
 
 from meterbook.llm.compression_quality import fit_compression_classifier, score_quality
@@ -24,6 +25,15 @@ def test_a_good_beginning_does_not_save_a_bad_text(classifier):
     assert classifier.probabilities([(prose(1, 200) + " " + junk(1, 3000)).encode()])[0] < 0.5
 
 
+@pytest.mark.parametrize(("write", "seed"), [(prose, 600), (junk, 600), (junk, 601)])
+def test_a_very_long_text_is_judged_as_firmly_as_its_beginning(classifier, write, seed):
+    text = write(seed, 150_000).encode()
+    chances = classifier.probabilities([text[:20_000], text])
+    beginning, whole = np.log(chances / (1 - chances))
+    assert whole == pytest.approx(beginning, rel=0.05)
+    assert (whole > 0) == (write is prose)
+
+
 def test_odd_rows_each_get_a_score_and_null_scores_like_empty(spark, classifier):
     rows = score_quality(documents(spark, odd_rows()), classifier).collect()
     assert [(row.doc_id, row.text) for row in rows] == odd_rows()
