@@ -1,8 +1,8 @@
 """Finding benchmark text in a training corpus with suffix arrays, and removing the documents that hold it.
 
 Each task builds a suffix array over the words of a shard of documents and binary-searches it for every
-suffix of every benchmark item. The benchmark travels to the shards in blocks of a checked size, so
-the corpus is never shuffled.
+suffix of every benchmark item. Spark splits the benchmark into words and stores it in blocks of a
+checked size, which travel to the shards one at a time, so the search never shuffles the corpus.
 
 Words are runs of ASCII letters and digits and of anything beyond ASCII, with A to Z lower-cased. A
 match never crosses a document or an item. Null texts have no words, and item ids count as text, with
@@ -23,9 +23,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.llm.arrays import expand_ranges, merge_spans, owners_of
+from meterbook.llm.arrays import expand_ranges, merge_spans, offsets_of, owners_of
 from meterbook.llm.suffix_array import QuerySearch, SuffixArray
-from meterbook.llm.tasks import Columns, map_batches, per_text, text_bytes, with_fields
+from meterbook.llm.tasks import Columns, map_batches, map_shards, one_row, per_text, text_bytes, with_fields
 from meterbook.llm.texts import Texts, blocks, byte_class
 from meterbook.session import materialize
 
@@ -36,6 +36,7 @@ BENCHMARK_BLOCK_BYTES = 8 * 2**20
 _WORD = byte_class(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
 _SPANS = "array<struct<start: long, end: long>>"
 _HITS = f"n_words long, hit_spans {_SPANS}, item_ids array<string>"
+_BLOCKS = "shard int, ids array<binary>, codes array<long>, vocabulary array<binary>, lengths array<long>"
 _MATCHES = "item_id string, n_words long, item_start long, doc_id long, doc_start long"
 
 
@@ -49,15 +50,28 @@ class _Items:
     offsets: np.ndarray
 
 
-def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[_Items]:
-    """The distinct items, dealt by hash into blocks of about ``block_bytes``; there is at least one block."""
-    item_id = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id")
-    items = benchmark.select(item_id, F.make_valid_utf8("text").alias("text"))
+def _tokenize_block(rows: Iterator[dict]) -> Iterator[Columns]:
+    shards, ids, texts = zip(*dict.fromkeys((row["shard"], row["item_id"], row["text"]) for row in rows))
+    words = Texts.of(list(texts)).lowered().split(_WORD)
+    codes, vocabulary = words.encode()
+    yield one_row(shard=shards[0], ids=ids, codes=codes, vocabulary=vocabulary.to_pylist(), lengths=words.counts())
+
+
+def _store_blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """The distinct items, dealt by hash into stored blocks of about ``block_bytes``; there is at least one block."""
+    item_id = F.coalesce(F.col("item_id").cast("string"), F.lit("")).cast("binary").alias("item_id")
+    items = benchmark.select(item_id, F.make_valid_utf8("text").cast("binary").alias("text"))
     count = max(1, math.ceil(text_bytes(items) / block_bytes))
-    for number in range(count):
-        table = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number).distinct().toArrow()
-        words = Texts.of(table["text"].combine_chunks()).lowered().split(_WORD)
-        yield _Items(table["item_id"].combine_chunks(), *words.encode(), words.offsets)
+    dealt = items.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), F.lit(count)))
+    stored = materialize(map_shards(dealt, count, _tokenize_block, _BLOCKS), "benchmark")
+    return [stored.where(F.col("shard") == number).drop("shard") for number in range(count)]
+
+
+def _load_block(block: DataFrame) -> _Items:
+    """The items of a stored block, which is one row, or none if it got no item."""
+    ids, codes, vocabulary, lengths = (column.combine_chunks().flatten() for column in block.toArrow())
+    offsets = offsets_of(lengths.to_numpy())
+    return _Items(ids.cast(pa.string(), safe=False), codes.to_numpy(), vocabulary.cast(pa.large_binary()), offsets)
 
 
 class _Shard:
@@ -123,14 +137,31 @@ class _Shard:
         }
 
 
-def _hits(items: _Items, window: int, shard_bytes: int) -> Column:
+def _hits(block: DataFrame, window: int, shard_bytes: int) -> Column:
+    items = _load_block(block)
     return per_text(lambda texts: _Shard(texts, items).hits(window), _HITS, shard_bytes)
 
 
-def _with_earlier_hits(hits: Column) -> Column:
-    """The hits of one more block, joined to those in the columns of the same names."""
-    joined = (F.concat(F.col(name), hits[name]).alias(name) for name in ("hit_spans", "item_ids"))
-    return F.struct(hits["n_words"].alias("n_words"), *joined)
+def _text_key() -> Column:
+    """Hits depend on the text alone, so its digest is a key even where ids repeat or are null."""
+    return F.unhex(F.sha2("text", 256))
+
+
+def _store_hits(docs: DataFrame, hits: Column) -> DataFrame:
+    """The key and the hits of each text that has any."""
+    found = docs.select(_text_key().alias("key"), hits.alias("hits")).select("key", "hits.hit_spans", "hits.item_ids")
+    return materialize(found.where(F.size("hit_spans") > 0).dropDuplicates(["key"]), "contamination")
+
+
+def _with_earlier_hits(marked: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Join the stored hits of other blocks to those in the columns of the same names."""
+    names, padding = ("hit_spans", "item_ids"), "_" * max(map(len, marked.columns))
+    key, holder = f"_key{padding}", f"_hits{padding}"
+    gathered = F.struct(*(F.flatten(F.collect_list(name)).alias(name) for name in names))
+    by_text = earlier.groupBy(F.col("key").alias(key)).agg(gathered.alias(holder))
+    joined = marked.withColumn(key, _text_key()).join(by_text, key, "left")
+    together = {name: F.coalesce(F.concat(F.col(name), F.col(holder)[name]), F.col(name)) for name in names}
+    return joined.withColumns(together).drop(key, holder)
 
 
 def _covered_words(spans: Column) -> Column:
@@ -159,12 +190,14 @@ def mark_contamination(
     added columns, which replace any of the same name, are ``n_words``; ``hit_spans``, the ranges of
     words inside an occurrence of a window, and ``n_hit``, the number of such words; ``item_ids``, the
     sorted, distinct items of those windows; and ``contaminated``. Rows are searched one by one, so
-    repeats and null ids stay. The corpus is read once per ``block_bytes`` of benchmark.
+    repeats and null ids stay. The corpus is read once per ``block_bytes`` of benchmark. Only keys
+    and hits are stored between these passes, and are joined to the rows after the last.
     """
-    first, *others = (_hits(items, window, shard_bytes) for items in _benchmark_blocks(benchmark, block_bytes))
-    marked = with_fields(docs, first)
-    for hits in others:
-        marked = with_fields(materialize(marked, "contamination"), F.transform(F.array(hits), _with_earlier_hits)[0])
+    *others, last = _store_blocks(benchmark, block_bytes)
+    earlier = [_store_hits(docs, _hits(block, window, shard_bytes)) for block in others]
+    marked = with_fields(docs, _hits(last, window, shard_bytes))
+    if earlier:
+        marked = _with_earlier_hits(marked, functools.reduce(DataFrame.union, earlier))
     marked = marked.withColumns(
         {"hit_spans": F.sort_array("hit_spans"), "item_ids": F.sort_array(F.array_distinct("item_ids"))}
     )
@@ -191,8 +224,14 @@ def longest_matches(
             for rows, texts in blocks(batch["text"], shard_bytes):
                 yield _Shard(texts, items).longest_matches(batch["doc_id"][rows])
 
+    def best_of(matches: DataFrame) -> DataFrame:
+        best = F.min(F.struct((-F.col("n_words")).alias("rank"), "n_words", "item_start", "doc_id", "doc_start"))
+        return matches.groupBy("item_id").agg(best.alias("best")).select("item_id", "best.*").drop("rank")
+
+    def matches_of(block: DataFrame) -> DataFrame:
+        return map_batches(corpus, functools.partial(search, _load_block(block)), _MATCHES)
+
     corpus = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
-    searches = (functools.partial(search, items) for items in _benchmark_blocks(benchmark, block_bytes))
-    matches = functools.reduce(DataFrame.union, (map_batches(corpus, work, _MATCHES) for work in searches))
-    best = F.min(F.struct((-F.col("n_words")).alias("rank"), "n_words", "item_start", "doc_id", "doc_start"))
-    return matches.groupBy("item_id").agg(best.alias("best")).select("item_id", "best.*").drop("rank")
+    *others, last = _store_blocks(benchmark, block_bytes)
+    earlier = [materialize(best_of(matches_of(block)), "matches") for block in others]
+    return best_of(functools.reduce(DataFrame.union, earlier, matches_of(last)))

@@ -1,15 +1,20 @@
 """Suffix arrays and their searches against plain slicing."""
 
 import re
+import weakref
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
+from meterbook.llm import decontamination
 from meterbook.llm.decontamination import longest_matches, mark_contamination, remove_contaminated
 from meterbook.llm.suffix_array import QuerySearch, SuffixArray
+from meterbook.llm.texts import Texts
 from tests.llm.corpora import bag, documents, odd_rows, prose
 
 SCHEMA = "item_id long, text string"
@@ -82,6 +87,36 @@ def test_only_contaminated_rows_go_and_the_others_stay_as_they_are(spark):
     assert kept.collect() == [row for row in docs.collect() if row.doc_id not in (1, 4, 5, 6)]
 
 
+def test_tasks_tokenize_the_benchmark_and_passes_store_only_keys_and_hits(spark, tmp_path, monkeypatch):
+    split = Texts.split
+
+    def split_in_task(texts, members):
+        return split(texts, members) if TaskContext.get() else pytest.fail("Words were split outside a task.")
+
+    monkeypatch.setattr(Texts, "split", split_in_task)
+    docs, benchmark = documents(spark, DOCUMENTS * 2), spark.createDataFrame(ITEMS, SCHEMA).coalesce(1)
+    monkeypatch.setattr("meterbook.session.shared_folder", lambda _: str(tmp_path))
+    kept = remove_contaminated(docs, benchmark, block_bytes=200)
+    assert Counter(kept.collect()) == Counter(row for row in docs.collect() if row.doc_id not in (1, 4, 5, 6))
+    stored = {tuple(pq.read_schema(file).names) for file in tmp_path.glob("*contamination*/rows/*.parquet")}
+    assert stored == {("key", "hit_spans", "item_ids")}
+
+
+@pytest.mark.parametrize("search", [mark_contamination, longest_matches])
+def test_a_block_is_let_go_before_the_next_is_loaded(spark, monkeypatch, search):
+    load, loaded = decontamination._load_block, []
+
+    def load_alone(block):
+        assert all(earlier() is None for earlier in loaded)
+        loaded.append(weakref.ref(items := load(block)))
+        return items
+
+    monkeypatch.setattr(decontamination, "_load_block", load_alone)
+    docs = documents(spark, [(1, "a b c"), (2, "d e"), (3, "f")], partitions=1)
+    found = search(docs, docs.withColumnRenamed("doc_id", "item_id"), block_bytes=3)
+    assert len(loaded) == 3 and sorted(row.n_words for row in found.collect()) == [1, 2, 3]
+
+
 def test_the_longest_match_is_found_across_shards(spark):
     docs = documents(spark, [(1, "a b x c d"), (2, "x x b c d x"), (3, "b c d"), (4, "e"), (5, None)])
     benchmark = spark.createDataFrame([(1, "a b c d e"), (2, "unknown words"), (3, "")], SCHEMA).coalesce(1)
