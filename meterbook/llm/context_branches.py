@@ -21,6 +21,10 @@ from meterbook.llm.tasks import pack, unpack
 _CONTEXT_FIELDS = ("keys", "depths", "parents", "fallbacks", "retained", "totals", "kinds")
 
 
+def _narrowed(numbers: np.ndarray) -> np.ndarray:
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0)), copy=False)
+
+
 def _nested(payloads: Iterable[bytes]) -> bytes:
     return pack(*(np.frombuffer(payload, np.uint8) for payload in payloads))
 
@@ -46,29 +50,36 @@ class Router:
         # Number 0 stands for a word that is spelled out.
         return np.append(END, self.common_words)
 
+    @cached_property
+    def _common_index(self) -> pd.Index:
+        return pd.Index(self.common_words)
+
     def cells(self, tokens: Tokens) -> Iterator[tuple[int, bytes]]:
         """Every shard with the payload of its tokens. A token whose contexts are all in the trunk has no shard."""
-        anchors, texts = self.trunk.longest(tokens), owners_of(tokens.offsets)
-        depths = self.trunk.depths[anchors]
-        lengths = np.minimum(np.arange(len(texts)) - tokens.offsets[texts] + 1, self.max_depth)
+        # Every shard picks its tokens from all over these arrays, which is faster the narrower they are.
+        anchors, texts = _narrowed(self.trunk.longest(tokens)), _narrowed(owners_of(tokens.offsets))
+        lengths = np.full(len(texts), self.max_depth, np.min_scalar_type(self.max_depth))
+        for length in range(self.max_depth - 1, 0, -1):
+            lengths[tokens.offsets[:-1][np.diff(tokens.offsets) >= length] + length - 1] = length
+        depths = _narrowed(self.trunk.depths).take(anchors)
         places = np.flatnonzero(lengths > depths)
         # Place -1 is the END that closes the block, which is also what its first text starts after.
         branches = combine(tokens.vocabulary[tokens.codes[places - depths[places] - 1]], anchors[places])
         targets = home_shards(branches, self.shards).astype(np.min_scalar_type(self.shards))
         order = np.argsort(targets, kind="stable")
-        numbers = pd.Index(self.common_words).get_indexer(tokens.vocabulary) + 1
+        numbers = (self._common_index.get_indexer(tokens.vocabulary) + 1).astype(np.uint32)[tokens.codes]
         for shard, members in runs(targets[order]):
             own = places[order[members]]
-            nearest, reaches = own - depths[own] - 1, lengths[own] - depths[own]
-            older = (nearest[reaches > step] - step for step in range(self.max_depth))
-            codes = tokens.codes[np.concatenate([own, *older])]
-            words = numbers[codes]
+            own_depths, own_lengths = depths[own], lengths[own]
+            nearest, reaches = own - own_depths - 1, own_lengths - own_depths
+            wanted = np.concatenate([own, *(nearest[reaches > step] - step for step in range(self.max_depth))])
+            words = numbers[wanted]
             parts = (
-                anchors[own], lengths[own], np.diff(texts[own], prepend=0),
-                words & 255, words >> 8 & 255, words >> 16, tokens.vocabulary[codes[words == 0]],
+                anchors[own], own_lengths, np.diff(texts[own], prepend=0),
+                words & 255, words >> 8 & 255, words >> 16, tokens.vocabulary[tokens.codes[wanted[words == 0]]],
             )
             # Parts this unlike compress better one by one.
-            yield shard, _nested(pack(part.astype(np.min_scalar_type(part.max(initial=0)))) for part in parts)
+            yield shard, _nested(pack(_narrowed(part)) for part in parts)
 
     def read(self, payload: bytes) -> tuple[np.ndarray, ...]:
         """Per token: its text, its longest context in the trunk, how many words reach beyond that, and its words.
@@ -76,12 +87,12 @@ class Router:
         The first row of the words is the token itself; the others lead back from its context in the trunk.
         """
         anchors, lengths, gaps, low, middle, high, spelled = (unpack(part)[0] for part in _unnested(payload))
-        numbers = high.astype(np.int64) << 16 | middle.astype(np.int64) << 8 | low
-        hashes = self._numbered_words[numbers]
-        hashes[numbers == 0] = spelled
-        reaches = (lengths - self.trunk.depths[anchors]).astype(lengths.dtype)
+        numbers = high.astype(np.uint32) << 16 | middle.astype(np.uint16) << 8 | low
+        hashes = self._numbered_words.take(numbers)
+        hashes[np.flatnonzero(numbers == 0)] = spelled
+        reaches = (lengths - self.trunk.depths.take(anchors)).astype(lengths.dtype)
         words = np.zeros((self.max_depth + 1, len(anchors)), np.uint64)
-        words[np.arange(len(words))[:, None] <= reaches] = hashes
+        words[np.arange(len(words), dtype=reaches.dtype)[:, None] <= reaches] = hashes
         return np.cumsum(gaps, dtype=np.int32), anchors, reaches, words
 
 
@@ -105,11 +116,11 @@ class Branches:
         for step in range(1, len(words)):
             going_on = reaches[places] >= step
             places, states = places[going_on], states[going_on]
-            contexts, keys = pd.factorize(combine(words[step, places], states))
+            contexts, keys = pd.factorize(combine(words[step][places], states))
             totals, parents = np.bincount(contexts), np.zeros(len(keys), np.int64)
             parents[contexts] = states
             frequent, known = totals >= min_count, len(tree.keys)
-            going_on = frequent[contexts]
+            going_on = np.flatnonzero(frequent[contexts])
             places, states = places[going_on], (known + np.cumsum(frequent) - 1)[contexts[going_on]]
             levels.append(Entries.count(vocabulary, codes[places], states))
             kinds = np.bincount(levels[-1].states - known)
@@ -165,14 +176,12 @@ class Branches:
         places, states = np.arange(len(anchors)), anchors.astype(np.int64)
         for step in range(1, len(words)):
             places = places[reaches[places] >= step]
-            found = self._index.get_indexer(combine(words[step, places], states[places]))
-            places = places[found != NO_STATE]
-            states[places] = self.first + found[found != NO_STATE]
+            found = self._index.get_indexer(combine(words[step][places], states[places]))
+            going_on = np.flatnonzero(found != NO_STATE)
+            places = places[going_on]
+            states[places] = self.first + found[going_on]
         states = self.tree.retained_suffixes(states)
         places = np.flatnonzero(states >= self.first)
-        places = places[np.argsort(words[0, places])]
-        own = self._predictor.probabilities(words[0, places], states[places])
-        shorter = self._predictor.probabilities(words[0, places], self.tree.retained_suffixes(anchors[places]))
         corrections = np.zeros(len(anchors))
-        corrections[places] = np.log10(own / shorter)
+        corrections[places] = np.log10(self._predictor.lifts(words[0][places], states[places], self.first))
         return corrections

@@ -14,7 +14,7 @@ from dataclasses import dataclass, field, replace
 import numpy as np
 import pandas as pd
 
-from meterbook.llm.arrays import combine, look_up, owners_of, run_offsets, runs
+from meterbook.llm.arrays import combine, owners_of, run_offsets, runs
 from meterbook.llm.tasks import pack, unpack
 from meterbook.llm.texts import Texts
 
@@ -28,6 +28,9 @@ _STATE_BITS = 32
 _MERGE_AT_LEAST = 2**20
 _TEST_AT_ONCE = 2**17
 
+# A hash table that starts small and grows with the distinct words stays in the CPU's caches.
+_DISTINCT_HINT = 2**16
+
 
 def home_shards(words: np.ndarray, shards: int) -> np.ndarray:
     """The shard of each word; ascending hashes have ascending shards."""
@@ -46,7 +49,7 @@ class Tokens:
     def of(cls, texts: Texts) -> Tokens:
         """Split texts at ASCII white space."""
         words = texts.lowered().split()
-        codes, hashes = words.hashed()
+        codes, hashes = pd.factorize(words.fingerprints(), size_hint=_DISTINCT_HINT)
         vocabulary, places = np.unique(np.append(hashes, END), return_inverse=True)
         closed = np.insert(places[codes], words.offsets[1:], places[-1])
         return cls(vocabulary, closed, words.offsets + np.arange(len(words.offsets)))
@@ -110,7 +113,8 @@ class Entries:
         vocabulary = vocabulary[run_offsets(vocabulary)[:-1]]
         places = [np.searchsorted(vocabulary, words)[own >> _STATE_BITS] for words, own in zip(distinct, keys)]
         keys = np.concatenate(places) << _STATE_BITS | np.concatenate([part.states for part in parts])
-        order = np.argsort(keys)
+        # The parts are sorted already, and the stable sort merely merges them.
+        order = np.argsort(keys, kind="stable")
         keys, values = keys[order], np.concatenate([part.values for part in parts])[order]
         first = run_offsets(keys)[:-1]
         keys = keys[first]
@@ -191,27 +195,42 @@ class Predictor:
     """
 
     def __init__(self, tree: ContextTree, counts: Entries) -> None:
-        self._tree, self._counts = tree, counts.values
-        self._vocabulary, self._keys = counts.keys()
-        self._places = np.arange(len(self._vocabulary))
+        # A pair that is not in the index gets place -1, and so the count 0.
+        self._tree, self._counts = tree, np.append(counts.values, 0)
+        self._pairs = pd.Index(combine(counts.words, counts.states))
 
     def counts(self, words: np.ndarray, states: np.ndarray) -> np.ndarray:
         """How often each word followed its state in training."""
-        places = look_up(self._vocabulary, self._places, words, len(self._vocabulary))
-        return look_up(self._keys, self._counts, places << _STATE_BITS | states, 0)
+        return self._counts[self._pairs.get_indexer(combine(words, states))]
+
+    def _smoothed(self, counts: np.ndarray, states: np.ndarray, left_out: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """The chance that each state gives a word from this count alone, and the weight of its fallback."""
+        tree, counts = self._tree, counts - left_out
+        totals, kinds = tree.totals[states] - left_out, tree.kinds[states] - left_out * (counts == 0)
+        return np.maximum(counts - tree.discount, 0) / totals, tree.discount * kinds / totals
 
     def probabilities(self, words: np.ndarray, states: np.ndarray, left_out: int = 0) -> np.ndarray:
         """The chance of each word after its state; with ``left_out`` 1, as if that pair was seen once less."""
-        tree = self._tree
-        counts, totals = self.counts(words, states) - left_out, tree.totals[states] - left_out
-        chances = (counts + 0.5) / (totals + 0.5 * (tree.kinds[ROOT] + 1))
+        tree, counts = self._tree, self.counts(words, states)
+        chances = (counts - left_out + 0.5) / (tree.totals[ROOT] - left_out + 0.5 * (tree.kinds[ROOT] + 1))
         if len(inner := np.flatnonzero(states != ROOT)):
-            counts, states = counts[inner], states[inner]
-            kinds = tree.kinds[states] - left_out * (counts == 0)
-            shorter = self.probabilities(words[inner], tree.fallbacks[states], left_out)
-            chances[inner] = (np.maximum(counts - tree.discount, 0) + tree.discount * kinds * shorter) / totals[inner]
+            own, weights = self._smoothed(counts[inner], states[inner], left_out)
+            chances[inner] = own + weights * self.probabilities(words[inner], tree.fallbacks[states[inner]], left_out)
         return chances
 
+    def lifts(self, words: np.ndarray, states: np.ndarray, first: int) -> np.ndarray:
+        """Each word's chance after its state, divided by that after the state's longest fallback below ``first``."""
+        own, weights = self._smoothed(self.counts(words, states), states)
+        states = self._tree.fallbacks[states]
+        while len(inner := np.flatnonzero(states >= first)):
+            more, shares = self._smoothed(self.counts(words[inner], states[inner]), states[inner])
+            own[inner] += weights[inner] * more
+            weights[inner] *= shares
+            states[inner] = self._tree.fallbacks[states[inner]]
+        seen = np.flatnonzero(own)
+        weights[seen] += own[seen] / self.probabilities(words[seen], states[seen])
+        return weights
+
     def gains(self, tested: Entries) -> np.ndarray:
         """Per state, the nats by which it predicts the tokens counted in ``tested`` better than its fallback.
 
@@ -221,7 +240,7 @@ class Predictor:
         logs = np.zeros(len(tested.words))
         for start in range(0, len(logs), _TEST_AT_ONCE):
             part = tested[start : start + _TEST_AT_ONCE]
-            own = self.probabilities(part.words, part.states, left_out=1)
+            own, weights = self._smoothed(part.values, part.states, left_out=1)
             shorter = self.probabilities(part.words, self._tree.fallbacks[part.states], left_out=1)
-            logs[start : start + _TEST_AT_ONCE] = np.log(own / shorter)
+            logs[start : start + _TEST_AT_ONCE] = np.log(own / shorter + weights)
         return np.bincount(tested.states, tested.values * logs, len(self._tree.keys))

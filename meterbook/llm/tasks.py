@@ -123,7 +123,7 @@ def shard_count(docs: DataFrame, shard_bytes: int) -> int:
 def pack(*arrays: np.ndarray, level: int = 1) -> bytes:
     """Arrays as one payload. Numbers are stored byte plane by byte plane, so small ones shrink well."""
     layout = json.dumps([(array.dtype.str, len(array)) for array in arrays]).encode()
-    planes = (np.ascontiguousarray(array).view(np.uint8).reshape(-1, array.itemsize).T.tobytes() for array in arrays)
+    planes = (np.ascontiguousarray(array).view(np.uint8).reshape(-1, array.itemsize).T.ravel() for array in arrays)
     return zstandard.compress(b"".join([layout, b"\n", *planes]), level)
 
 

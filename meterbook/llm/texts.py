@@ -11,11 +11,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from meterbook.llm.arrays import owners_of
+from meterbook.llm.arrays import combine, owners_of
 
 # Tasks work on about this much text at a time, which bounds their memory and suits the CPU's caches.
 BLOCK_BYTES = 2**20
 
+_LEADING_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+
 
 def byte_class(pattern: bytes) -> bytes:
     """A translation table that turns the bytes matching a pattern into 1 and all others into 0."""
@@ -108,6 +110,22 @@ class Words:
         words = vocabulary.to_numpy(zero_copy_only=False)
         return codes, np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
+    def fingerprints(self) -> np.ndarray:
+        """A 64-bit hash of every byte of each word, the same in every block. Faster than :meth:`hashed`.
+
+        A word of up to 16 bytes is read as two numbers, its first and its last eight bytes.
+        """
+        lengths = (self.ends - self.starts).astype(np.uint64)
+        eights = np.ndarray(len(self.raw), "<u8", self.raw + bytes(8), strides=(1,))
+        heads = eights[self.starts] & _LEADING_BYTES.take(np.minimum(lengths, 8).view(np.int64))
+        hashes = combine(combine(lengths, heads), lengths)
+        longer = np.flatnonzero(lengths > 8)
+        hashes[longer] = combine(combine(hashes[longer], eights[self.ends[longer] - 8]), lengths[longer])
+        longest = longer[lengths[longer] > 16]
+        spans = map(slice, self.starts[longest].tolist(), self.ends[longest].tolist())
+        hashes[longest] = np.fromiter((xxhash.xxh3_64_intdigest(self.raw[span]) for span in spans), np.uint64)
+        return hashes
+
 
 def blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[slice, Texts]]:
     """A column of texts in blocks of whole texts, each with the rows that it covers.

@@ -4,9 +4,13 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
+from meterbook.llm.context_branches import Branches, Router
+from meterbook.llm.context_tree import END, ContextTree, Predictor, Tokens
 from meterbook.llm.suffix_tree_lm import fit_suffix_tree, score_texts
+from meterbook.llm.texts import Texts
 from meterbook.session import session_settings
 from tests.llm.corpora import documents, odd_rows
 
@@ -116,3 +120,23 @@ def test_empty_tables_give_a_model_that_knows_nothing_and_no_rows(spark):
     model = fit_suffix_tree(documents(spark, []))
     assert score_texts(documents(spark, []), model).collect() == []
     assert tuple(score_texts(documents(spark, [(1, "two words")]), model).first()) == (1, 3, 0, 0.0, 0.0)
+
+
+def test_a_word_that_its_branch_never_saw_costs_a_single_lookup(monkeypatch):
+    router = Router(ContextTree(DISCOUNT), max_depth=1, shards=1, common_words=np.array([END]))
+
+    def cell(*texts):
+        return dict(router.cells(Tokens.of(Texts.of(list(texts)))))[0]
+
+    branches = Branches.grow(router, [cell(*["p q"] * LEAST)], LEAST)
+    branches.tree.retained[:] = True
+    looked_up, counts = [], Predictor.counts
+
+    def counted(predictor, words, states):
+        looked_up.extend(words)
+        return counts(predictor, words, states)
+
+    monkeypatch.setattr(Predictor, "counts", counted)
+    corrections = branches.corrections(*router.read(cell("q p"))[1:])
+    assert corrections.tolist() == pytest.approx([math.log10(DISCOUNT / LEAST)] * 3)
+    assert len(looked_up) == 3

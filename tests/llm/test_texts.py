@@ -41,3 +41,13 @@ def test_a_sample_keeps_its_bound_serves_rare_classes_and_ignores_partitioning(s
     assert first == second
     assert [row.kind for row in first] == ["rare"] * 3 + ["common"] * (len(first) - 3)
     assert 40 <= len(first) <= 53
+
+
+def test_fingerprints_depend_on_every_byte_of_a_word_and_on_nothing_around_it():
+    # Made-up words of every length up to 40 that differ in a single byte, or in their length alone.
+    words = {"a" * at + odd + "a" * (size - at) for size in range(40) for at in range(size + 1) for odd in "ab\x00"}
+    ordered = sorted(words)
+    alone = Texts.of(ordered).split().fingerprints().tolist()
+    assert len(set(alone)) == len(words)
+    assert Texts.of([" ".join(reversed(ordered))]).split().fingerprints().tolist() == alone[::-1]
+    assert Texts.of([None, ""]).split().fingerprints().tolist() == []
