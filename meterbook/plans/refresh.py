@@ -21,12 +21,12 @@ from meterbook.functions.times import parse_seconds
 from meterbook.operators import clean
 from meterbook.operators.clean import DEFAULT_LIMITS, Limits
 from meterbook.operators.report import daily_figures
-from meterbook.session import PARQUET_BYTES_PER_PARTITION, sized_shuffles
+from meterbook.session import ROWS_PER_TASK, sized_tasks
 from meterbook.sources.store import Store
 from meterbook.sources.tables import Batch, on_days
 
 _STORED_BYTES_PER_ROW = 50
-_ROWS_PER_FILE = PARQUET_BYTES_PER_PARTITION // _STORED_BYTES_PER_ROW
+_ROWS_PER_FILE = 2 * ROWS_PER_TASK
 
 
 def _rules(store: Store, limits: Limits) -> dict[str, Any]:
@@ -59,7 +59,7 @@ def replace_clean(
     """Replace the clean table by cleaning these rows; ``history`` is the ingested version that they are, if any."""
     rows, rules = rows_per_day(ingested_rows), _rules(store, limits)
     winners = _winners(store, clean.plausible_rows(ingested_rows, limits), rows, limits)
-    with sized_shuffles(store.spark, rows.total() * _STORED_BYTES_PER_ROW):
+    with sized_tasks(store.spark, rows.total()):
         store.clean.replace(winners, history=history, rules=rules)
 
 
@@ -83,7 +83,7 @@ def reclean_days(store: Store, days: Collection[str], limits: Limits = DEFAULT_L
     ingested_rows = store.ingested.scan(history.folders).where(on_days("pickup_datetime", days))
     rows = rows_per_day(ingested_rows)
     winners = _winners(store, clean.plausible_rows(ingested_rows, limits), rows, limits)
-    with sized_shuffles(store.spark, rows.total() * _STORED_BYTES_PER_ROW):
+    with sized_tasks(store.spark, rows.total()):
         store.clean.replace_days(winners, days, history=history.number)
 
 
@@ -103,7 +103,7 @@ def merge_into_clean(
     rows, stored_bytes = rows_per_day(ingested_rows), store.clean.bytes_per_day()
     rows.update({day: stored_bytes[day] // _STORED_BYTES_PER_ROW for day in rows})
     candidates = clean.with_stored_winners(store.clean.read_days(rows), clean.plausible_rows(ingested_rows, limits))
-    with sized_shuffles(store.spark, rows.total() * _STORED_BYTES_PER_ROW):
+    with sized_tasks(store.spark, rows.total()):
         store.clean.replace_days(_winners(store, candidates, rows, limits), rows, batch, history=history)
     return sorted(rows)
 

@@ -17,7 +17,7 @@ from meterbook.operators.report import FIGURES, REPORT_KEY
 from meterbook.quality.checks import WHOLE_TABLE, Check, column_checks, evaluate, no_rows_where, not_empty, unique_key
 from meterbook.quality.custom import QueryCheck, observe_queries
 from meterbook.schemas import BIGINT, DATE, FLEETS, schema
-from meterbook.session import materialize, sized_shuffles
+from meterbook.session import materialize, sized_tasks
 from meterbook.sources.store import Store
 from meterbook.sources.tables import on_days
 
@@ -198,7 +198,7 @@ def record_ingested(store: Store, run_id: str | None = None) -> list[CheckResult
     return _keep(store, results, run_id)
 
 
-def _surplus_ids(store: Store) -> int:
+def _surplus_ids(store: Store, trip_count: int) -> int:
     """How many clean trips have the id of another, by keeping a table of shared ids and their days current.
 
     Changed days are counted anew. Of all other days only the ids are read, to look up those of the
@@ -220,7 +220,7 @@ def _surplus_ids(store: Store) -> int:
         suspects = changed.union(met).union(unmet)
     per_day = suspects.groupBy("trip_id", "trip_date").agg(F.sum("trips").alias("trips"))
     everywhere = F.sum("trips").over(Window.partitionBy("trip_id"))
-    with sized_shuffles(store.spark, table.version().size):
+    with sized_tasks(store.spark, trip_count):
         shared.replace(per_day.withColumn("copies", everywhere).where("copies > 1"), clean=table.version().number)
     return shared.read().agg(F.sum("trips") - F.count_distinct("trip_id")).first()[0] or 0
 
@@ -245,7 +245,8 @@ def record_clean(store: Store, limits: Limits = DEFAULT_LIMITS, run_id: str | No
             own[f"{row.check_name}({row.column_name})"] = row.observed
     journal.write(entries + 1, {"version": table.version().number, "labels": labels, "days": counts})
 
-    totals, results = sum(map(Counter, counts.values()), Counter({"unique(trip_id)": _surplus_ids(store)})), []
+    totals, results = sum(map(Counter, counts.values()), Counter()), []
+    totals["unique(trip_id)"] = _surplus_ids(store, totals["rows"])
     for check in suite.checks:
         observed = totals[f"{check.name}({check.column})"]
         key = suite.table_name, check.column, check.name

@@ -22,12 +22,19 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
-# Trips take about four times as much room in a sort as in Parquet, so this is 1 GB per task.
+# A few columns of a trip take about four times as much room in a sort as the trip does in Parquet: 1 GB per task.
 PARQUET_BYTES_PER_PARTITION = 256 * 2**20
 
+# A whole trip takes up to 400 bytes in a sort however well it compresses, so this is 100 MB per task.
+ROWS_PER_TASK = 250_000
+
 # Beyond this, keeping track of shuffle blocks costs more than letting tasks spill.
 MAX_SHUFFLE_PARTITIONS = 100_000
 
+# The files that a task writes side by side. Small pages and row groups bound what each of them buffers.
+_OPEN_FILES_PER_TASK = 64
+_OPEN_FILE_OPTIONS = {"parquet.page.size": 128 * 2**10, "parquet.block.size": 8 * 2**20}
+
 _SESSION_DEFAULTS = {
     # Adaptive execution sizes shuffles and splits hot partitions; the jobs count on both.
     "spark.sql.adaptive.enabled": "true",
@@ -39,7 +46,7 @@ _SESSION_DEFAULTS = {
 }
 
 # Per session and setting: its own value, followed by that of each open block.
-_OPEN_BLOCKS: dict[tuple[SparkSession, str], dict[object, str]] = {}
+_OPEN_BLOCKS: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
 _SETTINGS_LOCK = threading.Lock()
 
 
@@ -69,7 +76,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             for key in settings:
                 values = _OPEN_BLOCKS[spark, key]
                 del values[block]
-                spark.conf.set(key, next(reversed(values.values())))
+                if (earlier := next(reversed(values.values()))) is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, earlier)
                 if len(values) == 1:
                     del _OPEN_BLOCKS[spark, key]
 
@@ -84,6 +94,30 @@ def sized_shuffles(spark: SparkSession, input_bytes: int) -> AbstractContextMana
     return session_settings(spark, {key: str(needed)} if needed > int(spark.conf.get(key)) else {})
 
 
+def sized_tasks(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """For the length of a block, cut scans and shuffles so that each task can hold its share of this many rows.
+
+    The session's own numbers are never lowered.
+    """
+    needed, cores = min(rows // ROWS_PER_TASK, MAX_SHUFFLE_PARTITIONS), spark.sparkContext.defaultParallelism
+    counts = ("spark.sql.shuffle.partitions", "spark.sql.files.minPartitionNum")
+    settings = {key: str(needed) for key in counts if needed > int(spark.conf.get(key) or cores)}
+    if needed > cores:
+        # Adaptive execution goes by compressed size, and would merge partitions into millions of rows again.
+        settings["spark.sql.adaptive.coalescePartitions.enabled"] = "false"
+    return session_settings(spark, settings)
+
+
+def write_partitioned(rows: DataFrame, folder: str, *keys: str) -> None:
+    """Write a Parquet folder per value of the keys, passing each row on to its file as it comes.
+
+    By default every task would first sort all its rows, which take ten times the room of the Parquet
+    that it read. Here only a task that meets more keys than it may have open files sorts the rest.
+    """
+    with session_settings(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES_PER_TASK)}):
+        rows.write.options(**_OPEN_FILE_OPTIONS).partitionBy(*keys).parquet(folder)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from meterbook.functions.times import date_of
 from meterbook.schemas import FLEETS, STRING, schema
-from meterbook.session import literal_rows, session_settings
+from meterbook.session import literal_rows, session_settings, write_partitioned
 from meterbook.sources.files import Files
 from meterbook.sources.records import Journal
 
@@ -198,7 +198,7 @@ class IngestedTable(Table):
         folder, fleet, month = self._new_folder(), F.col("taxi_type"), F.col("source_month")
         keys = F.when(fleet.isin(*FLEETS), fleet), F.when(F.octet_length(month) == len("YYYY-MM"), month)
         keyed = rows.select(*self._columns(), keys[0].alias("fleet"), keys[1].alias("month"))
-        keyed.write.partitionBy("fleet", "month").parquet(folder)
+        write_partitioned(keyed, folder, "fleet", "month")
         return self._partitions(folder)
 
     def _partitions(self, folder: str) -> list[str]:

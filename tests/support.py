@@ -1,17 +1,19 @@
-"""Comparing a job's result with its SQL statement, and looking at its plan."""
+"""Comparing a job's result with its SQL statement, and looking at its plan and its tasks."""
 
 from __future__ import annotations
 
 import inspect
+import json
 import os
 from collections.abc import Callable
 from pathlib import Path
 from types import ModuleType
+from typing import NamedTuple
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 TABLES = ("yellow_trips", "green_trips", "text_trips", "trip_history", "payment_lookup", "run_requests")
 
@@ -61,3 +63,46 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+class Task(NamedTuple):
+    """A task's rows, and the bytes that it held to sort, group or join them."""
+
+    read: int
+    received: int
+    written: int
+    memory: int
+
+
+def tasks_of(spark: SparkSession, folder: Path, action: Callable[[], object]) -> list[Task]:
+    """The tasks that an action runs, from an event log written to ``folder``."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain, context.hadoopConfiguration()
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / "events").read_text().splitlines())
+    return [
+        Task(
+            metrics["Input Metrics"]["Records Read"],
+            metrics["Shuffle Read Metrics"]["Total Records Read"],
+            metrics["Output Metrics"]["Records Written"],
+            metrics["Peak Execution Memory"],
+        )
+        for event in events
+        if (metrics := event.get("Task Metrics"))
+    ]
+
+
+def assert_copies_hold_no_rows(tasks: list[Task]) -> None:
+    """Some tasks took rows from files to files, and none of them had room for a sort, which starts at 4 MB."""
+    assert max(task.memory for task in tasks if task.read and task.written and not task.received) < 4 * 2**20
