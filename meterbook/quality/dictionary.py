@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.quality.suites import Suite, all_suites
 from meterbook.schemas import BIGINT, BOOLEAN, INT, STRING, schema
-from meterbook.session import concurrently, literal_rows, sized_shuffles
+from meterbook.session import concurrently, literal_rows, sized_tasks
 from meterbook.sources.store import Store
 from meterbook.sources.tables import Table
 
@@ -24,12 +27,36 @@ DICTIONARY = schema(
     distinct_count=BIGINT,
 )
 
+_COUNTS = ("row_count", "null_count", "distinct_count")
+
+
+def _count_alike(rows: DataFrame, names: list[str]) -> DataFrame:
+    """The counts of some columns of one type, from their values stacked into a single narrow column."""
+    values = rows.select(F.posexplode(F.array(*names)).alias("place", "value")).groupBy("place", "value").count()
+    per_column = values.groupBy("place").agg(
+        F.sum("count").alias("row_count"),
+        F.sum(F.when(F.isnull("value"), F.col("count")).otherwise(0)).alias("null_count"),
+        F.count("value").alias("distinct_count"),
+    )
+    return per_column.select(F.get(F.lit(names), "place").alias("column_name"), *_COUNTS)
+
+
+def _column_counts(rows: DataFrame) -> dict[str, dict[str, int]]:
+    """Each column's rows, nulls and distinct values. Every column is read once.
+
+    One aggregate with a distinct count per column would copy each row once per column, at its full width.
+    """
+    by_type = defaultdict(list)
+    for name, data_type in rows.dtypes:
+        by_type[data_type].append(name)
+    counted = reduce(DataFrame.union, (_count_alike(rows, names) for names in by_type.values())).collect()
+    if_empty = dict.fromkeys(rows.columns, dict.fromkeys(_COUNTS, 0))
+    return if_empty | {name: dict(zip(_COUNTS, counts)) for name, *counts in counted}
+
 
 def _entries(suite: Suite, table: Table, rows: DataFrame) -> list[dict]:
-    """One entry per column of ``rows``, described as the table's files describe it and counted in one scan."""
-    stored = table.stored_schema()
-    counts = (F.array(F.count(name), F.count_distinct(name)) for name in rows.columns)
-    row_count, *per_column = rows.agg(F.count("*"), *counts).first()
+    """One entry per column of ``rows``, described as the table's files describe it."""
+    stored, counts = table.stored_schema(), _column_counts(rows)
     return [
         {
             "table_name": suite.table_name,
@@ -39,18 +66,17 @@ def _entries(suite: Suite, table: Table, rows: DataFrame) -> list[dict]:
             "is_key": stored[name].metadata["is_key"],
             "check_names": ",".join(sorted(check.name for check in suite.checks if check.column == name)),
             "description": stored[name].metadata["comment"],
-            "row_count": row_count,
-            "null_count": row_count - filled,
-            "distinct_count": distinct,
+            **counts[name],
         }
-        for position, (name, (filled, distinct)) in enumerate(zip(rows.columns, per_column), 1)
+        for position, name in enumerate(rows.columns, 1)
     ]
 
 
 def publish(store: Store) -> DataFrame:
     """Store the dictionary as ``data_dictionary`` and return it. Distinct counts are exact."""
-    tables = zip(all_suites(), (store.lookup, store.ingested, store.clean, store.report), store.frames().values())
-    with sized_shuffles(store.spark, store.ingested.version().size):
+    frames = store.frames().values()
+    tables = zip(all_suites(), (store.lookup, store.ingested, store.clean, store.report), frames)
+    with sized_tasks(store.spark, max(rows.count() for rows in frames)):
         described = concurrently(store.spark, lambda table: _entries(*table), list(tables))
     dictionary = store.table("data_dictionary", DICTIONARY)
     dictionary.replace(literal_rows(store.spark, (entry for entries in described for entry in entries), DICTIONARY))

@@ -5,13 +5,14 @@ from __future__ import annotations
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterbook import session
 from meterbook.datasets import DataFolder
 from meterbook.plans import refresh
-from meterbook.quality import suites
+from meterbook.quality import dictionary, suites
 from tests.rows import at, data_folder, ingested_row
-from tests.support import assert_copies_hold_no_rows, tasks_of
+from tests.support import assert_copies_hold_no_rows, rows_of, tasks_of
 
 ROWS, SHARE = 2000, 50
 
@@ -41,3 +42,14 @@ def test_scans_are_cut_by_rows_for_one_block(spark):
     with session.sized_tasks(spark, 1000 * session.ROWS_PER_TASK):
         assert spark.conf.get("spark.sql.files.minPartitionNum") == "1000"
     assert spark.conf.get("spark.sql.files.minPartitionNum") is None
+
+
+def test_the_dictionary_counts_exactly_in_tasks_of_a_fixed_share(spark, tmp_path, busy_store):
+    tolls = F.expr("array(0d, -0d, double('nan'), -double('nan'), null)[int(trip_id % 5)]")
+    busy_store.ingested.replace(busy_store.ingested.read().withColumn("tolls_amount", tolls))
+    tasks = tasks_of(spark, tmp_path, lambda: dictionary.publish(busy_store))
+    assert max(task.received for task in tasks) < 4 * SHARE
+    assert '"Expand"' not in (tmp_path / "events").read_text()
+    entries = busy_store.table("data_dictionary", dictionary.DICTIONARY).read().where("table_name = 'trip_history'")
+    counts = rows_of(entries, "column_name", "row_count", "null_count", "distinct_count")
+    assert {("trip_id", ROWS, 0, ROWS), ("tolls_amount", ROWS, ROWS // 5, 2), ("taxi_type", ROWS, 0, 1)} < set(counts)
