@@ -14,6 +14,7 @@ from meterbook.operators.joins import join_summary
 from meterbook.operators.report import REPORT_KEY, totals
 from meterbook.plans import refresh
 from meterbook.schemas import DAILY_REPORT
+from meterbook.session import materialize, sized_tasks
 from meterbook.sources.store import Store
 
 _EFFECTS = {"trips_removed": "delete", "trips_restored": "insert", "trips_changed": "update"}
@@ -66,10 +67,12 @@ def roll_back(
         refresh.reclean_days(store, days, limits)
         refresh.update_report(store)
 
-    changes = trip_changes(store.clean.read_days(days, clean), store.clean.read_days(days))
-    effects = changes.groupBy(date_of("pickup_datetime").alias("trip_date"), "taxi_type").agg(
+    before, after = store.clean.read_days(days, clean), store.clean.read_days(days)
+    effects = trip_changes(before, after).groupBy(date_of("pickup_datetime").alias("trip_date"), "taxi_type").agg(
         *(F.count_if(F.col("change_type") == change).alias(name) for name, change in _EFFECTS.items())
     )
+    with sized_tasks(store.spark, before.count()):
+        effects = materialize(effects, "effects")
     key = list(REPORT_KEY)
     every_day = report.select(*key).join(store.report.read(), key, "full").join(effects, key, "left")
     return every_day.select(*key, *_EFFECTS, "trip_count", "total_revenue_amount").fillna(0)

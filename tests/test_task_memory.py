@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meterbook import session
 from meterbook.datasets import DataFolder
-from meterbook.plans import refresh
+from meterbook.plans import corrections, refresh
 from meterbook.quality import dictionary, suites
 from tests.rows import at, data_folder, ingested_row
 from tests.support import assert_copies_hold_no_rows, rows_of, tasks_of
@@ -53,3 +53,11 @@ def test_the_dictionary_counts_exactly_in_tasks_of_a_fixed_share(spark, tmp_path
     entries = busy_store.table("data_dictionary", dictionary.DICTIONARY).read().where("table_name = 'trip_history'")
     counts = rows_of(entries, "column_name", "row_count", "null_count", "distinct_count")
     assert {("trip_id", ROWS, 0, ROWS), ("tolls_amount", ROWS, ROWS // 5, 2), ("taxi_type", ROWS, 0, 1)} < set(counts)
+
+
+def test_a_rollback_compares_trips_in_tasks_of_a_fixed_share(spark, tmp_path, busy_store):
+    def roll_back():
+        effects = corrections.roll_back(busy_store, "2024-02-01", "2024-02-02")
+        assert rows_of(effects, "trips_removed") == [(ROWS // 5,)] * 5
+
+    assert max(task.received for task in tasks_of(spark, tmp_path, roll_back)) < 4 * SHARE
