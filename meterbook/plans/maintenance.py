@@ -12,7 +12,7 @@ from meterbook.operators.ingest import LINEAGE
 from meterbook.operators.report import REPORT_KEY, daily_figures
 from meterbook.plans import refresh
 from meterbook.schemas import INGESTED
-from meterbook.session import materialize, sized_shuffles
+from meterbook.session import materialize, sized_tasks
 from meterbook.sources.store import Store
 
 _CARD_FIGURES = {
@@ -45,8 +45,9 @@ def compact(store: Store, keep_counts: bool = False) -> DataFrame:
     before, cleaned = store.ingested.version(), store.clean.version()
     if not before.number:
         raise LookupError(f"Nothing has been ingested in {store.root}.")
-    collapsed = collapse_replays(store.ingested.scan(before.folders))
-    with sized_shuffles(store.spark, before.size):
+    history = store.ingested.scan(before.folders)
+    collapsed = collapse_replays(history)
+    with sized_tasks(store.spark, history.count()):
         if keep_counts:
             collapsed = materialize(collapsed, "collapsed")
         store.ingested.commit(before, store.ingested.stage(collapsed.hint("rebalance", "taxi_type", "source_month")))

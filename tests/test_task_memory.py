@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meterbook import session
 from meterbook.datasets import DataFolder
-from meterbook.plans import corrections, refresh
+from meterbook.plans import corrections, maintenance, refresh
 from meterbook.quality import dictionary, suites
 from tests.rows import at, data_folder, ingested_row
 from tests.support import assert_copies_hold_no_rows, rows_of, tasks_of
@@ -61,3 +61,9 @@ def test_a_rollback_compares_trips_in_tasks_of_a_fixed_share(spark, tmp_path, bu
         assert rows_of(effects, "trips_removed") == [(ROWS // 5,)] * 5
 
     assert max(task.received for task in tasks_of(spark, tmp_path, roll_back)) < 4 * SHARE
+
+
+def test_compacting_collapses_copies_in_tasks_of_a_fixed_share(spark, tmp_path, busy_store):
+    tasks = tasks_of(spark, tmp_path, lambda: maintenance.compact(busy_store))
+    assert max(task.received for task in tasks if task.memory) < 4 * SHARE
+    assert busy_store.ingested.read().count() == ROWS
