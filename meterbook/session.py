@@ -35,6 +35,9 @@ MAX_SHUFFLE_PARTITIONS = 100_000
 _OPEN_FILES_PER_TASK = 64
 _OPEN_FILE_OPTIONS = {"parquet.page.size": 128 * 2**10, "parquet.block.size": 8 * 2**20}
 
+# The Parquet that one writing task reads, which bounds what it has to sort if it runs out of open files.
+_BYTES_PER_WRITING_TASK = 32 * 2**20
+
 _SESSION_DEFAULTS = {
     # Adaptive execution sizes shuffles and splits hot partitions; the jobs count on both.
     "spark.sql.adaptive.enabled": "true",
@@ -112,9 +115,16 @@ def write_partitioned(rows: DataFrame, folder: str, *keys: str) -> None:
     """Write a Parquet folder per value of the keys, passing each row on to its file as it comes.
 
     By default every task would first sort all its rows, which take ten times the room of the Parquet
-    that it read. Here only a task that meets more keys than it may have open files sorts the rest.
+    that it read. Here only a task that meets more keys than it may have open files sorts the rest,
+    and scans are cut finely enough for that to fit in memory.
     """
-    with session_settings(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES_PER_TASK)}):
+    spark = rows.sparkSession
+    split_bytes = min(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes(), _BYTES_PER_WRITING_TASK)
+    settings = {
+        "spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES_PER_TASK),
+        "spark.sql.files.maxPartitionBytes": str(split_bytes),
+    }
+    with session_settings(spark, settings):
         rows.write.options(**_OPEN_FILE_OPTIONS).partitionBy(*keys).parquet(folder)
 
 

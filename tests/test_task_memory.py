@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import timedelta
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,6 +34,15 @@ def test_storing_ingested_rows_sorts_none_of_them(spark, tmp_path, busy_store):
     assert table.read().count() == ROWS
 
 
+def test_a_write_to_many_folders_sorts_a_fixed_share_per_task(spark, tmp_path, monkeypatch):
+    source, target, keys = tmp_path / "rows.parquet", str(tmp_path / "folders"), [n % 70 for n in range(ROWS)]
+    pq.write_table(pa.table({"id": range(ROWS), "key": keys}), source, row_group_size=ROWS // 10)
+    monkeypatch.setattr(session, "_BYTES_PER_WRITING_TASK", source.stat().st_size // 4, raising=False)
+    tasks = tasks_of(spark, tmp_path, lambda: session.write_partitioned(spark.read.parquet(str(source)), target, "key"))
+    assert max(task.read for task in tasks) < ROWS // 2
+    assert rows_of(spark.read.parquet(target)) == list(enumerate(keys))
+
+
 def test_cleaning_and_checking_ids_give_each_task_a_fixed_share(spark, tmp_path, busy_store):
     tasks = tasks_of(spark, tmp_path, lambda: (refresh.rebuild_clean(busy_store), suites.record_clean(busy_store)))
     assert max(task.received for task in tasks) < 4 * SHARE
