@@ -207,15 +207,16 @@ def clean_trips(history: DataFrame, lookup: DataFrame, limits: Limits = DEFAULT_
     return label_payments(sound_trips(history, limits), lookup).select(*CLEAN_TRIPS.names)
 
 
-def to_stored(candidates: DataFrame, lookup: DataFrame, limits: Limits, buckets: Column) -> DataFrame:
+def to_stored(candidates: DataFrame, lookup: DataFrame, limits: Limits, tasks: int, buckets: Column) -> DataFrame:
     """The winners among plausible rows, outliers included, in the form that the store keeps.
 
-    Each ``trip_date`` is dealt into ``buckets`` by trip key. That one shuffle brings a trip's copies
-    together and also leaves the rows gathered by day, as they are written.
+    ``buckets`` lists the shuffle keys of a row's ``trip_date``, and the trip key picks one of them. That one
+    shuffle brings a trip's copies together and also leaves the rows gathered by day, as they are written.
     """
-    place = {"trip_date": date_of("pickup_datetime"), "bucket": F.pmod(F.xxhash64(*TRIP_KEY), buckets)}
-    dealt = candidates.select(*TRIP_KEY, *RANKING).withColumns(place).repartition(*place)
-    measured = measure_trips(pick_winners(dealt, *place), limits)
+    dated = candidates.select(*TRIP_KEY, *RANKING, date_of("pickup_datetime").alias("trip_date"))
+    bucket = F.get(buckets, F.pmod(F.xxhash64(*TRIP_KEY), F.size(buckets)).cast("int"))
+    dealt = dated.withColumn("bucket", bucket).repartition(tasks, "bucket")
+    measured = measure_trips(pick_winners(dealt, "bucket"), limits)
     return label_payments(measured, lookup).select(*CLEAN_STORED.names)
 
 

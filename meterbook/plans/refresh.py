@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Collection
 from dataclasses import asdict
-from datetime import date, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 
 from meterbook.functions.times import parse_seconds
 from meterbook.operators import clean
+from meterbook.operators.buckets import day_buckets
 from meterbook.operators.clean import DEFAULT_LIMITS, Limits
 from meterbook.operators.report import daily_figures
 from meterbook.session import ROWS_PER_TASK, sized_tasks
@@ -46,11 +46,10 @@ def rows_per_day(ingested_rows: DataFrame) -> Counter[str]:
 
 def _winners(store: Store, candidates: DataFrame, rows: Counter[str], limits: Limits) -> DataFrame:
     """The rows to store, with each day spread over as many tasks as its number of ``rows`` needs."""
-    busy = {date.fromisoformat(day): count for day, count in rows.items() if count > _ROWS_PER_FILE}
-    first, last = min(busy, default=date.max), max(busy, default=date.max)
-    needed = [busy.get(first + timedelta(ahead), 0) // _ROWS_PER_FILE + 1 for ahead in range((last - first).days + 1)]
-    by_day = F.get(F.from_json(F.lit(str(needed)), "array<int>"), F.datediff("trip_date", F.lit(first.isoformat())))
-    return clean.to_stored(candidates, store.lookup.read(), limits, F.coalesce(by_day, F.lit(1)))
+    with sized_tasks(store.spark, rows.total()):
+        tasks = int(store.spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = day_buckets(store.spark, F.col("trip_date"), rows, tasks, _ROWS_PER_FILE)
+    return clean.to_stored(candidates, store.lookup.read(), limits, tasks, buckets)
 
 
 def replace_clean(

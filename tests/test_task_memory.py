@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from meterbook import session
 from meterbook.datasets import DataFolder
+from meterbook.operators.clean import clean_trips
 from meterbook.plans import corrections, maintenance, refresh
 from meterbook.quality import dictionary, suites
 from tests.rows import at, data_folder, ingested_row
@@ -28,6 +29,15 @@ def busy_store(spark, tmp_path, monkeypatch):
     return DataFolder(spark, data_folder(tmp_path, rows)).new_store()
 
 
+@pytest.fixture
+def full_days(spark, tmp_path, monkeypatch):
+    """A history across the end of a leap year in which each day fills one task, and limits scaled down to it."""
+    monkeypatch.setattr(session, "ROWS_PER_TASK", SHARE)
+    monkeypatch.setattr(refresh, "_ROWS_PER_FILE", 2 * SHARE)
+    rows = (ingested_row(at("2024-12-10") + timedelta(days=n // SHARE, seconds=n), trip_id=n) for n in range(ROWS))
+    return DataFolder(spark, data_folder(tmp_path, rows))
+
+
 def test_storing_ingested_rows_sorts_none_of_them(spark, tmp_path, busy_store):
     table = busy_store.ingested
     assert_copies_hold_no_rows(tasks_of(spark, tmp_path, lambda: table.replace(table.read())))
@@ -49,6 +59,23 @@ def test_cleaning_and_checking_ids_give_each_task_a_fixed_share(spark, tmp_path,
     assert busy_store.clean_trips().count() == ROWS
 
 
+def test_large_days_never_meet_in_one_cleaning_task(spark, tmp_path, full_days):
+    store = full_days.new_store()
+    tasks = tasks_of(spark, tmp_path, lambda: refresh.rebuild_clean(store))
+    assert max(task.written for task in tasks) == SHARE
+    assert rows_of(store.clean_trips()) == rows_of(clean_trips(full_days.history(), full_days.lookup()))
+
+
+def test_copies_meet_on_busy_small_and_far_off_days(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(refresh, "_ROWS_PER_FILE", 300)
+    trips = {date(1900, 1, 1): 20, date(2024, 2, 29): 400, date(2024, 3, 1): 1, date(2099, 6, 1): 1}
+    pickups = [at(day.isoformat()) + timedelta(seconds=n) for day, count in trips.items() for n in range(count)]
+    store = DataFolder(spark, data_folder(tmp_path, map(ingested_row, pickups * 2))).new_store()
+    refresh.rebuild_clean(store)
+    assert dict(rows_of(store.clean_trips().groupBy("trip_date").count())) == trips
+    assert [len(store.clean.read_days([day.isoformat()]).inputFiles()) for day in trips] == [1, 3, 1, 1]
+
+
 def test_scans_are_cut_by_rows_for_one_block(spark):
     with session.sized_tasks(spark, 1000 * session.ROWS_PER_TASK):
         assert spark.conf.get("spark.sql.files.minPartitionNum") == "1000"
