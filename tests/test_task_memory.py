@@ -14,6 +14,8 @@ from meterbook.datasets import DataFolder
 from meterbook.operators.clean import clean_trips
 from meterbook.plans import corrections, maintenance, refresh
 from meterbook.quality import dictionary, suites
+from meterbook.streaming.readers import landing_history
+from meterbook.streaming.tables import keep_clean
 from tests.rows import at, data_folder, ingested_row
 from tests.support import assert_copies_hold_no_rows, rows_of, tasks_of
 
@@ -66,6 +68,14 @@ def test_large_days_never_meet_in_one_cleaning_task(spark, tmp_path, full_days):
     assert rows_of(store.clean_trips()) == rows_of(clean_trips(full_days.history(), full_days.lookup()))
 
 
+def test_large_days_never_meet_in_one_task_of_a_stream(spark, tmp_path, full_days):
+    store, landing = full_days.new_store(with_history=False), str(tmp_path / "landing")
+    full_days.history().write.parquet(landing)
+    tasks = tasks_of(spark, tmp_path, lambda: keep_clean(landing_history(spark, landing), store).awaitTermination())
+    assert max(task.written for task in tasks) == SHARE
+    assert rows_of(store.clean_trips()) == rows_of(clean_trips(full_days.history(), full_days.lookup()))
+
+
 def test_copies_meet_on_busy_small_and_far_off_days(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(refresh, "_ROWS_PER_FILE", 300)
     trips = {date(1900, 1, 1): 20, date(2024, 2, 29): 400, date(2024, 3, 1): 1, date(2099, 6, 1): 1}
