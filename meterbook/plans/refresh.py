@@ -13,7 +13,7 @@ from collections.abc import Collection
 from dataclasses import asdict
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions.times import parse_seconds
@@ -25,7 +25,6 @@ from meterbook.session import ROWS_PER_TASK, sized_tasks
 from meterbook.sources.store import Store
 from meterbook.sources.tables import Batch, on_days
 
-_STORED_BYTES_PER_ROW = 50
 _ROWS_PER_FILE = 2 * ROWS_PER_TASK
 
 
@@ -36,12 +35,16 @@ def _rules(store: Store, limits: Limits) -> dict[str, Any]:
     return asdict(limits) | {"lookup": str(digest)}
 
 
+def _count_by_day(rows: DataFrame, day: Column) -> Counter[str]:
+    counts = rows.groupBy(day.alias("day")).count().dropna()
+    return Counter(dict(counts.select(F.col("day").cast("string"), "count").collect()))
+
+
 def rows_per_day(ingested_rows: DataFrame) -> Counter[str]:
     """How many rows each pickup day has. Only the date is read, so no time is parsed twice."""
     text = F.col("pickup_datetime")
     day = F.coalesce(F.left(text, F.lit(len("YYYY-MM-DD"))).try_cast("date"), parse_seconds(text).cast("date"))
-    counts = ingested_rows.groupBy(day.alias("day")).count().dropna()
-    return Counter(dict(counts.select(F.col("day").cast("string"), "count").collect()))
+    return _count_by_day(ingested_rows, day)
 
 
 def _winners(store: Store, candidates: DataFrame, rows: Counter[str], limits: Limits) -> DataFrame:
@@ -99,9 +102,10 @@ def merge_into_clean(
     No other day is recomputed, and merging the same rows again changes nothing. ``history`` is the
     ingested version that the rows bring the table up to, if they come from there.
     """
-    rows, stored_bytes = rows_per_day(ingested_rows), store.clean.bytes_per_day()
-    rows.update({day: stored_bytes[day] // _STORED_BYTES_PER_ROW for day in rows})
-    candidates = clean.with_stored_winners(store.clean.read_days(rows), clean.plausible_rows(ingested_rows, limits))
+    rows = rows_per_day(ingested_rows)
+    stored = store.clean.read_days(rows)
+    rows += _count_by_day(stored, F.col("trip_date"))
+    candidates = clean.with_stored_winners(stored, clean.plausible_rows(ingested_rows, limits))
     with sized_tasks(store.spark, rows.total()):
         store.clean.replace_days(_winners(store, candidates, rows, limits), rows, batch, history=history)
     return sorted(rows)

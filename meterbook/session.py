@@ -35,7 +35,7 @@ MAX_SHUFFLE_PARTITIONS = 100_000
 _OPEN_FILES_PER_TASK = 64
 _OPEN_FILE_OPTIONS = {"parquet.page.size": 128 * 2**10, "parquet.block.size": 8 * 2**20}
 
-# The Parquet that one writing task reads, which bounds what it has to sort if it runs out of open files.
+# The Parquet that one writing task reads, which bounds what it sorts for a shuffle or if it runs out of open files.
 _BYTES_PER_WRITING_TASK = 32 * 2**20
 
 _SESSION_DEFAULTS = {
@@ -111,6 +111,27 @@ def sized_tasks(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
     return session_settings(spark, settings)
 
 
+def _small_splits(spark: SparkSession) -> dict[str, str]:
+    split_bytes = min(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes(), _BYTES_PER_WRITING_TASK)
+    return {"spark.sql.files.maxPartitionBytes": str(split_bytes)}
+
+
+def read_in_small_splits(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """What ``read`` gives, cut finely enough for a task to hold its rows whenever they come to be scanned.
+
+    A stream plans each batch on its own thread, where no block of settings reaches, by the settings of the
+    session that opened the files. So a copy of the session opens them, and a view hands the rows back.
+    """
+    copy, view = spark.newSession(), f"meterbook_{uuid.uuid4().hex}"
+    for key, value in (spark.conf.getAll | _small_splits(spark)).items() - copy.conf.getAll.items():
+        copy.conf.set(key, value)
+    read(copy).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def write_partitioned(rows: DataFrame, folder: str, *keys: str) -> None:
     """Write a Parquet folder per value of the keys, passing each row on to its file as it comes.
 
@@ -119,11 +140,7 @@ def write_partitioned(rows: DataFrame, folder: str, *keys: str) -> None:
     and scans are cut finely enough for that to fit in memory.
     """
     spark = rows.sparkSession
-    split_bytes = min(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes(), _BYTES_PER_WRITING_TASK)
-    settings = {
-        "spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES_PER_TASK),
-        "spark.sql.files.maxPartitionBytes": str(split_bytes),
-    }
+    settings = {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES_PER_TASK), **_small_splits(spark)}
     with session_settings(spark, settings):
         rows.write.options(**_OPEN_FILE_OPTIONS).partitionBy(*keys).parquet(folder)
 

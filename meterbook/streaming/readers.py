@@ -16,7 +16,7 @@ from meterbook.arguments import DateWindow, choose_fleets
 from meterbook.functions.times import utc_now_text
 from meterbook.operators.ingest import to_ingested, union_sources, usable_rows
 from meterbook.schemas import INGESTED, TRIP_FILES
-from meterbook.session import concurrently, literal_rows, session_settings
+from meterbook.session import concurrently, literal_rows, read_in_small_splits, session_settings
 from meterbook.sources import monthly
 from meterbook.sources.store import Store
 from meterbook.sources.tables import Batch
@@ -78,7 +78,7 @@ def landing_files(
 
 def landing_history(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Rows that are ingested already, as their Parquet files land anywhere below ``folder``."""
-    return _reader(spark, INGESTED, files_per_batch).parquet(folder)
+    return read_in_small_splits(spark, lambda session: _reader(session, INGESTED, files_per_batch).parquet(folder))
 
 
 def for_each_batch(

@@ -7,6 +7,7 @@ from datetime import date, timedelta
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from meterbook import session
@@ -76,6 +77,46 @@ def test_large_days_never_meet_in_one_task_of_a_stream(spark, tmp_path, full_day
     assert rows_of(store.clean_trips()) == rows_of(clean_trips(full_days.history(), full_days.lookup()))
 
 
+def test_a_stream_reads_a_large_batch_in_tasks_of_a_fixed_share(spark, tmp_path, monkeypatch):
+    rows = (ingested_row(at("2024-01-01") + timedelta(seconds=n), trip_id=n) for n in range(ROWS))
+    data, landed = DataFolder(spark, data_folder(tmp_path, rows)), tmp_path / "landing" / "rows.parquet"
+    landed.parent.mkdir()
+    pq.write_table(pq.read_table(data.table_path("trip_history")), landed, row_group_size=ROWS // 10)
+    monkeypatch.setattr(session, "_BYTES_PER_WRITING_TASK", landed.stat().st_size // 5)
+    store, stream = data.new_store(with_history=False), landing_history(spark, str(landed.parent))
+    tasks = tasks_of(spark, tmp_path, lambda: keep_clean(stream, store).awaitTermination())
+    assert max(task.read for task in tasks) < ROWS // 2
+    assert rows_of(store.clean_trips()) == rows_of(clean_trips(data.history(), data.lookup()))
+
+
+def test_reading_in_small_splits_follows_the_session_and_leaves_it_as_it_was(spark):
+    own = {"spark.sql.files.maxPartitionBytes": "1024", "spark.sql.files.ignoreMissingFiles": "true"}
+
+    def read(copy):
+        assert {key: copy.conf.get(key) for key in own} == own
+        return copy.range(2)
+
+    with session.session_settings(spark, own):
+        settings, rows = spark.conf.getAll, session.read_in_small_splits(spark, read)
+        assert spark.conf.getAll == settings
+    assert rows.sparkSession is spark and SparkSession.getActiveSession() is spark
+    assert not spark.catalog.listTables("global_temp", "meterbook_*")
+    assert rows_of(rows) == [(0,), (1,)]
+
+
+def test_a_merge_shares_out_stored_trips_by_number_not_by_bytes(spark, tmp_path, monkeypatch):
+    trips, share = 40_000, 2000
+    monkeypatch.setattr(session, "ROWS_PER_TASK", share)
+    monkeypatch.setattr(refresh, "_ROWS_PER_FILE", 2 * share)
+    rows = (ingested_row(at("2024-01-01") + timedelta(seconds=n), trip_id=n) for n in range(trips))
+    data = DataFolder(spark, data_folder(tmp_path, rows))
+    store = data.new_store(with_history=False)
+    refresh.merge_into_clean(store, data.history().where("trip_id > 0"))
+    tasks = tasks_of(spark, tmp_path, lambda: refresh.merge_into_clean(store, data.history().where("trip_id = 0")))
+    assert max(task.received for task in tasks) <= 2 * share
+    assert store.clean_trips().count() == trips
+
+
 def test_copies_meet_on_busy_small_and_far_off_days(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(refresh, "_ROWS_PER_FILE", 300)
     trips = {date(1900, 1, 1): 20, date(2024, 2, 29): 400, date(2024, 3, 1): 1, date(2099, 6, 1): 1}
