@@ -222,7 +222,9 @@ def _surplus_ids(store: Store, trip_count: int) -> int:
     everywhere = F.sum("trips").over(Window.partitionBy("trip_id"))
     with sized_tasks(store.spark, trip_count):
         shared.replace(per_day.withColumn("copies", everywhere).where("copies > 1"), clean=table.version().number)
-    return shared.read().agg(F.sum("trips") - F.count_distinct("trip_id")).first()[0] or 0
+    found = shared.read()
+    with sized_tasks(store.spark, found.count()):
+        return found.agg(F.sum("trips") - F.count_distinct("trip_id")).first()[0] or 0
 
 
 def record_clean(store: Store, limits: Limits = DEFAULT_LIMITS, run_id: str | None = None) -> list[CheckResult]:

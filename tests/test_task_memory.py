@@ -62,6 +62,14 @@ def test_cleaning_and_checking_ids_give_each_task_a_fixed_share(spark, tmp_path,
     assert busy_store.clean_trips().count() == ROWS
 
 
+def test_shared_ids_are_counted_exactly_in_tasks_of_a_fixed_share(spark, tmp_path, busy_store):
+    refresh.replace_clean(busy_store, busy_store.ingested.read().withColumn("trip_id", F.expr("trip_id div 2")))
+    tasks = tasks_of(spark, tmp_path, lambda: suites.record_clean(busy_store))
+    assert max(task.received for task in tasks) < 4 * SHARE
+    unique = busy_store.check_results.read().where("check_name = 'unique'")
+    assert rows_of(unique, "rows_checked", "observed") == [(ROWS, ROWS // 2)]
+
+
 def test_large_days_never_meet_in_one_cleaning_task(spark, tmp_path, full_days):
     store = full_days.new_store()
     tasks = tasks_of(spark, tmp_path, lambda: refresh.rebuild_clean(store))
