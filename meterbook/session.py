@@ -7,10 +7,11 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, contextmanager, suppress
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -124,7 +125,9 @@ def read_in_small_splits(spark: SparkSession, read: Callable[[SparkSession], Dat
     """
     copy, view = spark.newSession(), f"meterbook_{uuid.uuid4().hex}"
     for key, value in (spark.conf.getAll | _small_splits(spark)).items() - copy.conf.getAll.items():
-        copy.conf.set(key, value)
+        # A repeated getOrCreate can leave settings of the whole application in a session, and Spark refuses those.
+        with suppress(AnalysisException):
+            copy.conf.set(key, value)
     read(copy).createGlobalTempView(view)
     try:
         return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")

@@ -112,6 +112,18 @@ def test_reading_in_small_splits_follows_the_session_and_leaves_it_as_it_was(spa
     assert rows_of(rows) == [(0,), (1,)]
 
 
+def test_reading_in_small_splits_works_in_a_session_that_was_given_an_application_setting(spark, tmp_path):
+    options = {"spark.checkpoint.dir": str(tmp_path), "fs.example.region": "north"}
+    reopened = SparkSession(spark.sparkContext, spark._jsparkSession.newSession(), options)
+
+    def read(copy):
+        assert copy.conf.get("fs.example.region") == "north"
+        assert copy.conf.get("spark.sql.files.maxPartitionBytes") == str(session._BYTES_PER_WRITING_TASK)
+        return copy.range(2)
+
+    assert rows_of(session.read_in_small_splits(reopened, read)) == [(0,), (1,)]
+
+
 def test_a_merge_shares_out_stored_trips_by_number_not_by_bytes(spark, tmp_path, monkeypatch):
     trips, share = 40_000, 2000
     monkeypatch.setattr(session, "ROWS_PER_TASK", share)
